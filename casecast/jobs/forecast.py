@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casecast.models import line
 from casecast.models.holdout import Holdout, fit_and_test
 from casecast.schemas import SERIES, TARGET_YEAR
-from casecast.sources.messages import decode
+from casecast.sources.messages import decode, decode_leniently
 from casecast.sources.stores import forecast_table, model_table, written_now
 from casecast.sources.topic import open_topic
 from casecast.streaming.runner import cached, start_stream
@@ -16,8 +16,8 @@ from casecast.streaming.runner import cached, start_stream
 log = logging.getLogger(__name__)
 
 
-def _reports(messages: DataFrame) -> DataFrame:
-    return decode(messages).where("NOT malformed")
+def _reports(messages: DataFrame, lenient: bool = False) -> DataFrame:
+    return decode_leniently(messages) if lenient else decode(messages).where("NOT malformed")
 
 
 def _log_statuses(models: DataFrame, location: str) -> None:
@@ -34,6 +34,7 @@ def run_forecast(
     *,
     years: Sequence[int] = (TARGET_YEAR,),
     holdout: Holdout = Holdout(),
+    lenient: bool = False,
     require_code: bool = True,
     before_commit: Callable[[], None] | None = None,
 ) -> None:
@@ -48,7 +49,7 @@ def run_forecast(
         log.warning("the topic %s is empty, so nothing is forecast", topic)
         return
     saved = model_table(spark, models)
-    saved.replace(fit_and_test(_reports(messages), holdout, SERIES if require_code else ["entity"]))
+    saved.replace(fit_and_test(_reports(messages, lenient), holdout, SERIES if require_code else ["entity"]))
     fitted = saved.read()
     _log_statuses(fitted, models)
     forecast_table(spark, forecasts).upsert(written_now(line.forecast(fitted, years)), before_commit=before_commit)

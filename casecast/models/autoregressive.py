@@ -81,7 +81,8 @@ def _solve(years: np.ndarray, cases: np.ndarray, year: int) -> dict[str, np.ndar
         scores.append(n * np.log(squares / n) + 2 * n_parameters * n / spare)
         variances.append(squares / (spare + 2))
 
-    best = np.nan_to_num(scores, nan=np.inf).argmin(axis=0)
+    straight = np.abs(cases - np.einsum("spr,sr->sp", regressors, models[0])).max(axis=1) < 0.5
+    best = np.where(straight, 0, np.nan_to_num(scores, nan=np.inf).argmin(axis=0))
     model, score, variance = (np.array(tried)[best, np.arange(len(best))] for tried in (models, scores, variances))
     recent = _values_at(time, cases, time[:, -1:] - np.arange(LAGS))
     forecast, growth = _run_forward(model, recent, year - years[:, -1])

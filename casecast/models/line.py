@@ -22,8 +22,17 @@ EMPTY_TRAIN = "empty_train"
 EMPTY_HOLDOUT = "empty_holdout"
 
 
+def row_counts() -> list[Column]:
+    """Aggregates: all reports of a series, those without a year and those that a line can be trained on."""
+    return [
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("yr")).alias("n_undated"),
+        F.count_if(not_null("yr", "cases")).alias("n_train"),
+    ]
+
+
 def status(required_keys: Sequence[str] = SERIES) -> Column:
-    """The first reason why a series cannot be fitted, or ok, from its ``n_rows``, ``n_undated`` and ``n_train``."""
+    """The first reason why a series cannot be fitted, or ok, from its ``row_counts``."""
     return (
         F.when(~not_null(*required_keys), NULL_KEY)
         .when(F.col("n_rows") < MIN_ROWS, INSUFFICIENT_ROWS)
@@ -40,9 +49,7 @@ def fit_lines(reports: DataFrame) -> DataFrame:
     status than ok, and never affects the rest.
     """
     sums = reports.groupBy(*SERIES).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.isnull("yr")).alias("n_undated"),
-        F.count_if(not_null("yr", "cases")).alias("n_train"),
+        *row_counts(),
         F.max("yr").alias("last_yr"),
         F.avg("cases").alias("mean_cases"),
         fit_line().alias("line"),

@@ -28,6 +28,9 @@ FEATURES = [f"{signal}_{kind}" for signal in SIGNALS for kind in ("gap", "noisy_
 MAX_STEP = 1.5
 RIDGE = 1e-4
 
+# The variance of a logarithmic step that remains however large the counts are.
+BASE_VARIANCE = 0.003
+
 
 @dataclass(frozen=True)
 class PooledModel:
@@ -67,12 +70,13 @@ def examples(points: DataFrame) -> DataFrame:
 
 
 def train(training: DataFrame) -> PooledModel:
-    """Fit the model to examples in one pass, leaving out those whose own count is implausible."""
+    """Fit the model in one pass. Small counts, which are noisier, weigh less and implausible ones not at all."""
     labelled = training.withColumn("label", F.log1p("cases") - F.col("anchor")).where(F.abs("label") <= MAX_STEP)
     if labelled.isEmpty():
         return PooledModel()
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
-    fitted = LinearRegression(solver="normal", regParam=RIDGE).fit(vectors)
+    weighted = vectors.withColumn("weight", 1 / F.sqrt(BASE_VARIANCE + F.exp(-F.col("anchor"))))
+    fitted = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight").fit(weighted)
     # The last digits depend on the order in which tasks finish.
     return PooledModel(round(fitted.intercept, 6), tuple(fitted.coefficients.toArray().round(6).tolist()))
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casecast.functions.numbers import at_least_zero
+from casecast.functions.numbers import at_least_zero, percent_of
 from casecast.functions.regression import error_measures, fit_line, line_at, r_squared, root_mean_square
+from casecast.functions.student_t import critical_value
 from casecast.operators.series import by_year, earlier_points, numbered, whole_series
 from casecast.schemas import SERIES
 
@@ -61,3 +62,35 @@ def backtest(points: DataFrame, min_train: int = 5) -> DataFrame:
         .groupBy(*SERIES)
         .agg(F.count("*").alias("n_tests"), *error_measures(error), naive_mae.alias("naive_mae"))
     )
+
+
+def interval_coverage(points: DataFrame, level: float = 0.95, min_train: int = 5) -> DataFrame:
+    """Per year, how many points lay below, inside and above the prediction interval from all earlier ones.
+
+    Where the trends are straight and the errors independent, ``coverage_pct`` comes close to the level. Counts are
+    whole numbers, so a point is given half a case of slack.
+    """
+    past = earlier_points()
+    n, miss, margin = F.col("n_earlier"), F.col("miss"), F.col("margin")
+    hindsight = {
+        "n_earlier": F.count("*").over(past),
+        "line": fit_line(over=past),
+        "mean_yr": F.avg("yr").over(past),
+        "yr_variance": F.var_pop("yr").over(past),
+        "cases_variance": F.var_pop("cases").over(past),
+    }
+    unexplained = at_least_zero(F.col("cases_variance") - F.col("line.slope") ** 2 * F.col("yr_variance"))
+    spread = n + 1 + (F.col("yr") - F.col("mean_yr")) ** 2 / F.col("yr_variance")
+    return (
+        points.withColumns(hindsight)
+        .where(n >= min_train)
+        .withColumn("miss", F.col("cases") - line_at(F.col("line"), F.col("yr")))
+        .withColumn("margin", critical_value(level, n - 2) * F.sqrt(unexplained * spread / (n - 2)) + 0.5)
+        .groupBy("yr")
+        .agg(
+            F.count("*").alias("n_tests"),
+            F.count_if(miss < -margin).alias("n_below"),
+            F.count_if(miss > margin).alias("n_above"),
+            percent_of(F.count_if(F.abs(miss) <= margin), F.count("*")).alias("coverage_pct"),
+        )
+    )

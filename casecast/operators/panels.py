@@ -88,6 +88,18 @@ def compare_top(forecasts: DataFrame, history: DataFrame, n: int = TOP_PLACES) -
     )
 
 
+def comparison_table(comparison: DataFrame) -> DataFrame:
+    """The comparison as the text table under its chart, in rank order."""
+    return comparison.select(
+        "rank_no",
+        "entity",
+        thousands_text(F.col("predicted_cases")).alias("predicted_text"),
+        "latest_yr",
+        thousands_text(F.col("latest_cases")).alias("latest_text"),
+        "evolution_text",
+    ).orderBy("rank_no")
+
+
 def map_rows(forecasts: DataFrame, quantile: float = SCALE_QUANTILE) -> DataFrame:
     """The forecasts with a country code, shaded up to a quantile so that a few giants do not pale the rest."""
     mapped = on_the_map(forecasts).select("code", "entity", "yr", "predicted_cases")

@@ -36,7 +36,7 @@ def _deal(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> Da
 
     The partition number parts even exact copies, and a retried task deals as its first attempt did.
     """
-    own_slice = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_slices")
+    own_slice = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), "_slices")
     return _with_slices(rows, keys, hot).select(*rows.columns, own_slice.alias(name))
 
 

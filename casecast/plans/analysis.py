@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casecast.operators import comparison, history
-from casecast.operators.cleaning import display_forecasts, display_history
 from casecast.plans import shared_sql as sql
+from casecast.plans.inputs import shown_forecasts, shown_history
 from casecast.sources.dataset import load
 
 FIGURES = f"""{sql.HISTORY},
@@ -13,17 +13,9 @@ figures AS (
 )"""
 
 
-def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return display_forecasts(load(spark, data_dir, "stored_forecasts"))
-
-
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return display_history(load(spark, data_dir, "case_history"))
-
-
 def compare_all_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast beside its place's latest figure, ranked by expected growth."""
-    return comparison.rank_by_growth(_forecasts(spark, data_dir), _history(spark, data_dir))
+    return comparison.rank_by_growth(shown_forecasts(spark, data_dir), shown_history(spark, data_dir))
 
 
 COMPARE_ALL_ENTITIES_SQL = f"""
@@ -53,7 +45,7 @@ WHERE isfinite(miss) AND {sql.SINGLE_PLACE} GROUP BY yr
 
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which places have history, a forecast, or both."""
-    return comparison.coverage(_forecasts(spark, data_dir), _history(spark, data_dir))
+    return comparison.coverage(shown_forecasts(spark, data_dir), shown_history(spark, data_dir))
 
 
 FORECAST_COVERAGE_SQL = f"""
@@ -84,7 +76,7 @@ FROM stored_forecasts GROUP BY yr, fate
 
 def forecast_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All forecasts by rank, with how much of the total the most affected places carry."""
-    return comparison.concentration(_forecasts(spark, data_dir))
+    return comparison.concentration(shown_forecasts(spark, data_dir))
 
 
 FORECAST_CONCENTRATION_SQL = f"""
@@ -100,7 +92,7 @@ FROM (
 
 def trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's recorded trend: span, slope, direction and peak."""
-    return history.summarize_trends(_history(spark, data_dir))
+    return history.summarize_trends(shown_history(spark, data_dir))
 
 
 TREND_SUMMARY_SQL = f"""
@@ -114,7 +106,7 @@ FROM history WHERE yr IS NOT NULL AND cases IS NOT NULL GROUP BY entity
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's change from the year before, with a five-year moving mean."""
-    return history.year_over_year(_history(spark, data_dir))
+    return history.year_over_year(shown_history(spark, data_dir))
 
 
 YEAR_OVER_YEAR_SQL = f"""
@@ -128,7 +120,7 @@ GROUP BY entity, own.yr, own.cases
 
 def yearly_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every recorded year."""
-    return history.yearly_headlines(_history(spark, data_dir))
+    return history.yearly_headlines(shown_history(spark, data_dir))
 
 
 YEARLY_HEADLINES_SQL = f"""
@@ -141,7 +133,7 @@ FROM figures WHERE {sql.SINGLE_PLACE} GROUP BY yr
 
 def yearly_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most affected places of every recorded year, with their rank the year before."""
-    return history.yearly_leaders(_history(spark, data_dir))
+    return history.yearly_leaders(shown_history(spark, data_dir))
 
 
 YEARLY_TOP20_SQL = f"""
@@ -157,7 +149,7 @@ FROM ranked own LEFT JOIN ranked past ON past.entity = own.entity AND past.yr =
 
 def map_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded cases and their share per country code and year."""
-    return history.map_by_year(_history(spark, data_dir))
+    return history.map_by_year(shown_history(spark, data_dir))
 
 
 MAP_BY_YEAR_SQL = f"""

@@ -8,9 +8,10 @@ from pyspark.sql.types import StructType
 
 from casecast.jobs.dashboard import read_panels, refresh_dashboard
 from casecast.operators import panels, requests
-from casecast.operators.cleaning import display_forecasts, display_history, with_clean_code
+from casecast.operators.cleaning import with_clean_code
 from casecast.operators.series import not_null
 from casecast.plans import shared_sql as sql
+from casecast.plans.inputs import shown_forecasts, shown_history
 from casecast.schemas import TARGET_YEAR
 from casecast.sources.dataset import load, locate
 from casecast.sources.files import scratch_folder
@@ -29,14 +30,6 @@ AMOUNTS = {
 }
 
 
-def _forecasts(spark: SparkSession, data_dir: str, year: int = TARGET_YEAR) -> DataFrame:
-    return display_forecasts(load(spark, data_dir, "stored_forecasts"), year)
-
-
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return display_history(load(spark, data_dir, "case_history"))
-
-
 def dashboard_refresh(spark: SparkSession, data_dir: str, year: int = TARGET_YEAR) -> DataFrame:
     """Write every panel of the dashboard; all the amounts in the written panels, as one long table."""
     dashboard = scratch_folder(spark, "dashboard")
@@ -66,7 +59,7 @@ UNION ALL SELECT 'histogram', NULL, bin_no, n_forecasts FROM bins
 
 def clean_forecasts(spark: SparkSession, data_dir: str, year: int = TARGET_YEAR) -> DataFrame:
     """A target year's forecasts as displayed: without aggregate regions, with clean numbers and codes."""
-    return with_clean_code(_forecasts(spark, data_dir, year))
+    return with_clean_code(shown_forecasts(spark, data_dir, year))
 
 
 CLEAN_FORECASTS_SQL = f"WITH {sql.FORECASTS} SELECT entity, {sql.CLEAN_CODE} AS code, yr, predicted_cases FROM forecasts"
@@ -74,7 +67,7 @@ CLEAN_FORECASTS_SQL = f"WITH {sql.FORECASTS} SELECT entity, {sql.CLEAN_CODE} AS
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as displayed: typed counts as numbers, and clean codes."""
-    return with_clean_code(_history(spark, data_dir))
+    return with_clean_code(shown_history(spark, data_dir))
 
 
 CLEAN_HISTORY_SQL = f"WITH {sql.HISTORY} SELECT entity, {sql.CLEAN_CODE} AS code, yr, cases FROM history"
@@ -82,7 +75,7 @@ CLEAN_HISTORY_SQL = f"WITH {sql.HISTORY} SELECT entity, {sql.CLEAN_CODE} AS code
 
 def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total and mean forecast and the most affected place, as numbers and display text."""
-    return panels.headline(_forecasts(spark, data_dir))
+    return panels.headline(shown_forecasts(spark, data_dir))
 
 
 HEADLINE_FIGURES_SQL = f"""
@@ -97,7 +90,7 @@ FROM forecasts HAVING count(*) > 0
 
 def top_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 places with the greatest forecast."""
-    return with_clean_code(panels.top_forecasts(_forecasts(spark, data_dir))).drop("yr")
+    return with_clean_code(panels.top_forecasts(shown_forecasts(spark, data_dir))).drop("yr")
 
 
 TOP_FORECASTS_SQL = f"""
@@ -108,7 +101,7 @@ SELECT rank_no::INTEGER AS rank_no, entity, {sql.CLEAN_CODE} AS code, predicted_
 
 def latest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place's most recent recorded figure."""
-    return panels.latest_figures(_history(spark, data_dir).where(not_null("yr")))
+    return panels.latest_figures(shown_history(spark, data_dir).where(not_null("yr")))
 
 
 LATEST_HISTORY_SQL = f"WITH {sql.LATEST} SELECT * FROM latest"
@@ -116,7 +109,7 @@ LATEST_HISTORY_SQL = f"WITH {sql.LATEST} SELECT * FROM latest"
 
 def compare_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 greatest forecasts beside each place's latest recorded figure."""
-    return panels.compare_top(_forecasts(spark, data_dir), _history(spark, data_dir).where(not_null("yr")))
+    return panels.compare_top(shown_forecasts(spark, data_dir), shown_history(spark, data_dir).where(not_null("yr")))
 
 
 COMPARE_TOP20_SQL = f"""
@@ -128,9 +121,21 @@ FROM forecasts JOIN latest USING (entity) WHERE rank_no <= 20
 """
 
 
+def top20_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-20 comparison as the formatted table under its chart, in rank order."""
+    return panels.comparison_table(compare_top20(spark, data_dir))
+
+
+TOP20_TABLE_SQL = f"""
+SELECT rank_no, entity, format('{{:,.0f}}', predicted_cases) AS predicted_text, latest_yr,
+       format('{{:,.0f}}', latest_cases) AS latest_text, evolution_text
+FROM ({COMPARE_TOP20_SQL}) ORDER BY rank_no
+"""
+
+
 def map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts with a valid country code, on a colour scale capped at the 0.95 quantile."""
-    return panels.map_rows(_forecasts(spark, data_dir))
+    return panels.map_rows(shown_forecasts(spark, data_dir))
 
 
 MAP_ROWS_SQL = f"""
@@ -143,7 +148,7 @@ FROM (SELECT {sql.COUNTRY_CODE} AS code, entity, yr, predicted_cases FROM foreca
 
 def forecast_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the forecasts in 20 bins."""
-    return panels.histogram(_forecasts(spark, data_dir))
+    return panels.histogram(shown_forecasts(spark, data_dir))
 
 
 FORECAST_HISTOGRAM_SQL = f"WITH {sql.FORECASTS}, {sql.HISTOGRAM} SELECT * FROM bins"
@@ -151,7 +156,7 @@ FORECAST_HISTOGRAM_SQL = f"WITH {sql.FORECASTS}, {sql.HISTOGRAM} SELECT * FROM b
 
 def entity_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places that a dashboard user can choose, marking those chosen by default."""
-    return panels.entity_options(_forecasts(spark, data_dir))
+    return panels.entity_options(shown_forecasts(spark, data_dir))
 
 
 ENTITY_OPTIONS_SQL = f"""
@@ -161,7 +166,7 @@ WITH {sql.FORECASTS} SELECT entity, count(*) AS n_forecasts, min(rank_no) <= 3 A
 
 def default_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and forecast as one time series for the three most affected places, in chart order."""
-    return panels.default_series(_forecasts(spark, data_dir), _history(spark, data_dir))
+    return panels.default_series(shown_forecasts(spark, data_dir), shown_history(spark, data_dir))
 
 
 DEFAULT_SERIES_SQL = f"""
@@ -174,7 +179,7 @@ FROM timeline WHERE entity IN (SELECT entity FROM forecasts WHERE rank_no <= 3)
 def requested_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every dashboard request, the history and forecast of its places in its period."""
     asked = load(spark, data_dir, "view_requests")
-    return requests.requested_series(asked, _forecasts(spark, data_dir), _history(spark, data_dir))
+    return requests.requested_series(asked, shown_forecasts(spark, data_dir), shown_history(spark, data_dir))
 
 
 CHOICES = "choices AS (SELECT DISTINCT request_id, unnest(entities) AS entity, from_yr, to_yr FROM view_requests)"
@@ -188,7 +193,7 @@ SELECT request_id, entity, yr, cases, kind FROM choices JOIN timeline USING (ent
 
 def requested_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every dashboard request and place in it, the trend over just the requested period."""
-    return requests.requested_trends(load(spark, data_dir, "view_requests"), _history(spark, data_dir))
+    return requests.requested_trends(load(spark, data_dir, "view_requests"), shown_history(spark, data_dir))
 
 
 REQUESTED_TRENDS_SQL = f"""

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casecast.operators import sketches
-from casecast.operators.cleaning import display_forecasts, on_the_map
+from casecast.operators.cleaning import on_the_map
 from casecast.operators.panels import SCALE_QUANTILE
+from casecast.plans.inputs import shown_forecasts
 from casecast.sources.dataset import load
 
 
 def approx_map_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's colour limit for every target year, within 0.001 in rank."""
-    mapped = on_the_map(display_forecasts(load(spark, data_dir, "stored_forecasts"), year=None))
+    mapped = on_the_map(shown_forecasts(spark, data_dir, year=None))
     return sketches.yearly_quantiles(mapped, "predicted_cases", {"scale_max": SCALE_QUANTILE}, rank_error=0.001)
 
 

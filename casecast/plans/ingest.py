@@ -5,20 +5,17 @@ from pyspark.sql import functions as F
 
 from casecast.jobs import ingest
 from casecast.operators import quality
-from casecast.plans.shared_sql import CLEAN_CODE, DECODED, RECORDS
+from casecast.plans.inputs import topic_messages
+from casecast.plans.shared_sql import CLEAN_CODE, DECODED, RECORDS, RECOVERED
 from casecast.schemas import CASES_FIELD, SERIES_YEAR
 from casecast.sources import messages
-from casecast.sources.dataset import load, locate
+from casecast.sources.dataset import load
 from casecast.sources.files import scratch_folder
 from casecast.sources.stores import history_table
 from casecast.sources.topic import open_topic
 from casecast.sources.uploads import restore_uploads
 
 
-def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_topic(spark, locate(data_dir, "topic_messages")).read()
-
-
 def publish_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the uploaded CSV files to a new topic; every message on it, with the record that it holds."""
     work = scratch_folder(spark, "publish")
@@ -85,7 +82,7 @@ FROM lines GROUP BY file_name
 
 def decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the topic as typed columns, by the fixed schema."""
-    return messages.decode(_topic(spark, data_dir)).select("msg_offset", "malformed", *SERIES_YEAR, "cases", "sent_text")
+    return messages.decode(topic_messages(spark, data_dir)).select("msg_offset", "malformed", *SERIES_YEAR, "cases", "sent_text")
 
 
 DECODE_TOPIC_SQL = f"WITH {DECODED} SELECT msg_offset, malformed, entity, code, yr, cases, sent_text FROM decoded"
@@ -93,31 +90,16 @@ DECODE_TOPIC_SQL = f"WITH {DECODED} SELECT msg_offset, malformed, entity, code,
 
 def recover_topic_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed message, including the years and counts that the fixed schema loses."""
-    recovered = messages.decode_leniently(_topic(spark, data_dir))
+    recovered = messages.decode_leniently(topic_messages(spark, data_dir))
     return recovered.select("msg_offset", *SERIES_YEAR, "cases", "yr_recovered", "cases_recovered")
 
 
-RECOVER_TOPIC_VALUES_SQL = f"""
-WITH {DECODED},
-lenient AS (
-    SELECT msg_offset, entity, code, yr AS strict_yr, cases AS strict_cases, [
-        try_cast(regexp_extract(replace(token, ',', ''), '^"?([0-9.eE+-]+)"?$', 1) AS DOUBLE)
-        FOR token IN [yr_token, cases_token]
-    ] AS numbers
-    FROM decoded WHERE NOT malformed
-)
-SELECT msg_offset, entity, code,
-       if(numbers[1] = floor(numbers[1]), try_cast(numbers[1] AS INTEGER), NULL) AS yr,
-       if(isfinite(numbers[2]), numbers[2], NULL) AS cases,
-       yr IS NOT NULL AND strict_yr IS NULL AS yr_recovered,
-       cases IS NOT NULL AND strict_cases IS NULL AS cases_recovered
-FROM lenient
-"""
+RECOVER_TOPIC_VALUES_SQL = f"WITH {RECOVERED} SELECT * FROM recovered"
 
 
 def message_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many messages the forecast job can use, and why not the others."""
-    return quality.daily_message_health(messages.decode(_topic(spark, data_dir)))
+    return quality.daily_message_health(messages.decode(topic_messages(spark, data_dir)))
 
 
 MESSAGE_HEALTH_DAILY_SQL = f"""

@@ -4,19 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.models import autoregressive, breaks, clusters, counts, epidemic, pooled, robust, selection, smoothing
-from casecast.operators.series import current_points
+from casecast.models.leaderboard import rank_forecasters
+from casecast.plans.inputs import points
 from casecast.plans.shared_sql import CLIPPED_2026, LINE, POINTS
 from casecast.schemas import SERIES
-from casecast.sources.dataset import load
-
-
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_points(load(spark, data_dir, "observations"))
 
 
 def trend_break(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year in which each series changed course, and the forecast from the trend since."""
-    return breaks.find_breaks(_points(spark, data_dir))
+    return breaks.find_breaks(points(spark, data_dir))
 
 
 TREND_BREAK_SQL = f"""
@@ -38,7 +34,7 @@ QUALIFY break_yr = min(break_yr) OVER (PARTITION BY entity, code)
 
 def smoothed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2026 forecast from a smoothed level and trend that favour recent years, tuned per series."""
-    return smoothing.smooth(_points(spark, data_dir))
+    return smoothing.smooth(points(spark, data_dir))
 
 
 SMOOTHED_FORECAST_SQL = f"""
@@ -67,7 +63,7 @@ SELECT * FROM contenders QUALIFY row_number() OVER (PARTITION BY entity, code OR
 
 def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the simple forecaster that did best on its latest years, and its 2026 forecast."""
-    return selection.select_models(_points(spark, data_dir))
+    return selection.select_models(points(spark, data_dir))
 
 
 MODEL_SELECTION_SQL = f"""
@@ -98,30 +94,40 @@ QUALIFY row_number() OVER (PARTITION BY entity, code ORDER BY preference) = 1
 
 def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, a line that slipped digits and placeholders cannot drag away."""
-    return robust.fit_robust_lines(_points(spark, data_dir))
+    return robust.fit_robust_lines(points(spark, data_dir))
 
 
 def count_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the yearly growth rate under a count model, and its 2026 forecast."""
-    return counts.fit_growth_rates(_points(spark, data_dir))
+    return counts.fit_growth_rates(points(spark, data_dir))
 
 
 def epidemic_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, a rise-and-decline curve: the year and height of its peak and its course to 2026."""
-    return epidemic.fit_waves(_points(spark, data_dir))
+    return epidemic.fit_waves(points(spark, data_dir))
 
 
 def autoregressive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the 2026 forecast of an automatically chosen autoregressive model."""
-    return autoregressive.forecast_autoregressive(_points(spark, data_dir))
+    return autoregressive.forecast_autoregressive(points(spark, data_dir))
 
 
 def trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series in six groups by the shape of their last twenty years."""
-    return clusters.cluster_trajectories(_points(spark, data_dir))
+    return clusters.cluster_trajectories(points(spark, data_dir))
 
 
 def pooled_next_year_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one model across all series on the years before 2024; its predictions beside the 2024 figures."""
-    predictions = pooled.train_and_test(_points(spark, data_dir))
+    predictions = pooled.train_and_test(points(spark, data_dir))
     return predictions.select(*SERIES, F.col("cases").alias("actual_cases"), "predicted_cases")
+
+
+def pooled_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pooled model's error on 2024 beside that of each series' own line and of repeating 2023."""
+    return pooled.score(pooled.train_and_test(points(spark, data_dir)))
+
+
+def forecaster_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each kind of model would have forecast 2024 from the years up to 2022."""
+    return rank_forecasters(points(spark, data_dir))

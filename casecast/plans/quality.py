@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casecast.operators import quality, series
+from casecast.plans.inputs import points, reports
 from casecast.plans.shared_sql import POINTS, REPORTS, STRIPPED
 from casecast.sources.dataset import load
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series with its size, span and missing values."""
-    return quality.profile_series(load(spark, data_dir, "observations"))
+    return quality.profile_series(reports(spark, data_dir))
 
 
 SERIES_PROFILE_SQL = """
@@ -22,7 +23,7 @@ FROM observations GROUP BY entity, code
 
 def collapse_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current figure per series and year, however often it was resent or corrected."""
-    return series.collapse_replays(load(spark, data_dir, "observations"))
+    return series.collapse_replays(reports(spark, data_dir))
 
 
 COLLAPSE_REPLAYS_SQL = f"""
@@ -35,7 +36,7 @@ FROM reports WHERE yr IS NOT NULL GROUP BY entity, code, yr
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of years that are missing inside each series."""
-    return quality.find_gaps(series.current_points(load(spark, data_dir, "observations")))
+    return quality.find_gaps(points(spark, data_dir))
 
 
 SERIES_GAPS_SQL = f"""
@@ -47,7 +48,7 @@ FROM points a JOIN points b USING (entity, code) WHERE b.place = a.place + 1 AND
 
 def entity_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series of places whose reports are split by another spelling or code."""
-    return quality.find_key_conflicts(load(spark, data_dir, "observations"))
+    return quality.find_key_conflicts(reports(spark, data_dir))
 
 
 ENTITY_KEY_CONFLICTS_SQL = rf"""
@@ -78,3 +79,19 @@ SELECT yr,
        sum(if(stripped = '', 0, try_cast(stripped AS DOUBLE))) AS total_cases
 FROM (SELECT *, {STRIPPED} AS stripped FROM case_history) GROUP BY yr, effect
 """
+
+
+def suspected_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that seem to have gained or lost a digit, beside what the years around them suggest."""
+    return series.mark_slips(points(spark, data_dir)).where("is_slip").drop("is_slip")
+
+
+SUSPECTED_SLIPS_SQL = f"""
+WITH {POINTS}
+SELECT entity, code, own.yr, own.cases, median(near.cases::DOUBLE) AS expected
+FROM points own JOIN points near USING (entity, code)
+WHERE own.cases >= 0 AND near.cases >= 0 AND abs(own.yr::BIGINT - near.yr) <= 2
+GROUP BY entity, code, own.yr, own.cases
+HAVING count(*) >= 3 AND abs(own.cases - expected) >= 25
+   AND greatest(own.cases, expected) > 5 * least(own.cases, expected)
+"""

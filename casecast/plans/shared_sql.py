@@ -58,6 +58,23 @@ decoded AS (
     FROM bodies
 )"""
 
+RECOVERED = f"""{DECODED},
+lenient AS (
+    SELECT msg_offset, entity, code, yr AS strict_yr, cases AS strict_cases, [
+        try_cast(regexp_extract(replace(token, ',', ''), '^"?([0-9.eE+-]+)"?$', 1) AS DOUBLE)
+        FOR token IN [yr_token, cases_token]
+    ] AS numbers
+    FROM decoded WHERE NOT malformed
+),
+recovered AS (
+    SELECT msg_offset, entity, code,
+           if(numbers[1] = floor(numbers[1]), try_cast(numbers[1] AS INTEGER), NULL) AS yr,
+           if(isfinite(numbers[2]), numbers[2], NULL) AS cases,
+           yr IS NOT NULL AND strict_yr IS NULL AS yr_recovered,
+           cases IS NOT NULL AND strict_cases IS NULL AS cases_recovered
+    FROM lenient
+)"""
+
 REPORTS = "reports AS (SELECT * FROM observations WHERE entity IS NOT NULL AND code IS NOT NULL)"
 
 COMPLETE = "entity IS NOT NULL AND code IS NOT NULL AND yr IS NOT NULL AND cases IS NOT NULL"

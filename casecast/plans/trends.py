@@ -4,22 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casecast.models import holdout, line, validation
-from casecast.operators.series import current_points
-from casecast.plans.shared_sql import LINE, POINTS, REPORTS, fitted_lines
+from casecast.models import holdout, line, sensitivity, validation
+from casecast.plans.inputs import points, reports, topic_messages
+from casecast.plans.shared_sql import CLIPPED_2026, LINE, POINTS, RECOVERED, REPORTS, fitted_lines, percent_change
 from casecast.schemas import SERIES
-from casecast.sources.dataset import load
 from casecast.sources.files import scratch_folder
+from casecast.sources.messages import decode_leniently
 from casecast.sources.stores import model_table
 
 
-def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "observations").drop("reported_at")
-
-
 def _saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     table = model_table(spark, f"{scratch_folder(spark, 'fit')}/models")
-    table.replace(line.fit_lines(_reports(spark, data_dir)))
+    table.replace(line.fit_lines(reports(spark, data_dir)))
     return table.read()
 
 
@@ -33,7 +29,7 @@ TREND_FIT_SQL = f"WITH {REPORTS} SELECT * FROM {fitted_lines('reports')}"
 
 def fit_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every series, whether it can be fitted, and if not, why."""
-    return line.fit_lines(_reports(spark, data_dir)).select(*SERIES, "n_rows", "n_train", "status")
+    return line.fit_lines(reports(spark, data_dir)).select(*SERIES, "n_rows", "n_train", "status")
 
 
 FIT_STATUS_SQL = """
@@ -61,7 +57,7 @@ FROM (SELECT *, unnest(range(2026, 2031))::INTEGER AS yr FROM {fitted_lines("rep
 
 def actual_vs_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported figure beside its series' line."""
-    return line.compare_with_line(_reports(spark, data_dir))
+    return line.compare_with_line(reports(spark, data_dir))
 
 
 ACTUAL_VS_FITTED_SQL = f"""
@@ -74,7 +70,7 @@ FROM reports JOIN {fitted_lines("reports")} USING (entity, code) WHERE cases IS
 
 def residual_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that lie far from their series' line and distort its forecast."""
-    return line.find_outliers(current_points(_reports(spark, data_dir)))
+    return line.find_outliers(points(spark, data_dir))
 
 
 RESIDUAL_OUTLIERS_SQL = f"""
@@ -90,22 +86,22 @@ FROM residuals QUALIFY abs(residual) > greatest(1, 3 * series_rmse)
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 2026 forecast with its standard error and 95% prediction interval."""
-    return line.prediction_intervals(current_points(_reports(spark, data_dir)))
+    return line.prediction_intervals(points(spark, data_dir))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete reports, split 80/20 by series and year, the same way every time."""
-    return holdout.split(_reports(spark, data_dir))
+    return holdout.split(reports(spark, data_dir))
 
 
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure beside the line that was trained on a random 80% of its series' years."""
-    return holdout.score_both_sides(_reports(spark, data_dir))
+    return holdout.score_both_sides(reports(spark, data_dir))
 
 
 def time_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and R squared of every series' line when it is tested on the latest fifth of its years."""
-    return validation.score_latest_years(current_points(_reports(spark, data_dir)))
+    return validation.score_latest_years(points(spark, data_dir))
 
 
 TIME_HOLDOUT_METRICS_SQL = f"""
@@ -121,7 +117,7 @@ FROM points JOIN lines USING (entity, code) WHERE place > n_train GROUP BY entit
 
 def cross_validated_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of every series' line over five splits, in which each year is tested once."""
-    return validation.cross_validate(current_points(_reports(spark, data_dir)))
+    return validation.cross_validate(points(spark, data_dir))
 
 
 CROSS_VALIDATED_ERROR_SQL = f"""
@@ -144,7 +140,7 @@ FROM errors GROUP BY entity, code
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every series' line would have predicted each next figure, had it been refitted every year."""
-    return validation.backtest(current_points(_reports(spark, data_dir)))
+    return validation.backtest(points(spark, data_dir))
 
 
 ROLLING_BACKTEST_SQL = f"""
@@ -159,3 +155,39 @@ SELECT entity, code, count(*) AS n_tests, avg(miss) AS bias, avg(abs(miss)) AS m
        avg(abs(naive_miss)) AS naive_mae
 FROM errors GROUP BY entity, code
 """
+
+
+def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how many figures fell inside the 95% prediction interval from the years before."""
+    return validation.interval_coverage(points(spark, data_dir))
+
+
+def replay_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For series with replays or corrections, how far counting every report moves the 2026 forecast."""
+    return sensitivity.to_replays(reports(spark, data_dir))
+
+
+REPLAY_DISTORTION_SQL = f"""
+WITH {REPORTS}, {POINTS}
+SELECT entity, code, n_reports, n_points, predicted_current, predicted_all,
+       {percent_change("predicted_all", "predicted_current")} AS distortion_pct
+FROM (SELECT entity, code, n_train AS n_reports, {CLIPPED_2026} AS predicted_all FROM {fitted_lines("reports")})
+JOIN (SELECT entity, code, n_train AS n_points, {CLIPPED_2026} AS predicted_current FROM {fitted_lines("points")})
+USING (entity, code) WHERE n_reports > n_points
+"""
+
+
+def lenient_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2026 forecasts from leniently decoded messages, beside those that the fixed schema gives."""
+    return sensitivity.to_decoding(decode_leniently(topic_messages(spark, data_dir)))
+
+
+LENIENT_FORECAST_SQL = f"""
+WITH {RECOVERED},
+gains AS (
+    SELECT entity, code, count(*) FILTER (yr_recovered OR cases_recovered) AS n_recovered FROM recovered GROUP BY ALL
+)
+SELECT entity, code, n_rows, n_recovered, {CLIPPED_2026} AS predicted_cases, predicted_strict
+FROM {fitted_lines("recovered")} JOIN gains USING (entity, code)
+LEFT JOIN (SELECT entity, code, {CLIPPED_2026} AS predicted_strict FROM {fitted_lines("decoded")}) USING (entity, code)
+"""

@@ -59,6 +59,8 @@ class Versions:
     def writing(self, kind: str, label: str | None = None) -> Iterator[str]:
         """Yield a new folder to write to, which takes effect if the block ends without an error."""
         latest = next(self._newest_first(), None)
+        if not latest and any(files.matches_descending(self.spark, f"{self.location}/[^._]*")):
+            raise ValueError(f"{self.location} holds other files, which a table made there would hide")
         number = int(_name(latest).split("-")[0][1:]) + 1 if latest else 1
         folder = f"{self.location}/v{number:010d}-{kind}-{label or uuid.uuid4().hex}"
         yield folder

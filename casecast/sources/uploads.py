@@ -30,11 +30,18 @@ def _typed_fields() -> list[Column]:
     return [F.col("entity"), F.col("code"), *numbers]
 
 
+def _part_folder(lines_per_part: int) -> Column:
+    """``<upload>.<part>`` for an archived line, with the name URL-encoded and ``~`` in place of ``%``."""
+    name = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
+    return F.concat_ws(".", name, F.floor(F.col("line_no") / lines_per_part).cast("string"))
+
+
 def _upload_name() -> Column:
     """The name of the file being read, or of the upload that ``restore_uploads`` made it a part of."""
-    restored = F.regexp_substr(F.col("_metadata.file_path"), F.lit(r"(?<=/upload=x)[0-9A-F]+(?=/part=)"))
-    own = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.unhex(restored).cast("string"), own)
+    path = F.col("_metadata.file_path")
+    restored = F.translate(F.regexp_extract(path, r"/upload=([^/]*)\.[^/]*/", 1), "~", "%")
+    own = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(F.when(path.contains("/upload="), restored).otherwise(own))
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -70,13 +77,10 @@ def restore_uploads(
 ) -> None:
     """Write archived lines back as CSV files under a new folder, grouped by the ``subfolders`` columns.
 
-    A long upload is cut into parts, each with a header, so that no task writes all of it. Its name goes
-    into the path in hexadecimal, which every file system accepts.
+    A long upload is cut into parts, each with a header, so that no task writes all of it.
     """
-    placed = lines.withColumns(
-        {"upload": F.concat(F.lit("x"), F.hex("file_name")), "part": F.floor(F.col("line_no") / lines_per_part)}
-    )
-    path = [*subfolders, "upload", "part"]
+    placed = lines.withColumn("upload", _part_folder(lines_per_part))
+    path = [*subfolders, "upload"]
     own_header = F.when((F.col("line_no") == 1) & F.col("line_text").contains(","), F.col("line_text"))
     headers = (
         placed.select(*path, own_header.alias("header"))

@@ -28,7 +28,7 @@ def _best_per_series(reports: pa.Table) -> list[pa.RecordBatch]:
     return best.group_by(list(SERIES), use_threads=False).aggregate([(name, "list") for name in ("yr", *FIGURE)]).to_batches()
 
 
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def combine_reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Thin out a task's reports before the shuffle, so that a series that is resent all the time stays small."""
     buffer, n_rows = [], 0
     for batch in batches:
@@ -72,7 +72,7 @@ def current_figures(reports: DataFrame, priority: Column, tiebreak: Column) -> D
     # Every column costs a conversion per series on its way to Python, so the lists travel as one.
     packed = F.concat(*(f"{name}_list" for name in ("yr", *FIGURE))).alias("packed")
     updates = (
-        complete.mapInArrow(_combine, f"entity string, code string, {lists}")
+        complete.mapInArrow(combine_reports, f"entity string, code string, {lists}")
         .select(*SERIES, packed)
         .groupBy(*SERIES)
         .applyInPandasWithState(
