@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_NUMBER = r"\A([+-]?[0-9]+)(?:\.0)?\z"
+WHOLE_NUMBER = r"\A[+-]?[0-9]+(?=(?:\.0)?\z)"
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
@@ -13,7 +13,7 @@ def _without_commas(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """The 32-bit integer that the text spells, ignoring commas and a final ``.0``; otherwise null."""
-    return F.regexp_extract(_without_commas(text), WHOLE_NUMBER, 1).try_cast("int")
+    return F.regexp_substr(_without_commas(text), F.lit(WHOLE_NUMBER)).try_cast("int")
 
 
 def decimal_number(text: Column) -> Column:
@@ -33,8 +33,7 @@ def scrubbed_count(text: Column) -> Column:
     Only digits and dots are read, so signs and exponents are lost. The result is 0 when nothing is
     left and null when what is left is no number. Never fit a model on it: missing counts become zeros.
     """
-    kept = digits_and_dots(text)
-    return F.when(kept == "", 0.0).otherwise(kept.try_cast("double"))
+    return F.coalesce(F.nullif(digits_and_dots(text), F.lit("")), F.lit("0")).try_cast("double")
 
 
 def is_finite(value: Column) -> Column:

@@ -10,6 +10,8 @@ AGGREGATE_PATTERN = "(?i)region|wb"
 # Texts that stand for a missing code.
 MISSING_CODES = ("NaN", "nan", "")
 
+COUNTRY_CODE = r"(?U)\A\s*([A-Z]{3})\s*\z"
+
 
 def is_aggregate(entity: Column, pattern: str = AGGREGATE_PATTERN) -> Column:
     """Whether the name is that of a group of countries, whose cases its members already report."""
@@ -29,7 +31,7 @@ def clean_code(code: Column) -> Column:
 
 def country_code(code: Column) -> Column:
     """The three capital letters that place a raw code on the map, or null if it has no such form."""
-    return F.regexp_substr(F.upper(trim_white_space(clean_code(code))), F.lit(r"\A[A-Z]{3}\z"))
+    return F.nullif(F.regexp_extract(F.upper(clean_code(code)), COUNTRY_CODE, 1), F.lit(""))
 
 
 def folded_name(entity: Column) -> Column:

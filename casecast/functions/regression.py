@@ -13,27 +13,59 @@ def _line(slope: Column, mean_yr: Column, mean_cases: Column) -> Column:
     return F.struct(slope.alias("slope"), (mean_cases - slope * mean_yr).alias("intercept"))
 
 
-def fit_line(where: Column | None = None, over: WindowSpec | None = None) -> Column:
-    """The line through a group's rows that have a year and a count and satisfy ``where``.
-
-    It is an aggregate that Spark combines before the shuffle and can keep as streaming state, or,
-    given ``over``, a window function.
-    """
+def _coordinates(where: Column | None) -> tuple[Column, Column]:
+    """Year and count as doubles, both null unless the row has both and satisfies ``where``."""
     counted = F.col("yr").isNotNull() & F.col("cases").isNotNull()
     if where is not None:
         counted &= where
-    yr, cases = (F.when(counted, F.col(name).cast("double")) for name in ("yr", "cases"))
+    return F.when(counted, F.col("yr").cast("double")), F.when(counted, F.col("cases").cast("double"))
 
-    def total(aggregate: Column) -> Column:
-        return aggregate if over is None else aggregate.over(over)
 
-    def varies(value: Column) -> Column:
-        return total(F.min(value)) < total(F.max(value))
+def fit_line(where: Column | None = None) -> Column:
+    """Aggregate: the line through a group's rows that have a year and a count and satisfy ``where``.
 
+    Spark combines it before the shuffle and can keep it as streaming state.
+    """
+    yr, cases = _coordinates(where)
     # Merging partial sums can leave a tiny variance where there is none, so compare the extremes.
-    sloped = varies(yr) & varies(cases)
-    slope = F.when(sloped, total(F.regr_slope(cases, yr))).when(~sloped, 0.0)
-    return _line(slope, total(F.avg(yr)), total(F.avg(cases)))
+    sloped = (F.min(yr) < F.max(yr)) & (F.min(cases) < F.max(cases))
+    slope = F.when(sloped, F.regr_slope(cases, yr)).when(~sloped, 0.0)
+    return _line(slope, F.avg(yr), F.avg(cases))
+
+
+def fitted_over(window: WindowSpec, where: Column | None = None) -> Column:
+    """The value, in the row's own year, of the line through the window's rows that satisfy ``where``.
+
+    Spark computes a window function again wherever it is repeated, so give the result a name before using it twice.
+    """
+    yr, cases = _coordinates(where)
+    slope = F.coalesce(F.regr_slope(cases, yr).over(window), F.lit(0.0))
+    return F.avg(cases).over(window) + slope * (F.col("yr") - F.avg(yr).over(window))
+
+
+def moments_over(window: WindowSpec) -> Column:
+    """The struct ``n``, ``mean_yr``, ``mean_cases``, ``yr_variance`` and ``slope`` of a window's points.
+
+    ``slope`` is null for fewer than two points.
+    """
+    moments = {
+        "n": F.count("*"),
+        "mean_yr": F.avg("yr"),
+        "mean_cases": F.avg("cases"),
+        "yr_variance": F.var_pop("yr"),
+        "slope": F.regr_slope("cases", "yr"),
+    }
+    return F.struct(*(moment.over(window).alias(name) for name, moment in moments.items()))
+
+
+def extrapolate(moments: Column, yr: Column | int) -> Column:
+    """The value in a year of the line with these moments."""
+    return moments.mean_cases + moments.slope * (yr - moments.mean_yr)
+
+
+def error_inflation(moments: Column, yr: Column | int) -> Column:
+    """The variance of a new point around the line with these moments, as a multiple of that around the true line."""
+    return 1 + F.try_divide(1 + F.try_divide((yr - moments.mean_yr) ** 2, moments.yr_variance), moments.n)
 
 
 def line_through(years: Column) -> Column:

@@ -8,6 +8,7 @@ from casecast.operators.quality import audit_uploads
 from casecast.operators.series import not_null
 from casecast.operators.skew import join_lookup
 from casecast.schemas import SERIES_YEAR
+from casecast.sources.files import materialize
 from casecast.sources.messages import encode
 from casecast.sources.stores import history_table
 from casecast.sources.topic import open_topic
@@ -33,11 +34,12 @@ def merge_history(history: DataFrame, records: DataFrame) -> DataFrame:
     value like any other, while records without an entity or a year are rejected.
     """
     winner = F.max(F.struct("file_name", "cases"))
-    loaded = (
+    winners = (
         with_clean_code(records.where(not_null("entity", "yr")))
         .groupBy(*SERIES_YEAR)
         .agg(winner.cases.cast("string").alias("cases"), winner.file_name.alias("file_name"))
     )
+    loaded = materialize(winners, "loaded")
     key = F.struct(*SERIES_YEAR).alias("key")
     kept = join_lookup(with_clean_code(history).select("*", key), loaded.select(key), ["key"], "anti")
     return loaded.unionByName(kept.drop("key"), allowMissingColumns=True)

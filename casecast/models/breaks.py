@@ -1,51 +1,53 @@
 """Two lines per series, split at the year in which it changed course."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casecast.functions.numbers import at_least_zero
-from casecast.functions.regression import fit_line, line_at
-from casecast.operators.series import by_year, numbered, whole_series
+from casecast.functions.regression import error_inflation, extrapolate, moments_over
+from casecast.operators.series import earlier_points, whole_series
 from casecast.schemas import SERIES, TARGET_YEAR
 
 
-def _with_segment(points: DataFrame, name: str, walk: WindowSpec, end: int) -> DataFrame:
-    """Add the line ``name`` through the points of a walk up to ``end`` steps from here, and its ``name_squares``.
+def _added_squares(others: Column) -> Column:
+    """By how much the squared residuals of the points with the moments ``others`` grow when this one joins them.
 
-    The squared residuals are summed as recursive residuals (Brown, Durbin and Evans, 1975): each point adds
-    its scaled error under the line of the points before it. That rates every cut in one pass, and unlike a
+    Summing these recursive residuals (Brown, Durbin and Evans, 1975) rates every cut in one pass, and unlike a
     difference of large sums it stays precise where a line fits perfectly.
     """
-    passed = walk.rowsBetween(Window.unboundedPreceding, -1)
-    segment = walk.rowsBetween(Window.unboundedPreceding, end)
-    remoteness = F.try_divide((F.col("yr") - F.avg("yr").over(passed)) ** 2, F.var_pop("yr").over(passed))
-    scale = 1 + F.try_divide(1 + remoteness, F.count("*").over(passed))
-    surprise = (F.col("cases") - line_at(F.col("so_far"), F.col("yr"))) ** 2 / F.col("scale")
-    squares = F.sum(F.coalesce(surprise, F.lit(0.0))).over(segment)
+    error = F.col("cases") - extrapolate(others, F.col("yr"))
+    return F.coalesce(error**2 / error_inflation(others, F.col("yr")), F.lit(0.0))
+
+
+def _cuts(points: DataFrame) -> DataFrame:
+    """For a cut just before each point, the moments ``before`` and ``after`` it and the ``rmse`` of both lines."""
+    backwards = whole_series().orderBy(F.desc("yr"))
+    later_points, from_here_on = (backwards.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    squares = F.col("before_squares") + F.col("after_squares")
     return (
-        points.withColumns({"so_far": fit_line(over=passed), "scale": scale})
-        .withColumns({name: fit_line(over=segment), f"{name}_squares": squares})
-        .drop("so_far", "scale")
+        points.withColumn("before", moments_over(earlier_points()))
+        .withColumn("before_squares", F.sum(_added_squares(F.col("before"))).over(earlier_points()))
+        .withColumn("later", moments_over(later_points))
+        .withColumn("after_squares", F.sum(_added_squares(F.col("later"))).over(from_here_on))
+        .withColumn("after", F.lead("later").over(backwards))
+        .withColumn("rmse", F.sqrt(squares / (F.col("before.n") + F.col("after.n"))))
     )
 
 
 def find_breaks(points: DataFrame, year: int = TARGET_YEAR, min_side: int = 5, tolerance: float = 0.01) -> DataFrame:
     """Per series, the earliest cut whose RMSE is within ``tolerance`` of the best, and the later line's forecast."""
-    series = numbered(points, at_least=2 * min_side)
-    series = _with_segment(series, "before", by_year(), end=-1)
-    series = _with_segment(series, "after", whole_series().orderBy(F.desc("yr")), end=0)
-    rmse = F.sqrt((F.col("before_squares") + F.col("after_squares")) / F.col("n_points"))
     results = {
         "break_yr": F.col("yr"),
         "slope_before": F.col("before.slope"),
         "slope_after": F.col("after.slope"),
-        "rmse": rmse,
-        "predicted_cases": at_least_zero(line_at(F.col("after"), year)),
+        "rmse": F.col("rmse"),
+        "predicted_cases": at_least_zero(extrapolate(F.col("after"), year)),
     }
     return (
-        series.where((F.col("position") - 1).between(min_side, F.col("n_points") - min_side))
-        .withColumn("least", F.min(rmse).over(whole_series()))
-        .where(rmse <= F.col("least") + tolerance)
+        _cuts(points)
+        .where((F.col("before.n") >= min_side) & (F.col("after.n") >= min_side))
+        .withColumn("least", F.min("rmse").over(whole_series()))
+        .where(F.col("rmse") <= F.col("least") + tolerance)
         .groupBy(*SERIES)
         .agg(*(F.min_by(value, "yr").alias(name) for name, value in results.items()))
     )

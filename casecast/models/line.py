@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.functions.numbers import at_least_zero, percent_of
-from casecast.functions.regression import fit_line, line_at
+from casecast.functions.regression import fit_line, fitted_over, line_at
 from casecast.functions.student_t import critical_value
 from casecast.operators.series import not_null, whole_series
 from casecast.operators.skew import join_lookup
@@ -93,12 +93,9 @@ def compare_with_line(reports: DataFrame) -> DataFrame:
 
 
 def with_residuals(points: DataFrame) -> DataFrame:
-    """Add the ``line`` through all points of the series, its value ``fitted`` and the ``residual``."""
-    return (
-        points.withColumn("line", fit_line(over=whole_series()))
-        .withColumn("fitted", line_at(F.col("line"), F.col("yr")))
-        .withColumn("residual", F.col("cases") - F.col("fitted"))
-    )
+    """Add ``fitted``, the value of the line through all points of the series, and the ``residual``."""
+    fitted = points.withColumn("fitted", fitted_over(whole_series()))
+    return fitted.withColumn("residual", F.col("cases") - F.col("fitted"))
 
 
 def find_outliers(points: DataFrame, deviations: float = 3.0, min_cases: float = 1.0) -> DataFrame:
@@ -108,7 +105,6 @@ def find_outliers(points: DataFrame, deviations: float = 3.0, min_cases: float =
         with_residuals(points)
         .withColumn("series_rmse", F.sqrt(F.avg(residual * residual).over(whole_series())))
         .where(F.abs(residual) > F.greatest(F.lit(min_cases), deviations * F.col("series_rmse")))
-        .drop("line")
     )
 
 
@@ -117,7 +113,7 @@ def prediction_intervals(points: DataFrame, year: int = TARGET_YEAR, level: floa
     n, centre, std_error = F.col("n_points"), F.col("centre"), F.col("std_error")
     sums = with_residuals(points).groupBy(*SERIES).agg(
         F.count("*").alias("n_points"),
-        F.max(line_at(F.col("line"), year)).alias("centre"),
+        line_at(fit_line(), year).alias("centre"),
         F.sum(F.col("residual") ** 2).alias("squares"),
         F.try_divide((year - F.avg("yr")) ** 2, F.regr_sxx("cases", "yr")).alias("remoteness"),
     )

@@ -6,23 +6,23 @@ teach it the same thing and one slipped digit does not move the starting point.
 
 import logging
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.functions.numbers import at_least_zero
-from casecast.functions.regression import fit_line, line_at
+from casecast.functions.regression import extrapolate, moments_over
 from casecast.operators.series import by_year, earlier_points
-from casecast.schemas import SERIES, SERIES_YEAR
+from casecast.schemas import SERIES_YEAR
 from casecast.sources.files import materialize
 
 log = logging.getLogger(__name__)
 
 LAGS = [f"lag_{years}" for years in range(1, 6)]
 SIGNALS = [*LAGS, "own_line"]
-FEATURES = [f"{signal}_{kind}" for signal in SIGNALS for kind in ("gap", "noisy_gap")]
 
 # A logarithmic step beyond this, a factor of about 4.5, is taken for an error in the report.
 MAX_STEP = 1.5
@@ -32,6 +32,15 @@ RIDGE = 1e-4
 BASE_VARIANCE = 0.003
 
 
+def _features() -> list[Column]:
+    """Every signal's gap three times: as it is, scaled by the counting noise and scaled by the straightness.
+
+    So the model can average more over the years where counts are small, and follow the line where it has held.
+    """
+    gaps = [F.col(f"{signal}_gap") for signal in SIGNALS]
+    return [gap * scale for scale in (1, F.exp(-F.col("anchor") / 2), F.col("straightness")) for gap in gaps]
+
+
 @dataclass(frozen=True)
 class PooledModel:
     """The learnt weights. Without any, it predicts the median of the last three years."""
@@ -40,32 +49,43 @@ class PooledModel:
     weights: tuple[float, ...] = ()
 
     def predict(self) -> Column:
-        """The predicted count for a row of ``examples``."""
-        step = sum((weight * F.col(name) for name, weight in zip(FEATURES, self.weights)), F.lit(self.intercept))
-        return at_least_zero(F.expm1(F.col("anchor") + F.greatest(F.least(step, F.lit(MAX_STEP)), F.lit(-MAX_STEP))))
+        """The predicted count for a row of ``examples``: a whole number, as the count itself will be."""
+        step = sum((weight * feature for weight, feature in zip(self.weights, _features())), F.lit(self.intercept))
+        plausible_step = F.greatest(F.least(step, F.lit(MAX_STEP)), F.lit(-MAX_STEP))
+        return F.rint(F.expm1(F.greatest(F.col("anchor") + plausible_step, F.lit(0.0))))
 
 
-def examples(points: DataFrame) -> DataFrame:
-    """Every point that follows five consecutive years, with features made of earlier points only.
+def _own_line(years_back: int = 0) -> Column:
+    return F.log1p(at_least_zero(extrapolate(F.col("past"), F.col("yr") - years_back)))
 
-    Each signal enters twice, once scaled by the counting noise, so that the model can average more over
-    the years where counts are small.
-    """
+
+def _gap(signal: str) -> Column:
+    """How far a signal lies from the anchor; 0 if that is implausibly far."""
+    gap = F.col(signal) - F.col("anchor")
+    return F.when(F.abs(gap) <= MAX_STEP, gap).otherwise(0.0)
+
+
+def _straightness() -> Column:
+    """From 0 to 1: how small the last years' distances from the series' own line were beside their steps."""
+    gaps = [F.col(f"{lag}_gap") for lag in LAGS]
+    step = sum(F.abs(later - earlier) for later, earlier in pairwise(gaps)) / (len(gaps) - 1)
+    miss = sum(F.abs(F.col("anchor") + gap - _own_line(years)) for years, gap in enumerate(gaps, 1)) / len(gaps)
+    return F.coalesce(F.try_divide(step, step + miss), F.lit(0.0))
+
+
+def examples(points: DataFrame) -> DataFrame:
+    """Every point that follows five consecutive years, with signals made of earlier points only."""
     history = {name: F.log1p(F.lag("cases", years).over(by_year())) for years, name in enumerate(LAGS, 1)}
-    history["line"] = fit_line(over=earlier_points())
+    history["past"] = moments_over(earlier_points())
     history["reach"] = F.col("yr").cast("long") - F.lag("yr", len(LAGS)).over(by_year())
-    anchor = F.col("anchor")
-    features = []
-    for signal in SIGNALS:
-        gap = F.when(F.abs(F.col(signal) - anchor) <= MAX_STEP, F.col(signal) - anchor).otherwise(0.0)
-        features += [gap.alias(f"{signal}_gap"), (gap * F.exp(-anchor / 2)).alias(f"{signal}_noisy_gap")]
+    gaps = {f"{signal}_gap": _gap(signal) for signal in SIGNALS}
     return (
         points.withColumn("cases", F.greatest("cases", F.lit(0)))
         .withColumns(history)
         .where(F.col("reach") == len(LAGS))
-        .withColumn("own_line", F.log1p(at_least_zero(line_at(F.col("line"), F.col("yr")))))
-        .withColumn("anchor", F.sort_array(F.array(*LAGS[:3]))[1])
-        .select(*SERIES_YEAR, "cases", "anchor", "lag_1", "own_line", *features)
+        .withColumns({"own_line": _own_line(), "anchor": F.sort_array(F.array(*LAGS[:3]))[1]})
+        .withColumns(gaps)
+        .select(*SERIES_YEAR, "cases", "anchor", "lag_1", "own_line", *gaps, _straightness().alias("straightness"))
     )
 
 
@@ -74,9 +94,10 @@ def train(training: DataFrame) -> PooledModel:
     labelled = training.withColumn("label", F.log1p("cases") - F.col("anchor")).where(F.abs("label") <= MAX_STEP)
     if labelled.isEmpty():
         return PooledModel()
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
-    weighted = vectors.withColumn("weight", 1 / F.sqrt(BASE_VARIANCE + F.exp(-F.col("anchor"))))
-    fitted = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight").fit(weighted)
+    weight = 1 / F.sqrt(BASE_VARIANCE + F.exp(-F.col("anchor")))
+    vectors = labelled.select("label", weight.alias("weight"), array_to_vector(F.array(_features())).alias("features"))
+    # Unlike LinearRegression, this does not read the data a second time for a training summary.
+    fitted = GeneralizedLinearRegression(regParam=RIDGE, weightCol="weight").fit(vectors)
     # The last digits depend on the order in which tasks finish.
     return PooledModel(round(fitted.intercept, 6), tuple(fitted.coefficients.toArray().round(6).tolist()))
 

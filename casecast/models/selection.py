@@ -1,10 +1,10 @@
 """Choosing per series the simple forecaster that did best on its latest years."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.functions.numbers import at_least_zero
-from casecast.functions.regression import fit_line, line_at
+from casecast.functions.regression import fit_line, fitted_over, line_at
 from casecast.operators.series import numbered, whole_series
 from casecast.schemas import SERIES, TARGET_YEAR
 
@@ -12,30 +12,27 @@ from casecast.schemas import SERIES, TARGET_YEAR
 TIE = 1e-6
 
 
-def with_best(series: DataFrame, candidates: Column, score: str) -> DataFrame:
-    """Add ``best``: the first struct in an array whose field ``score`` ties with the least."""
-    contenders = F.filter("candidates", lambda candidate: candidate[score] <= F.col("least") + TIE)
-    return (
-        series.withColumn("candidates", candidates)
-        .withColumn("least", F.array_min(F.col("candidates")[score]))
-        .withColumn("best", F.get(contenders, 0))
-        .drop("candidates", "least")
-    )
+def _mean(where: Column) -> Column:
+    return F.avg(F.when(where, F.col("cases")))
 
 
-def _forecasts(n_given: Column, yr: Column | int, recent: int, over: WindowSpec | None = None) -> dict[str, Column]:
-    """What each forecaster, in order of preference, predicts for a year from the first ``n_given`` points."""
-    age = n_given - F.col("position")
+def _trials(age: Column, recent: int) -> dict[str, Column]:
+    """Window functions: what each forecaster predicts for the row's year from the points of ``age`` 0 and more."""
+    return {
+        "line": fitted_over(whole_series(), age >= 0),
+        "recent_line": fitted_over(whole_series(), age.between(0, recent - 1)),
+        "last": _mean(age == 0).over(whole_series()),
+        "mean": _mean(age >= 0).over(whole_series()),
+    }
 
-    def mean(where: Column) -> Column:
-        aggregate = F.avg(F.when(where, F.col("cases")))
-        return aggregate if over is None else aggregate.over(over)
 
+def _forecasts(age: Column, recent: int, year: int) -> dict[str, Column]:
+    """Aggregates: what each forecaster, in order of preference, predicts for a year from all points."""
     return {
-        "line": line_at(fit_line(age >= 0, over), yr),
-        "recent_line": line_at(fit_line(age.between(0, recent - 1), over), yr),
-        "last": mean(age == 0),
-        "mean": mean(age >= 0),
+        "line": line_at(fit_line(), year),
+        "recent_line": line_at(fit_line(age < recent), year),
+        "last": _mean(age == 0),
+        "mean": F.avg("cases"),
     }
 
 
@@ -45,22 +42,28 @@ def select_models(points: DataFrame, year: int = TARGET_YEAR, n_test: int = 5, r
     The choice is between the line, the line through the last ``recent`` points, the last figure and the
     mean. The winner is then given all points and forecasts ``year``.
     """
-    trials = _forecasts(F.col("n_points") - n_test, F.col("yr"), recent, whole_series())
-    finals = _forecasts(F.col("n_points"), year, recent)
-    tested = F.when(F.col("position") > F.col("n_points") - n_test, F.col("cases"))
-    results = (
+    age = F.col("n_points") - F.col("position")
+    tested = F.when(age < n_test, F.col("cases"))
+    candidates = (
         F.struct(
             F.lit(name).alias("model"),
             F.avg(F.abs(at_least_zero(F.col(name)) - tested)).alias("mae"),
-            final.alias("forecast"),
-        ).alias(name)
-        for name, final in finals.items()
+            forecast.alias("forecast"),
+        )
+        for name, forecast in _forecasts(age, recent, year).items()
     )
-    series = numbered(points, at_least=2 * n_test).withColumns(trials).groupBy(*SERIES).agg(*results)
-    return with_best(series, F.array(*finals), "mae").select(
-        *SERIES,
-        "best.model",
-        "best.mae",
-        F.col("line.mae").alias("line_mae"),
-        at_least_zero(F.col("best.forecast")).alias("predicted_cases"),
+    contenders = F.filter("candidates", lambda candidate: candidate.mae <= F.array_min("candidates.mae") + TIE)
+    return (
+        numbered(points, at_least=2 * n_test)
+        .withColumns(_trials(age - n_test, recent))
+        .groupBy(*SERIES)
+        .agg(F.array(*candidates).alias("candidates"))
+        .withColumn("best", contenders[0])
+        .select(
+            *SERIES,
+            "best.model",
+            "best.mae",
+            F.col("candidates")[0].mae.alias("line_mae"),
+            at_least_zero(F.col("best.forecast")).alias("predicted_cases"),
+        )
     )

@@ -1,38 +1,39 @@
 """Holt's exponential smoothing of level and trend, for series that may skip years."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame
 
-from casecast.functions.numbers import at_least_zero
-from casecast.models.selection import with_best
+from casecast.models.batched import solve_each
+from casecast.models.selection import TIE
 from casecast.operators.series import packed
-from casecast.schemas import SERIES, TARGET_YEAR
+from casecast.schemas import TARGET_YEAR
 
+RESULTS = "alpha double, beta double, rmse double, predicted_cases double"
 
-def _state(yr: Column, level: Column, trend: Column, squares: Column) -> Column:
-    return F.struct(yr.alias("yr"), level.alias("level"), trend.alias("trend"), squares.alias("squares"))
 
+def _solve(years: np.ndarray, cases: np.ndarray, year: int, weights: Sequence[float]) -> dict[str, np.ndarray]:
+    """Walk through the points once, with a row of state per pair of weights and a column per series."""
+    pairs = np.array(list(product(sorted(weights), repeat=2)))
+    alpha, beta = pairs[:, :1], pairs[:, 1:]
+    level, trend, squares = cases[:, 0], 0.0, 0.0
+    for gap, actual in zip(np.diff(years).T, cases[:, 1:].T, strict=True):
+        expected = level + gap * trend
+        error = actual - expected
+        level, trend, squares = expected + alpha * error, trend + alpha * beta * error / gap, squares + error**2
 
-def _smooth(points: Column, alpha: Column, beta: Column, year: int) -> Column:
-    """Walk through an array of points with one pair of weights; give its one-step RMSE and its forecast."""
-
-    def step(state: Column, point: Column) -> Column:
-        gap = point.yr - state.yr
-        expected = state.level + gap * state.trend
-        error = point.cases - expected
-        trend = state.trend + alpha * beta * error / gap
-        return _state(point.yr, expected + alpha * error, trend, state.squares + error**2)
-
-    def finish(state: Column) -> Column:
-        rmse = F.sqrt(state.squares / (F.size(points) - 1))
-        predicted = at_least_zero(state.level + state.trend * (year - state.yr))
-        return F.struct(alpha.alias("alpha"), beta.alias("beta"), rmse.alias("rmse"), predicted.alias("predicted_cases"))
-
-    start = _state(points[0].yr, points[0].cases, F.lit(0.0), F.lit(0.0))
-    return F.aggregate(F.slice(points, 2, F.size(points)), start, step, finish)
+    rmse = np.sqrt(squares / (cases.shape[1] - 1))
+    predicted = np.maximum(level + trend * (year - years[:, -1]), 0)
+    best, series = (rmse <= rmse.min(axis=0) + TIE).argmax(axis=0), np.arange(len(cases))
+    return {
+        "alpha": pairs[best, 0],
+        "beta": pairs[best, 1],
+        "rmse": rmse[best, series],
+        "predicted_cases": predicted[best, series],
+    }
 
 
 def smooth(points: DataFrame, year: int = TARGET_YEAR, weights: Sequence[float] = (0.2, 0.5, 0.8)) -> DataFrame:
@@ -41,10 +42,4 @@ def smooth(points: DataFrame, year: int = TARGET_YEAR, weights: Sequence[float]
     ``alpha`` is how far an error moves the level, ``beta`` how much of that carries over to the trend.
     Among equally good pairs the smallest wins.
     """
-    pairs = [
-        F.struct(F.lit(alpha).alias("alpha"), F.lit(beta).alias("beta"))
-        for alpha, beta in product(sorted(weights), repeat=2)
-    ]
-    series = packed(points.withColumns({name: F.col(name).cast("double") for name in ("yr", "cases")}), at_least=5)
-    trials = F.transform(F.array(*pairs), lambda pair: _smooth(F.col("points"), pair.alpha, pair.beta, year))
-    return with_best(series, trials, "rmse").select(*SERIES, "best.*")
+    return solve_each(packed(points, at_least=5), partial(_solve, year=year, weights=weights), RESULTS)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casecast.functions import regression
 from casecast.functions.numbers import at_least_zero, percent_of
-from casecast.functions.regression import error_measures, fit_line, line_at, r_squared, root_mean_square
+from casecast.functions.regression import error_measures, fitted_over, r_squared, root_mean_square
 from casecast.functions.student_t import critical_value
 from casecast.operators.series import by_year, earlier_points, numbered, whole_series
 from casecast.schemas import SERIES
@@ -14,10 +15,10 @@ def score_latest_years(points: DataFrame, one_in: int = 5) -> DataFrame:
     """Hold out the latest of every ``one_in`` points of a series, train on the earlier ones and score."""
     trains = F.col("position") <= F.col("n_points") - F.ceil(F.col("n_points") / one_in)
     actual = F.when(~trains, F.col("cases"))
-    error = actual - line_at(F.col("line"), F.col("yr"))
+    error = actual - F.col("fitted")
     return (
         numbered(points, at_least=2)
-        .withColumn("line", fit_line(where=trains, over=whole_series()))
+        .withColumn("fitted", fitted_over(whole_series(), where=trains))
         .groupBy(*SERIES)
         .agg(
             F.count_if(trains).alias("n_train"),
@@ -31,12 +32,11 @@ def score_latest_years(points: DataFrame, one_in: int = 5) -> DataFrame:
 def cross_validate(points: DataFrame, folds: int = 5) -> DataFrame:
     """Deal a series' points into folds in year order, and predict each fold from all the others."""
     fold, error = F.col("fold"), F.col("error")
-    lines = F.array(*(fit_line(where=fold != left_out, over=whole_series()) for left_out in range(folds)))
+    fitted = F.coalesce(*(F.when(fold == one, fitted_over(whole_series(), where=fold != one)) for one in range(folds)))
     return (
         numbered(points, at_least=folds)
         .withColumn("fold", (F.col("position") - 1) % folds)
-        .withColumn("line", lines[fold])
-        .withColumn("error", F.col("cases") - line_at(F.col("line"), F.col("yr")))
+        .withColumn("error", F.col("cases") - fitted)
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_points"),
@@ -51,10 +51,10 @@ def backtest(points: DataFrame, min_train: int = 5) -> DataFrame:
     """Forecast every point from all before it, and score that beside simply repeating the last figure."""
     hindsight = {
         "n_earlier": F.count("*").over(earlier_points()),
-        "line": fit_line(over=earlier_points()),
+        "fitted": fitted_over(earlier_points()),
         "previous": F.lag(F.col("cases").cast("double")).over(by_year()),
     }
-    error = at_least_zero(line_at(F.col("line"), F.col("yr"))) - F.col("cases")
+    error = at_least_zero(F.col("fitted")) - F.col("cases")
     naive_mae = F.avg(F.abs(F.col("previous") - F.col("cases")))
     return (
         points.withColumns(hindsight)
@@ -64,28 +64,33 @@ def backtest(points: DataFrame, min_train: int = 5) -> DataFrame:
     )
 
 
-def interval_coverage(points: DataFrame, level: float = 0.95, min_train: int = 5) -> DataFrame:
-    """Per year, how many points lay below, inside and above the prediction interval from all earlier ones.
+def with_expectations(points: DataFrame, level: float = 0.95, min_train: int = 5) -> DataFrame:
+    """The points that follow ``min_train`` others, with the prediction interval from all the earlier ones.
 
-    Where the trends are straight and the errors independent, ``coverage_pct`` comes close to the level. Counts are
-    whole numbers, so a point is given half a case of slack.
+    The interval is ``expected`` plus or minus ``margin``. Counts are whole numbers, so it has half a case of slack.
     """
-    past = earlier_points()
-    n, miss, margin = F.col("n_earlier"), F.col("miss"), F.col("margin")
+    past, yr = F.col("past"), F.col("yr")
     hindsight = {
-        "n_earlier": F.count("*").over(past),
-        "line": fit_line(over=past),
-        "mean_yr": F.avg("yr").over(past),
-        "yr_variance": F.var_pop("yr").over(past),
-        "cases_variance": F.var_pop("cases").over(past),
+        "past": regression.moments_over(earlier_points()),
+        "variance": F.var_pop("cases").over(earlier_points()),
     }
-    unexplained = at_least_zero(F.col("cases_variance") - F.col("line.slope") ** 2 * F.col("yr_variance"))
-    spread = n + 1 + (F.col("yr") - F.col("mean_yr")) ** 2 / F.col("yr_variance")
+    scatter = at_least_zero(F.col("variance") - past.slope**2 * past.yr_variance) * past.n / (past.n - 2)
+    margin = critical_value(level, past.n - 2) * F.sqrt(scatter * regression.error_inflation(past, yr)) + 0.5
     return (
         points.withColumns(hindsight)
-        .where(n >= min_train)
-        .withColumn("miss", F.col("cases") - line_at(F.col("line"), F.col("yr")))
-        .withColumn("margin", critical_value(level, n - 2) * F.sqrt(unexplained * spread / (n - 2)) + 0.5)
+        .where(past.n >= min_train)
+        .select(*points.columns, regression.extrapolate(past, yr).alias("expected"), margin.alias("margin"))
+    )
+
+
+def interval_coverage(points: DataFrame, level: float = 0.95) -> DataFrame:
+    """Per year, how many points lay below, inside and above the prediction interval from all earlier ones.
+
+    Where the trends are straight and the errors independent, ``coverage_pct`` comes close to the level.
+    """
+    miss, margin = F.col("cases") - F.col("expected"), F.col("margin")
+    return (
+        with_expectations(points, level)
         .groupBy("yr")
         .agg(
             F.count("*").alias("n_tests"),

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from casecast.functions.numbers import percent_change, percent_of
 from casecast.functions.regression import fit_line
 from casecast.operators.cleaning import on_the_map, without_aggregates
-from casecast.operators.ordering import exact_quantile, running_totals
+from casecast.operators.ordering import exact_quantile
 from casecast.operators.panels import TOP_PLACES, headline_measures
 from casecast.operators.series import not_null
+from casecast.operators.skew import join_lookup
 from casecast.sources.files import materialize
 
 # Slopes this close to zero, in cases per year, count as flat.
@@ -63,15 +64,26 @@ def yearly_headlines(history: DataFrame) -> DataFrame:
 
 
 def yearly_leaders(history: DataFrame, n: int = TOP_PLACES) -> DataFrame:
-    """Per year, the ``n`` places with most cases, and their rank the year before, however low that was."""
-    figures = yearly_figures(without_aggregates(history))
-    ranked = running_totals(figures, [F.desc("cases"), "entity"], {"rank_no": F.lit(1)}, within=["yr"])
-    year_before = Window.partitionBy("entity").orderBy(F.col("yr").cast("long")).rangeBetween(-1, -1)
-    return (
-        ranked.withColumn("previous_rank", F.max("rank_no").over(year_before))
-        .where(F.col("rank_no") <= n)
-        .select("yr", F.col("rank_no").cast("int"), "entity", "cases", "previous_rank")
+    """Per year, the ``n`` places with most cases, and their rank the year before, however low that was.
+
+    No year is sorted as a whole. Every task passes on its own ``n`` leaders of a year, and a leader's previous
+    rank is counted in a pass over the figures, each of which meets at most ``n`` leaders.
+    """
+    figures = materialize(yearly_figures(without_aggregates(history)), "figures")
+    standing = F.struct((-F.col("cases")).alias("size"), "entity")
+    rank_no = F.row_number().over(Window.partitionBy("yr").orderBy(F.desc("cases"), "entity"))
+    leaders = materialize(figures.withColumn("rank_no", rank_no).where(F.col("rank_no") <= n), "leaders")
+
+    year_before = figures.withColumn("yr", F.col("yr").cast("long") + 1)
+    previous = year_before.join(leaders, ["entity", "yr"], "semi").select("yr", standing.alias("leader"))
+    previous_ranks = (
+        join_lookup(year_before, materialize(previous, "previous"), ["yr"])
+        .where(standing <= F.col("leader"))
+        .groupBy("yr", "leader.entity")
+        .agg(F.count("*").alias("previous_rank"))
     )
+    ranked = leaders.join(previous_ranks, ["yr", "entity"], "left")
+    return ranked.select("yr", "rank_no", "entity", "cases", "previous_rank")
 
 
 def map_by_year(history: DataFrame) -> DataFrame:

@@ -56,6 +56,11 @@ def _top_entities(forecasts: DataFrame, n: int) -> DataFrame:
     return F.broadcast(top_forecasts(forecasts, n).select("entity").distinct())
 
 
+def history_of_leaders(forecasts: DataFrame, history: DataFrame, n: int = TOP_PLACES) -> DataFrame:
+    """The history rows of the places with the ``n`` greatest forecasts, found without a shuffle."""
+    return history.join(_top_entities(forecasts, n), "entity", "semi")
+
+
 def latest_figures(history: DataFrame) -> DataFrame:
     """Per entity, its last recorded year and that year's count; both null if no row of it has a year.
 
@@ -74,7 +79,7 @@ def compare_top(forecasts: DataFrame, history: DataFrame, n: int = TOP_PLACES) -
     Places without history drop out after the cut and leave gaps in ``rank_no``. ``label_y`` is the
     height of the taller bar, where the chart puts ``evolution_text``.
     """
-    latest = latest_figures(history.join(_top_entities(forecasts, n), "entity", "semi"))
+    latest = latest_figures(history_of_leaders(forecasts, history, n))
     evolution = percent_change(F.col("predicted_cases"), F.col("latest_cases"))
     return latest.join(F.broadcast(top_forecasts(forecasts, n)), "entity").select(
         "rank_no",
@@ -143,7 +148,8 @@ def timeline(forecasts: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _in_chart_order(series: DataFrame) -> DataFrame:
-    return with_clean_code(series).orderBy("entity", "yr", "kind", "code", "cases")
+    # A sort reads its input twice, first to sample it. Behind a shuffle the history is still scanned only once.
+    return with_clean_code(series).hint("rebalance").orderBy("entity", "yr", "kind", "code", "cases")
 
 
 def default_series(forecasts: DataFrame, history: DataFrame, n: int = DEFAULT_PLACES) -> DataFrame:

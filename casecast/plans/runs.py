@@ -14,6 +14,7 @@ from casecast.models import line
 from casecast.models.holdout import Holdout, was_split
 from casecast.operators import revisions
 from casecast.plans import shared_sql as sql
+from casecast.plans.inputs import topic_messages
 from casecast.schemas import SERIES, SERIES_YEAR, TARGET_YEAR
 from casecast.sources.dataset import load, locate
 from casecast.sources.files import scratch_folder
@@ -69,7 +70,7 @@ UNION ALL SELECT *, false FROM stored_forecasts ANTI JOIN fresh USING (entity, c
 def forecast_incremental_run(spark: SparkSession, data_dir: str, second_run_from: str = "2025-03-01") -> DataFrame:
     """Forecast from the earlier messages, then update from only the later ones; both runs' forecasts per series."""
     is_later = F.col("sent_at") >= F.lit(second_run_from).cast("timestamp_ntz")
-    replay = Replay.of_rows(load(spark, data_dir, "topic_messages"), is_later.cast("int"))
+    replay = Replay.of_rows(topic_messages(spark, data_dir), is_later.cast("int"))
     forecasts, models = f"{replay.folder}/forecasts", f"{replay.folder}/models"
 
     def run(wave: int) -> DataFrame:

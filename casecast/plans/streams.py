@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.plans import shared_sql as sql
+from casecast.plans.inputs import topic_messages
 from casecast.schemas import FORECAST_WRITES, OBSERVATIONS, SERIES, SERIES_YEAR
 from casecast.sources.dataset import load, locate
 from casecast.sources.files import make_folder
@@ -15,7 +16,7 @@ from casecast.streaming.replay import Replay
 
 
 def _replay_topic(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.in_order(load(spark, data_dir, "topic_messages"), "msg_offset")
+    return Replay.in_order(topic_messages(spark, data_dir), "msg_offset")
 
 
 def _replay_reports(spark: SparkSession, data_dir: str) -> tuple[Replay, DataFrame]:

@@ -1,4 +1,4 @@
-"""The Spark session that the command line, the tests and the examples run on."""
+"""The Spark session that the command line and the tests run on."""
 
 from collections.abc import Mapping
 
@@ -25,6 +25,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        # Opening a local file costs next to nothing, so that even small inputs are worth splitting.
+        "spark.sql.files.openCostInBytes": "128k",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})

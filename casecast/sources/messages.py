@@ -32,14 +32,14 @@ def _with_body(messages: DataFrame) -> DataFrame:
     """
     text = F.col("payload").cast("string")
     envelope = F.from_json(
-        F.when(F.is_valid_utf8(text), F.concat(F.lit('{"bodies":['), text, F.lit('],"closed":true}'))),
-        f"bodies array<{MESSAGE_TYPE}>, closed boolean, broken string",
+        F.when(F.is_valid_utf8(text), F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))),
+        f"body {MESSAGE_TYPE}, closed boolean, broken string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"},
     )
-    intact = F.col("closed") & F.col("broken").isNull() & (F.size("bodies") == 1)
+    intact = F.col("closed") & F.col("broken").isNull()
     # Behind a generator the payload is parsed once; later filters would each get a copy of a projection.
     opened = messages.select("*", F.inline(F.array(envelope)))
-    return opened.select(*messages.columns, F.when(intact, F.get("bodies", 0)).alias("body"))
+    return opened.select(*messages.columns, F.when(intact, F.col("body")).alias("body"))
 
 
 def _integer_literal(value: Column) -> Column:

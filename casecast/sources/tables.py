@@ -42,9 +42,13 @@ class Versions:
         """Whether a write was ever begun here."""
         return any(self._newest_first())
 
+    def find(self, label: str) -> str | None:
+        """The folder of the write with this label, if one has taken effect."""
+        return next(filter(self._is_committed, self._newest_first(label)), None)
+
     def include(self, label: str) -> bool:
         """Whether a write with this label has taken effect."""
-        return any(map(self._is_committed, self._newest_first(label)))
+        return self.find(label) is not None
 
     def current(self) -> list[str]:
         """The latest snapshot and the additions since, oldest first."""
@@ -55,6 +59,11 @@ class Versions:
                 break
         return folders[::-1]
 
+    def superseded(self) -> list[str]:
+        """The folders from before the current ones, oldest first. Only readers that began earlier still need them."""
+        current = self.current()
+        return [folder for folder in self._newest_first() if current and folder < current[0]][::-1]
+
     @contextmanager
     def writing(self, kind: str, label: str | None = None) -> Iterator[str]:
         """Yield a new folder to write to, which takes effect if the block ends without an error."""
@@ -89,6 +98,13 @@ class Table:
         """The table as it stands now; empty if nothing was written yet."""
         return self._scan(*self.versions.current())
 
+    def written(self, label: str) -> DataFrame:
+        """The rows of just the write with this label."""
+        folder = self.versions.find(label)
+        if folder is None:
+            raise KeyError(f"{self.versions.location} has no write with the label {label}")
+        return self._scan(folder)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
         with self.versions.writing(SNAPSHOT, label) as folder:
@@ -124,16 +140,19 @@ class KeyedTable(Table):
         self.precedence = list(precedence)
         self.compact_after = compact_after
 
-    def read(self) -> DataFrame:
-        """The winning row of every key. Filters on key columns reach the files."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The winning row of every key, or of only the given ``keys``. Filters on key columns reach the files."""
         folders = self.versions.current()
-        if len(folders) <= 1:
-            return self._scan(*folders)
-        parts = (self._scan(folder).withColumn("version", F.lit(number)) for number, folder in enumerate(folders))
-        values = [name for name in self.schema.names if name not in self.key]
-        winner = F.max_by(F.struct(*values), F.struct(*self.precedence, "version"))
-        winners = reduce(DataFrame.unionByName, parts).groupBy(self.key).agg(winner.alias("winner"))
-        return winners.select(*self.key, "winner.*").select(self.schema.names)
+        parts = [self._scan(folder).withColumn("version", F.lit(number)) for number, folder in enumerate(folders)]
+        rows = reduce(DataFrame.unionByName, parts) if parts else self._scan()
+        if keys is not None:
+            wanted = keys.select(F.struct(*self.key).alias("wanted"))
+            rows = rows.join(wanted, F.struct(*self.key) == F.col("wanted"), "semi")
+        if len(parts) > 1:
+            values = [name for name in self.schema.names if name not in self.key]
+            winner = F.max_by(F.struct(*values), F.struct(*self.precedence, "version"))
+            rows = rows.groupBy(self.key).agg(winner.alias("winner")).select(*self.key, "winner.*")
+        return rows.select(self.schema.names)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, before_commit: Callable[[], None] | None = None

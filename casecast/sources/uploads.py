@@ -6,7 +6,7 @@ record only if it has exactly four fields.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casecast.functions.numbers import whole_number
@@ -14,6 +14,7 @@ from casecast.schemas import CASES_FIELD, CODE_FIELD, ENTITY_FIELD, YEAR_FIELD
 from casecast.sources.topic import WATCH_OPTIONS
 
 HEADER_START = f"{ENTITY_FIELD},{CODE_FIELD},{YEAR_FIELD},"
+HEADER = HEADER_START + CASES_FIELD
 LINE_SCHEMA = "entity string, code string, yr string, cases string, malformed_line string"
 CSV_OPTIONS = {
     "encoding": "UTF-8",
@@ -22,7 +23,7 @@ CSV_OPTIONS = {
     # The parser can count a line's fields only if it reads them all.
     "columnPruning": "false",
 }
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 100_000
 
 
 def _typed_fields() -> list[Column]:
@@ -77,18 +78,15 @@ def restore_uploads(
 ) -> None:
     """Write archived lines back as CSV files under a new folder, grouped by the ``subfolders`` columns.
 
-    A long upload is cut into parts, each with a header, so that no task writes all of it.
+    A long upload is cut into parts, so that no task writes all of it. A part that has no header, or a blank one
+    that the CSV reader would pass over, gets the usual one.
     """
-    placed = lines.withColumn("upload", _part_folder(lines_per_part))
     path = [*subfolders, "upload"]
-    own_header = F.when((F.col("line_no") == 1) & F.col("line_text").contains(","), F.col("line_text"))
-    headers = (
-        placed.select(*path, own_header.alias("header"))
-        .distinct()
-        .groupBy(path)
-        .agg(F.coalesce(F.max("header"), F.lit(HEADER_START + CASES_FIELD)).alias("line_text"))
-        .withColumn("line_no", F.lit(1))
+    text = F.col("line_text")
+    headed = (
+        F.when(F.col("line_no") == 1, F.when(text.contains(","), text).otherwise(HEADER))
+        .when(F.row_number().over(Window.partitionBy(path).orderBy("line_no")) > 1, text)
+        .otherwise(F.concat(F.lit(f"{HEADER}\n"), text))
     )
-    content = placed.where(F.col("line_no") > 1).select(headers.columns).unionByName(headers)
-    ordered = content.repartition(*path).sortWithinPartitions(*path, "line_no")
-    ordered.drop("line_no").write.partitionBy(path).text(folder)
+    placed = lines.where(F.col("line_no") >= 1).withColumn("upload", _part_folder(lines_per_part))
+    placed.select(*path, headed.alias("line_text")).write.partitionBy(path).text(folder)

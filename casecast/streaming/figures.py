@@ -1,90 +1,51 @@
-"""Keeping one figure per series and year in streaming state, where a new report may replace an old one.
+"""Keeping one figure per series and year from batch to batch, where a new report may replace an old one.
 
-A running aggregate cannot take a replaced figure back, so each series' state holds its figures themselves.
-A batch costs in proportion to the series it touches, however many there are in all.
+A running aggregate cannot take a replaced figure back, so the figures themselves are kept, in a keyed table with
+one row per series. A batch scans that table but merges and writes only the series that it touches.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from casecast.operators.series import not_null
 from casecast.schemas import SERIES, SERIES_YEAR
-from casecast.session import ship_code_with_tasks
-
-FIGURE = ("priority", "tiebreak", "cases")
-BUFFERED_ROWS = 1_000_000
-
+from casecast.sources.tables import KeyedTable
+from casecast.streaming.runner import cached
 
-def _best_per_series(reports: pa.Table) -> list[pa.RecordBatch]:
-    """One row per series, with lists of the best report for each year."""
-    ranked = reports.sort_by([("priority", "descending"), ("tiebreak", "descending")])
-    best = ranked.group_by(list(SERIES_YEAR), use_threads=False).aggregate([(name, "first") for name in FIGURE])
-    best = best.rename_columns({f"{name}_first": name for name in FIGURE})
-    return best.group_by(list(SERIES), use_threads=False).aggregate([(name, "list") for name in ("yr", *FIGURE)]).to_batches()
+FIGURE = "struct<yr: int, priority: bigint, tiebreak: bigint, cases: int>"
 
 
-def combine_reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out a task's reports before the shuffle, so that a series that is resent all the time stays small."""
-    buffer, n_rows = [], 0
-    for batch in batches:
-        buffer.append(batch)
-        n_rows += batch.num_rows
-        if n_rows >= BUFFERED_ROWS:
-            yield from _best_per_series(pa.Table.from_batches(buffer))
-            buffer, n_rows = [], 0
-    if buffer:
-        yield from _best_per_series(pa.Table.from_batches(buffer))
+def figure_table(spark: SparkSession, location: str) -> KeyedTable:
+    """Per series, its ``figures`` in year order, and whether the batch that wrote them ``changed`` a count."""
+    return KeyedTable(spark, location, f"entity string, code string, figures array<{FIGURE}>, changed boolean", SERIES)
 
 
-def _update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Let a series' arriving reports compete with its figures, and pass the figures on if a count changed."""
-    figures = {yr: figure for yr, *figure in zip(*state.get)} if state.exists else {}
-    changed = False
-    for frame in arrivals:
-        for packed in frame["packed"].array:
-            for yr, *report in packed.reshape(1 + len(FIGURE), -1).T.tolist():
-                known = figures.get(yr)
-                if known is None or report > known:
-                    changed = changed or known is None or report[-1] != known[-1]
-                    figures[yr] = report
-    priorities, tiebreaks, counts = map(list, zip(*figures.values()))
-    state.update((list(figures), priorities, tiebreaks, counts))
-    if changed:
-        yield pd.DataFrame([(*key, list(figures), counts)], columns=[*SERIES, "yrs", "counts"], dtype=object)
+def best_reports(reports: DataFrame) -> DataFrame:
+    """One row per series, whose array ``arrived`` holds the best complete report for each year.
 
-
-def current_figures(reports: DataFrame, priority: Column, tiebreak: Column) -> DataFrame:
-    """Whenever a series' figures change, a row with all of them as ``years``, an array for ``line_through``.
-
-    Of the complete reports for a year, the one with the greatest ``priority`` counts, then the greatest
-    ``tiebreak``; both are whole numbers and never null. The stream must run in update mode.
+    The best has the greatest ``priority``, then the greatest ``tiebreak``; both are whole numbers and never null.
     """
-    ship_code_with_tasks()
-    complete = reports.where(not_null(*SERIES_YEAR, "cases")).select(
-        *SERIES_YEAR, priority.cast("long").alias("priority"), tiebreak.cast("long").alias("tiebreak"), "cases"
-    )
-    lists = "yr_list array<int>, priority_list array<bigint>, tiebreak_list array<bigint>, cases_list array<int>"
-    # Every column costs a conversion per series on its way to Python, so the lists travel as one.
-    packed = F.concat(*(f"{name}_list" for name in ("yr", *FIGURE))).alias("packed")
-    updates = (
-        complete.mapInArrow(combine_reports, f"entity string, code string, {lists}")
-        .select(*SERIES, packed)
-        .groupBy(*SERIES)
-        .applyInPandasWithState(
-            _update,
-            outputStructType="entity string, code string, yrs array<int>, counts array<int>",
-            stateStructType=lists,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+    report = F.struct("yr", "priority", "tiebreak", "cases").cast(FIGURE)
+    years = reports.where(not_null(*SERIES_YEAR, "cases")).groupBy(*SERIES_YEAR).agg(F.max(report).alias("best"))
+    return years.groupBy(*SERIES).agg(F.collect_list("best").alias("arrived"))
+
+
+def _merge(arrivals: DataFrame, known: DataFrame) -> DataFrame:
+    """Let the arrived reports compete with the known figures. Once sorted, the last one of each year wins."""
+    old, new, rivals = F.col("old"), F.col("figures"), F.col("rivals")
+    winners = F.filter(rivals, lambda rival, index: ~rival.yr.eqNullSafe(F.get(rivals, index + 1).yr))
+    return (
+        arrivals.join(known.select(*SERIES, F.col("figures").alias("old")), list(SERIES), "left")
+        .withColumn("rivals", F.sort_array(F.concat(F.coalesce(old, F.array()), "arrived")))
+        .withColumn("figures", winners)
+        .withColumn("changed", ~new.cases.eqNullSafe(old.cases))
     )
 
-    def summary(yr: Column, cases: Column) -> Column:
-        return F.struct(yr.alias("yr"), F.lit(1).alias("n_cases"), cases.alias("mean_cases"))
 
-    return updates.select(*SERIES, F.sort_array(F.zip_with("yrs", "counts", summary)).alias("years"))
+def update_figures(table: KeyedTable, reports: DataFrame, label: str) -> DataFrame:
+    """Merge a batch of reports into the table, once; all points of the series in which it changed a count."""
+    if not table.versions.include(label):
+        arrivals = best_reports(reports)
+        with cached(arrivals):
+            table.upsert(_merge(arrivals, table.read(keys=arrivals)), label)
+    return table.written(label).where("changed").select(*SERIES, F.inline("figures")).select(*SERIES_YEAR, "cases")

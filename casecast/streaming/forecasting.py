@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casecast.functions.numbers import at_least_zero
-from casecast.functions.regression import line_at, line_through
+from casecast.functions.regression import fit_line, line_at
 from casecast.models import line
 from casecast.operators.series import not_null
 from casecast.schemas import SERIES, SERIES_YEAR, TARGET_YEAR
 from casecast.sources.messages import decode
 from casecast.sources.stores import forecast_table, model_table, written_now
 from casecast.sources.topic import open_topic
-from casecast.streaming.figures import current_figures
+from casecast.streaming.figures import figure_table, update_figures
 from casecast.streaming.runner import start_stream
 
 LOWEST_PRIORITY = -(2**63)
@@ -25,33 +25,33 @@ def start_trend_lines(reports: DataFrame, models: str, progress: str, catch_up:
     return start_stream(lines, table.upsert, progress, done=table.versions.include, catch_up=catch_up)
 
 
-def _start_forecasts(figures: DataFrame, forecasts: str, progress: str, year: int, catch_up: bool) -> StreamingQuery:
-    table = forecast_table(figures.sparkSession, forecasts)
+def _start_forecasts(reports: DataFrame, forecasts: str, progress: str, year: int, catch_up: bool) -> StreamingQuery:
+    """Forecast from the reports with the greatest ``priority`` and ``tiebreak`` of each series and year."""
+    table = forecast_table(reports.sparkSession, forecasts)
 
-    def store(changed: DataFrame, label: str) -> None:
-        table.upsert(written_now(changed), label)
-
-    rows = (
-        figures.where(F.size("years") >= line.MIN_ROWS)
-        .withColumn("line", line_through(F.col("years")))
-        .select(
+    def store(batch: DataFrame, label: str) -> None:
+        points = update_figures(figure_table(batch.sparkSession, f"{progress}/figures"), batch, label)
+        lines = points.groupBy(*SERIES).agg(F.count("*").alias("n_years"), fit_line().alias("line"))
+        changed = lines.where(F.col("n_years") >= line.MIN_ROWS).select(
             *SERIES,
             F.lit(year).alias("yr"),
-            F.size("years").alias("n_years"),
+            "n_years",
             "line.slope",
             at_least_zero(line_at(F.col("line"), year)).alias("predicted_cases"),
         )
-    )
-    return start_stream(rows, store, progress, done=table.versions.include, catch_up=catch_up)
+        table.upsert(written_now(changed), label)
+
+    return start_stream(reports, store, progress, done=table.versions.include, catch_up=catch_up)
 
 
 def start_topic_forecasts(
     spark: SparkSession, topic: str, forecasts: str, progress: str, year: int = TARGET_YEAR, catch_up: bool = False
 ) -> StreamingQuery:
     """Forecast from the first complete message of each series and year, ignoring replays and corrections."""
-    reports = decode(open_topic(spark, topic).read_stream())
-    figures = current_figures(reports, priority=F.bitwise_not("msg_offset"), tiebreak=F.lit(0))
-    return _start_forecasts(figures, forecasts, progress, year, catch_up)
+    ranked = decode(open_topic(spark, topic).read_stream()).select(
+        *SERIES_YEAR, "cases", F.bitwise_not("msg_offset").alias("priority"), F.lit(0).alias("tiebreak")
+    )
+    return _start_forecasts(ranked, forecasts, progress, year, catch_up)
 
 
 def start_corrected_forecasts(
@@ -61,7 +61,7 @@ def start_corrected_forecasts(
 
     A report without a time of sending is the oldest; among equal times the last to arrive counts.
     """
-    seconds = (F.col("reported_at") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(19, 6)")
-    sent = F.coalesce((seconds * 1_000_000).cast("long"), F.lit(LOWEST_PRIORITY))
-    figures = current_figures(reports, priority=sent, tiebreak=F.col("obs_id"))
-    return _start_forecasts(figures, forecasts, progress, year, catch_up)
+    sent = (F.col("reported_at") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(19, 6)") * 1_000_000
+    priority = F.coalesce(sent.cast("long"), F.lit(LOWEST_PRIORITY))
+    ranked = reports.select(*SERIES_YEAR, "cases", priority.alias("priority"), F.col("obs_id").alias("tiebreak"))
+    return _start_forecasts(ranked, forecasts, progress, year, catch_up)

@@ -13,6 +13,8 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for a metric costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,7 +37,6 @@ def start_stream(
     progress: str,
     *,
     done: Callable[[str], bool] | None = None,
-    output_mode: str = "update",
     catch_up: bool = False,
 ) -> StreamingQuery:
     """Hand every batch to ``store`` with a label that is the same if Spark delivers the batch again.
@@ -54,7 +55,7 @@ def start_stream(
         else:
             store(batch, label)
 
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress).foreachBatch(handle)
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(handle)
     with _state_defaults(rows.sparkSession):
         return (writer.trigger(availableNow=True) if catch_up else writer).start()
 

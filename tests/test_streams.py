@@ -4,7 +4,6 @@ import shutil
 from datetime import datetime
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -142,14 +141,27 @@ def test_corrections_count_by_time_of_sending_and_replays_write_nothing(spark, a
     assert_rows(last_written(spark, table).select("entity"), [("A",)])
 
 
-def test_a_flood_of_replays_is_thinned_out_before_the_shuffle(monkeypatch):
-    monkeypatch.setattr(figures, "BUFFERED_ROWS", 2000)
-    flood = [
-        {"entity": "A", "code": "AAA", "yr": 2000 + number % 2, "priority": 0, "tiebreak": number, "cases": number}
-        for number in range(3000)
-    ]
-    combined = pa.Table.from_batches(figures.combine_reports(pa.Table.from_pylist(flood).to_batches(500)))
-    assert [sorted(counts) for counts in combined["cases_list"].to_pylist()] == [[1998, 1999], [2998, 2999]]
+def test_a_flood_of_replays_is_thinned_out_before_the_shuffle(spark, capsys):
+    flood = spark.range(3000).selectExpr(
+        "'A' AS entity", "'AAA' AS code", "2000 + id % 2 AS yr", "0 AS priority", "id AS tiebreak", "id AS cases"
+    )
+    best = figures.best_reports(flood)
+    assert sorted(report.cases for report in best.first().arrived) == [2998, 2999]
+    best.explain()
+    assert "partial_max" in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
+def test_figures_that_were_merged_before_a_crash_still_reach_the_forecasts(spark, at, reports, monkeypatch):
+    def fail(forecasts):
+        raise OSError("disk full")
+
+    job = Job(at, forecasting.start_corrected_forecasts, reports.stream, at("forecasts"))
+    reports.add((1, "A", "AAA", 2024, 10, None), (2, "A", "AAA", 2025, 20, None))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(forecasting, "written_now", fail)
+        job.run()
+    job.run()
+    assert_rows(forecast_table(spark, at("forecasts")).read().select("entity", "predicted_cases"), [("A", 30.0)])
 
 
 def test_replaying_all_writes_from_the_start_changes_nothing(spark, at, writes):
