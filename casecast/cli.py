@@ -5,15 +5,19 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from casecast.jobs import dashboard, end_to_end, forecast, ingest, writes
 from casecast.models.holdout import Holdout
+from casecast.operators.cleaning import display_forecasts, display_history
+from casecast.operators.panels import chosen_series
 from casecast.plans.catalog import QUERIES
 from casecast.schemas import FORECAST_WRITES, OBSERVATIONS, TARGET_YEAR
 from casecast.session import build_session
-from casecast.sources import stores
+from casecast.sources import cassandra, stores
+from casecast.sources.tables import Versions
 from casecast.sources.topic import watch_parquet
+from casecast.sources.uploads import read_lines
 from casecast.streaming import forecasting, intake, serving
 
 LOCATIONS = {
@@ -21,19 +25,38 @@ LOCATIONS = {
     "topic": "kafka://host:port/name, or a folder that stands in for the topic",
     "reports": "folder of Parquet files with decoded reports",
     "writes": "folder of Parquet files with forecast writes",
-    "parquet": "plain Parquet files with the table's columns",
+    "source": "plain Parquet files with the table's columns, or cassandra://host:port/keyspace/table",
+    "target": "cassandra://host:port/keyspace/table",
+    "table": "any table, or the dashboard's folder",
     "forecasts": "the forecast table",
     "history": "the history table",
     "models": "table of every series' line and status",
     "rejects": "table of writes with an incomplete key",
     "dashboard": "folder of the dashboard's panels",
     "decoded": "table of decoded reports",
-    "quarantine": "table of messages that name no series",
+    "quarantine": "where unusable lines or messages are kept",
     "first_reports": "table of the first report per series and year",
     "hourly": "table of counts per hour",
     "ranking": "table of the 20 greatest forecasts",
     "misses": "table of reports beside their forecasts",
     "progress": "folder in which the job keeps its position and state",
+    "data_dir": "folder of the standard tables",
+}
+
+OPTIONS = {
+    "name": {"choices": QUERIES, "metavar": "name", "help": ", ".join(QUERIES)},
+    "entities": {"nargs": "+", "metavar": "entity", "help": "exact name of a place"},
+    "--from-year": {"type": int, "help": "first year of the period"},
+    "--to-year": {"type": int, "help": "last year of the period"},
+    "--year": {"type": int, "default": TARGET_YEAR, "help": "the target year"},
+    "--years": {"type": int, "nargs": "+", "default": [TARGET_YEAR], "help": "the years to forecast"},
+    "--holdout": {"type": float, "default": Holdout.share, "help": "share of years held out for testing"},
+    "--seed": {"type": int, "default": Holdout.seed, "help": "seed of the split"},
+    "--require-holdout": {"action": "store_true", "help": "skip series without a held-out year"},
+    "--lenient": {"action": "store_true", "help": 'also read numbers like 123.0 and "1,234"'},
+    "--keep-missing-codes": {"action": "store_true", "help": "forecast places without a code too"},
+    "--catch-up": {"action": "store_true", "help": "work off what is there, then stop"},
+    "--output": {"help": "write the result to this new folder instead of showing its first rows"},
 }
 
 # Streaming jobs take their locations on the command line under the names of their parameters.
@@ -49,9 +72,22 @@ STREAMS = {
     "stream-ranking": serving.start_ranking,
     "stream-misses": serving.start_comparing,
 }
+STREAM_OPTIONS = {"year": "--year", "catch_up": "--catch-up"}
 WATCHED_SCHEMAS = {"reports": OBSERVATIONS, "writes": FORECAST_WRITES}
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(100, truncate=40)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tell what is wrong with each uploaded CSV file, and copy its broken lines to a new folder."""
+    _deliver(ingest.screen_uploads(read_lines(spark, args.uploads), args.quarantine), args)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every record of the uploaded CSV files to the topic."""
     ingest.publish_uploads(spark, args.uploads, args.topic)
@@ -62,16 +98,6 @@ def _load_history(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.load_history(spark, args.uploads, args.history)
 
 
-def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the history table's rows with those of plain Parquet files."""
-    stores.history_table(spark, args.history).replace(spark.read.parquet(args.parquet))
-
-
-def _import_forecasts(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the forecast table's rows with those of plain Parquet files that hold each key once."""
-    stores.forecast_table(spark, args.forecasts).replace(spark.read.parquet(args.parquet))
-
-
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and test a line per series over the whole topic, and upsert its forecasts."""
     forecast.run_forecast(
@@ -101,32 +127,73 @@ def _refresh_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     dashboard.refresh_dashboard(spark, args.forecasts, args.history, args.dashboard, args.year)
 
 
+def _series(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the history and forecast of some places in a period."""
+    shown = display_forecasts(stores.read_forecasts(spark, args.forecasts), args.year)
+    recorded = display_history(stores.read_history(spark, args.history))
+    _deliver(chosen_series(shown, recorded, args.entities, args.from_year, args.to_year), args)
+
+
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish, forecast, and show the 20 greatest forecasts beside the history."""
+    """Publish, forecast, and give the 20 greatest forecasts beside the history."""
     locations = (args.uploads, args.topic, args.forecasts, args.models, args.history)
-    end_to_end.uploads_to_comparison(spark, *locations, args.year).orderBy("rank_no").show()
+    _deliver(end_to_end.uploads_to_comparison(spark, *locations, args.year).orderBy("rank_no"), args)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query over a data folder."""
-    result = QUERIES[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the history table's rows with those of Parquet files or of a Cassandra table."""
+    stores.history_table(spark, args.history).replace(stores.read_history(spark, args.source))
+
+
+def _import_forecasts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the forecast table's rows with those of a source that holds each key once."""
+    stores.forecast_table(spark, args.forecasts).replace(stores.read_forecasts(spark, args.source))
 
 
-def _locations_of(start: Callable) -> list[str]:
-    return [name for name in inspect.signature(start).parameters if name in LOCATIONS]
+def _export_forecasts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert all forecasts into a Cassandra table."""
+    cassandra.write_forecasts(stores.read_forecasts(spark, args.forecasts), args.target)
+
+
+def _list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a table that new readers no longer need."""
+    for folder in Versions(spark, args.table).superseded():
+        print(folder)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query over a data folder."""
+    _deliver(QUERIES[args.name](spark, args.data_dir), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start = STREAMS[args.command]
-    names = _locations_of(start)
-    source, *targets = (getattr(args, name) for name in names)
-    schema = WATCHED_SCHEMAS.get(names[0])
-    inputs = [watch_parquet(spark, source, schema)] if schema else [spark, source]
-    start(*inputs, *targets, catch_up=args.catch_up).awaitTermination()
+    given = {"spark": spark, **vars(args)}
+    for name in WATCHED_SCHEMAS.keys() & given.keys():
+        given[name] = watch_parquet(spark, given[name], WATCHED_SCHEMAS[name])
+    start(**{name: given[name] for name in inspect.signature(start).parameters}).awaitTermination()
+
+
+# Every batch command with its function and its arguments, which are keys of LOCATIONS or OPTIONS.
+COMMANDS = {
+    "audit": (_audit, "uploads quarantine --output"),
+    "publish": (_publish, "uploads topic"),
+    "load-history": (_load_history, "uploads history"),
+    "forecast": (
+        _forecast,
+        "topic forecasts models --years --holdout --seed --require-holdout --lenient --keep-missing-codes",
+    ),
+    "update-forecast": (_update_forecast, "topic forecasts models progress --years"),
+    "apply-writes": (_apply_writes, "writes forecasts rejects"),
+    "refresh-dashboard": (_refresh_dashboard, "forecasts history dashboard --year"),
+    "series": (_series, "forecasts history entities --from-year --to-year --year --output"),
+    "run-all": (_run_all, "uploads topic forecasts models history --year --output"),
+    "import-history": (_import_history, "source history"),
+    "import-forecasts": (_import_forecasts, "source forecasts"),
+    "export-forecasts": (_export_forecasts, "forecasts target"),
+    "list-superseded": (_list_superseded, "table"),
+    "query": (_query, "name data_dir --output"),
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -134,42 +201,18 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casecast", description="Forecast yearly case counts with Spark.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
 
-    def command(name: str, run: Callable, *locations: str, summary: str | None = None) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary or run.__doc__, description=summary or run.__doc__)
-        added.set_defaults(run=run)
-        for location in locations:
-            added.add_argument(location, help=LOCATIONS[location])
-        return added
-
-    command("publish", _publish, "uploads", "topic")
-    command("load-history", _load_history, "uploads", "history")
-    command("import-history", _import_history, "parquet", "history")
-    command("import-forecasts", _import_forecasts, "parquet", "forecasts")
-    command("apply-writes", _apply_writes, "writes", "forecasts", "rejects")
-
-    full = command("forecast", _forecast, "topic", "forecasts", "models")
-    full.add_argument("--holdout", type=float, default=Holdout.share, help="share of years held out for testing")
-    full.add_argument("--seed", type=int, default=Holdout.seed, help="seed of the split")
-    full.add_argument("--require-holdout", action="store_true", help="skip series without a held-out year")
-    full.add_argument("--lenient", action="store_true", help='also read numbers like 123.0 and "1,234"')
-    full.add_argument("--keep-missing-codes", action="store_true", help="forecast places without a code too")
-    update = command("update-forecast", _update_forecast, "topic", "forecasts", "models", "progress")
-    for added in (full, update):
-        added.add_argument("--years", type=int, nargs="+", default=[TARGET_YEAR], help="the years to forecast")
-
-    refresh = command("refresh-dashboard", _refresh_dashboard, "forecasts", "history", "dashboard")
-    chain = command("run-all", _run_all, "uploads", "topic", "forecasts", "models", "history")
-    for added in (refresh, chain):
-        added.add_argument("--year", type=int, default=TARGET_YEAR, help="the target year")
+    def add_command(name: str, run: Callable, summary: str, arguments: Sequence[str]) -> None:
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **(OPTIONS.get(argument) or {"help": LOCATIONS[argument]}))
 
+    for name, (run, arguments) in COMMANDS.items():
+        add_command(name, run, run.__doc__, arguments.split())
     for name, start in STREAMS.items():
-        added = command(name, _stream, *_locations_of(start), summary=start.__doc__.splitlines()[0])
-        added.add_argument("--catch-up", action="store_true", help="work off what is there, then stop")
-
-    query = command("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    query.add_argument("data_dir", help="folder of the standard tables")
-    query.add_argument("--output", help="write the result to this new folder instead of showing its first rows")
+        parameters = (parameter for parameter in inspect.signature(start).parameters if parameter != "spark")
+        arguments = [STREAM_OPTIONS.get(parameter, parameter) for parameter in parameters]
+        add_command(name, _stream, start.__doc__.splitlines()[0], arguments)
     return parser
 
 

@@ -1,7 +1,9 @@
 """From the forecast and history tables to one table per dashboard panel."""
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -10,49 +12,52 @@ from casecast.operators import panels
 from casecast.operators.cleaning import display_forecasts, display_history, on_the_map
 from casecast.schemas import TARGET_YEAR
 from casecast.sources import files
-from casecast.sources.stores import forecast_table, history_table
-from casecast.sources.tables import SNAPSHOT, Versions, read_table_or_parquet
+from casecast.sources.stores import read_forecasts, read_history
+from casecast.sources.tables import SNAPSHOT, Versions
 
 log = logging.getLogger(__name__)
 
 
-def build_panels(forecasts: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
-    """The panels by name, from displayed forecasts and history. Those without input are left out with a warning."""
+def _panel_builders(forecasts: DataFrame, history: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each panel from displayed forecasts and history. Those without input are left out with a warning."""
     if forecasts.isEmpty():
         log.warning("there are no forecasts to show, so all panels are skipped")
         return {}
-    built = {
-        "headline": panels.headline(forecasts),
-        "options": panels.entity_options(forecasts),
-        "series": panels.default_series(forecasts, history),
-        "histogram": panels.histogram(forecasts),
+    builders = {
+        "headline": partial(panels.headline, forecasts),
+        "options": partial(panels.entity_options, forecasts),
+        "series": partial(panels.default_series, forecasts, history),
+        "histogram": partial(panels.histogram, forecasts),
     }
     if on_the_map(forecasts).isEmpty():
         log.warning("no forecast has a country code, so the map is skipped")
     else:
-        built["map"] = panels.map_rows(forecasts)
+        builders["map"] = partial(panels.map_rows, forecasts)
     if history.isEmpty():
-        log.warning("there is no history, so the top 20 is skipped and the series show forecasts only")
+        log.warning("there is no history of the leading places, so the top 20 is skipped")
     else:
-        built["top20"] = panels.compare_top(forecasts, history)
-    return built
+        builders["top20"] = partial(panels.compare_top, forecasts, history)
+    return builders
 
 
-def refresh_dashboard(spark: SparkSession, forecasts: str, history: str, dashboard: str, year: int = TARGET_YEAR) -> None:
+def refresh_dashboard(
+    spark: SparkSession, forecasts: str, history: str, dashboard: str, year: int = TARGET_YEAR
+) -> None:
     """Write all panels for a target year under ``dashboard``.
 
-    Each input is read in one state, and the new panels replace the old ones together.
+    Each input is read once, so that all panels show the same state of it, and the new panels replace the old
+    ones together.
     """
-    shown = display_forecasts(read_table_or_parquet(forecast_table(spark, forecasts)), year)
-    recorded = display_history(read_table_or_parquet(history_table(spark, history)))
-    built = build_panels(files.materialize(shown, "forecasts"), recorded)
+    shown = files.materialize(display_forecasts(read_forecasts(spark, forecasts), year), "forecasts")
+    recorded = panels.history_of_leaders(shown, display_history(read_history(spark, history)))
+    builders = _panel_builders(shown, files.materialize(recorded, "history"))
     with Versions(spark, dashboard).writing(SNAPSHOT) as folder, ThreadPoolExecutor() as pool:
 
         def write(name: str) -> None:
-            built[name].write.parquet(f"{folder}/{name}")
+            builders[name]().write.parquet(f"{folder}/{name}")
 
         # Most panels end in a stage of one task, so side by side they use the cluster better.
-        for writing in [pool.submit(inheritable_thread_target(spark)(write), name) for name in built]:
+        for writing in [pool.submit(inheritable_thread_target(spark)(write), name) for name in builders]:
             writing.result()
 
 

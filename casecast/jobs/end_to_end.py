@@ -9,8 +9,7 @@ from casecast.operators.cleaning import display_forecasts, display_history
 from casecast.operators.panels import compare_top
 from casecast.operators.series import not_null
 from casecast.schemas import TARGET_YEAR
-from casecast.sources.stores import forecast_table, history_table
-from casecast.sources.tables import read_table_or_parquet
+from casecast.sources.stores import forecast_table, read_history
 
 
 def uploads_to_comparison(
@@ -23,5 +22,5 @@ def uploads_to_comparison(
     """
     publish_uploads(spark, uploads, topic)
     run_forecast(spark, topic, forecasts, models, years=[year], holdout=Holdout(share=0), require_code=False)
-    recorded = display_history(read_table_or_parquet(history_table(spark, history))).where(not_null("yr"))
+    recorded = display_history(read_history(spark, history)).where(not_null("yr"))
     return compare_top(display_forecasts(forecast_table(spark, forecasts).read(), year), recorded)

@@ -56,7 +56,7 @@ def run_forecast(
 
 
 def update_forecast(
-    spark: SparkSession, topic: str, forecasts: str, models: str, progress: str, *, years: Sequence[int] = (TARGET_YEAR,)
+    spark: SparkSession, topic: str, forecasts: str, models: str, progress: str, years: Sequence[int] = (TARGET_YEAR,)
 ) -> None:
     """Bring models and forecasts up to date from only the messages added since the last run.
 

@@ -21,7 +21,7 @@ def publish_uploads(spark: SparkSession, uploads: str, topic: str) -> None:
 
 
 def screen_uploads(lines: DataFrame, quarantine: str) -> DataFrame:
-    """Write the malformed ones among archived lines to a new quarantine folder, and return the audit per file."""
+    """Write the malformed ones among numbered lines to a new quarantine folder, and return the audit per file."""
     parsed = parse_lines(lines)
     parsed.where(F.col("kind") == "malformed").select(lines.columns).write.parquet(quarantine)
     return audit_uploads(parsed)

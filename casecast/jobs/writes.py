@@ -31,4 +31,5 @@ def describe_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     earlier = before.select(*SERIES_YEAR, F.struct("write_id").alias("earlier"))
     untouched = F.col("write_id").eqNullSafe(F.col("earlier.write_id"))
     outcome = F.when(F.isnull("earlier"), "inserted").when(untouched, "kept").otherwise("updated")
-    return after.join(earlier, list(SERIES_YEAR), "left").select(*SERIES_YEAR, "predicted_cases", outcome.alias("outcome"))
+    both = after.join(earlier, list(SERIES_YEAR), "left")
+    return both.select(*SERIES_YEAR, "predicted_cases", outcome.alias("outcome"))

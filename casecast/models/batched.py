@@ -21,7 +21,7 @@ def solve_each(series: DataFrame, solver: Solver, results: str) -> DataFrame:
     so Python runs once per length in an Arrow batch, not once per series. NaN results become null.
     """
     schema = StructType.fromDDL(f"entity string, code string, {results}")
-    result_fields = [field for field in to_arrow_schema(schema) if field.name not in SERIES]
+    kinds = {field.name: field.type for field in to_arrow_schema(schema) if field.name not in SERIES}
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -31,7 +31,7 @@ def solve_each(series: DataFrame, solver: Solver, results: str) -> DataFrame:
                 points = alike["points"].flatten()
                 years, cases = (np.array(points.field(name), float).reshape(-1, length) for name in ("yr", "cases"))
                 solved = solver(years, cases)
-                columns = {field.name: pa.array(solved[field.name], field.type, from_pandas=True) for field in result_fields}
+                columns = {name: pa.array(solved[name], kind, from_pandas=True) for name, kind in kinds.items()}
                 yield pa.record_batch({key: alike[key] for key in SERIES} | columns)
 
     ship_code_with_tasks()

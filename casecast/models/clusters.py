@@ -11,11 +11,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casecast.schemas import SERIES
+from casecast.schemas import LAST_REPORTED_YEAR, SERIES
 from casecast.sources.files import materialize
 
 log = logging.getLogger(__name__)
 
+DRAWS = 2**53
 SEEDING_SERIES = 1000
 SEEDING_ATTEMPTS = 8
 SEEDING_STEPS = 15
@@ -41,6 +42,13 @@ def shapes(points: DataFrame, first_yr: int, last_yr: int) -> DataFrame:
     return series.select(*SERIES, shape.alias("shape"))
 
 
+def _seeding_sample(series: DataFrame, seed: int) -> np.ndarray:
+    """The shapes of the series with the smallest hashes. The filter spares every task from offering that many."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), *SERIES), F.lit(DRAWS))
+    likely = series.where(draw / DRAWS * series.count() < 2 * SEEDING_SERIES)
+    return np.array([row.shape for row in likely.orderBy(draw, *SERIES).limit(SEEDING_SERIES).collect()]).round(6)
+
+
 def _first_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
     """The best of several k-means++ runs on a small sample; fewer than ``k`` if it has fewer shapes."""
     random = np.random.default_rng(seed)
@@ -91,19 +99,19 @@ def _reassign(series: DataFrame, old: Column, new: Column, n_years: int) -> tupl
 
 
 def cluster_trajectories(
-    points: DataFrame, k: int = 6, first_yr: int = 2005, last_yr: int = 2024, seed: int = 42
+    points: DataFrame, k: int = 6, n_years: int = 20, last_yr: int = LAST_REPORTED_YEAR, seed: int = 42
 ) -> DataFrame:
     """Per series with a shape, its ``cluster_no`` and its ``distance`` from the mean shape of that group."""
-    series = materialize(shapes(points, first_yr, last_yr), "shapes")
-    sample = series.orderBy(F.xxhash64(F.lit(seed), *SERIES), *SERIES).limit(SEEDING_SERIES).collect()
-    if not sample:
+    series = materialize(shapes(points, last_yr - n_years + 1, last_yr), "shapes")
+    sample = _seeding_sample(series, seed)
+    if not sample.size:
         return series.select(*SERIES, F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
 
-    centres = dict(enumerate(_first_centres(np.array([row.shape for row in sample]).round(6), k, seed)))
+    centres = dict(enumerate(_first_centres(sample, k, seed)))
     group = F.lit(-1)
     for _ in range(MAX_PASSES):
         regrouped = _nearest(centres)
-        moved_centres, moved = _reassign(series, group, regrouped, last_yr - first_yr + 1)
+        moved_centres, moved = _reassign(series, group, regrouped, n_years)
         if moved <= SETTLED:
             break
         group, centres = regrouped, moved_centres

@@ -14,6 +14,8 @@ from casecast.schemas import TARGET_YEAR
 STEEPEST_RATE = 64.0
 HALVINGS = 60
 
+RESULTS = "n_points bigint, growth_pct double, predicted_cases double"
+
 
 def _solve(years: np.ndarray, cases: np.ndarray, year: int) -> dict[str, np.ndarray]:
     """At the likeliest rate, the model's cases have the same total and mean year as the real ones.
@@ -48,4 +50,4 @@ def fit_growth_rates(points: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
     """
     series = packed(points.where(F.col("cases") >= 0), at_least=5)
     estimable = series.where(F.size(F.array_remove("points.cases", 0)) >= 2)
-    return solve_each(estimable, partial(_solve, year=year), "n_points bigint, growth_pct double, predicted_cases double")
+    return solve_each(estimable, partial(_solve, year=year), RESULTS)

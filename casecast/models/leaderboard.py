@@ -1,28 +1,16 @@
 """Which kind of model forecasts the series best, judged on a year that none of them has seen."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casecast.models import autoregressive, breaks, counts, epidemic, line, robust, selection, smoothing
+from casecast.models.ensemble import FORECASTERS, all_forecasts
+from casecast.models.selection import TIE
 from casecast.operators.series import whole_series
-from casecast.schemas import SERIES
+from casecast.schemas import LAST_REPORTED_YEAR, SERIES
 from casecast.sources.files import materialize
 
-FORECASTERS = {
-    "line": lambda points, year: line.forecast(line.fit_lines(points), [year]),
-    "robust": robust.fit_robust_lines,
-    "growth": counts.fit_growth_rates,
-    "break": breaks.find_breaks,
-    "smoothed": smoothing.smooth,
-    "selected": selection.select_models,
-    "wave": epidemic.fit_waves,
-    "autoregressive": autoregressive.forecast_autoregressive,
-}
-
 
-def rank_forecasters(points: DataFrame, test_yr: int = 2024, lead_years: int = 2) -> DataFrame:
+def rank_forecasters(points: DataFrame, test_yr: int = LAST_REPORTED_YEAR, lead_years: int = 2) -> DataFrame:
     """Let every forecaster predict ``test_yr`` from the points up to ``lead_years`` before it; one row each.
 
     Only series that all of them can forecast count. ``log_error`` is the mean absolute error of
@@ -31,13 +19,9 @@ def rank_forecasters(points: DataFrame, test_yr: int = 2024, lead_years: int = 2
     points = materialize(points, "points")
     known = points.where(F.col("yr") <= test_yr - lead_years)
     actuals = points.where((F.col("yr") == test_yr) & (F.col("cases") >= 0))
-    forecasts = (
-        forecaster(known, test_yr).select(*SERIES, F.lit(name).alias("model"), "predicted_cases")
-        for name, forecaster in FORECASTERS.items()
-    )
     error = F.col("error")
     return (
-        reduce(DataFrame.unionByName, forecasts)
+        all_forecasts(known, test_yr)
         .join(actuals, list(SERIES))
         .withColumn("error", F.abs(F.log1p("predicted_cases") - F.log1p("cases")))
         .withColumns({"n_models": F.count("*").over(whole_series()), "least": F.min(error).over(whole_series())})
@@ -46,6 +30,6 @@ def rank_forecasters(points: DataFrame, test_yr: int = 2024, lead_years: int = 2
         .agg(
             F.count("*").alias("n_series"),
             F.avg(error).alias("log_error"),
-            F.count_if(error <= F.col("least") + selection.TIE).alias("n_best"),
+            F.count_if(error <= F.col("least") + TIE).alias("n_best"),
         )
     )

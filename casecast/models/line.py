@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from casecast.functions.numbers import at_least_zero, percent_of
 from casecast.functions.regression import fit_line, fitted_over, line_at
-from casecast.functions.student_t import critical_value
 from casecast.operators.series import not_null, whole_series
 from casecast.operators.skew import join_lookup
 from casecast.schemas import SERIES, SERIES_YEAR, TARGET_YEAR
@@ -106,27 +105,3 @@ def find_outliers(points: DataFrame, deviations: float = 3.0, min_cases: float =
         .withColumn("series_rmse", F.sqrt(F.avg(residual * residual).over(whole_series())))
         .where(F.abs(residual) > F.greatest(F.lit(min_cases), deviations * F.col("series_rmse")))
     )
-
-
-def prediction_intervals(points: DataFrame, year: int = TARGET_YEAR, level: float = 0.95) -> DataFrame:
-    """Per series of three or more points, the forecast with its standard error and prediction interval."""
-    n, centre, std_error = F.col("n_points"), F.col("centre"), F.col("std_error")
-    sums = with_residuals(points).groupBy(*SERIES).agg(
-        F.count("*").alias("n_points"),
-        line_at(fit_line(), year).alias("centre"),
-        F.sum(F.col("residual") ** 2).alias("squares"),
-        F.try_divide((year - F.avg("yr")) ** 2, F.regr_sxx("cases", "yr")).alias("remoteness"),
-    )
-    margin = critical_value(level, n - 2) * std_error
-    return (
-        sums.where(n >= 3)
-        .withColumn("std_error", F.sqrt(F.col("squares") / (n - 2) * (1 + 1 / n + F.col("remoteness"))))
-        .select(
-            *SERIES,
-            n,
-            at_least_zero(centre).alias("predicted_cases"),
-            std_error,
-            at_least_zero(centre - margin).alias("low_cases"),
-            at_least_zero(centre + margin).alias("high_cases"),
-        )
-    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from casecast.functions.numbers import at_least_zero
 from casecast.functions.regression import extrapolate, moments_over
 from casecast.operators.series import by_year, earlier_points
-from casecast.schemas import SERIES_YEAR
+from casecast.schemas import LAST_REPORTED_YEAR, SERIES_YEAR
 from casecast.sources.files import materialize
 
 log = logging.getLogger(__name__)
@@ -110,7 +110,7 @@ def score(predictions: DataFrame) -> DataFrame:
     return scores.unpivot("n_series", list(guesses), "model", "log_error").select("model", "n_series", "log_error")
 
 
-def train_and_test(points: DataFrame, test_yr: int = 2024) -> DataFrame:
+def train_and_test(points: DataFrame, test_yr: int = LAST_REPORTED_YEAR) -> DataFrame:
     """Train on the years before ``test_yr``, log the scores on that year and return its predicted examples."""
     rows = materialize(examples(points.where(F.col("yr") <= test_yr)), "examples")
     model = train(rows.where(F.col("yr") < test_yr))

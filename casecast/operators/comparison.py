@@ -65,9 +65,9 @@ def accuracy(stored: DataFrame, raw_history: DataFrame) -> DataFrame:
         .where(not_null("actual"))
     )
     error = F.col("predicted_cases") - F.col("actual")
-    weighted_error = percent_of(F.sum(F.abs(error)), F.sum("actual"))
+    weighted_error = percent_of(F.sum(F.abs(error)), F.sum("actual")).alias("wape_pct")
     pairs = join_lookup(forecasts, actuals, ["entity", "yr"])
-    return pairs.groupBy("yr").agg(F.count("*").alias("n_pairs"), *error_measures(error), weighted_error.alias("wape_pct"))
+    return pairs.groupBy("yr").agg(F.count("*").alias("n_pairs"), *error_measures(error), weighted_error)
 
 
 def audit_drops(stored: DataFrame) -> DataFrame:

@@ -13,13 +13,16 @@ from casecast.operators.skew import join_lookup
 from casecast.sources.files import materialize
 
 
+def _cut(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_block``. The cuts come from a random sample, so they are written down before anything relies on them."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()), "blocks")
+
+
 def _in_blocks(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column], within: Sequence[str]
 ) -> DataFrame:
     """Add ``_block`` and, per amount, its sum before the block, up to the block's end and over the group."""
-    # The cuts come from a random sample, so they are written down before anything relies on them.
-    cut = rows.repartitionByRange(*within, *order).withColumn("_block", F.spark_partition_id())
-    blocks = materialize(cut, "blocks")
+    blocks = _cut(rows, [*within, *order])
     group = Window.partitionBy(*within)
     sums = blocks.groupBy(*within, "_block").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     offsets = []
@@ -52,6 +55,15 @@ def running_totals(
     return _in_blocks(rows, order, amounts, within).select(*rows.columns, *running, *totals)
 
 
+def running_max(rows: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest value up to and including the row. ``order`` should leave no ties."""
+    blocks = _cut(rows, order)
+    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.groupBy("_block").agg(F.max(F.max(value)).over(earlier_blocks).alias("_before"))
+    so_far = F.max(value).over(Window.partitionBy("_block").orderBy(*order))
+    return blocks.join(starts, "_block").select(*rows.columns, F.greatest("_before", so_far).alias(name))
+
+
 def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of rows with a greater value, or null where the value is null."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(value).count()

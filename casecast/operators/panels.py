@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casecast.functions.numbers import percent_change, percent_text, thousands_text
@@ -105,12 +105,32 @@ def comparison_table(comparison: DataFrame) -> DataFrame:
     ).orderBy("rank_no")
 
 
+def _shade(value: str) -> Column:
+    return F.try_divide(F.least(value, "scale_max"), "scale_max")
+
+
 def map_rows(forecasts: DataFrame, quantile: float = SCALE_QUANTILE) -> DataFrame:
     """The forecasts with a country code, shaded up to a quantile so that a few giants do not pale the rest."""
     mapped = on_the_map(forecasts).select("code", "entity", "yr", "predicted_cases")
     limit = exact_quantile(mapped, "predicted_cases", quantile, "scale_max").scalar()
-    shade = F.try_divide(F.least("predicted_cases", "scale_max"), "scale_max")
-    return mapped.withColumn("scale_max", limit).withColumn("shade", shade)
+    return mapped.withColumn("scale_max", limit).withColumn("shade", _shade("predicted_cases"))
+
+
+def country_rows(forecasts: DataFrame, quantile: float = SCALE_QUANTILE) -> DataFrame:
+    """One row per country code with the sum of its forecasts, since a map can give a country only one colour."""
+    # There are at most 26**3 country codes, so one task can take their quantile.
+    limit = F.percentile("total_cases", quantile).over(Window.partitionBy("yr"))
+    return (
+        on_the_map(forecasts)
+        .groupBy("code", "yr")
+        .agg(
+            F.count("*").alias("n_forecasts"),
+            F.sum("predicted_cases").alias("total_cases"),
+            leader("predicted_cases").alias("top_entity"),
+        )
+        .withColumn("scale_max", limit)
+        .withColumn("shade", _shade("total_cases"))
+    )
 
 
 def histogram(forecasts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:

@@ -1,10 +1,14 @@
 """Reports on what is missing, broken or doubled in the data on its way to the models and the dashboard."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casecast.functions.numbers import digits_and_dots, scrubbed_count
+from casecast.functions.numbers import digits_and_dots, percent_change, percent_of, scrubbed_count
 from casecast.functions.places import folded_name
+from casecast.operators.ordering import running_max
 from casecast.operators.series import by_year, not_null
 from casecast.operators.skew import join_lookup
 from casecast.schemas import SERIES
@@ -74,6 +78,45 @@ def find_gaps(points: DataFrame) -> DataFrame:
     )
 
 
+def profile_corrections(collapsed: DataFrame) -> DataFrame:
+    """Per year, from ``collapse_replays``, how many figures were resent or ended elsewhere than they began.
+
+    ``revision_pct`` is how far the year's total moved from the first reports to the current ones.
+    """
+    first, current = F.col("first_cases"), F.col("cases")
+    return (
+        collapsed.where(not_null("cases"))
+        .groupBy("yr")
+        .agg(
+            F.count("*").alias("n_figures"),
+            F.count_if(F.col("n_rows") > 1).alias("n_resent"),
+            F.count_if(current > first).alias("n_raised"),
+            F.count_if(current < first).alias("n_lowered"),
+            percent_change(F.sum(current), F.sum(first)).alias("revision_pct"),
+        )
+    )
+
+
+def profile_delays(observations: DataFrame, waits_in_hours: Sequence[int] = (0, 1, 6, 24, 168, 720)) -> DataFrame:
+    """Per length of waiting for late reports, how many would still be missed.
+
+    A report's delay is how long before the newest one to have arrived so far it was sent, as a watermark sees it.
+    """
+    timed = observations.where(not_null("reported_at")).select("obs_id", "reported_at")
+    delay = F.col("newest") - F.col("reported_at")
+    missed = (
+        F.struct(F.lit(hours).alias("wait_hours"), F.count_if(delay > timedelta(hours=hours)).alias("n_missed"))
+        for hours in waits_in_hours
+    )
+    return (
+        running_max(timed, ["obs_id"], "reported_at", "newest")
+        .agg(F.count("*").alias("n_reports"), F.array(*missed).alias("waits"))
+        .where(F.col("n_reports") > 0)
+        .select(F.inline("waits"), "n_reports")
+        .withColumn("missed_pct", percent_of(F.col("n_missed"), F.col("n_reports")))
+    )
+
+
 def find_key_conflicts(observations: DataFrame) -> DataFrame:
     """The series whose place also reports under another spelling or code; the largest is the main one."""
     sizes = observations.where(not_null(*SERIES)).groupBy(*SERIES).agg(F.count("*").alias("n_rows"))

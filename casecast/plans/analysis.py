@@ -156,7 +156,8 @@ MAP_BY_YEAR_SQL = f"""
 WITH {sql.HISTORY},
 places AS (
     SELECT entity, {sql.COUNTRY_CODE} AS country, yr, max(cases) AS cases FROM history
-    WHERE {sql.SINGLE_PLACE} AND yr IS NOT NULL AND cases IS NOT NULL AND country IS NOT NULL GROUP BY entity, country, yr
+    WHERE {sql.SINGLE_PLACE} AND yr IS NOT NULL AND cases IS NOT NULL AND country IS NOT NULL
+    GROUP BY entity, country, yr
 )
 SELECT country AS code, yr, count(*) AS n_entities, sum(cases) AS total_cases,
        100 * total_cases / nullif(sum(total_cases) OVER (PARTITION BY yr), 0) AS share_pct

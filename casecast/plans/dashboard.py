@@ -50,8 +50,10 @@ SELECT 'total' AS panel, NULL::VARCHAR AS entity, NULL::INTEGER AS slot, sum(pre
 FROM forecasts HAVING count(*) > 0
 UNION ALL SELECT 'mean', NULL, NULL, avg(predicted_cases) FROM forecasts HAVING count(*) > 0
 UNION ALL SELECT 'max', entity, NULL, predicted_cases FROM forecasts WHERE rank_no = 1
-UNION ALL SELECT 'top20', entity, NULL, predicted_cases FROM forecasts SEMI JOIN history USING (entity) WHERE rank_no <= 20
-UNION ALL SELECT 'series', entity, yr, cases FROM timeline WHERE entity IN (SELECT entity FROM forecasts WHERE rank_no <= 3)
+UNION ALL SELECT 'top20', entity, NULL, predicted_cases
+FROM forecasts SEMI JOIN history USING (entity) WHERE rank_no <= 20
+UNION ALL SELECT 'series', entity, yr, cases
+FROM timeline WHERE entity IN (SELECT entity FROM forecasts WHERE rank_no <= 3)
 UNION ALL SELECT 'map', entity, NULL, predicted_cases FROM forecasts WHERE {sql.COUNTRY_CODE} IS NOT NULL
 UNION ALL SELECT 'histogram', NULL, bin_no, n_forecasts FROM bins
 """
@@ -62,7 +64,9 @@ def clean_forecasts(spark: SparkSession, data_dir: str, year: int = TARGET_YEAR)
     return with_clean_code(shown_forecasts(spark, data_dir, year))
 
 
-CLEAN_FORECASTS_SQL = f"WITH {sql.FORECASTS} SELECT entity, {sql.CLEAN_CODE} AS code, yr, predicted_cases FROM forecasts"
+CLEAN_FORECASTS_SQL = f"""
+WITH {sql.FORECASTS} SELECT entity, {sql.CLEAN_CODE} AS code, yr, predicted_cases FROM forecasts
+"""
 
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +150,22 @@ FROM (SELECT {sql.COUNTRY_CODE} AS code, entity, yr, predicted_cases FROM foreca
 """
 
 
+def map_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts summed per country code, on a colour scale capped at the 0.95 quantile."""
+    return panels.country_rows(shown_forecasts(spark, data_dir))
+
+
+MAP_BY_COUNTRY_SQL = f"""
+SELECT *, quantile_cont(total_cases, 0.95) OVER () AS scale_max,
+       least(total_cases, scale_max) / nullif(scale_max, 0) AS shade
+FROM (
+    SELECT code, yr, count(*) AS n_forecasts, sum(predicted_cases) AS total_cases,
+           first(entity ORDER BY predicted_cases DESC, entity) AS top_entity
+    FROM ({MAP_ROWS_SQL}) GROUP BY code, yr
+)
+"""
+
+
 def forecast_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the forecasts in 20 bins."""
     return panels.histogram(shown_forecasts(spark, data_dir))
@@ -160,7 +180,8 @@ def entity_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENTITY_OPTIONS_SQL = f"""
-WITH {sql.FORECASTS} SELECT entity, count(*) AS n_forecasts, min(rank_no) <= 3 AS is_default FROM forecasts GROUP BY entity
+WITH {sql.FORECASTS}
+SELECT entity, count(*) AS n_forecasts, min(rank_no) <= 3 AS is_default FROM forecasts GROUP BY entity
 """
 
 

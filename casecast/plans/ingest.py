@@ -82,7 +82,8 @@ FROM lines GROUP BY file_name
 
 def decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the topic as typed columns, by the fixed schema."""
-    return messages.decode(topic_messages(spark, data_dir)).select("msg_offset", "malformed", *SERIES_YEAR, "cases", "sent_text")
+    decoded = messages.decode(topic_messages(spark, data_dir))
+    return decoded.select("msg_offset", "malformed", *SERIES_YEAR, "cases", "sent_text")
 
 
 DECODE_TOPIC_SQL = f"WITH {DECODED} SELECT msg_offset, malformed, entity, code, yr, cases, sent_text FROM decoded"

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.models import autoregressive, breaks, clusters, counts, epidemic, pooled, robust, selection, smoothing
+from casecast.models.ensemble import forecast_by_consensus
 from casecast.models.leaderboard import rank_forecasters
+from casecast.models.targets import track_targets
 from casecast.plans.inputs import points
 from casecast.plans.shared_sql import CLIPPED_2026, LINE, POINTS
 from casecast.schemas import SERIES
@@ -19,12 +21,15 @@ TREND_BREAK_SQL = f"""
 WITH {POINTS},
 sides AS (
     SELECT *, yr >= break_yr AS later
-    FROM points JOIN (SELECT entity, code, yr AS break_yr FROM points WHERE place BETWEEN 6 AND n - 4) USING (entity, code)
+    FROM points JOIN (SELECT entity, code, yr AS break_yr FROM points WHERE place BETWEEN 6 AND n - 4)
+    USING (entity, code)
 ),
 lines AS (SELECT entity, code, break_yr, later, {LINE} FROM sides GROUP BY entity, code, break_yr, later),
 cuts AS (
-    SELECT entity, code, break_yr, max(slope) FILTER (NOT later) AS slope_before, max(slope) FILTER (later) AS slope_after,
-           sqrt(avg((cases - intercept - slope * yr) ** 2)) AS rmse, max({CLIPPED_2026}) FILTER (later) AS predicted_cases
+    SELECT entity, code, break_yr,
+           max(slope) FILTER (NOT later) AS slope_before, max(slope) FILTER (later) AS slope_after,
+           sqrt(avg((cases - intercept - slope * yr) ** 2)) AS rmse,
+           max({CLIPPED_2026}) FILTER (later) AS predicted_cases
     FROM sides JOIN lines USING (entity, code, break_yr, later) GROUP BY entity, code, break_yr
 )
 SELECT * FROM (SELECT * FROM cuts QUALIFY rmse <= min(rmse) OVER (PARTITION BY entity, code) + 0.01)
@@ -131,3 +136,28 @@ def pooled_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecaster_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each kind of model would have forecast 2024 from the years up to 2022."""
     return rank_forecasters(points(spark, data_dir))
+
+
+def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the median and the range of all models' 2026 forecasts."""
+    return forecast_by_consensus(points(spark, data_dir))
+
+
+def reduction_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, whether its cases fall fast enough to be 90% below those of 2010 by 2030."""
+    return track_targets(points(spark, data_dir))
+
+
+REDUCTION_TARGETS_SQL = f"""
+WITH {POINTS}
+SELECT entity, code, base.cases AS base_cases, latest.yr AS latest_yr, latest.cases AS latest_cases,
+       base_cases / 10 AS target_cases,
+       100 * (pow(latest_cases / base_cases, 1 / (latest_yr - 2010)) - 1) AS pace_pct,
+       if(latest_cases > target_cases, 100 * (pow(target_cases / latest_cases, 1 / (2030 - latest_yr)) - 1), NULL)
+           AS needed_pct,
+       CASE WHEN needed_pct IS NULL THEN 'met' WHEN pace_pct <= needed_pct THEN 'on_track'
+            WHEN pace_pct < 0 THEN 'too_slow' ELSE 'not_falling' END AS outlook
+FROM points base JOIN points latest USING (entity, code)
+WHERE base.yr = 2010 AND base.cases > 0 AND latest.yr BETWEEN 2011 AND 2029 AND latest.cases >= 0
+QUALIFY latest.yr = max(latest.yr) OVER (PARTITION BY entity, code)
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casecast.operators import quality, series
 from casecast.plans.inputs import points, reports
-from casecast.plans.shared_sql import POINTS, REPORTS, STRIPPED
+from casecast.plans.shared_sql import POINTS, REPORTS, STRIPPED, percent_change
 from casecast.sources.dataset import load
 
 
@@ -95,3 +95,32 @@ GROUP BY entity, code, own.yr, own.cases
 HAVING count(*) >= 3 AND abs(own.cases - expected) >= 25
    AND greatest(own.cases, expected) > 5 * least(own.cases, expected)
 """
+
+
+def correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how often first reports were resent, raised or lowered, and how far that moved the total."""
+    return quality.profile_corrections(collapse_replays(spark, data_dir))
+
+
+CORRECTION_PROFILE_SQL = f"""
+SELECT yr, count(*) AS n_figures, count(*) FILTER (n_rows > 1) AS n_resent,
+       count(*) FILTER (cases > first_cases) AS n_raised, count(*) FILTER (cases < first_cases) AS n_lowered,
+       {percent_change("sum(cases)", "sum(first_cases)")} AS revision_pct
+FROM ({COLLAPSE_REPLAYS_SQL}) WHERE cases IS NOT NULL GROUP BY yr
+"""
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reports a job would miss if it waited an hour, a day or a week for late ones."""
+    return quality.profile_delays(load(spark, data_dir, "observations"))
+
+
+ARRIVAL_DELAYS_SQL = """
+WITH delays AS (
+    SELECT max(reported_at) OVER (ORDER BY obs_id) - reported_at AS delay
+    FROM observations WHERE reported_at IS NOT NULL
+)
+SELECT wait_hours, count(*) FILTER (delay > to_hours(wait_hours)) AS n_missed, count(*) AS n_reports,
+       100 * n_missed / n_reports AS missed_pct
+FROM (SELECT *, unnest([0, 1, 6, 24, 168, 720]) AS wait_hours FROM delays) GROUP BY wait_hours
+"""

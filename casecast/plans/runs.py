@@ -79,7 +79,7 @@ def forecast_incremental_run(spark: SparkSession, data_dir: str, second_run_from
         stored = forecast_table(spark, forecasts).read().select(*SERIES, "predicted_cases")
         return model_table(spark, models).read().join(stored, list(SERIES), "left")
 
-    first = run(0).select(*SERIES, F.col("n_rows").alias("n_before"), F.col("predicted_cases").alias("predicted_before"))
+    first = run(0).selectExpr(*SERIES, "n_rows AS n_before", "predicted_cases AS predicted_before")
     both = line.usable(run(1)).join(first, list(SERIES), "left")
     n_new = F.col("n_rows") - F.coalesce("n_before", F.lit(0))
     return both.select(*SERIES, "n_rows", n_new.alias("n_new"), "predicted_before", "predicted_cases")
@@ -88,7 +88,8 @@ def forecast_incremental_run(spark: SparkSession, data_dir: str, second_run_from
 FORECAST_INCREMENTAL_RUN_SQL = f"""
 WITH {KEYED_MESSAGES},
 earlier AS (SELECT * FROM keyed WHERE sent_at < TIMESTAMP '2025-03-01')
-SELECT entity, code, n_rows, n_rows - coalesce(n_before, 0) AS n_new, predicted_before, {sql.CLIPPED_2026} AS predicted_cases
+SELECT entity, code, n_rows, n_rows - coalesce(n_before, 0) AS n_new, predicted_before,
+       {sql.CLIPPED_2026} AS predicted_cases
 FROM {sql.fitted_lines("keyed")}
 LEFT JOIN (SELECT entity, code, count(*) AS n_before FROM earlier GROUP BY entity, code) USING (entity, code)
 LEFT JOIN (
@@ -159,7 +160,8 @@ FROM (
 
 def headlines_after_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures as they would stand after each forecast run."""
-    return revisions.headlines_by_run(load(spark, data_dir, "stored_forecasts"), load(spark, data_dir, "forecast_writes"))
+    stored = load(spark, data_dir, "stored_forecasts")
+    return revisions.headlines_by_run(stored, load(spark, data_dir, "forecast_writes"))
 
 
 HEADLINES_AFTER_EACH_RUN_SQL = f"""

@@ -63,7 +63,9 @@ def stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DECODE_SQL = f"""
 WITH {sql.DECODED}
 SELECT msg_offset,
-       CASE WHEN malformed THEN 'malformed' WHEN entity IS NULL OR code IS NULL THEN 'no_key' ELSE 'accepted' END AS route,
+       CASE WHEN malformed THEN 'malformed'
+            WHEN entity IS NULL OR code IS NULL THEN 'no_key'
+            ELSE 'accepted' END AS route,
        entity, code, yr, cases
 FROM decoded
 """

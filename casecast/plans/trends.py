@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casecast.models import holdout, line, sensitivity, validation
+from casecast.models import holdout, intervals, line, sensitivity, validation
 from casecast.plans.inputs import points, reports, topic_messages
 from casecast.plans.shared_sql import CLIPPED_2026, LINE, POINTS, RECOVERED, REPORTS, fitted_lines, percent_change
 from casecast.schemas import SERIES
@@ -86,7 +86,7 @@ FROM residuals QUALIFY abs(residual) > greatest(1, 3 * series_rmse)
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 2026 forecast with its standard error and 95% prediction interval."""
-    return line.prediction_intervals(points(spark, data_dir))
+    return intervals.prediction_intervals(points(spark, data_dir))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,57 @@ FROM errors GROUP BY entity, code
 
 def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, how many figures fell inside the 95% prediction interval from the years before."""
-    return validation.interval_coverage(points(spark, data_dir))
+    return intervals.interval_coverage(points(spark, data_dir))
+
+
+def _standard_errors(rows: str, year: str) -> str:
+    """A subquery with each series' line in a year as ``centre``, and the ``std_error`` of a new point there."""
+    return f"""(
+        SELECT entity, code, max(intercept + slope * {year}) AS centre, sqrt(
+            sum((cases - intercept - slope * yr) ** 2) / (count(*) - 2)
+            * (1 + 1 / count(*) + (max({year}) - avg(yr)) ** 2 / (count(*) * var_pop(yr)))
+        ) AS std_error
+        FROM {rows} JOIN (SELECT entity, code, {LINE} FROM {rows} GROUP BY entity, code) USING (entity, code)
+        GROUP BY entity, code HAVING count(*) >= 3
+    )"""
+
+
+def calibrated_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 2026 forecast with an interval that would have held 95% of the 2024 figures, forecast from 2022."""
+    return intervals.calibrated_intervals(points(spark, data_dir))
+
+
+CALIBRATED_INTERVALS_SQL = f"""
+WITH {POINTS},
+known AS (SELECT * FROM points WHERE yr <= 2022),
+factor AS (
+    SELECT quantile_cont(abs(cases - centre) / (std_error + 0.5), 0.95)
+    FROM {_standard_errors("known", "2024")} JOIN points USING (entity, code) WHERE yr = 2024 AND cases >= 0
+)
+SELECT entity, code, greatest(centre, 0) AS predicted_cases,
+       greatest(centre - width_factor * (std_error + 0.5), 0) AS low_cases,
+       greatest(centre + width_factor * (std_error + 0.5), 0) AS high_cases, width_factor
+FROM (SELECT *, (FROM factor) AS width_factor FROM {_standard_errors("points", "2026")})
+"""
+
+
+def surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series whose latest figure is far higher than their seven figures before it suggest."""
+    return intervals.find_surges(points(spark, data_dir))
+
+
+# 4.03214298356 is the 0.995 quantile of Student's t with five degrees of freedom.
+SURGE_ALERTS_SQL = f"""
+WITH {POINTS},
+aged AS (
+    SELECT *, row_number() OVER backwards - 1 AS age, first(yr) OVER backwards AS last_yr
+    FROM points WHERE cases >= 0 WINDOW backwards AS (PARTITION BY entity, code ORDER BY yr DESC)
+),
+baseline AS (SELECT * FROM aged WHERE age BETWEEN 1 AND 7 QUALIFY count(*) OVER (PARTITION BY entity, code) = 7)
+SELECT entity, code, yr, cases, greatest(centre, 0) AS expected_cases,
+       expected_cases + greatest(4.03214298356 * std_error, 5) + 0.5 AS alert_limit
+FROM aged JOIN {_standard_errors("baseline", "last_yr")} USING (entity, code) WHERE age = 0 AND cases > alert_limit
+"""
 
 
 def replay_distortion(spark: SparkSession, data_dir: str) -> DataFrame:

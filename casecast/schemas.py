@@ -1,6 +1,8 @@
 """Keys, field names and table layouts that the whole library shares."""
 
+# Defaults of the year to forecast, and of the year on which forecasters are tested.
 TARGET_YEAR = 2026
+LAST_REPORTED_YEAR = 2024
 
 SERIES = ("entity", "code")
 SERIES_YEAR = (*SERIES, "yr")
@@ -10,6 +12,7 @@ ENTITY_FIELD = "Entity"
 CODE_FIELD = "Code"
 YEAR_FIELD = "Year"
 CASES_FIELD = "Incidence - HIV/AIDS - Sex: Both - Age: All Ages (Number)"
+RECORD_FIELDS = {"entity": ENTITY_FIELD, "code": CODE_FIELD, "yr": YEAR_FIELD, "cases": CASES_FIELD}
 
 CSV_LINES = "file_name string, line_no bigint, line_text string"
 TOPIC_MESSAGES = "msg_offset bigint, sent_at timestamp_ntz, payload binary"

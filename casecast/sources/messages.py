@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.functions.numbers import decimal_number
-from casecast.schemas import CASES_FIELD, CODE_FIELD, ENTITY_FIELD, YEAR_FIELD
+from casecast.schemas import CASES_FIELD, CODE_FIELD, ENTITY_FIELD, RECORD_FIELDS, YEAR_FIELD
 
 # The numbers are read as variants, which take any JSON value and remember of what kind it was.
 MESSAGE_TYPE = f"""struct<
@@ -18,8 +18,7 @@ NO_KEY = "no_key"
 
 def encode(records: DataFrame) -> DataFrame:
     """One message per record, ready to publish. Missing values are sent as null."""
-    fields = {"entity": ENTITY_FIELD, "code": CODE_FIELD, "yr": YEAR_FIELD, "cases": CASES_FIELD}
-    body = F.struct(*(F.col(column).alias(field) for column, field in fields.items()))
+    body = F.struct(*(F.col(column).alias(field) for column, field in RECORD_FIELDS.items()))
     text = F.to_json(body, {"ignoreNullFields": "false"})
     return records.select(text.cast("binary").alias("payload"), F.col("file_name").alias("origin"))
 

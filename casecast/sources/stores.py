@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.schemas import CASE_HISTORY, FORECAST_WRITES, SERIES, SERIES_YEAR, STORED_FORECASTS
-from casecast.sources.tables import KeyedTable, Table
+from casecast.sources import cassandra
+from casecast.sources.tables import KeyedTable, Table, read_table_or_parquet
 
 # Which of two writes of a forecast is the later one.
 WRITE_ORDER = ("written_at", "write_id")
@@ -41,6 +42,20 @@ def model_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, schema, key=SERIES)
 
 
+def read_forecasts(spark: SparkSession, location: str) -> DataFrame:
+    """The forecasts in a forecast table, in plain Parquet files or in Cassandra."""
+    if location.startswith(cassandra.PREFIX):
+        return cassandra.read_forecasts(spark, location)
+    return read_table_or_parquet(forecast_table(spark, location))
+
+
+def read_history(spark: SparkSession, location: str) -> DataFrame:
+    """The history in a history table, in plain Parquet files or in Cassandra."""
+    if location.startswith(cassandra.PREFIX):
+        return cassandra.read_history(spark, location)
+    return read_table_or_parquet(history_table(spark, location))
+
+
 def utc_now() -> Column:
     """The present moment in UTC as a constant, whatever the session's time zone."""
     return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

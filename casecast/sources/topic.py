@@ -5,7 +5,9 @@ came from, and both publish rows of ``payload`` and ``origin`` as messages witho
 """
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from casecast.sources import files
 from casecast.sources.stores import utc_now
 
 KAFKA_PREFIX = "kafka://"
+KAFKA_FORMAT = "kafka"
 KAFKA_PARTITION_BITS = 16
 MESSAGE_SCHEMA = f"{TOPIC_MESSAGES}, origin string"
 
@@ -22,9 +25,9 @@ MESSAGE_SCHEMA = f"{TOPIC_MESSAGES}, origin string"
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def watch_parquet(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, as a stream."""
-    return spark.readStream.schema(schema).options(**WATCH_OPTIONS).parquet(folder)
+    return spark.readStream.schema(schema).options(**WATCH_OPTIONS | options).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,7 @@ class FolderTopic:
 
     spark: SparkSession
     location: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """All messages from the earliest on, spread over all cores even if they lie in a few small files."""
@@ -46,7 +50,7 @@ class FolderTopic:
 
     def read_stream(self) -> DataFrame:
         """All messages from the earliest on, as they appear."""
-        return watch_parquet(self.spark, self.location, MESSAGE_SCHEMA)
+        return watch_parquet(self.spark, self.location, MESSAGE_SCHEMA, **self.options)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Append the messages and return when all are written. A label that is known already is skipped."""
@@ -56,14 +60,14 @@ class FolderTopic:
         first_offset = self._next_offset()
         attempt = uuid.uuid4().hex
         hidden = f"{self.location}/_writing-{attempt}"
-        offset = F.monotonically_increasing_id() + first_offset
-        messages.select(offset.alias("msg_offset"), utc_now().alias("sent_at"), "payload", "origin").write.parquet(hidden)
+        offset = (F.monotonically_increasing_id() + first_offset).alias("msg_offset")
+        messages.select(offset, utc_now().alias("sent_at"), "payload", "origin").write.parquet(hidden)
         files.rename(self.spark, hidden, f"{self.location}/from-{first_offset:019d}-{label or attempt}")
 
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(folder, recursiveFileLookup=True)
 
-    def _publications(self, label: str = "*"):
+    def _publications(self, label: str = "*") -> Iterator[str]:
         return files.matches_descending(self.spark, f"{self.location}/from-*-{label}")
 
     def _next_offset(self) -> int:
@@ -81,22 +85,23 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """All messages from the earliest on."""
-        return from_kafka_records(self.spark.read.load(format="kafka", **self._read_options()))
+        return from_kafka_records(self.spark.read.load(format=KAFKA_FORMAT, **self._read_options()))
 
     def read_stream(self) -> DataFrame:
         """All messages from the earliest on, as they arrive."""
-        return from_kafka_records(self.spark.readStream.load(format="kafka", **self._read_options()))
+        return from_kafka_records(self.spark.readStream.load(format=KAFKA_FORMAT, **self._read_options()))
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Send the messages and return when all are acknowledged.
 
         Spark's Kafka writer has no transactions, so the label is of no use and a retry may send twice.
         """
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        to_kafka_records(messages).write.save(format="kafka", **options)
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
+        to_kafka_records(messages).write.save(format=KAFKA_FORMAT, mode="append", **options)
 
     def _read_options(self) -> dict[str, str]:
         return {
@@ -105,6 +110,7 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             "includeHeaders": "true",
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **self.options,
         }
 
 
@@ -126,10 +132,15 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, location: str) -> FolderTopic | KafkaTopic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or in the folder that any other location names."""
-    if not location.startswith(KAFKA_PREFIX):
-        return FolderTopic(spark, location)
-    servers, _, name = location.removeprefix(KAFKA_PREFIX).partition("/")
+    """The topic at ``kafka://host:port[,host:port]/name``, or in the folder that any other location names.
+
+    Options for Spark's source may follow as ``?name=value&name=value``, such as the size of a stream's batches.
+    """
+    address, _, query = location.partition("?")
+    options = dict(parse_qsl(query, strict_parsing=True))
+    if not address.startswith(KAFKA_PREFIX):
+        return FolderTopic(spark, address, options)
+    servers, _, name = address.removeprefix(KAFKA_PREFIX).partition("/")
     if not servers or not name:
-        raise ValueError(f"expected {KAFKA_PREFIX}host:port/name, not {location}")
-    return KafkaTopic(spark, servers, name)
+        raise ValueError(f"expected {KAFKA_PREFIX}host:port/name, not {address}")
+    return KafkaTopic(spark, servers, name, options)

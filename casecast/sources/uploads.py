@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from casecast.functions.numbers import whole_number
 from casecast.schemas import CASES_FIELD, CODE_FIELD, ENTITY_FIELD, YEAR_FIELD
+from casecast.sources.files import materialize
 from casecast.sources.topic import WATCH_OPTIONS
 
 HEADER_START = f"{ENTITY_FIELD},{CODE_FIELD},{YEAR_FIELD},"
@@ -61,8 +62,27 @@ def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return _records(reader.csv(folder))
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the files under a folder, unparsed: ``file_name``, ``line_no`` from 1 and ``line_text``.
+
+    A long file is read in splits. Each task counts its own lines, which are then shifted by the splits before.
+    """
+    split = ["file_path", "file_block_start"]
+    scan = spark.read.text(folder, recursiveFileLookup=True).select(
+        *(f"_metadata.{name}" for name in split),
+        _upload_name().alias("file_name"),
+        F.monotonically_increasing_id().alias("counter"),
+        F.col("value").alias("line_text"),
+    )
+    lines = materialize(scan, "lines")
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = lines.groupBy(split).agg((last_line_no - F.max("counter")).alias("shift"))
+    line_no = (F.col("counter") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, split).select("file_name", line_no, "line_text")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields to archived lines, and their ``kind``: header, empty, malformed or record."""
+    """Add the typed fields to numbered lines, and their ``kind``: header, empty, malformed or record."""
     kind = (
         F.when(F.col("line_no") == 1, "header")
         .when(F.col("line_text") == "", "empty")

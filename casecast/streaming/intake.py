@@ -36,7 +36,9 @@ def hourly_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, schema, key=["hour_start"])
 
 
-def start_publishing(spark: SparkSession, uploads: str, topic: str, progress: str, catch_up: bool = False) -> StreamingQuery:
+def start_publishing(
+    spark: SparkSession, uploads: str, topic: str, progress: str, catch_up: bool = False
+) -> StreamingQuery:
     """Publish the records of every CSV file that appears in the upload folder, once."""
     outgoing = messages.encode(watch_uploads(spark, uploads))
     return start_stream(outgoing, open_topic(spark, topic).publish, progress, catch_up=catch_up)
@@ -58,12 +60,15 @@ def start_decoding(
     routed = (
         messages.decode(open_topic(spark, topic).read_stream())
         .withColumn("route", messages.route())
-        .select("msg_offset", "sent_at", "route", *SERIES_YEAR, "cases", F.when(~accepted, F.col("payload")).alias("payload"))
+        .withColumn("payload", F.when(~accepted, F.col("payload")))
+        .select("msg_offset", "sent_at", "route", *SERIES_YEAR, "cases", "payload")
     )
     return start_stream(routed, store, progress, catch_up=catch_up)
 
 
-def start_deduplicating(reports: DataFrame, first_reports: str, progress: str, catch_up: bool = False) -> StreamingQuery:
+def start_deduplicating(
+    reports: DataFrame, first_reports: str, progress: str, catch_up: bool = False
+) -> StreamingQuery:
     """Append the first report of every series and year, and ignore all later ones, however late they come."""
     table = first_reports_table(reports.sparkSession, first_reports)
     firsts = (

@@ -15,7 +15,7 @@ WAVES = sum(map(len, RUNS))
 
 
 class Replay:
-    """A scratch ``folder`` with the waves, the ``inbox`` that they arrive in, and a place for the job's ``progress``."""
+    """A scratch ``folder`` with the waves, the ``inbox`` that they arrive in, and the job's ``progress``."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -43,7 +43,8 @@ class Replay:
     def of_uploads(cls, lines: DataFrame) -> "Replay":
         """Archived lines as CSV files, each file whole in one wave."""
         replay = cls(lines.sparkSession)
-        restore_uploads(lines.withColumn("wave", F.pmod(F.xxhash64("file_name"), F.lit(WAVES))), replay._waves, ["wave"])
+        wave = F.pmod(F.xxhash64("file_name"), F.lit(WAVES))
+        restore_uploads(lines.withColumn("wave", wave), replay._waves, ["wave"])
         return replay
 
     def deliver(self, wave: int) -> None:

@@ -12,8 +12,8 @@ from casecast.operators.revisions import last_writes
 from casecast.operators.series import not_null
 from casecast.operators.skew import join_lookup
 from casecast.schemas import SERIES_YEAR, TARGET_YEAR
-from casecast.sources.stores import forecast_table
-from casecast.sources.tables import Table, read_table_or_parquet
+from casecast.sources.stores import forecast_table, read_forecasts
+from casecast.sources.tables import Table
 from casecast.streaming.runner import start_stream
 
 
@@ -55,9 +55,11 @@ def start_ranking(
     def store(batch: DataFrame, label: str) -> None:
         current.upsert(last_writes(batch), label)
         shown = display_forecasts(current.read(), year)
-        table.replace(top_forecasts(shown).withColumn("total_cases", shown.agg(F.sum("predicted_cases")).scalar()), label)
+        total = shown.agg(F.sum("predicted_cases")).scalar()
+        table.replace(top_forecasts(shown).withColumn("total_cases", total), label)
 
-    return start_stream(writes.where(F.col("yr") == year), store, progress, done=table.versions.include, catch_up=catch_up)
+    of_the_year = writes.where(F.col("yr") == year)
+    return start_stream(of_the_year, store, progress, done=table.versions.include, catch_up=catch_up)
 
 
 def compare_with_forecasts(reports: DataFrame, stored: DataFrame) -> DataFrame:
@@ -72,12 +74,13 @@ def compare_with_forecasts(reports: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def start_comparing(reports: DataFrame, forecasts: str, misses: str, progress: str, catch_up: bool = False) -> StreamingQuery:
+def start_comparing(
+    reports: DataFrame, forecasts: str, misses: str, progress: str, catch_up: bool = False
+) -> StreamingQuery:
     """Append every arriving report once, compared with the forecast that is stored at that moment."""
     table = misses_table(reports.sparkSession, misses)
 
     def store(batch: DataFrame, label: str) -> None:
-        stored = read_table_or_parquet(forecast_table(batch.sparkSession, forecasts))
-        table.append(compare_with_forecasts(batch, stored), label)
+        table.append(compare_with_forecasts(batch, read_forecasts(batch.sparkSession, forecasts)), label)
 
     return start_stream(reports, store, progress, done=table.versions.include, catch_up=catch_up)

@@ -73,6 +73,7 @@ def _reports(draw: random.Random) -> list[tuple]:
             cases = max(level + slope * (yr - 1998) + draw.randrange(60), 0)
             rows.append((entity, code, yr, draw.choices([cases, 10 * cases, -99, None], [60, 1, 1, 1])[0]))
     rows += [("Constant", "CON", yr, 7) for yr in range(2000, 2025)]
+    rows += [("Surging", "SUR", yr, 40 + yr % 3 + 60 * (yr == 2024)) for yr in range(2014, 2025)]
     rows += [("Zero", "ZER", yr, 0) for yr in range(2010, 2025)]
     rows += [("Straight", "STR", yr, 50_000_003 * (yr - 2000)) for yr in range(2000, 2025)]
     rows += [("Extreme", "EXT", 2010 + step, [INT_MAX, -INT_MAX - 1][step % 3 == 1]) for step in range(12)]
@@ -120,8 +121,9 @@ def _forecast(draw: random.Random) -> float | None:
 
 
 def _forecast_writes(draw: random.Random) -> list[tuple]:
+    years = [2026, 2026, 2027, None]
     writes = [
-        (2**41 + number, draw.randrange(2, 6), _moment(draw), *key, draw.choice([2026, 2026, 2027, None]), _forecast(draw))
+        (2**41 + number, draw.randrange(2, 6), _moment(draw), *key, draw.choice(years), _forecast(draw))
         for number, key in enumerate(draw.choices(SERIES, k=100) + [HOT] * 50)
     ]
     return [*writes, *writes[::5], (1, 1, _moment(draw), None, None, None, 1.0)]

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from casecast.cli import STREAMS, build_parser, main
+from casecast.cli import COMMANDS, STREAMS, build_parser, main
 from casecast.jobs.dashboard import read_panels
 from casecast.sources.dataset import locate
 from casecast.sources.stores import forecast_table, model_table
@@ -32,6 +32,25 @@ def test_from_uploads_to_the_dashboard(spark, at, run):
     assert_rows(top.select("entity", "predicted_cases", "evolution_text"), [("A", 50.0, "150.0%"), ("B", 5.0, "0.0%")])
 
 
+def test_auditing_uploads(spark, at, run):
+    upload(at("uploads"), "broken.csv", "A,AAA,2023", "A,AAA,later,1")
+    run("audit", "uploads quarantine", "--output", at("audit"))
+    audit = spark.read.parquet(at("audit")).select("file_name", "n_records", "n_no_code", "n_bad_yr")
+    assert_rows(audit, [("cases.csv", 4, 2, 0), ("broken.csv", 1, 0, 1)])
+    assert_rows(spark.read.parquet(at("quarantine")), [("broken.csv", 2, "A,AAA,2023")])
+
+
+def test_all_stages_in_one_go_and_a_chosen_series(spark, at, run, capsys):
+    for _ in range(2):
+        run("load-history", "uploads history")
+    run("run-all", "uploads topic forecasts models history")
+    assert "100.0%" in capsys.readouterr().out
+    run("series", "forecasts history", "A", "--from-year", "2024", "--output", at("series"))
+    assert_rows(spark.read.parquet(at("series")).select("yr", "cases"), [(2024, 20.0), (2026, 40.0)])
+    run("list-superseded", "history")
+    assert len(capsys.readouterr().out.splitlines()) == 1
+
+
 def test_streams_from_a_topic_and_from_a_folder(spark, at, run):
     run("stream-publish", "uploads topic publishing", "--catch-up")
     run("stream-forecast", "topic forecasts forecasting", "--catch-up")
@@ -50,7 +69,7 @@ def test_importing_a_table_and_writing_a_query(spark, at, sample_dir):
     assert Path(at("top"), "_SUCCESS").exists()
 
 
-@pytest.mark.parametrize("command", ["--help", *STREAMS])
+@pytest.mark.parametrize("command", ["--help", *COMMANDS, *STREAMS])
 def test_help(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         build_parser().parse_args([command, "--help"])

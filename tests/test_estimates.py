@@ -21,8 +21,8 @@ def sorted_by_year(rows: str, data_dir: str) -> dict[int, list]:
 
 
 def test_map_scale(spark, data_dir):
-    mapped = f"SELECT yr, {SHOWN_VALUE} AS amount FROM stored_forecasts WHERE {SINGLE_PLACE} AND {COUNTRY_CODE} NOT NULL"
-    years = sorted_by_year(mapped, data_dir)
+    mapped = f"{SINGLE_PLACE} AND {COUNTRY_CODE} NOT NULL"
+    years = sorted_by_year(f"SELECT yr, {SHOWN_VALUE} AS amount FROM stored_forecasts WHERE {mapped}", data_dir)
     rows = estimates.approx_map_scale(spark, data_dir).collect()
     assert_rows([row[:2] for row in rows], [(yr, len(values)) for yr, values in years.items()])
     for row in rows:
@@ -30,7 +30,8 @@ def test_map_scale(spark, data_dir):
 
 
 def test_yearly_quantiles(spark, data_dir):
-    years = sorted_by_year("SELECT yr, cases AS amount FROM observations WHERE yr NOT NULL AND cases NOT NULL", data_dir)
+    counted = "SELECT yr, cases AS amount FROM observations WHERE yr NOT NULL AND cases NOT NULL"
+    years = sorted_by_year(counted, data_dir)
     rows = estimates.approx_yearly_quantiles(spark, data_dir).collect()
     assert_rows([row[:2] for row in rows], [(yr, len(values)) for yr, values in years.items()])
     for row in rows:

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from casecast.functions.student_t import exact_critical_value
-from casecast.models import holdout, line, validation
+from casecast.models import holdout, intervals, line
 from casecast.models.holdout import Holdout
 from casecast.plans import runs, trends
 from casecast.plans.shared_sql import COMPLETE, REPORTS
@@ -146,10 +146,34 @@ def test_interval_coverage_counts_every_point_with_five_before_it(spark, data_di
 def test_intervals_cover_95_percent_where_trends_are_straight():
     counts = np.random.default_rng(2).normal(5000 + 30 * np.arange(9), 200, size=(3000, 9))
     points = points_of({str(number): own for number, own in enumerate(counts)})
-    coverage = [row.coverage_pct for row in validation.interval_coverage(points).collect()]
+    coverage = [row.coverage_pct for row in intervals.interval_coverage(points).collect()]
     assert coverage == pytest.approx([95] * 4, abs=1.5)
 
 
+def test_calibrated_intervals_keep_their_level_where_trends_wander():
+    counts = (9000 + np.random.default_rng(3).normal(0, 150, size=(2000, 27)).cumsum(axis=1)).astype(int)
+    known = points_of({str(number): own[:25] for number, own in enumerate(counts)})
+
+    def coverage(forecasts) -> float:
+        return np.mean([row.low_cases <= counts[int(row.entity), 26] <= row.high_cases for row in forecasts.collect()])
+
+    assert coverage(intervals.prediction_intervals(known)) < 0.85
+    assert coverage(intervals.calibrated_intervals(known)) == pytest.approx(0.95, abs=0.025)
+
+
+def test_only_a_latest_count_well_above_its_recent_trend_is_a_surge():
+    calm = [100, 104, 97, 101, 99, 103, 98]
+    series = {
+        "surging": [*calm, 140],
+        "surging before a placeholder": [*calm, 140, -99],
+        "surged long ago": [140, *calm, 102],
+        "rising steadily": range(100, 900, 100),
+        "first cases": [0] * 7 + [3],
+        "too short": [*calm[1:], 140],
+    }
+    assert set(by_entity(intervals.find_surges(points_of(series)))) == {"surging", "surging before a placeholder"}
+
+
 def test_a_slipped_digit_is_an_outlier():
     outliers = line.find_outliers(points_of({"slipped": [100] * 10 + [1000] + [100] * 10, "even": range(21)}))
     assert {entity: row.yr for entity, row in by_entity(outliers).items()} == {"slipped": 2010}

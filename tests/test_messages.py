@@ -46,9 +46,11 @@ def test_only_one_complete_object_is_well_formed():
 
 
 def test_a_count_that_is_no_32_bit_integer_is_null_and_spoils_nothing():
-    counts = {"-2147483648": -(2**31)} | dict.fromkeys(["123.0", '"77"', "NaN", "2147483648", "1e2", "true", "[1]", '""'])
+    counts = {"-2147483648": -(2**31)}
+    counts |= dict.fromkeys(["123.0", '"77"', "NaN", "2147483648", "1e2", "true", "[1]", '""'])
     decoded = messages.decode(payloads(*map(with_count, counts)))
-    assert_rows(decoded, [(with_count(token), False, "A", '"NaN"', 1990, cases, None) for token, cases in counts.items()])
+    expected = [(with_count(token), False, "A", '"NaN"', 1990, cases, None) for token, cases in counts.items()]
+    assert_rows(decoded, expected)
 
 
 def test_lenient_decoding_marks_what_it_recovers():
@@ -102,7 +104,8 @@ def test_kafka_records_carry_payload_and_origin():
     headers = [header.asDict() for header in sent.headers]
     records = frame(
         [(sent.value, headers, 1, 0, moment), (b"", None, 0, 1, moment), (b"", [], 0, 0, moment)],
-        "value binary, headers array<struct<key: string, value: binary>>, partition int, offset long, timestamp timestamp",
+        "value binary, headers array<struct<key: string, value: binary>>, "
+        "partition int, offset long, timestamp timestamp",
     )
     noon = moment.replace(tzinfo=None)
     expected = [(1, noon, b"{}", "a.csv"), (2**16, noon, b"", None), (0, noon, b"", None)]

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from casecast.models import autoregressive, breaks, clusters, counts, epidemic, leaderboard, pooled, robust
+from casecast.models.ensemble import all_forecasts, forecast_by_consensus
+from casecast.models.targets import track_targets
 from casecast.plans import models as queries
 from casecast.plans.inputs import points
 from tests.brute_force import line_of, points_by_series
@@ -51,7 +53,12 @@ def test_growth_rates_solve_the_likelihood_equations(spark, data_dir):
 
 
 def test_growth_rates_of_known_series():
-    series = {"constant": [7] * 5, "doubling": [1, 2, 4, 8, 16], "cliff": [2**31 - 1, 1, 0, 0, 0], "once": [0, 0, 3, 0, 0]}
+    series = {
+        "constant": [7] * 5,
+        "doubling": [1, 2, 4, 8, 16],
+        "cliff": [2**31 - 1, 1, 0, 0, 0],
+        "once": [0, 0, 3, 0, 0],
+    }
     rates = counts.fit_growth_rates(points_of(series, first_yr=2020)).select("entity", "growth_pct", "predicted_cases")
     assert_rows(rates, [("constant", 0.0, 7.0), ("doubling", 100.0, 64.0), ("cliff", -100.0, 0.0)])
 
@@ -85,8 +92,8 @@ def test_waves_are_recovered_through_noise_gaps_and_slips():
 
 def test_phases_tell_how_much_of_a_wave_was_seen():
     years = np.arange(2000, 2020)
-    series = {"rising": wave(years, 2023, 8, 8), "declining": wave(years, 1997, 8, 8), "flat": [40] * 20, "short": [1, 5, 2]}
-    fits = by_entity(epidemic.fit_waves(points_of(series | {"zero": [0] * 20})))
+    series = {"rising": wave(years, 2023, 8, 8), "declining": wave(years, 1997, 8, 8), "flat": [40] * 20}
+    fits = by_entity(epidemic.fit_waves(points_of(series | {"zero": [0] * 20, "short": [1, 5, 2]})))
     phases = {"rising": "rising", "declining": "declining", "flat": "flat", "zero": "flat"}
     assert {entity: fit.phase for entity, fit in fits.items()} == phases
     assert fits["rising"].peak_yr == pytest.approx(2023, abs=0.5)
@@ -139,7 +146,8 @@ def least_squares_of_k_means(shapes: np.ndarray, k: int) -> float:
         centres = draw.choice(shapes, min(k, len(shapes)), replace=False)
         for _ in range(50):
             squares = ((shapes[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([shapes[squares.argmin(axis=1) == own].mean(axis=0) for own in set(squares.argmin(axis=1))])
+            nearest = squares.argmin(axis=1)
+            centres = np.array([shapes[nearest == own].mean(axis=0) for own in set(nearest)])
         least = min(least, squares.min(axis=1).sum())
     return least
 
@@ -147,7 +155,8 @@ def least_squares_of_k_means(shapes: np.ndarray, k: int) -> float:
 @pytest.mark.parametrize("seeding_series", [clusters.SEEDING_SERIES, 25])
 def test_clusters_are_settled_and_tight(spark, data_dir, monkeypatch, seeding_series):
     monkeypatch.setattr(clusters, "SEEDING_SERIES", seeding_series)
-    recent = {key: cases[(years >= 2005) & (years <= 2024)] for key, (years, cases) in points_by_series(data_dir).items()}
+    series = points_by_series(data_dir)
+    recent = {key: cases[(years >= 2005) & (years <= 2024)] for key, (years, cases) in series.items()}
     known = {key: (own - own.mean()) / own.std() for key, own in recent.items() if len(own) == 20 and np.ptp(own)}
     rows = queries.trajectory_clusters(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(known)
@@ -191,7 +200,8 @@ def test_pooled_model_holds_its_own_against_both_baselines(spark, sample_dir):
         errors.append(np.abs(np.log1p(guesses) - np.log1p(cases[-1])))
     scores = dict(zip(["pooled", "own_line", "last_year"], np.mean(errors, axis=0).tolist()))
     assert scores["pooled"] <= min(scores["own_line"], scores["last_year"])
-    assert_rows(queries.pooled_model_scores(spark, sample_dir), [(name, len(rows), own) for name, own in scores.items()])
+    expected = [(name, len(rows), own) for name, own in scores.items()]
+    assert_rows(queries.pooled_model_scores(spark, sample_dir), expected)
 
 
 def test_pooled_model_never_sees_the_test_year(spark, awkward_dir):
@@ -217,3 +227,31 @@ def test_leaderboard_favours_the_model_that_made_the_data():
     forecasts = [line_of(np.arange(23), own[:23].astype(int))(24) for own in series.values()]
     errors = np.abs(np.log1p(forecasts) - np.log1p([int(own[24]) for own in series.values()]))
     assert rows["line"].log_error == pytest.approx(errors.mean())
+
+
+def test_consensus_is_the_median_of_the_models_that_can_forecast_a_series(spark, awkward_dir):
+    opinions = {}
+    for row in all_forecasts(points(spark, awkward_dir), 2026).collect():
+        opinions.setdefault(row[:2], []).append(row.predicted_cases)
+    expected = [(*key, len(own), float(np.median(own)), min(own), max(own)) for key, own in opinions.items()]
+    assert_rows(queries.ensemble_forecast(spark, awkward_dir), expected, slack=1e-4)
+    assert set(opinions) == {key for key, own in points_by_series(awkward_dir).items() if own.shape[1] >= 2}
+
+
+def test_consensus_beats_the_line_on_a_year_that_neither_has_seen(spark, sample_dir):
+    series, errors = points_by_series(sample_dir), []
+    for row in forecast_by_consensus(points(spark, sample_dir).where("yr <= 2022"), 2024).collect():
+        years, cases = series[row[:2]]
+        if years[-1] == 2024 and cases[-1] >= 0:
+            by_line = max(line_of(years[years <= 2022], cases[years <= 2022])(2024), 0)
+            errors.append(np.abs(np.log1p([row.predicted_cases, by_line]) - np.log1p(cases[-1])))
+    consensus_error, line_error = np.mean(errors, axis=0)
+    assert consensus_error < 0.7 * line_error
+
+
+def test_outlooks_on_the_reduction_target():
+    latest = {"met": 100, "on_track": 250, "too_slow": 400, "not_falling": 1000}
+    series = {outlook: {2010: 1000, 2020: cases, 2021: -99} for outlook, cases in latest.items()}
+    tracked = by_entity(track_targets(points_of(series | {"no base": {2011: 5, 2020: 1}, "no news": {2010: 5}})))
+    assert {entity: row.outlook for entity, row in tracked.items()} == {outlook: outlook for outlook in latest}
+    assert 400 * (1 + tracked["too_slow"].needed_pct / 100) ** 10 == pytest.approx(100)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casecast.operators.ordering import exact_quantile, rank_descending, running_totals
+from casecast.operators.ordering import exact_quantile, rank_descending, running_max, running_totals
 from casecast.operators.skew import hot_keys, join_lookup, join_many_to_many
 from casecast.plans.catalog import QUERIES
 from casecast.schemas import STORED_FORECASTS
@@ -40,7 +40,8 @@ def plan_of(result, capsys) -> str:
 
 
 def largest_share(rows) -> float:
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [row["count"] for row in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -74,7 +75,8 @@ def test_exact_copies_are_spread_too(spark):
 
 
 def test_keys_that_are_hot_on_both_sides_are_spread_and_joined_once(spark, skewed):
-    left, right = skewed.where("id < 600"), spark.range(120).selectExpr("if(id % 3 = 0, id % 2, id) AS key", "id AS other")
+    left = skewed.where("id < 600")
+    right = spark.range(120).selectExpr("if(id % 3 = 0, id % 2, id) AS key", "id AS other")
     joined = join_many_to_many(left, right, ["key"])
     assert_rows(joined, left.join(right, "key").collect())
     assert largest_share(joined) < 0.2
@@ -99,6 +101,12 @@ def test_running_totals_cross_the_blocks(values):
     assert_rows(result, expected)
 
 
+def test_a_running_maximum_crosses_the_blocks():
+    walk = np.random.default_rng(8).normal(size=500).cumsum()
+    result = running_max(frame(enumerate(walk), "step int, value double"), ["step"], "value", "record")
+    assert_rows(result, zip(range(500), walk.tolist(), np.maximum.accumulate(walk).tolist()))
+
+
 def test_tied_values_share_a_rank_and_null_has_none(values):
     ranked = rank_descending(frame([*values, ("c", 901, None)], "part string, name int, value double"), "value", "rank")
     expected = [(*row, 1 + sum(other[2] > row[2] for other in values)) for row in values]

@@ -108,7 +108,8 @@ def test_first_reports_are_appended_once(spark, at, reports):
 
 
 def test_a_late_report_rewrites_only_its_own_hour(spark, at, reports):
-    job, table = Job(at, intake.start_counting_hours, reports.stream, at("hours")), intake.hourly_table(spark, at("hours"))
+    job = Job(at, intake.start_counting_hours, reports.stream, at("hours"))
+    table = intake.hourly_table(spark, at("hours"))
     reports.add((1, "A", "AAA", 1990, 5, EARLY), (2, "A", None, 1990, 5, LATE))
     job.run()
     reports.add((3, "A", "AAA", 1991, 5, EARLY), (4, "B", "BBB", 1990, 5, EARLY))

@@ -1,7 +1,6 @@
 """Tables whose writes take effect wholly or not at all, and the scratch space."""
 
 from datetime import datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -45,6 +44,23 @@ def test_compaction_keeps_the_rows_and_earlier_readers(table):
     assert_rows(earlier, [("kept", 0), ("moving", 0)])
 
 
+def test_only_folders_from_before_the_latest_snapshot_are_superseded(table):
+    for amount in range(5):
+        table.upsert(frame([("a", amount)], SCHEMA), label=f"batch_{amount}")
+    assert table.versions.superseded() == [table.versions.find(f"batch_{amount}") for amount in range(4)]
+
+
+def test_reading_some_keys_or_one_write(table):
+    keys = frame([("a",), (None,), ("unknown",)], "name string")
+    assert table.read(keys).collect() == []
+    table.upsert(frame([("a", 1), ("b", 2), (None, 3)], SCHEMA))
+    table.upsert(frame([("a", 4)], SCHEMA), label="second")
+    assert_rows(table.read(keys), [("a", 4), (None, 3)])
+    assert_rows(table.written("second"), [("a", 4)])
+    with pytest.raises(KeyError, match="third"):
+        table.written("third")
+
+
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
     table.replace(frame([("0", -1)], SCHEMA))
     rows = spark.range(0, 100, numPartitions=4).selectExpr("string(id) AS name", "int(id) AS amount")

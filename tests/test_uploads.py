@@ -10,7 +10,7 @@ from casecast.schemas import CASE_HISTORY, CSV_LINES
 from casecast.sources.messages import decode
 from casecast.sources.stores import history_table
 from casecast.sources.topic import open_topic
-from casecast.sources.uploads import parse_lines, read_uploads, restore_uploads
+from casecast.sources.uploads import parse_lines, read_lines, read_uploads, restore_uploads
 from tests.building import frame, upload
 from tests.comparing import assert_rows
 
@@ -41,6 +41,17 @@ def test_archived_lines_and_restored_files_are_split_like_python_does(spark, at)
     assert_rows(read_uploads(spark, at("uploads")).where("file_name = 'long.csv'").select("entity", "code"), expected)
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, at):
+    uploads = {"long.csv": [f"line {number}" if number % 7 else "" for number in range(2000)], "short.csv": ["only"]}
+    for name, texts in uploads.items():
+        upload(at("uploads"), name, *texts, header="head")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    assert session.read.text(at("uploads")).rdd.getNumPartitions() > 5
+    expected = [(name, *line) for name, texts in uploads.items() for line in enumerate(["head", *texts], 1)]
+    assert_rows(read_lines(session, at("uploads")), expected)
+
+
 def test_publishing_sends_repeated_records_too(spark, at):
     upload(at("uploads"), "a.csv", "A,AAA,1990,1", "A,AAA,1990,1", "broken", ",,,")
     ingest.publish_uploads(spark, at("uploads"), at("topic"))
