@@ -44,7 +44,7 @@ LOCATIONS = {
 }
 
 OPTIONS = {
-    "name": {"choices": QUERIES, "metavar": "name", "help": ", ".join(QUERIES)},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries below"},
     "entities": {"nargs": "+", "metavar": "entity", "help": "exact name of a place"},
     "--from-year": {"type": int, "help": "first year of the period"},
     "--to-year": {"type": int, "help": "last year of the period"},
@@ -213,6 +213,8 @@ def build_parser() -> argparse.ArgumentParser:
         parameters = (parameter for parameter in inspect.signature(start).parameters if parameter != "spark")
         arguments = [STREAM_OPTIONS.get(parameter, parameter) for parameter in parameters]
         add_command(name, _stream, start.__doc__.splitlines()[0], arguments)
+    commands.choices["query"].epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

@@ -48,8 +48,9 @@ def run_forecast(
     if messages.isEmpty():
         log.warning("the topic %s is empty, so nothing is forecast", topic)
         return
+    reports, keys = _reports(messages, lenient), SERIES if require_code else ["entity"]
     saved = model_table(spark, models)
-    saved.replace(fit_and_test(_reports(messages, lenient), holdout, SERIES if require_code else ["entity"]))
+    saved.replace(fit_and_test(reports, holdout, keys) if holdout.share else line.fit_lines(reports, keys))
     fitted = saved.read()
     _log_statuses(fitted, models)
     forecast_table(spark, forecasts).upsert(written_now(line.forecast(fitted, years)), before_commit=before_commit)

@@ -1,53 +1,86 @@
 """Autoregressive forecasts, for series whose departures from their trend persist from year to year.
 
-The candidates are a linear trend with up to three lags, whose departures fade, and a drift in the yearly
-changes with up to two lags, whose departures stay: ARIMA(p, 0, 0) and ARIMA(p, 1, 0). All are fitted by
-least squares and rated on the same years, so that their AICc values can be compared.
+The candidates are a linear trend with up to three lags, whose departures fade, and yearly changes with up to two
+lags, whose departures stay: ARIMA(p, 0, 0) and ARIMA(p, 1, 0). Each is tried on the counts and on roots of them.
+All are fitted by least squares and rated on the same years, so that their AICc values can be compared.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casecast.functions.numbers import at_least_zero
 from casecast.models.batched import solve_each, weighted_least_squares
 from casecast.operators.series import packed, plausible_points
 from casecast.schemas import TARGET_YEAR
 
+
+class Candidate(NamedTuple):
+    """The form of a model. In yearly changes, a trend is a constant drift."""
+
+    differences: int
+    ar_order: int
+    has_trend: bool
+
+    @property
+    def n_coefficients(self) -> int:
+        return self.ar_order + self.has_trend + 1 - self.differences
+
+
 LAGS = 3
+PLAIN_LINE = Candidate(differences=0, ar_order=0, has_trend=True)
+CANDIDATES = (
+    *(Candidate(0, order, True) for order in range(LAGS + 1)),
+    *(Candidate(1, order, has_trend) for order in range(LAGS) for has_trend in (False, True)),
+)
 
-# Pairs of differences and order, the simplest first. The first is the plain line.
-CANDIDATES = ((0, 0), (1, 0), (0, 1), (1, 1), (0, 2), (1, 2), (0, 3))
+# Box-Cox powers. Roots even out errors that grow with the counts, without compounding growth as logarithms would.
+POWERS = (1.0, 0.5, 0.25)
 
 # A model whose departures shrink by less than this factor per year is as good as explosive.
 MAX_ROOT = 0.98
 
-RESULTS = "n_points bigint, differences int, ar_order int, aicc double, predicted_cases double, std_error double"
+RESULTS = """
+    n_points bigint, power double, differences int, ar_order int, has_trend boolean, aicc double,
+    predicted_cases double, std_error double
+"""
+
 
+def _transform(cases: np.ndarray, power: float) -> np.ndarray:
+    return ((cases + 1) ** power - 1) / power
 
-def _values_at(years: np.ndarray, cases: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Each series' counts in the wanted years, interpolated across gaps."""
+
+def _to_counts(values: np.ndarray, power: float) -> np.ndarray:
+    """Undo ``_transform``, raising negative counts to 0."""
+    return (np.maximum(values, 0) * power + 1) ** (1 / power) - 1
+
+
+def _values_at(years: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Each series' values in the wanted years, interpolated across gaps."""
     shift = np.arange(len(years))[:, None] * (np.ptp(years) + 1)
-    return np.interp(np.maximum(wanted, years[:, :1]) + shift, (years + shift).ravel(), cases.ravel())
+    return np.interp(np.maximum(wanted, years[:, :1]) + shift, (years + shift).ravel(), values.ravel())
 
 
-def _fit(regressors: np.ndarray, cases: np.ndarray, weights: np.ndarray, differences: int, order: int):
+def _fit(
+    candidate: Candidate, regressors: np.ndarray, values: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """A candidate as coefficients of all regressors (constant, time, lags), and whether it is stable."""
-    unit = np.eye(2 + LAGS)
-    lags = unit[2:]
-    if differences:
-        fixed, free = lags[0], np.vstack([unit[:1], lags[:order] - lags[1 : order + 1]])
+    constant, time, lags = np.split(np.eye(2 + LAGS), [1, 2])
+    order, n_trends = candidate.ar_order, int(candidate.has_trend)
+    if candidate.differences:
+        fixed, free = lags[0], np.vstack([constant[:n_trends], lags[:order] - lags[1 : order + 1]])
     else:
-        fixed, free = np.zeros(2 + LAGS), unit[: 2 + order]
-    fitted = weighted_least_squares(regressors @ free.T, cases - regressors @ fixed, weights)
-    companion = np.tile(np.eye(LAGS, k=-1), (len(cases), 1, 1))
-    companion[:, 0, :order] = fitted[:, len(free) - order :]
-    return fixed + fitted @ free, np.abs(np.linalg.eigvals(companion)).max(axis=1) < MAX_ROOT
+        fixed, free = np.zeros(2 + LAGS), np.vstack([constant, time[:n_trends], lags[:order]])
+    fitted = weighted_least_squares(regressors @ free.T, values - regressors @ fixed, weights)
+    companion = np.tile(np.eye(order, k=-1), (len(values), 1, 1))
+    companion[:, :1] = fitted[:, None, len(free) - order :]
+    return fixed + fitted @ free, (np.abs(np.linalg.eigvals(companion)) < MAX_ROOT).all(axis=1)
 
 
-def _run_forward(coefficients: np.ndarray, recent: np.ndarray, horizon: np.ndarray):
+def _run_forward(coefficients: np.ndarray, recent: np.ndarray, horizon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The forecast ``horizon`` years on, and its variance as a multiple of that of one step."""
     constant, trend, feedback = coefficients[:, 0], coefficients[:, 1], coefficients[:, 2:]
     echo = np.tile(np.eye(LAGS)[0], (len(recent), 1))
@@ -55,46 +88,51 @@ def _run_forward(coefficients: np.ndarray, recent: np.ndarray, horizon: np.ndarr
     for step in range(1, int(horizon.max()) + 1):
         recent = np.column_stack([constant + trend * step + (feedback * recent).sum(axis=1), recent[:, :-1]])
         forecast = np.where(step == horizon, recent[:, 0], forecast)
-        growth += (step <= horizon) * echo[:, 0] ** 2
+        growth += np.where(step <= horizon, echo[:, 0] ** 2, 0)
         echo = np.column_stack([(feedback * echo).sum(axis=1), echo[:, :-1]])
     return forecast, growth
 
 
-def _solve(years: np.ndarray, cases: np.ndarray, year: int) -> dict[str, np.ndarray]:
-    level = cases.mean(axis=1)
-    cases, time = cases - level[:, None], years - years[:, -1:]
-    lagged = [_values_at(time, cases, time - lag) for lag in range(1, LAGS + 1)]
+def _trials(time: np.ndarray, cases: np.ndarray, horizon: np.ndarray, power: float) -> Iterator[dict]:
+    """The results of every candidate on one scale. ``time`` counts years from each series' last point."""
+    level = _transform(cases, power).mean(axis=1)
+    values = _transform(cases, power) - level[:, None]
+    lagged = [_values_at(time, values, time - lag) for lag in range(1, LAGS + 1)]
     regressors = np.stack([np.ones_like(time), time, *lagged], axis=2)
+    recent = _values_at(time, values, time[:, -1:] - np.arange(LAGS))
+
     rated = (np.diff(time, prepend=-np.inf) == 1) & (time - time[:, :1] >= LAGS)
     n = np.where(rated.any(axis=1), rated.sum(axis=1), np.nan)
+    # How much of the scale one case takes up. It makes scales comparable, and since whole numbers carry a
+    # variance of 1/12 at least, it lets the simplest win among perfect fits.
+    one_case = (cases + 1) ** (power - 1)
+    rescaling, least_squares = -2 * (rated * np.log(one_case)).sum(axis=1), (rated * one_case**2).sum(axis=1) / 12
+
+    for candidate in CANDIDATES:
+        coefficients, stable = _fit(candidate, regressors, values, rated | (candidate == PLAIN_LINE))
+        errors = values - np.einsum("spr,sr->sp", regressors, coefficients)
+        squares = np.maximum((rated * errors**2).sum(axis=1), least_squares)
+        forecast, growth = _run_forward(coefficients * stable[:, None], recent, horizon)
+        predicted = _to_counts(level + forecast, power)
+        k = candidate.n_coefficients
+        degrees = np.where(stable & (n > k + 2), n - k, np.nan)
+        yield candidate._asdict() | {
+            "power": power,
+            "aicc": n * np.log(squares / n) + rescaling + 2 * (k + 1) * n / (degrees - 2),
+            "predicted_cases": predicted,
+            "std_error": np.sqrt(growth * squares / degrees) * (predicted + 1) ** (1 - power),
+            "worst_error": np.abs(errors).max(axis=1),
+        }
+
 
-    models, scores, variances = [], [], []
-    for differences, order in CANDIDATES:
-        needs_lags = differences + order > 0
-        coefficients, stable = _fit(regressors, cases, rated | (not needs_lags), differences, order)
-        errors = cases - np.einsum("spr,sr->sp", regressors, coefficients)
-        # Whole numbers carry a variance of 1/12 at least, so among perfect fits the simplest wins.
-        squares = np.maximum((rated * errors**2).sum(axis=1), n / 12)
-        n_parameters = 3 + order - differences
-        spare = np.where(stable & (n > n_parameters + 1), n - n_parameters - 1, np.nan)
-        models.append(coefficients)
-        scores.append(n * np.log(squares / n) + 2 * n_parameters * n / spare)
-        variances.append(squares / (spare + 2))
-
-    straight = np.abs(cases - np.einsum("spr,sr->sp", regressors, models[0])).max(axis=1) < 0.5
-    best = np.where(straight, 0, np.nan_to_num(scores, nan=np.inf).argmin(axis=0))
-    model, score, variance = (np.array(tried)[best, np.arange(len(best))] for tried in (models, scores, variances))
-    recent = _values_at(time, cases, time[:, -1:] - np.arange(LAGS))
-    forecast, growth = _run_forward(model, recent, year - years[:, -1])
-    differences, order = np.array(CANDIDATES)[best].T
-    return {
-        "n_points": np.full(len(cases), cases.shape[1]),
-        "differences": differences,
-        "ar_order": order,
-        "aicc": score,
-        "predicted_cases": level + forecast,
-        "std_error": np.sqrt(variance * growth),
-    }
+def _solve(years: np.ndarray, cases: np.ndarray, year: int) -> dict[str, np.ndarray]:
+    """Choose the least AICc. The first trial, the plain line, wins where it fits exactly or nothing can be rated."""
+    time, horizon, series = years - years[:, -1:], year - years[:, -1], np.arange(len(cases))
+    trials = [trial for power in POWERS for trial in _trials(time, cases, horizon, power)]
+    results = {name: np.array([np.broadcast_to(trial[name], len(cases)) for trial in trials]) for name in trials[0]}
+    best = np.where(results["worst_error"][0] < 0.5, 0, np.nan_to_num(results["aicc"], nan=np.inf).argmin(axis=0))
+    chosen = {name: tried[best, series] for name, tried in results.items()}
+    return chosen | {"n_points": np.full(len(cases), cases.shape[1])}
 
 
 def forecast_autoregressive(points: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
@@ -104,5 +142,4 @@ def forecast_autoregressive(points: DataFrame, year: int = TARGET_YEAR) -> DataF
     consecutive years to rate any candidate gets the plain line, with null ``aicc`` and ``std_error``.
     """
     series = packed(plausible_points(points.where(F.col("yr") < year)), at_least=2)
-    forecasts = solve_each(series, partial(_solve, year=year), RESULTS)
-    return forecasts.withColumn("predicted_cases", at_least_zero(F.col("predicted_cases")))
+    return solve_each(series, partial(_solve, year=year), RESULTS)

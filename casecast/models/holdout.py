@@ -13,6 +13,9 @@ from casecast.schemas import SERIES, SERIES_YEAR
 
 DRAWS = 2**32
 
+# The statuses of series that were sound enough to be split, even if that left nothing to train on.
+SPLIT_STATUSES = (line.OK, line.EMPTY_TRAIN, line.EMPTY_HOLDOUT)
+
 
 @dataclass(frozen=True)
 class Holdout:
@@ -25,6 +28,8 @@ class Holdout:
     def __post_init__(self) -> None:
         if not 0 <= self.share < 1:
             raise ValueError(f"the held-out share must be at least 0 and below 1, not {self.share}")
+        if self.required and not self.share:
+            raise ValueError("a hold-out cannot be required if its share is 0")
 
     def holds_out(self) -> Column:
         """Whether a row is on the test side.
@@ -40,16 +45,11 @@ def split(reports: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
     return reports.where(not_null(*SERIES_YEAR, "cases")).withColumn("held_out", holdout.holds_out())
 
 
-def was_split() -> Column:
-    """Whether a model's series was sound enough to be split, even if that left nothing to train on."""
-    return F.col("status").isin(line.OK, line.EMPTY_TRAIN, line.EMPTY_HOLDOUT)
-
-
 def score_both_sides(reports: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
     """Every count with its side, beside the line through the training side of its series."""
     sided = reports.withColumn("held_out", holdout.holds_out())
     blinded = sided.withColumn("cases", F.when(~F.col("held_out"), F.col("cases")))
-    return line.score_reports(sided, line.fit_lines(blinded).where(was_split()))
+    return line.score_reports(sided, line.fit_lines(blinded), SPLIT_STATUSES)
 
 
 def _squared_errors(years: Column, model: Column) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from casecast.functions.numbers import at_least_zero, percent_of
 from casecast.functions.regression import fit_line, fitted_over, line_at
 from casecast.operators.series import not_null, whole_series
-from casecast.operators.skew import join_lookup
+from casecast.operators.skew import hot_keys, join_lookup
 from casecast.schemas import SERIES, SERIES_YEAR, TARGET_YEAR
+from casecast.sources.files import materialize
 
 MIN_ROWS = 2
 
@@ -41,7 +42,7 @@ def status(required_keys: Sequence[str] = SERIES) -> Column:
     )
 
 
-def fit_lines(reports: DataFrame) -> DataFrame:
+def fit_lines(reports: DataFrame, required_keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series with its ``status`` and the line through all its reports, repeats included.
 
     This is a single aggregation, so it also runs on a stream. A faulty series is a row with another
@@ -53,7 +54,8 @@ def fit_lines(reports: DataFrame) -> DataFrame:
         F.avg("cases").alias("mean_cases"),
         fit_line().alias("line"),
     )
-    return sums.select(*SERIES, status().alias("status"), "n_rows", "n_train", "last_yr", "mean_cases", "line.*")
+    verdict = status(required_keys).alias("status")
+    return sums.select(*SERIES, verdict, "n_rows", "n_train", "last_yr", "mean_cases", "line.*")
 
 
 def usable(models: DataFrame) -> DataFrame:
@@ -76,18 +78,23 @@ def forecast(models: DataFrame, years: Sequence[int] = (TARGET_YEAR,)) -> DataFr
     )
 
 
-def score_reports(reports: DataFrame, models: DataFrame) -> DataFrame:
-    """The reports that have a count and a model, with the line's value ``fitted`` and the ``residual``."""
-    counted = reports.where(not_null(*SERIES, "cases"))
+def score_reports(reports: DataFrame, models: DataFrame, statuses: Sequence[str] = (OK,)) -> DataFrame:
+    """The reports with a count whose model has one of the statuses, with the line's ``fitted`` and the ``residual``.
+
+    The models must be those of all series in the reports: their sizes tell which series the join has to split.
+    """
+    models = materialize(models.select(*SERIES, "status", "n_rows", "slope", "intercept"), "models")
+    lines = models.where(F.col("status").isin(*statuses)).select(*SERIES, "slope", "intercept")
+    hot = hot_keys(models, SERIES, weight=F.col("n_rows"))
     fitted = line_at(own_line(), F.col("yr"))
-    return join_lookup(counted, models.select(*SERIES, "slope", "intercept"), SERIES).select(
+    return join_lookup(reports.where(not_null(*SERIES, "cases")), lines, SERIES, hot=hot).select(
         *reports.columns, fitted.alias("fitted"), (F.col("cases") - fitted).alias("residual")
     )
 
 
 def compare_with_line(reports: DataFrame) -> DataFrame:
     """Every count beside its series' line, with the error in cases and in percent of the count."""
-    scored = score_reports(reports, usable(fit_lines(reports)))
+    scored = score_reports(reports, fit_lines(reports))
     return scored.withColumn("error_pct", percent_of(F.col("residual"), F.col("cases")))
 
 

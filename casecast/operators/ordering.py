@@ -34,7 +34,9 @@ def _in_blocks(
             (before + F.col(name)).alias(f"_{name}_through"),
             F.sum(name).over(group).alias(f"{name}_total"),
         ]
-    return blocks.join(sums.select(*within, "_block", *offsets), [*within, "_block"])
+    shifts = sums.select(*within, "_block", *offsets)
+    # Without groups there is at most one row per shuffle partition.
+    return blocks.join(shifts if within else F.broadcast(shifts), [*within, "_block"])
 
 
 def _running(name: str, amount: Column, order: Sequence[Column | str], within: Sequence[str]) -> Column:

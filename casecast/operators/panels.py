@@ -168,8 +168,10 @@ def timeline(forecasts: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _in_chart_order(series: DataFrame) -> DataFrame:
+    """Sort by entity and year. The further keys let several tasks share one year's rows, even exact copies."""
     # A sort reads its input twice, first to sample it. Behind a shuffle the history is still scanned only once.
-    return with_clean_code(series).hint("rebalance").orderBy("entity", "yr", "kind", "code", "cases")
+    dealt = with_clean_code(series).hint("rebalance")
+    return dealt.orderBy("entity", "yr", "kind", "code", "cases", F.spark_partition_id())
 
 
 def default_series(forecasts: DataFrame, history: DataFrame, n: int = DEFAULT_PLACES) -> DataFrame:

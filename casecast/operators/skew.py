@@ -7,7 +7,7 @@ aggregate on the same key, which is the usual case here.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.session import shuffle_partitions
@@ -15,14 +15,16 @@ from casecast.session import shuffle_partitions
 SLICES_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
     """The ``_fingerprint`` of every key too large for one slice, and how many ``_slices`` it needs.
 
     A slice is a fixed fraction of all rows, so there are fewer hot keys than slices, whatever the data.
+    With a ``weight``, each row stands for that many.
     """
     n_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_fingerprint")).count()
-    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    size = F.count("*") if weight is None else F.sum(weight)
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_fingerprint")).agg(size.alias("size"))
+    share = F.col("size") / sizes.agg(F.sum("size")).scalar()
     return sizes.select("_fingerprint", F.ceil(share * n_slices).alias("_slices")).where(F.col("_slices") > 1)
 
 
@@ -46,11 +48,16 @@ def _copy(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> Da
     return _with_slices(rows, keys, hot).select(*rows.columns, every_slice.alias(name))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a table of any size that has few rows per key."""
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows``, which may have hot keys, to a table of any size that has few rows per key.
+
+    Unless their ``hot_keys`` are given, the keys of the rows are read once more to find them.
+    """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys) if hot is None else hot
     joined = _deal(rows, keys, hot, "_slice").join(_copy(lookup, keys, hot, "_slice"), [*keys, "_slice"], how)
     return joined.drop("_slice")
 

@@ -11,7 +11,7 @@ from casecast.jobs.end_to_end import uploads_to_comparison
 from casecast.jobs.forecast import run_forecast, update_forecast
 from casecast.jobs.writes import apply_writes, describe_outcomes
 from casecast.models import line
-from casecast.models.holdout import Holdout, was_split
+from casecast.models.holdout import SPLIT_STATUSES, Holdout
 from casecast.operators import revisions
 from casecast.plans import shared_sql as sql
 from casecast.plans.inputs import topic_messages
@@ -41,7 +41,7 @@ def forecast_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     forecast_table(spark, f"{work}/forecasts").replace(load(spark, data_dir, "stored_forecasts"))
     run_forecast(spark, locate(data_dir, "topic_messages"), f"{work}/forecasts", f"{work}/models")
     predicted = at_least_zero(line_at(line.own_line(), TARGET_YEAR)).alias("predicted_cases")
-    tested = model_table(spark, f"{work}/models").read().where(was_split())
+    tested = model_table(spark, f"{work}/models").read().where(F.col("status").isin(*SPLIT_STATUSES))
     return tested.select(*SERIES, F.lit(TARGET_YEAR).alias("yr"), "n_rows", "held_years", predicted, "rmse", "r2")
 
 
@@ -74,8 +74,7 @@ def forecast_incremental_run(spark: SparkSession, data_dir: str, second_run_from
     forecasts, models = f"{replay.folder}/forecasts", f"{replay.folder}/models"
 
     def run(wave: int) -> DataFrame:
-        replay.deliver(wave)
-        update_forecast(spark, replay.inbox, forecasts, models, replay.progress)
+        replay.feed(wave, lambda: update_forecast(spark, replay.inbox, forecasts, models, replay.progress))
         stored = forecast_table(spark, forecasts).read().select(*SERIES, "predicted_cases")
         return model_table(spark, models).read().join(stored, list(SERIES), "left")
 

@@ -1,4 +1,4 @@
-"""Queries that replay a table through a streaming job, with one stop and restart, and return the job's table."""
+"""Queries that replay a table through a streaming job, which is stopped and resumed, and return the job's table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def stream_publish_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.of_uploads(load(spark, data_dir, "csv_lines"))
     topic = f"{replay.folder}/topic"
     make_folder(spark, topic)
-    replay.play(lambda: intake.start_publishing(spark, replay.inbox, topic, replay.progress))
+    replay.play(intake.start_publishing, spark, replay.inbox, topic)
     published = decode(open_topic(spark, topic).read())
     return published.groupBy(F.col("origin").alias("file_name")).agg(
         F.count("*").alias("n_messages"),
@@ -55,7 +55,7 @@ def stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topic continuously; every message as it landed in the reports or in the quarantine."""
     replay = _replay_topic(spark, data_dir)
     decoded, quarantine = f"{replay.folder}/decoded", f"{replay.folder}/quarantine"
-    replay.play(lambda: intake.start_decoding(spark, replay.inbox, decoded, quarantine, replay.progress))
+    replay.play(intake.start_decoding, spark, replay.inbox, decoded, quarantine)
     turned_away = intake.quarantine_table(spark, quarantine).read().drop("payload")
     return intake.decoded_table(spark, decoded).read().unionByName(turned_away).drop("sent_at")
 
@@ -75,7 +75,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop replays from the stream of reports; the first arrival for each series and year."""
     replay, reports = _replay_reports(spark, data_dir)
     firsts = f"{replay.folder}/first_reports"
-    replay.play(lambda: intake.start_deduplicating(reports, firsts, replay.progress))
+    replay.play(intake.start_deduplicating, reports, firsts)
     return intake.first_reports_table(spark, firsts).read()
 
 
@@ -90,7 +90,7 @@ def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the feed; per hour of sending, the reports, the usable ones and the series they came from."""
     replay, reports = _replay_reports(spark, data_dir)
     hourly = f"{replay.folder}/hourly"
-    replay.play(lambda: intake.start_counting_hours(reports, hourly, replay.progress))
+    replay.play(intake.start_counting_hours, reports, hourly)
     return intake.hourly_table(spark, hourly).read()
 
 
@@ -105,7 +105,7 @@ def stream_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running line per series while reports arrive; the lines at the end."""
     replay, reports = _replay_reports(spark, data_dir)
     models = f"{replay.folder}/models"
-    replay.play(lambda: forecasting.start_trend_lines(reports, models, replay.progress))
+    replay.play(forecasting.start_trend_lines, reports, models)
     return model_table(spark, models).read().select(*SERIES, "n_rows", "last_yr", "mean_cases", "slope", "intercept")
 
 
@@ -119,7 +119,7 @@ def stream_forecast_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic, ignore replays and keep every series' 2026 forecast upserted; the table at the end."""
     replay = _replay_topic(spark, data_dir)
     forecasts = f"{replay.folder}/forecasts"
-    replay.play(lambda: forecasting.start_topic_forecasts(spark, replay.inbox, forecasts, replay.progress))
+    replay.play(forecasting.start_topic_forecasts, spark, replay.inbox, forecasts)
     return forecast_table(spark, forecasts).read().select(*SERIES_YEAR, "n_years", "predicted_cases")
 
 
@@ -135,7 +135,7 @@ def stream_corrected_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the 2026 forecasts current while corrections replace earlier figures; the forecasts at the end."""
     replay, reports = _replay_reports(spark, data_dir)
     forecasts = f"{replay.folder}/forecasts"
-    replay.play(lambda: forecasting.start_corrected_forecasts(reports, forecasts, replay.progress))
+    replay.play(forecasting.start_corrected_forecasts, reports, forecasts)
     return forecast_table(spark, forecasts).read().select(*SERIES, "n_years", "slope", "predicted_cases")
 
 
@@ -155,7 +155,7 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts, rejects = f"{replay.folder}/forecasts", f"{replay.folder}/rejects"
     table = forecast_table(spark, forecasts)
     table.replace(load(spark, data_dir, "stored_forecasts"))
-    replay.play(lambda: serving.start_applying_writes(writes, forecasts, rejects, replay.progress))
+    replay.play(serving.start_applying_writes, writes, forecasts, rejects)
     return table.read().select(*SERIES_YEAR, "predicted_cases", "write_id")
 
 
@@ -170,7 +170,7 @@ def stream_top_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the top 20 and the total live while forecasts are rewritten; the last ranking published."""
     replay, writes = _replay_writes(spark, data_dir)
     forecasts, ranking = f"{replay.folder}/forecasts", f"{replay.folder}/ranking"
-    replay.play(lambda: serving.start_ranking(writes, forecasts, ranking, replay.progress))
+    replay.play(serving.start_ranking, writes, forecasts, ranking)
     return serving.ranking_table(spark, ranking).read()
 
 
@@ -187,7 +187,7 @@ def stream_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each arriving report with the forecast stored for its series and year; all comparisons."""
     replay, reports = _replay_reports(spark, data_dir)
     misses = f"{replay.folder}/misses"
-    replay.play(lambda: serving.start_comparing(reports, locate(data_dir, "stored_forecasts"), misses, replay.progress))
+    replay.play(serving.start_comparing, reports, locate(data_dir, "stored_forecasts"), misses)
     return serving.misses_table(spark, misses).read()
 
 

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files under a location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def matches_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern, greatest name first."""
     file_system, path = _resolve(spark, pattern)

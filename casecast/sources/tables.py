@@ -5,6 +5,7 @@ overwritten or deleted, so a failed write leaves the table as it was, and a Data
 the state in which it was read. A table has one writer at a time and any number of readers.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from casecast.sources import files
 
+log = logging.getLogger(__name__)
+
 MARKER = "_COMMITTED"
 SNAPSHOT = "snapshot"
 ADDITION = "addition"
@@ -72,7 +75,11 @@ class Versions:
             raise ValueError(f"{self.location} holds other files, which a table made there would hide")
         number = int(_name(latest).split("-")[0][1:]) + 1 if latest else 1
         folder = f"{self.location}/v{number:010d}-{kind}-{label or uuid.uuid4().hex}"
-        yield folder
+        try:
+            yield folder
+        except BaseException:
+            log.error("the write to %s did not finish; the table stays as it was", folder)
+            raise
         files.make_marker(self.spark, f"{folder}/{MARKER}")
 
 

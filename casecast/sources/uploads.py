@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casecast.functions.numbers import whole_number
-from casecast.schemas import CASES_FIELD, CODE_FIELD, ENTITY_FIELD, YEAR_FIELD
+from casecast.schemas import CASES_FIELD, CODE_FIELD, ENTITY_FIELD, RECORD_FIELDS, YEAR_FIELD
 from casecast.sources.files import materialize
 from casecast.sources.topic import WATCH_OPTIONS
 
 HEADER_START = f"{ENTITY_FIELD},{CODE_FIELD},{YEAR_FIELD},"
 HEADER = HEADER_START + CASES_FIELD
-LINE_SCHEMA = "entity string, code string, yr string, cases string, malformed_line string"
+LINE_SCHEMA = ", ".join(f"`{name}` string" for name in [*RECORD_FIELDS.values(), "malformed_line"])
 CSV_OPTIONS = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -28,8 +28,9 @@ LINES_PER_PART = 100_000
 
 
 def _typed_fields() -> list[Column]:
-    numbers = [whole_number(F.col(name)).alias(name) for name in ("yr", "cases")]
-    return [F.col("entity"), F.col("code"), *numbers]
+    entity, code, yr, cases = (F.col(f"`{field}`") for field in RECORD_FIELDS.values())
+    values = (entity, code, whole_number(yr), whole_number(cases))
+    return [value.alias(name) for name, value in zip(RECORD_FIELDS, values, strict=True)]
 
 
 def _part_folder(lines_per_part: int) -> Column:

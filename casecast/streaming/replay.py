@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casecast.session import overridden, shuffle_partitions
 from casecast.sources import files
 from casecast.sources.uploads import restore_uploads
 
-# The waves that each run of the job gets. Between runs it is stopped and resumes from its progress folder.
-RUNS = ((0, 1), (2,))
-WAVES = sum(map(len, RUNS))
+WAVES = 3
+BYTES_PER_PARTITION = 16 * 2**20
 
 
 class Replay:
@@ -47,19 +47,27 @@ class Replay:
         restore_uploads(lines.withColumn("wave", wave), replay._waves, ["wave"])
         return replay
 
-    def deliver(self, wave: int) -> None:
-        """Let all files of a wave appear in the inbox."""
+    def _partitions(self) -> int:
+        """The session's shuffle partitions, but no more than the cores and the size of all waves call for.
+
+        Spark never merges the partitions of a stateful stream, and each costs a state store commit per batch.
+        """
+        size = sum(files.total_bytes(self.spark, folder) for folder in (self._waves, self.inbox))
+        useful = max(size // BYTES_PER_PARTITION, self.spark.sparkContext.defaultParallelism)
+        return min(useful, shuffle_partitions(self.spark))
+
+    def feed(self, wave: int, run: Callable[[], object]) -> None:
+        """Move a wave's files into the inbox, then call ``run``, which works them off and returns."""
         waiting = f"{self._waves}/wave={wave}"
         if files.exists(self.spark, waiting):
             files.rename(self.spark, waiting, f"{self.inbox}/wave-{wave}")
+        with overridden(self.spark, {"spark.sql.shuffle.partitions": str(self._partitions())}):
+            run()
+
+    def play(self, start: Callable[..., StreamingQuery], *arguments: object) -> None:
+        """Feed all waves to a streaming job, one batch each. It stops after a wave and resumes for the next.
 
-    def play(self, start: Callable[[], StreamingQuery]) -> None:
-        """Feed all waves to the job that ``start`` starts, one batch each, and leave it stopped."""
-        for waves in RUNS:
-            query = start()
-            try:
-                for wave in waves:
-                    self.deliver(wave)
-                    query.processAllAvailable()
-            finally:
-                query.stop()
+        So it never sees a wave half delivered, even on a file system whose renames are not atomic.
+        """
+        for wave in range(WAVES):
+            self.feed(wave, lambda: start(*arguments, progress=self.progress, catch_up=True).awaitTermination())

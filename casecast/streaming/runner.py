@@ -3,34 +3,26 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-# No job drops late rows, so state grows with the keys and belongs on disk, not on the heap.
-STATE_DEFAULTS = {
+from casecast.session import overridden
+
+# Settings that a stream gets unless the session has its own.
+STREAM_DEFAULTS = {
+    # No job drops late rows, so state grows with the keys and belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the keys for a metric costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise a small cached batch is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for as long as a starting stream copies them."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start_stream(
     rows: DataFrame,
     store: Callable[[DataFrame, str], None],
@@ -56,7 +48,9 @@ def start_stream(
             store(batch, label)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(handle)
-    with _state_defaults(rows.sparkSession):
+    spark = rows.sparkSession
+    defaults = {name: value for name, value in STREAM_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    with overridden(spark, defaults):
         return (writer.trigger(availableNow=True) if catch_up else writer).start()
 
 

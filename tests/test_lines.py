@@ -71,6 +71,8 @@ def test_a_required_holdout_skips_series_that_cannot_be_tested():
     assert statuses == {(0, "empty_holdout"), (1, "ok"), (2, "empty_train")}
     with pytest.raises(ValueError, match="share"):
         Holdout(share=1)
+    with pytest.raises(ValueError, match="required"):
+        Holdout(share=0, required=True)
 
 
 def splittable(series: dict) -> dict:

@@ -115,6 +115,13 @@ def test_autoregression_beats_the_line_where_errors_persist():
     assert 0.85 < np.mean(np.abs(misses) < 2 * np.array([fit.std_error for fit in fits])) < 0.99
 
 
+def test_autoregression_finds_the_scale_on_which_the_trend_is_straight():
+    cases = (3 + 0.3 * np.arange(37) + np.random.default_rng(9).normal(0, 0.05, (200, 37))) ** 4
+    fits = autoregressive.forecast_autoregressive(points_of(dict(zip(map(str, range(200)), cases)), 1990)).collect()
+    assert np.mean([fit.power == 0.25 for fit in fits]) > 0.9
+    assert np.mean([abs(fit.predicted_cases / cases[int(fit.entity), -1] - 1) for fit in fits]) < 0.02
+
+
 def test_autoregression_keeps_simple_series_simple():
     series = {
         "straight": {yr: 3 * (yr - 2000) for yr in range(2000, 2021) if yr != 2019},

@@ -7,10 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from casecast.models.line import compare_with_line
 from casecast.operators.ordering import exact_quantile, rank_descending, running_max, running_totals
+from casecast.operators.panels import chosen_series
 from casecast.operators.skew import hot_keys, join_lookup, join_many_to_many
 from casecast.plans.catalog import QUERIES
 from casecast.schemas import STORED_FORECASTS
+from casecast.session import overridden
 from casecast.sources.stores import forecast_table
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -26,12 +29,8 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with overridden(spark, settings):
+        yield
 
 
 def plan_of(result, capsys) -> str:
@@ -82,6 +81,16 @@ def test_keys_that_are_hot_on_both_sides_are_spread_and_joined_once(spark, skewe
     assert largest_share(joined) < 0.2
 
 
+def test_the_reports_of_a_hot_series_are_scored_by_several_tasks(skewed):
+    reports = skewed.selectExpr("string(key) AS entity", "'X' AS code", "int(2000 + id % 23) AS yr", "id AS cases")
+    assert largest_share(compare_with_line(reports)) < 0.25
+
+
+def test_copies_of_one_history_row_are_sorted_by_several_tasks(spark):
+    history = spark.range(6000).selectExpr("string(id DIV 9000) AS entity", "'X' AS code", "2000 AS yr", "1d AS cases")
+    assert largest_share(chosen_series(frame([], STORED_FORECASTS), history, ["0"])) < 0.25
+
+
 @pytest.fixture
 def values() -> list[tuple]:
     """Rows of group, name and value, a third of them tied at 0, with a group of one row."""

@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from casecast.schemas import FORECAST_WRITES, OBSERVATIONS, STORED_FORECASTS
+from casecast.session import overridden, shuffle_partitions
 from casecast.sources.stores import forecast_table, model_table
 from casecast.sources.tables import Table
 from casecast.sources.topic import open_topic, watch_parquet
 from casecast.streaming import figures, forecasting, intake, serving
-from casecast.streaming.runner import STATE_DEFAULTS
+from casecast.streaming.replay import Replay
+from casecast.streaming.runner import STREAM_DEFAULTS
 from tests.building import frame, send, upload
 from tests.comparing import assert_rows
 
@@ -104,7 +106,7 @@ def test_first_reports_are_appended_once(spark, at, reports):
     job.run_last_batch_again()
     firsts = intake.first_reports_table(spark, at("firsts")).read()
     assert_rows(firsts, [("A", "AAA", 1990, 1, None), ("A", "AAA", 1991, 4, 7)])
-    assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
+    assert all(spark.conf.get(name, None) is None for name in STREAM_DEFAULTS)
 
 
 def test_a_late_report_rewrites_only_its_own_hour(spark, at, reports):
@@ -200,3 +202,16 @@ def test_each_comparison_is_appended_once(spark, at, reports):
     job.run()
     job.run_last_batch_again()
     assert_rows(serving.misses_table(spark, at("misses")).read(), [(1, "A", "AAA", 2024, 10, 8.0, 2.0, 25.0)])
+
+
+def test_a_small_replay_takes_three_batches_and_few_state_stores(spark, at):
+    rows = frame([(number, "A", "AAA", 1990 + number % 4, number, None) for number in range(9)], OBSERVATIONS)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "200"}):
+        replay = Replay.in_order(rows, "obs_id")
+        stream = watch_parquet(spark, replay.inbox, OBSERVATIONS)
+        replay.play(intake.start_deduplicating, stream, at("firsts"))
+        assert shuffle_partitions(spark) == 200
+    table = intake.first_reports_table(spark, at("firsts"))
+    assert_rows(table.read().select("obs_id"), [(0,), (1,), (2,), (3,)])
+    assert len(table.versions.current()) == 3
+    assert len(list(Path(replay.progress, "state/0").glob("[0-9]*"))) == spark.sparkContext.defaultParallelism

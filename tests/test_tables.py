@@ -61,11 +61,12 @@ def test_reading_some_keys_or_one_write(table):
         table.written("third")
 
 
-def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
+def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table, caplog):
     table.replace(frame([("0", -1)], SCHEMA))
     rows = spark.range(0, 100, numPartitions=4).selectExpr("string(id) AS name", "int(id) AS amount")
     with pytest.raises(Exception, match="disk full"):
         table.upsert(rows.where("amount < 90 OR raise_error('disk full')"), label="batch")
+    assert "did not finish" in caplog.text
     assert not table.versions.include("batch")
     assert_rows(table.read(), [("0", -1)])
     table.upsert(rows, label="batch")

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from casecast.jobs import ingest
 from casecast.schemas import CASE_HISTORY, CSV_LINES
+from casecast.session import overridden
 from casecast.sources.messages import decode
 from casecast.sources.stores import history_table
 from casecast.sources.topic import open_topic
@@ -45,11 +46,10 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, at):
     uploads = {"long.csv": [f"line {number}" if number % 7 else "" for number in range(2000)], "short.csv": ["only"]}
     for name, texts in uploads.items():
         upload(at("uploads"), name, *texts, header="head")
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
-    assert session.read.text(at("uploads")).rdd.getNumPartitions() > 5
     expected = [(name, *line) for name, texts in uploads.items() for line in enumerate(["head", *texts], 1)]
-    assert_rows(read_lines(session, at("uploads")), expected)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert spark.read.text(at("uploads")).rdd.getNumPartitions() > 5
+        assert_rows(read_lines(spark, at("uploads")), expected)
 
 
 def test_publishing_sends_repeated_records_too(spark, at):
