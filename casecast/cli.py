@@ -45,6 +45,7 @@ LOCATIONS = {
 
 OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries below"},
+    "model": {"choices": forecast.MODELS, "metavar": "model", "help": ", ".join(forecast.MODELS)},
     "entities": {"nargs": "+", "metavar": "entity", "help": "exact name of a place"},
     "--from-year": {"type": int, "help": "first year of the period"},
     "--to-year": {"type": int, "help": "last year of the period"},
@@ -112,6 +113,11 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _forecast_with(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert the forecasts of a chosen model, fitted on the current figure of each series and year."""
+    forecast.forecast_with(spark, args.model, args.topic, args.forecasts, args.year)
+
+
 def _update_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the forecasts from only the messages added since the last run."""
     forecast.update_forecast(spark, args.topic, args.forecasts, args.models, args.progress, years=args.years)
@@ -183,6 +189,7 @@ COMMANDS = {
         _forecast,
         "topic forecasts models --years --holdout --seed --require-holdout --lenient --keep-missing-codes",
     ),
+    "forecast-with": (_forecast_with, "model topic forecasts --year"),
     "update-forecast": (_update_forecast, "topic forecasts models progress --years"),
     "apply-writes": (_apply_writes, "writes forecasts rejects"),
     "refresh-dashboard": (_refresh_dashboard, "forecasts history dashboard --year"),

@@ -4,9 +4,12 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casecast.models import line
+from casecast.models.ensemble import FORECASTERS, forecast_by_consensus
 from casecast.models.holdout import Holdout, fit_and_test
+from casecast.operators.series import current_points
 from casecast.schemas import SERIES, TARGET_YEAR
 from casecast.sources.messages import decode, decode_leniently
 from casecast.sources.stores import forecast_table, model_table, written_now
@@ -15,6 +18,8 @@ from casecast.streaming.runner import cached, start_stream
 
 log = logging.getLogger(__name__)
 
+MODELS = FORECASTERS | {"consensus": forecast_by_consensus}
+
 
 def _reports(messages: DataFrame, lenient: bool = False) -> DataFrame:
     return decode_leniently(messages) if lenient else decode(messages).where("NOT malformed")
@@ -56,6 +61,16 @@ def run_forecast(
     forecast_table(spark, forecasts).upsert(written_now(line.forecast(fitted, years)), before_commit=before_commit)
 
 
+def forecast_with(spark: SparkSession, model: str, topic: str, forecasts: str, year: int = TARGET_YEAR) -> None:
+    """Upsert the forecasts that one of the ``MODELS`` makes from the last count sent for each series and year.
+
+    A series that is too short for the model keeps the forecast that it has.
+    """
+    points = current_points(_reports(open_topic(spark, topic).read()), arrival="msg_offset")
+    predicted = MODELS[model](points, year).select(*SERIES, F.lit(year).alias("yr"), "predicted_cases")
+    forecast_table(spark, forecasts).upsert(written_now(predicted))
+
+
 def update_forecast(
     spark: SparkSession, topic: str, forecasts: str, models: str, progress: str, years: Sequence[int] = (TARGET_YEAR,)
 ) -> None:

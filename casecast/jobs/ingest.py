@@ -8,6 +8,7 @@ from casecast.operators.quality import audit_uploads
 from casecast.operators.series import not_null
 from casecast.operators.skew import join_lookup
 from casecast.schemas import SERIES_YEAR
+from casecast.session import for_many_files
 from casecast.sources.files import materialize
 from casecast.sources.messages import encode
 from casecast.sources.stores import history_table
@@ -17,7 +18,8 @@ from casecast.sources.uploads import parse_lines, read_uploads
 
 def publish_uploads(spark: SparkSession, uploads: str, topic: str) -> None:
     """Publish every record of the CSV files in a folder as one JSON message, and return when all are written."""
-    open_topic(spark, topic).publish(encode(read_uploads(spark, uploads)))
+    with for_many_files(spark):
+        open_topic(spark, topic).publish(encode(read_uploads(spark, uploads)))
 
 
 def screen_uploads(lines: DataFrame, quarantine: str) -> DataFrame:
@@ -48,4 +50,5 @@ def merge_history(history: DataFrame, records: DataFrame) -> DataFrame:
 def load_history(spark: SparkSession, uploads: str, history: str) -> None:
     """Merge the CSV files in a folder into the history table. Loading them again changes nothing."""
     table = history_table(spark, history)
-    table.replace(merge_history(table.read(), read_uploads(spark, uploads)))
+    with for_many_files(spark):
+        table.replace(merge_history(table.read(), read_uploads(spark, uploads)))

@@ -81,16 +81,22 @@ def _fit(
 
 
 def _run_forward(coefficients: np.ndarray, recent: np.ndarray, horizon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The forecast ``horizon`` years on, and its variance as a multiple of that of one step."""
-    constant, trend, feedback = coefficients[:, 0], coefficients[:, 1], coefficients[:, 2:]
-    echo = np.tile(np.eye(LAGS)[0], (len(recent), 1))
-    forecast, growth = np.zeros(len(recent)), np.zeros(len(recent))
-    for step in range(1, int(horizon.max()) + 1):
-        recent = np.column_stack([constant + trend * step + (feedback * recent).sum(axis=1), recent[:, :-1]])
-        forecast = np.where(step == horizon, recent[:, 0], forecast)
-        growth += np.where(step <= horizon, echo[:, 0] ** 2, 0)
-        echo = np.column_stack([(feedback * echo).sum(axis=1), echo[:, :-1]])
-    return forecast, growth
+    """The forecast ``horizon`` years on, and its variance as a multiple of that of one year.
+
+    A matrix moves the regressors a year ahead. Squaring it doubles the stride, so a far horizon takes few steps.
+    """
+    unit = np.eye(2 + LAGS)
+    constant, time, lags = np.split(unit, [1, 2])
+    stride = np.tile(np.vstack([constant, time + constant, lags[:1], lags[:-1]]), (len(recent), 1, 1))
+    stride[:, 2] = coefficients
+    state = np.column_stack([np.ones((len(recent), 2)), recent])[..., None]
+    variance, shocks = np.zeros_like(unit), np.diag(lags[0])
+    for bit in range(int(horizon.max()).bit_length()):
+        takes_it = horizon[:, None, None] // 2**bit % 2 == 1
+        state = np.where(takes_it, stride @ state, state)
+        variance = np.where(takes_it, stride @ variance @ stride.mT + shocks, variance)
+        stride, shocks = stride @ stride, stride @ shocks @ stride.mT + shocks
+    return state[:, 2, 0], variance[:, 2, 2]
 
 
 def _trials(time: np.ndarray, cases: np.ndarray, horizon: np.ndarray, power: float) -> Iterator[dict]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casecast.models import autoregressive, breaks, counts, epidemic, line, robust, selection, smoothing
 from casecast.schemas import SERIES, TARGET_YEAR
+from casecast.session import shuffle_partitions
 from casecast.sources.files import materialize
 
 # Each takes points and a year, and gives at most one ``predicted_cases`` per series.
@@ -24,8 +25,9 @@ FORECASTERS = {
 
 def all_forecasts(points: DataFrame, year: int) -> DataFrame:
     """One row per series and ``model`` that can forecast it. The points are read several times."""
-    # Forecasters that take the same points share this shuffle.
-    by_series = points.repartition(*SERIES)
+    # Forecasters that take the same points share this shuffle. Without a number, Spark would merge its partitions
+    # by their size, which says little about the work in them.
+    by_series = points.repartition(shuffle_partitions(points.sparkSession), *SERIES)
     forecasts = (
         forecaster(by_series, year).select(*SERIES, F.lit(name).alias("model"), "predicted_cases")
         for name, forecaster in FORECASTERS.items()

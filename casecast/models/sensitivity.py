@@ -1,6 +1,6 @@
 """How much the forecasts depend on the way that faults of the feed are treated."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casecast.functions.numbers import at_least_zero, percent_change
@@ -15,27 +15,22 @@ def to_replays(reports: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
 
     A fit on all reports gives a year more weight the more often it was resent, and still counts corrected figures.
     """
-
-    def predicted(weight: Column, cases: str) -> Column:
-        summary = F.struct("yr", weight.alias("n_cases"), F.col(cases).alias("mean_cases"))
-        years = F.sort_array(F.collect_list(F.when(not_null(cases), summary)))
-        return at_least_zero(line_at(line_through(years), year))
-
+    summaries = F.collect_list(F.when(not_null("cases"), F.struct("yr", "n_cases", "mean_cases")))
     return (
         reports.where(not_null(*SERIES))
         .groupBy(*SERIES_YEAR)
         .agg(
             F.count("cases").alias("n_cases"),
             F.avg("cases").alias("mean_cases"),
-            F.max_by("cases", F.when(not_null("cases"), F.col("obs_id"))).alias("current"),
+            F.max_by("cases", F.when(not_null("cases"), F.col("obs_id"))).alias("cases"),
         )
         .groupBy(*SERIES)
         .agg(
             F.bool_and(not_null("yr")).alias("dated"),
             F.sum("n_cases").alias("n_reports"),
-            F.count("current").alias("n_points"),
-            predicted(F.lit(1), "current").alias("predicted_current"),
-            predicted(F.col("n_cases"), "mean_cases").alias("predicted_all"),
+            F.count("cases").alias("n_points"),
+            at_least_zero(line_at(fit_line(), year)).alias("predicted_current"),
+            at_least_zero(line_at(line_through(summaries), year)).alias("predicted_all"),
         )
         .where(F.col("dated") & (F.col("n_points") >= line.MIN_ROWS) & (F.col("n_reports") > F.col("n_points")))
         .drop("dated")

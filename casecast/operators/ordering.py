@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casecast.operators.skew import join_lookup
+from casecast.session import shuffle_partitions
 from casecast.sources.files import materialize
 
 
@@ -18,6 +19,11 @@ def _cut(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()), "blocks")
 
 
+def _task_per_block(blocks: DataFrame) -> DataFrame:
+    """Hashing the few block numbers would give some tasks several blocks and others none."""
+    return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), "_block")
+
+
 def _in_blocks(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column], within: Sequence[str]
 ) -> DataFrame:
@@ -54,7 +60,7 @@ def running_totals(
     """
     running = [_running(name, amount, order, within) for name, amount in amounts.items()]
     totals = [f"{name}_total" for name in amounts]
-    return _in_blocks(rows, order, amounts, within).select(*rows.columns, *running, *totals)
+    return _task_per_block(_in_blocks(rows, order, amounts, within)).select(*rows.columns, *running, *totals)
 
 
 def running_max(rows: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
@@ -63,7 +69,8 @@ def running_max(rows: DataFrame, order: Sequence[Column | str], value: str, name
     earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.groupBy("_block").agg(F.max(F.max(value)).over(earlier_blocks).alias("_before"))
     so_far = F.max(value).over(Window.partitionBy("_block").orderBy(*order))
-    return blocks.join(starts, "_block").select(*rows.columns, F.greatest("_before", so_far).alias(name))
+    started = _task_per_block(blocks.join(F.broadcast(starts), "_block"))
+    return started.select(*rows.columns, F.greatest("_before", so_far).alias(name))
 
 
 def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:

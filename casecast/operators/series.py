@@ -32,10 +32,10 @@ def earlier_points() -> WindowSpec:
     return by_year().rowsBetween(Window.unboundedPreceding, -1)
 
 
-def current_points(observations: DataFrame) -> DataFrame:
-    """Per series and year, the count that arrived last."""
+def current_points(observations: DataFrame, arrival: str = "obs_id") -> DataFrame:
+    """Per series and year, the count that came last by the column ``arrival``."""
     reports = observations.where(not_null(*SERIES_YEAR, "cases"))
-    return reports.groupBy(*SERIES_YEAR).agg(F.max_by("cases", "obs_id").alias("cases"))
+    return reports.groupBy(*SERIES_YEAR).agg(F.max_by("cases", arrival).alias("cases"))
 
 
 def collapse_replays(observations: DataFrame) -> DataFrame:

@@ -111,9 +111,9 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 YEAR_OVER_YEAR_SQL = f"""
 WITH {FIGURES}
-SELECT entity, own.yr, own.cases, max(past.cases) FILTER (past.yr = own.yr - 1) AS previous_cases,
+SELECT entity, own.yr, own.cases, max(past.cases) FILTER (own.yr::BIGINT - past.yr = 1) AS previous_cases,
        {sql.percent_change("own.cases", "previous_cases")} AS change_pct, avg(past.cases) AS moving_mean
-FROM figures own JOIN figures past USING (entity) WHERE past.yr BETWEEN own.yr - 4 AND own.yr
+FROM figures own JOIN figures past USING (entity) WHERE own.yr::BIGINT - past.yr BETWEEN 0 AND 4
 GROUP BY entity, own.yr, own.cases
 """
 
@@ -143,7 +143,8 @@ ranked AS (
     FROM figures WHERE {sql.SINGLE_PLACE}
 )
 SELECT own.yr, own.place::INTEGER AS rank_no, own.entity, own.cases, past.place AS previous_rank
-FROM ranked own LEFT JOIN ranked past ON past.entity = own.entity AND past.yr = own.yr - 1 WHERE own.place <= 20
+FROM ranked own LEFT JOIN ranked past ON past.entity = own.entity AND past.yr = own.yr::BIGINT - 1
+WHERE own.place <= 20
 """
 
 

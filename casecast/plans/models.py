@@ -52,7 +52,7 @@ walk AS (
     SELECT entity, code, alpha, beta, place + 1, n, yr + gap,
            height + gap * trend + alpha * miss, trend + alpha * beta * miss / gap, squares + miss ** 2
     FROM (
-        SELECT walk.*, ahead.yr - walk.yr AS gap, ahead.cases - height - gap * trend AS miss
+        SELECT walk.*, ahead.yr::BIGINT - walk.yr AS gap, ahead.cases - height - gap * trend AS miss
         FROM walk JOIN points ahead
         ON ahead.entity = walk.entity AND ahead.code = walk.code AND ahead.place = walk.place + 1
     )

@@ -1,13 +1,17 @@
 """The Spark session that the command line and the tests run on."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 import casecast
 
+# Parsing and cleaning cost far more per byte than Spark assumes when it weighs that against opening a file. By its
+# default, the largest of many small files would all go to one task.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,11 +30,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
-        # Opening a local file costs next to nothing, so that even small inputs are worth splitting.
-        "spark.sql.files.openCostInBytes": "128k",
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session({**local, **(settings or {})})
+    return build_session({**SCAN_SETTINGS, **local, **(settings or {})})
 
 
 @contextmanager
@@ -49,6 +51,17 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply, for the length of a block, those of the settings that the session leaves open."""
+    return overridden(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})
+
+
+def for_many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which many files of uneven size are listed by few tasks and read by evenly loaded ones."""
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    return with_defaults(spark, SCAN_SETTINGS | listing)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle of this session feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -68,19 +68,20 @@ def decode_leniently(messages: DataFrame) -> DataFrame:
 
     ``cases`` is a double here. ``yr_recovered`` and ``cases_recovered`` mark what ``decode`` loses.
     """
-    body = F.col("body")
-    year = decimal_number(body[YEAR_FIELD].try_cast("string"))
-    values = {
-        "entity": body[ENTITY_FIELD],
-        "code": body[CODE_FIELD],
-        "yr": F.when(year == F.rint(year), year.try_cast("int")),
-        "cases": decimal_number(body[CASES_FIELD].try_cast("string")),
-    }
-    flags = {
-        "yr_recovered": F.col("yr").isNotNull() & _integer_literal(body[YEAR_FIELD]).isNull(),
-        "cases_recovered": F.col("cases").isNotNull() & _integer_literal(body[CASES_FIELD]).isNull(),
-    }
-    return _with_body(messages).where(body.isNotNull()).withColumns(values).withColumns(flags).drop("body")
+    body, year = F.col("body"), F.col("yr")
+    sent = {"yr": body[YEAR_FIELD], "cases": body[CASES_FIELD]}
+    recovered = {f"{name}_recovered": F.isnotnull(name) & _integer_literal(sent[name]).isNull() for name in sent}
+    # Each step uses the one before several times, so they are kept apart.
+    return (
+        _with_body(messages)
+        .where(body.isNotNull())
+        .withColumns({"entity": body[ENTITY_FIELD], "code": body[CODE_FIELD]})
+        .withColumns({name: value.try_cast("string") for name, value in sent.items()})
+        .withColumns({name: decimal_number(F.col(name)) for name in sent})
+        .withColumn("yr", F.when(year == F.rint(year), year.try_cast("int")))
+        .withColumns(recovered)
+        .drop("body")
+    )
 
 
 def route() -> Column:

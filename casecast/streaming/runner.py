@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casecast.session import overridden
+from casecast.session import for_many_files, with_defaults
 
 # Settings that a stream gets unless the session has its own.
 STREAM_DEFAULTS = {
@@ -48,9 +48,7 @@ def start_stream(
             store(batch, label)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(handle)
-    spark = rows.sparkSession
-    defaults = {name: value for name, value in STREAM_DEFAULTS.items() if spark.conf.get(name, None) is None}
-    with overridden(spark, defaults):
+    with for_many_files(rows.sparkSession), with_defaults(rows.sparkSession, STREAM_DEFAULTS):
         return (writer.trigger(availableNow=True) if catch_up else writer).start()
 
 

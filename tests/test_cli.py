@@ -8,7 +8,7 @@ from casecast.cli import COMMANDS, STREAMS, build_parser, main
 from casecast.jobs.dashboard import read_panels
 from casecast.sources.dataset import locate
 from casecast.sources.stores import forecast_table, model_table
-from tests.building import reports_of, upload
+from tests.building import reports_of, send, upload
 from tests.comparing import assert_rows
 
 
@@ -32,6 +32,14 @@ def test_from_uploads_to_the_dashboard(spark, at, run):
     assert_rows(top.select("entity", "predicted_cases", "evolution_text"), [("A", 50.0, "150.0%"), ("B", 5.0, "0.0%")])
 
 
+def test_forecasting_with_another_model_counts_corrections_once(spark, at):
+    doubling = [("A", "AAA", 2020 + step, 2**step) for step in range(5)]
+    send(at("topic"), [("A", "AAA", 2024, 999), *doubling, ("Short", "SHO", 2024, 1)])
+    main(["forecast-with", "growth", at("topic"), at("forecasts"), "--year", "2027"])
+    stored = forecast_table(spark, at("forecasts")).read()
+    assert_rows(stored.select("entity", "yr", "predicted_cases"), [("A", 2027, 128.0)])
+
+
 def test_auditing_uploads(spark, at, run):
     upload(at("uploads"), "broken.csv", "A,AAA,2023", "A,AAA,later,1")
     run("audit", "uploads quarantine", "--output", at("audit"))

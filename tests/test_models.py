@@ -130,11 +130,12 @@ def test_autoregression_keeps_simple_series_simple():
         "falling": range(200, 0, -10),
         "seesaw": [100, 140] * 10,
         "one point": [4],
+        "ancient": {-9_000_000: 6, -8_999_999: 6},
     }
     fits = by_entity(autoregressive.forecast_autoregressive(points_of(series)))
     assert 90 <= fits.pop("seesaw").predicted_cases <= 150
     chosen = [(entity, fit.differences, fit.ar_order, fit.predicted_cases) for entity, fit in fits.items()]
-    expected = {"straight": 78.0, "constant": 9.0, "two points": 62.0, "falling": 0.0}
+    expected = {"straight": 78.0, "constant": 9.0, "two points": 62.0, "falling": 0.0, "ancient": 6.0}
     assert_rows(chosen, [(entity, 0, 0, predicted) for entity, predicted in expected.items()])
     assert fits["two points"].std_error is None
 

@@ -113,6 +113,7 @@ def test_running_totals_cross_the_blocks(values):
 def test_a_running_maximum_crosses_the_blocks():
     walk = np.random.default_rng(8).normal(size=500).cumsum()
     result = running_max(frame(enumerate(walk), "step int, value double"), ["step"], "value", "record")
+    assert largest_share(result) < 1.5 / PARTITIONS
     assert_rows(result, zip(range(500), walk.tolist(), np.maximum.accumulate(walk).tolist()))
 
 
