@@ -5,14 +5,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casecast.functions.numbers import at_least_zero
 from casecast.models import autoregressive, breaks, counts, epidemic, line, robust, selection, smoothing
 from casecast.schemas import SERIES, TARGET_YEAR
 from casecast.session import shuffle_partitions
 from casecast.sources.files import materialize
 
+
+def _repeat_last(points: DataFrame, year: int) -> DataFrame:
+    """The baseline that any model has to beat: the latest figure, whatever the year."""
+    latest = at_least_zero(F.max_by("cases", "yr")).alias("predicted_cases")
+    return points.groupBy(*SERIES).agg(latest, F.count("*").alias("n_points")).where(F.col("n_points") >= line.MIN_ROWS)
+
+
+def _extend_line(points: DataFrame, year: int) -> DataFrame:
+    return line.forecast(line.fit_lines(points), [year])
+
+
 # Each takes points and a year, and gives at most one ``predicted_cases`` per series.
 FORECASTERS = {
-    "line": lambda points, year: line.forecast(line.fit_lines(points), [year]),
+    "last": _repeat_last,
+    "line": _extend_line,
     "robust": robust.fit_robust_lines,
     "growth": counts.fit_growth_rates,
     "break": breaks.find_breaks,

@@ -15,10 +15,16 @@ from casecast.schemas import SERIES, TARGET_YEAR
 
 MIN_POINTS = 7
 STEPS = 40
+MAX_STEP = 2.0
 
-# Limits that keep a wave plausible where the data shows only one of its sides, in years.
+# Added under every square root, whose slope at 0 would be infinite.
+ROOT_FLOOR = 1e-6
+
+# Limits that keep a wave plausible where the data shows only one of its sides: in years, and for the height
+# as a multiple of the greatest count.
 PEAK_MARGIN = 10.0
 WIDTH_LIMITS = (1.0, 200.0)
+MAX_HEIGHT = 10.0
 
 # A rise or decline is real if it exceeds this share of the curve's top and this many times the RMSE.
 MIN_SWING = 0.1
@@ -37,45 +43,60 @@ def _root_curve(parameters: np.ndarray, years: np.ndarray) -> tuple[np.ndarray,
     width = np.exp(np.where(rising, log_rise, log_decline))
     distance = (years - peak) / width
     bell = np.exp(-(distance**2) / 2)
-    root = np.sqrt(background + height * bell + 1e-6)
+    root = np.sqrt(background + height * bell + ROOT_FLOOR)
     stretch = height * bell * distance**2
     slopes = [np.ones_like(bell), bell, height * bell * distance / width, stretch * rising, stretch * ~rising]
     return root, np.stack(slopes, axis=2) / (2 * root[..., None])
 
 
-def _solve(years: np.ndarray, cases: np.ndarray) -> dict[str, np.ndarray]:
-    """Levenberg-Marquardt on square roots, on which small and large counts scatter about alike."""
-    unit = np.maximum(cases.max(axis=1), 1)
-    shares = cases / unit[:, None]
-    target = np.sqrt(shares + 1e-6)
-    first, last = years[:, 0], years[:, -1]
+def _per_series(*parameters: np.ndarray | float) -> np.ndarray:
+    return np.column_stack(np.broadcast_arrays(*parameters))
 
-    def per_series(*values) -> np.ndarray:
-        return np.column_stack(np.broadcast_arrays(*values))
 
+def _limits(years: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     narrow, wide = np.log(WIDTH_LIMITS)
-    lowest = per_series(0, 0, first - PEAK_MARGIN, narrow, narrow)
-    highest = per_series(1, 10, last + PEAK_MARGIN, wide, wide)
-    top = np.take_along_axis(years, cases.argmax(axis=1)[:, None], axis=1)[:, 0]
-    floor, width = shares.min(axis=1) / 2, np.log((last - first) / 3 + 1)
-    parameters = np.clip(per_series(floor, shares.max(axis=1) - floor, top, width, width), lowest, highest)
+    lowest = _per_series(0, 0, years[:, 0] - PEAK_MARGIN, narrow, narrow)
+    return lowest, _per_series(1, MAX_HEIGHT, years[:, -1] + PEAK_MARGIN, wide, wide)
+
+
+def _first_guess(years: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """A symmetric wave that peaks at the greatest count and spans the reported years."""
+    top = np.take_along_axis(years, shares.argmax(axis=1)[:, None], axis=1)[:, 0]
+    background, width = shares.min(axis=1) / 2, np.log(np.ptp(years, axis=1) / 3 + 1)
+    return _per_series(background, shares.max(axis=1) - background, top, width, width)
+
 
+def _descend(years: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Levenberg-Marquardt on square roots, on which small and large counts scatter about alike.
+
+    A parameter that presses against its limit is held still, so that it does not stall the others.
+    """
+    lowest, highest = _limits(years)
+    parameters = np.clip(_first_guess(years, shares), lowest, highest)
+    target = np.sqrt(shares + ROOT_FLOOR)
     root, slopes = _root_curve(parameters, years)
-    damping = np.full(len(cases), 0.1)
+    damping = np.full(len(shares), 0.1)
     for _ in range(STEPS):
         pull = np.einsum("spr,sp->sr", slopes, target - root)
         free = np.where(pull < 0, parameters > lowest, parameters < highest)
         step = weighted_least_squares(slopes * free[:, None], target - root, np.ones_like(root), damping)
-        tried = np.clip(parameters + np.clip(step, -2, 2), lowest, highest)
+        tried = np.clip(parameters + np.clip(step, -MAX_STEP, MAX_STEP), lowest, highest)
         tried_root, tried_slopes = _root_curve(tried, years)
         better = ((target - tried_root) ** 2).sum(axis=1) < ((target - root) ** 2).sum(axis=1)
         parameters[better], root[better], slopes[better] = tried[better], tried_root[better], tried_slopes[better]
         damping = np.clip(np.where(better, damping / 3, damping * 4), 1e-9, 1e9)
+    return parameters
 
-    background, height, peak, log_rise, log_decline = parameters.T
+
+def _solve(years: np.ndarray, cases: np.ndarray) -> dict[str, np.ndarray]:
+    """Fit the counts as shares of the greatest, so that one set of limits and step sizes suits all series."""
+    unit = np.maximum(cases.max(axis=1), 1)
+    shares = cases / unit[:, None]
+    first, last = years[:, 0], years[:, -1]
+    background, height, peak, log_rise, log_decline = _descend(years, shares).T
     # Without two years past the peak nothing is known of the decline, so it is taken to mirror the rise.
     log_decline = np.where(last - peak < 2, log_rise, log_decline)
-    root, _ = _root_curve(per_series(background, height, peak, log_rise, log_decline), years)
+    root, _ = _root_curve(_per_series(background, height, peak, log_rise, log_decline), years)
     return {
         "n_points": np.full(len(cases), cases.shape[1]),
         "first_yr": first,
@@ -85,7 +106,7 @@ def _solve(years: np.ndarray, cases: np.ndarray) -> dict[str, np.ndarray]:
         "peak": peak,
         "rise_years": np.exp(log_rise),
         "decline_years": np.exp(log_decline),
-        "rmse": unit * np.sqrt(((target**2 - root**2) ** 2).mean(axis=1)),
+        "rmse": unit * np.sqrt(((shares + ROOT_FLOOR - root**2) ** 2).mean(axis=1)),
     }
 
 

@@ -66,6 +66,7 @@ def running_totals(
 def running_max(rows: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
     """Add ``name``: the greatest value up to and including the row. ``order`` should leave no ties."""
     blocks = _cut(rows, order)
+    # This window and the broadcast hold one row per block, so at most one per shuffle partition.
     earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.groupBy("_block").agg(F.max(F.max(value)).over(earlier_blocks).alias("_before"))
     so_far = F.max(value).over(Window.partitionBy("_block").orderBy(*order))

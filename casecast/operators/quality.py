@@ -53,17 +53,27 @@ def daily_message_health(decoded: DataFrame) -> DataFrame:
 
 
 def profile_series(observations: DataFrame, min_rows: int = 2) -> DataFrame:
-    """Every series' size, span and missing values. Null counts as a key like any other."""
-    return observations.groupBy(*SERIES).agg(
+    """Every series' size, span and missing values. Null counts as a key like any other.
+
+    Distinct years are counted as bits, 64 years to a row; ``count_distinct`` would shuffle a row for each of them.
+    """
+    spans = observations.groupBy(*SERIES, F.shiftright("yr", 6).alias("span")).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.isnull("yr")).alias("n_null_yr"),
         F.count_if(F.isnull("cases")).alias("n_null_cases"),
-        F.count_distinct("yr").alias("n_years"),
+        F.coalesce(F.bit_count(F.bit_or(F.expr("shiftleft(1L, yr & 63)"))), F.lit(0)).alias("n_years"),
         F.min("yr").alias("first_yr"),
         F.max("yr").alias("last_yr"),
         F.min("cases").alias("min_cases"),
         F.max("cases").alias("max_cases"),
-        (F.count("*") >= min_rows).alias("enough_rows"),
+    )
+    return spans.groupBy(*SERIES).agg(
+        *(F.sum(name).alias(name) for name in ("n_rows", "n_null_yr", "n_null_cases", "n_years")),
+        F.min("first_yr").alias("first_yr"),
+        F.max("last_yr").alias("last_yr"),
+        F.min("min_cases").alias("min_cases"),
+        F.max("max_cases").alias("max_cases"),
+        (F.sum("n_rows") >= min_rows).alias("enough_rows"),
     )
 
 

@@ -50,7 +50,8 @@ def headlines_by_run(stored: DataFrame, writes: DataFrame, year: int = TARGET_YE
     """The dashboard's headline figures as they stood after each run.
 
     The table is not rebuilt per run. Forecasts that held for the same stretch of runs are summed once,
-    and only those sums are handed to the runs of the stretch.
+    and only those sums are handed to the runs of the stretch. Windows and lists hold one entry per run, a
+    number that the schedule sets and that does not grow with the places or their writes.
     """
     shown = without_aggregates(_terms(stored, writes)).where(F.col("yr") == year)
     stretches = (

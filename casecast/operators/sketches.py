@@ -33,6 +33,7 @@ def active_series(observations: DataFrame) -> DataFrame:
         .groupBy(F.col("reported_at").cast("date").alias("report_day"))
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64(*SERIES), REGISTER_BITS).alias("sketch"))
     )
+    # The window is over one row per day.
     calendar = Window.orderBy(F.unix_date("report_day"))
     sketches = {
         "day_series": F.col("sketch"),
@@ -47,7 +48,7 @@ def heavy_series(observations: DataFrame, min_share: float = 0.0015) -> DataFram
     """The series that hold at least ``min_share`` of all reports.
 
     A frequent-items sketch names at most ``2 / min_share`` candidates and misses no heavy series. A second
-    pass counts the candidates, and everything else as one group.
+    pass counts the candidates, and everything else as one group; only those few rows meet for the total.
     """
     reports = observations.where(not_null(*SERIES)).select(*SERIES, F.xxhash64(*SERIES).alias("fingerprint"))
     frequent = reports.stat.freqItems(["fingerprint"], min_share / 2)

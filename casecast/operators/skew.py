@@ -13,26 +13,42 @@ from pyspark.sql import functions as F
 from casecast.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
+BUCKETS_PER_SLICE = 64
+
+
+def _n_slices(rows: DataFrame) -> int:
+    return SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Keys are counted in hash buckets, which are far fewer. The few that share one with a hot key are sliced too."""
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_SLICE * _n_slices(rows))).alias("_bucket")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
-    """The ``_fingerprint`` of every key too large for one slice, and how many ``_slices`` it needs.
+    """The ``_bucket`` of every key too large for one slice, and how many ``_slices`` it needs.
 
     A slice is a fixed fraction of all rows, so there are fewer hot keys than slices, whatever the data.
     With a ``weight``, each row stands for that many.
     """
-    n_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     size = F.count("*") if weight is None else F.sum(weight)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_fingerprint")).agg(size.alias("size"))
+    sizes = rows.groupBy(_bucket(rows, keys)).agg(size.alias("size"))
     share = F.col("size") / sizes.agg(F.sum("size")).scalar()
-    return sizes.select("_fingerprint", F.ceil(share * n_slices).alias("_slices")).where(F.col("_slices") > 1)
+    return sizes.select("_bucket", F.ceil(share * _n_slices(rows)).alias("_slices")).where(F.col("_slices") > 1)
 
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    marked = rows.withColumn("_fingerprint", F.xxhash64(*keys)).join(F.broadcast(hot), "_fingerprint", "left")
+    marked = rows.select("*", _bucket(rows, keys)).join(F.broadcast(hot), "_bucket", "left")
     return marked.withColumn("_slices", F.coalesce("_slices", F.lit(1)))
 
 
+def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, so their rows would miss each other's slices."""
+    unlike = [key for key in keys if dict(left.dtypes)[key] != dict(right.dtypes)[key]]
+    if unlike:
+        raise TypeError(f"the keys {unlike} must have the same type on both sides")
+
+
 def _deal(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
     """Put every row into one slice of its key.
 
@@ -57,6 +73,7 @@ def join_lookup(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
+    _check_key_types(rows, lookup, keys)
     hot = hot_keys(rows, keys) if hot is None else hot
     joined = _deal(rows, keys, hot, "_slice").join(_copy(lookup, keys, hot, "_slice"), [*keys, "_slice"], how)
     return joined.drop("_slice")
@@ -64,6 +81,7 @@ def join_lookup(
 
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of two tables that may both have hot keys. A key hot in both is spread over a grid."""
+    _check_key_types(left, right, keys)
     hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
     left = _copy(_deal(left, keys, hot_left, "_row"), keys, hot_right, "_column")
     right = _copy(_deal(right, keys, hot_right, "_column"), keys, hot_left, "_row")

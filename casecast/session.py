@@ -58,7 +58,7 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractC
 
 def for_many_files(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which many files of uneven size are listed by few tasks and read by evenly loaded ones."""
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
     return with_defaults(spark, SCAN_SETTINGS | listing)
 
 

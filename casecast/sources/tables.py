@@ -9,7 +9,6 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +95,9 @@ class Table:
         self.versions = Versions(spark, location)
 
     def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders).select(self.schema.names)
+        # Without the option, Spark refuses to read partitions under more than one folder.
+        reader = self.spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*folders).select(self.schema.names)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.to(self.schema).write.parquet(folder, partitionBy=self.partition_by or None)
@@ -150,12 +151,14 @@ class KeyedTable(Table):
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The winning row of every key, or of only the given ``keys``. Filters on key columns reach the files."""
         folders = self.versions.current()
-        parts = [self._scan(folder).withColumn("version", F.lit(number)) for number, folder in enumerate(folders)]
-        rows = reduce(DataFrame.unionByName, parts) if parts else self._scan()
+        rows, upserts = self._scan(*folders[:1]).withColumn("version", F.lit(0)), folders[1:]
+        if upserts:
+            version = F.regexp_extract("_metadata.file_path", r".*/v([0-9]+)-", 1).cast("long")
+            rows = rows.unionByName(self._scan(*upserts).withColumn("version", version))
         if keys is not None:
             wanted = keys.select(F.struct(*self.key).alias("wanted"))
             rows = rows.join(wanted, F.struct(*self.key) == F.col("wanted"), "semi")
-        if len(parts) > 1:
+        if upserts:
             values = [name for name in self.schema.names if name not in self.key]
             winner = F.max_by(F.struct(*values), F.struct(*self.precedence, "version"))
             rows = rows.groupBy(self.key).agg(winner.alias("winner")).select(*self.key, "winner.*")

@@ -61,6 +61,11 @@ def test_lookup_join_refuses_to_keep_unmatched_copies(skewed):
         join_lookup(skewed, skewed, ["key"], "full")
 
 
+def test_lookup_join_refuses_keys_of_different_types(skewed):
+    with pytest.raises(TypeError, match="same type"):
+        join_lookup(skewed, frame([(0,)], "key int"), ["key"])
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, skewed):
     lookup = spark.range(500).selectExpr("id AS key")
     assert hot_keys(skewed, ["key"]).count() == 1

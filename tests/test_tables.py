@@ -82,6 +82,15 @@ def test_an_older_write_that_arrives_late_loses_even_after_compaction(spark, at)
     assert_rows(table.read().select("predicted_cases"), [(2.0,)])
 
 
+def test_the_last_of_many_upserts_wins_in_every_partition_and_they_share_a_scan(spark, at, capsys):
+    table = forecast_table(spark, at("v9-forecasts"))
+    for value, years in enumerate([[2025, 2026], [2026, 2027], [], [2026]]):
+        table.upsert(frame([("A", "AAA", yr, float(value)) for yr in years], STORED_FORECASTS))
+    assert_rows(table.read().select("yr", "predicted_cases"), [(2025, 0.0), (2026, 3.0), (2027, 1.0)])
+    table.read().explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+
+
 def test_appending_and_replacing(spark, at):
     table = Table(spark, at("table"), SCHEMA)
     for _ in range(2):
