@@ -37,8 +37,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None)
     return sizes.select("_bucket", F.ceil(share * _n_slices(rows)).alias("_slices")).where(F.col("_slices") > 1)
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    marked = rows.select("*", _bucket(rows, keys)).join(F.broadcast(hot), "_bucket", "left")
+def _with_slices(rows: DataFrame, bucket: Column, hot: DataFrame) -> DataFrame:
+    marked = rows.select("*", bucket).join(F.broadcast(hot), "_bucket", "left")
     return marked.withColumn("_slices", F.coalesce("_slices", F.lit(1)))
 
 
@@ -49,19 +49,19 @@ def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         raise TypeError(f"the keys {unlike} must have the same type on both sides")
 
 
-def _deal(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
+def _deal(rows: DataFrame, bucket: Column, hot: DataFrame, name: str) -> DataFrame:
     """Put every row into one slice of its key.
 
     The partition number parts even exact copies, and a retried task deals as its first attempt did.
     """
     own_slice = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), "_slices")
-    return _with_slices(rows, keys, hot).select(*rows.columns, own_slice.alias(name))
+    return _with_slices(rows, bucket, hot).select(*rows.columns, own_slice.alias(name))
 
 
-def _copy(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
+def _copy(rows: DataFrame, bucket: Column, hot: DataFrame, name: str) -> DataFrame:
     """Put every row into all slices of its key."""
     every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    return _with_slices(rows, keys, hot).select(*rows.columns, every_slice.alias(name))
+    return _with_slices(rows, bucket, hot).select(*rows.columns, every_slice.alias(name))
 
 
 def join_lookup(
@@ -75,7 +75,8 @@ def join_lookup(
         raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
     _check_key_types(rows, lookup, keys)
     hot = hot_keys(rows, keys) if hot is None else hot
-    joined = _deal(rows, keys, hot, "_slice").join(_copy(lookup, keys, hot, "_slice"), [*keys, "_slice"], how)
+    bucket = _bucket(rows, keys)
+    joined = _deal(rows, bucket, hot, "_slice").join(_copy(lookup, bucket, hot, "_slice"), [*keys, "_slice"], how)
     return joined.drop("_slice")
 
 
@@ -83,6 +84,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     """Inner join of two tables that may both have hot keys. A key hot in both is spread over a grid."""
     _check_key_types(left, right, keys)
     hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
-    left = _copy(_deal(left, keys, hot_left, "_row"), keys, hot_right, "_column")
-    right = _copy(_deal(right, keys, hot_right, "_column"), keys, hot_left, "_row")
+    bucket = _bucket(left, keys)
+    left = _copy(_deal(left, bucket, hot_left, "_row"), bucket, hot_right, "_column")
+    right = _copy(_deal(right, bucket, hot_right, "_column"), bucket, hot_left, "_row")
     return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")

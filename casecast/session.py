@@ -1,4 +1,4 @@
-"""The Spark session that the command line and the tests run on."""
+"""Building a Spark session, and adjusting its settings for a part of a job."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -8,10 +8,6 @@ from pyspark.sql import SparkSession
 
 import casecast
 
-# Parsing and cleaning cost far more per byte than Spark assumes when it weighs that against opening a file. By its
-# default, the largest of many small files would all go to one task.
-SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,7 +28,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session({**SCAN_SETTINGS, **local, **(settings or {})})
+    return build_session({**local, **(settings or {})})
 
 
 @contextmanager
@@ -57,9 +53,16 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractC
 
 
 def for_many_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block in which many files of uneven size are listed by few tasks and read by evenly loaded ones."""
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
-    return with_defaults(spark, SCAN_SETTINGS | listing)
+    """A block in which many files of uneven size are listed by few tasks and parsed by evenly loaded ones.
+
+    Parsing costs far more per byte than Spark assumes when it weighs that against opening a file. By its default,
+    the largest files would all go to one task, and every folder would get a listing task of its own.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
+    }
+    return with_defaults(spark, settings)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
