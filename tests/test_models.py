@@ -212,6 +212,15 @@ def test_pooled_model_holds_its_own_against_both_baselines(spark, sample_dir):
     assert_rows(queries.pooled_model_scores(spark, sample_dir), expected)
 
 
+def test_pooled_queries_cover_and_score_every_awkward_series_with_six_recent_years(spark, awkward_dir):
+    covered = [key for key, (years, _) in points_by_series(awkward_dir).items() if set(range(2019, 2025)) <= set(years)]
+    rows = queries.pooled_next_year_model(spark, awkward_dir).collect()
+    assert sorted(row[:2] for row in rows) == sorted(covered)
+    error = float(np.mean([abs(np.log1p(row.predicted_cases) - np.log1p(row.actual_cases)) for row in rows]))
+    scores = queries.pooled_model_scores(spark, awkward_dir)
+    assert_rows(scores.where("model = 'pooled'"), [("pooled", len(rows), error)])
+
+
 def test_pooled_model_never_sees_the_test_year(spark, awkward_dir):
     given = points(spark, awkward_dir)
     altered = given.selectExpr("entity", "code", "yr", "if(yr >= 2024, 12345, cases) AS cases")
@@ -237,13 +246,26 @@ def test_leaderboard_favours_the_model_that_made_the_data():
     assert rows["line"].log_error == pytest.approx(errors.mean())
 
 
-def test_consensus_is_the_median_of_the_models_that_can_forecast_a_series(spark, awkward_dir):
+def test_leaderboard_scores_the_series_that_every_model_can_forecast(spark, data_dir):
+    given, errors = points(spark, data_dir), {}
+    actuals = {row[:2]: row.cases for row in given.where("yr = 2024 AND cases >= 0").collect()}
+    for row in all_forecasts(given.where("yr <= 2022"), 2024).collect():
+        if row[:2] in actuals:
+            errors.setdefault(row[:2], {})[row.model] = abs(np.log1p(row.predicted_cases) - np.log1p(actuals[row[:2]]))
+    names = list(leaderboard.FORECASTERS)
+    table = np.array([[own[name] for name in names] for own in errors.values() if len(own) == len(names)])
+    wins = (table <= table.min(axis=1, keepdims=True) + leaderboard.TIE).sum(axis=0)
+    expected = zip(names, [len(table)] * len(names), table.mean(axis=0).tolist(), wins.tolist())
+    assert_rows(queries.forecaster_leaderboard(spark, data_dir), expected)
+
+
+def test_consensus_is_the_median_of_the_models_that_can_forecast_a_series(spark, data_dir):
     opinions = {}
-    for row in all_forecasts(points(spark, awkward_dir), 2026).collect():
+    for row in all_forecasts(points(spark, data_dir), 2026).collect():
         opinions.setdefault(row[:2], []).append(row.predicted_cases)
     expected = [(*key, len(own), float(np.median(own)), min(own), max(own)) for key, own in opinions.items()]
-    assert_rows(queries.ensemble_forecast(spark, awkward_dir), expected, slack=1e-4)
-    assert set(opinions) == {key for key, own in points_by_series(awkward_dir).items() if own.shape[1] >= 2}
+    assert_rows(queries.ensemble_forecast(spark, data_dir), expected, slack=1e-4)
+    assert set(opinions) == {key for key, own in points_by_series(data_dir).items() if own.shape[1] >= 2}
 
 
 def test_consensus_beats_the_line_on_a_year_that_neither_has_seen(spark, sample_dir):
