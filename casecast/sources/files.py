@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its scheme."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def total_bytes(spark: SparkSession, location: str) -> int:
     """The size of all files under a location."""
     file_system, path = _resolve(spark, location)

@@ -8,9 +8,16 @@ from tests.awkward import awkward_tables, write_data_folder
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark():
-    # A zone with daylight saving time shows any result that depends on the session's zone.
-    session = local_session(4, {"spark.sql.session.timeZone": "America/New_York"})
+def spark(tmp_path_factory):
+    settings = {
+        # A zone with daylight saving time shows any result that depends on the session's zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.driver.memory": "3g",
+        # The tests run thousands of tiny jobs, which end before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+    }
+    session = local_session(4, settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
