@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casecast.session import with_defaults
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -86,9 +88,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table and read them back.
 
-    Unlike a cache, the table outlives any executor, and the planner knows its true size.
+    Unlike a cache, the table outlives any executor, and the planner knows its true size. Nothing needs the shuffles
+    behind it any more, so Spark frees their disk at once.
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(location)
+    with with_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
