@@ -14,6 +14,7 @@ from casecast.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 BUCKETS_PER_SLICE = 64
+SHELVES = 256
 
 
 def _n_slices(rows: DataFrame) -> int:
@@ -22,7 +23,7 @@ def _n_slices(rows: DataFrame) -> int:
 
 def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Keys are counted in hash buckets, which are far fewer. The few that share one with a hot key are sliced too."""
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_SLICE * _n_slices(rows))).alias("_bucket")
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_SLICE * _n_slices(rows)))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
@@ -32,14 +33,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None)
     With a ``weight``, each row stands for that many.
     """
     size = F.count("*") if weight is None else F.sum(weight)
-    sizes = rows.groupBy(_bucket(rows, keys)).agg(size.alias("size"))
+    sizes = rows.groupBy(_bucket(rows, keys).alias("_bucket")).agg(size.alias("size"))
     share = F.col("size") / sizes.agg(F.sum("size")).scalar()
     return sizes.select("_bucket", F.ceil(share * _n_slices(rows)).alias("_slices")).where(F.col("_slices") > 1)
 
 
-def _with_slices(rows: DataFrame, bucket: Column, hot: DataFrame) -> DataFrame:
-    marked = rows.select("*", bucket).join(F.broadcast(hot), "_bucket", "left")
-    return marked.withColumn("_slices", F.coalesce("_slices", F.lit(1)))
+def _slices(bucket: Column, hot: DataFrame) -> Column:
+    """The number of slices of a bucket. Spark searches a map from end to end, so the hot keys go on many small ones."""
+
+    def shelf(number: Column) -> Column:
+        return F.map_from_entries(F.filter("entries", lambda entry: entry["_bucket"] % SHELVES == number))
+
+    entries = hot.agg(F.collect_list(F.struct("_bucket", "_slices")).alias("entries"))
+    shelves = entries.select(F.transform(F.sequence(F.lit(0), F.lit(SHELVES - 1)), shelf)).scalar()
+    return F.coalesce(F.try_element_at(shelves[(bucket % SHELVES).cast("int")], bucket), F.lit(1))
 
 
 def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
@@ -49,19 +56,19 @@ def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         raise TypeError(f"the keys {unlike} must have the same type on both sides")
 
 
-def _deal(rows: DataFrame, bucket: Column, hot: DataFrame, name: str) -> DataFrame:
+def _deal(rows: DataFrame, slices: Column, name: str) -> DataFrame:
     """Put every row into one slice of its key.
 
     The partition number parts even exact copies, and a retried task deals as its first attempt did.
     """
-    own_slice = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), "_slices")
-    return _with_slices(rows, bucket, hot).select(*rows.columns, own_slice.alias(name))
+    own_slice = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), slices)
+    return rows.select(*rows.columns, own_slice.alias(name))
 
 
-def _copy(rows: DataFrame, bucket: Column, hot: DataFrame, name: str) -> DataFrame:
+def _copy(rows: DataFrame, slices: Column, name: str) -> DataFrame:
     """Put every row into all slices of its key."""
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    return _with_slices(rows, bucket, hot).select(*rows.columns, every_slice.alias(name))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    return rows.select(*rows.columns, every_slice.alias(name))
 
 
 def join_lookup(
@@ -74,17 +81,15 @@ def join_lookup(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
     _check_key_types(rows, lookup, keys)
-    hot = hot_keys(rows, keys) if hot is None else hot
-    bucket = _bucket(rows, keys)
-    joined = _deal(rows, bucket, hot, "_slice").join(_copy(lookup, bucket, hot, "_slice"), [*keys, "_slice"], how)
+    slices = _slices(_bucket(rows, keys), hot_keys(rows, keys) if hot is None else hot)
+    joined = _deal(rows, slices, "_slice").join(_copy(lookup, slices, "_slice"), [*keys, "_slice"], how)
     return joined.drop("_slice")
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of two tables that may both have hot keys. A key hot in both is spread over a grid."""
     _check_key_types(left, right, keys)
-    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
-    bucket = _bucket(left, keys)
-    left = _copy(_deal(left, bucket, hot_left, "_row"), bucket, hot_right, "_column")
-    right = _copy(_deal(right, bucket, hot_right, "_column"), bucket, hot_left, "_row")
+    n_rows, n_columns = (_slices(_bucket(left, keys), hot_keys(side, keys)) for side in (left, right))
+    left = _copy(_deal(left, n_rows, "_row"), n_columns, "_column")
+    right = _copy(_deal(right, n_columns, "_column"), n_rows, "_row")
     return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
