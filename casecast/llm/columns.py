@@ -48,8 +48,12 @@ def without_lines(text: Column, line_numbers: Column) -> Column:
 
 
 def document_key() -> Column:
-    """What identifies a document in joins. It is never null and sorts by ``doc_id``, a missing id first."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("document")
+    """What identifies a document in joins. It is never null and sorts by ``doc_id``, a missing id first.
+
+    Its hash may be null, as in a key that is read from a file; a cast between the two would cost another shuffle.
+    """
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct(F.col("doc_id"), text_hash.alias("text_hash")).alias("document")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
