@@ -25,11 +25,14 @@ from casecast.llm.jaccard_tiles import least_agreements, local_roots, plausible_
 from casecast.llm.shingles import Shingles, distinct, minhash, shingle
 from casecast.llm.words import STRIDE, readable_text, runs, scramble, split_words
 from casecast.operators.skew import hot_keys, join_lookup
-from casecast.session import ship_code_with_tasks
+from casecast.session import ship_code_with_tasks, shuffle_partitions
 from casecast.sources.files import materialize
 
 SIGNATURE_LENGTH = 160
 
+# Blocks may be this many times smaller than their limit, so that a large group has a tile for every task.
+FINEST_SPLIT = 4
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -107,7 +110,9 @@ def _bucket_members(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 def _blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each text's ``block``. Texts with the same leader share one, or as many as their load calls for."""
     homes = members.groupBy("document").agg(F.min("leader").alias("leader"), F.max("load").alias("load"))
-    parts = homes.groupBy("leader").agg(F.ceil(F.sum("load") / settings.block_shingles).alias("n_parts"))
+    needed, for_all_tasks = F.sum("load") / settings.block_shingles, math.sqrt(2 * shuffle_partitions(members.sparkSession))
+    n_parts = F.greatest(needed, F.least(needed * FINEST_SPLIT, F.lit(for_all_tasks)))
+    parts = homes.groupBy("leader").agg(F.ceil(n_parts).alias("n_parts"))
     block = F.xxhash64("leader", F.pmod(F.hash("document"), "n_parts"))
     return join_lookup(homes, parts, ["leader"]).select("document", block.alias("block"))
 
