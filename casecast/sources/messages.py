@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 from casecast.functions.numbers import decimal_number
 from casecast.schemas import CASES_FIELD, CODE_FIELD, ENTITY_FIELD, RECORD_FIELDS, YEAR_FIELD
 
-# The numbers are read as variants, which take any JSON value and remember of what kind it was.
-MESSAGE_TYPE = f"""struct<
-    {ENTITY_FIELD}: string, {CODE_FIELD}: string, {YEAR_FIELD}: variant, `{CASES_FIELD}`: variant, timestamp: string
->"""
+NUMBER_FIELDS = (YEAR_FIELD, CASES_FIELD)
 
 ACCEPTED = "accepted"
 MALFORMED = "malformed"
@@ -23,22 +20,58 @@ def encode(records: DataFrame) -> DataFrame:
     return records.select(text.cast("binary").alias("payload"), F.col("file_name").alias("origin"))
 
 
+def _message_type(number_type: str) -> str:
+    numbers = ", ".join(f"`{name}`: {number_type}" for name in NUMBER_FIELDS)
+    return f"struct<{ENTITY_FIELD}: string, {CODE_FIELD}: string, {numbers}, timestamp: string, seal: string>"
+
+
+def _sole_object(text: Column, number_type: str) -> Column:
+    """The text parsed, or null unless it is exactly one JSON object and every field could be read.
+
+    ``from_json`` stops after the first value and would overlook junk behind it. So the text is put into an array,
+    between two seals that it cannot forge because they hold its own digest, and must come out as the one element
+    between them.
+    """
+
+    def unseal(seal: Column) -> Column:
+        stamp = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+        envelope = F.from_json(
+            F.concat(F.lit('{"parts":['), stamp, F.lit(","), text, F.lit(","), stamp, F.lit("]}")),
+            f"parts array<{_message_type(number_type)}>, broken string",
+            {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"},
+        )
+
+        def content(opened: Column) -> Column:
+            first, middle, last = (F.get(opened.parts, place) for place in range(3))
+            is_sealed = (F.size(opened.parts) == 3) & (first.seal == seal) & (last.seal == seal)
+            return F.when(opened.broken.isNull() & is_sealed, middle)
+
+        return F.transform(F.array(envelope), content)[0]
+
+    return F.transform(F.array(F.md5(text)), unseal)[0]
+
+
+def _body_with_odd_numbers(text: Column) -> Column:
+    """The slower way, for a year or count that no variant can hold, such as an object with a key twice."""
+
+    def with_variants(body: Column) -> Column:
+        integers, typed = F.from_json(text, _message_type("int")), body
+        for name in NUMBER_FIELDS:
+            typed = typed.withField(f"`{name}`", F.coalesce(integers[name].cast("variant"), body[name].cast("variant")))
+        return typed
+
+    return F.transform(F.array(_sole_object(text, "string")), with_variants)[0]
+
+
 def _with_body(messages: DataFrame) -> DataFrame:
     """Add ``body``, the parsed payload, which is null unless that is one complete UTF-8 JSON object.
 
-    ``from_json`` stops after the first value and would overlook junk behind it. Inside an envelope whose
-    end must be reached, anything but a single object shows.
+    The numbers are read as variants, which take nearly any JSON value and remember of what kind it was.
     """
     text = F.col("payload").cast("string")
-    envelope = F.from_json(
-        F.when(F.is_valid_utf8(text), F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))),
-        f"body {MESSAGE_TYPE}, closed boolean, broken string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"},
-    )
-    intact = F.col("closed") & F.col("broken").isNull()
+    body = F.when(F.is_valid_utf8(text), F.coalesce(_sole_object(text, "variant"), _body_with_odd_numbers(text)))
     # Behind a generator the payload is parsed once; later filters would each get a copy of a projection.
-    opened = messages.select("*", F.inline(F.array(envelope)))
-    return opened.select(*messages.columns, F.when(intact, F.col("body")).alias("body"))
+    return messages.select("*", F.explode(F.array(body)).alias("body"))
 
 
 def _integer_literal(value: Column) -> Column:

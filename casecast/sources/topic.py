@@ -43,10 +43,8 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        """All messages from the earliest on, spread over all cores even if they lie in a few small files."""
-        messages = self._scan(self.location)
-        cores = self.spark.sparkContext.defaultParallelism
-        return messages.repartition(cores) if 0 < 2 * messages.rdd.getNumPartitions() < cores else messages
+        """All messages from the earliest on."""
+        return self._scan(self.location)
 
     def read_stream(self) -> DataFrame:
         """All messages from the earliest on, as they appear."""

@@ -1,5 +1,7 @@
 """Encoding and decoding messages, and the topic that carries them."""
 
+import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -110,3 +112,31 @@ def test_kafka_records_carry_payload_and_origin():
     noon = moment.replace(tzinfo=None)
     expected = [(1, noon, b"{}", "a.csv"), (2**16, noon, b"", None), (0, noon, b"", None)]
     assert_rows(from_kafka_records(records), expected)
+
+
+def _random_payload(draw: random.Random) -> str:
+    """Made up for the test: messages with odd fields, cut off or with junk around them."""
+    values = ["1990", '"1990"', "12.0", "null", "NaN", "3000000000", "[1,{}]", '{"a":1,"a":2}', '[{"b":{"a":1,"a":2},"c":3}]']
+    fields = [("Entity", '"A"'), ("Code", '"B"'), *((name, draw.choice(values)) for name in ("Year", CASES_FIELD, "seal"))]
+    text = "{" + ",".join(f'"{name}":{value}' for name, value in draw.sample(fields, draw.randint(3, 5))) + "}"
+    junk = [""] * 12 + [" ", ',"x":1', ',"closed":true} junk', ",{}", "{},", "]}", "[", "]", '{}],"parts":[{},', '"', "}"]
+    return draw.choice(junk) + text[: draw.choice([None, None, None, draw.randrange(len(text))])] + draw.choice(junk)
+
+
+def _decoded_by_python(text: str) -> tuple:
+    try:
+        body = json.loads(text)
+    except ValueError:
+        body = None
+    if not isinstance(body, dict):
+        return True, None, None, None, None
+    numbers = (body.get(name) for name in ("Year", CASES_FIELD))
+    return False, body.get("Entity"), body.get("Code"), *(n if type(n) is int and n < 2**31 else None for n in numbers)
+
+
+def test_payloads_are_judged_as_python_judges_them():
+    draw = random.Random(0)
+    texts = ['{"Entity":"A","Code":"B","Year":1990},"x":1', '{"Entity":"A","Code":"B"},"closed":true} junk']
+    texts += ['{"Entity":"A","Code":"B","Year":{"a":1,"a":2}}', *(_random_payload(draw) for _ in range(5000))]
+    decoded = messages.decode(payloads(*(text.encode() for text in texts))).drop("sent_text")
+    assert_rows(decoded, [(text.encode(), *_decoded_by_python(text)) for text in texts])
