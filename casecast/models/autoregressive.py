@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casecast.models.batched import solve_each, weighted_least_squares
-from casecast.operators.series import packed, plausible_points
+from casecast.models.batched import INSUFFICIENT_POINTS, solve_each, weighted_least_squares
+from casecast.models.line import OK
+from casecast.operators.series import tempered
 from casecast.schemas import TARGET_YEAR
 
 
@@ -30,6 +31,7 @@ class Candidate(NamedTuple):
         return self.ar_order + self.has_trend + 1 - self.differences
 
 
+MIN_POINTS = 2
 LAGS = 3
 PLAIN_LINE = Candidate(differences=0, ar_order=0, has_trend=True)
 CANDIDATES = (
@@ -44,7 +46,7 @@ POWERS = (1.0, 0.5, 0.25)
 MAX_ROOT = 0.98
 
 RESULTS = """
-    n_points bigint, power double, differences int, ar_order int, has_trend boolean, aicc double,
+    power double, differences int, ar_order int, has_trend boolean, aicc double,
     predicted_cases double, std_error double
 """
 
@@ -99,7 +101,9 @@ def _run_forward(coefficients: np.ndarray, recent: np.ndarray, horizon: np.ndarr
     return state[:, 2, 0], variance[:, 2, 2]
 
 
-def _trials(time: np.ndarray, cases: np.ndarray, horizon: np.ndarray, power: float) -> Iterator[dict]:
+def _trials(
+    time: np.ndarray, cases: np.ndarray, weights: np.ndarray, horizon: np.ndarray, power: float
+) -> Iterator[dict]:
     """The results of every candidate on one scale. ``time`` counts years from each series' last point."""
     level = _transform(cases, power).mean(axis=1)
     values = _transform(cases, power) - level[:, None]
@@ -115,7 +119,7 @@ def _trials(time: np.ndarray, cases: np.ndarray, horizon: np.ndarray, power: flo
     rescaling, least_squares = -2 * (rated * np.log(one_case)).sum(axis=1), (rated * one_case**2).sum(axis=1) / 12
 
     for candidate in CANDIDATES:
-        coefficients, stable = _fit(candidate, regressors, values, rated | (candidate == PLAIN_LINE))
+        coefficients, stable = _fit(candidate, regressors, values, weights * (rated | (candidate == PLAIN_LINE)))
         errors = values - np.einsum("spr,sr->sp", regressors, coefficients)
         squares = np.maximum((rated * errors**2).sum(axis=1), least_squares)
         forecast, growth = _run_forward(coefficients * stable[:, None], recent, horizon)
@@ -131,21 +135,22 @@ def _trials(time: np.ndarray, cases: np.ndarray, horizon: np.ndarray, power: flo
         }
 
 
-def _solve(years: np.ndarray, cases: np.ndarray, year: int) -> dict[str, np.ndarray]:
+def _solve(years: np.ndarray, cases: np.ndarray, weights: np.ndarray, year: int) -> dict[str, np.ndarray]:
     """Choose the least AICc. The first trial, the plain line, wins where it fits exactly or nothing can be rated."""
     time, horizon, series = years - years[:, -1:], year - years[:, -1], np.arange(len(cases))
-    trials = [trial for power in POWERS for trial in _trials(time, cases, horizon, power)]
+    trials = [trial for power in POWERS for trial in _trials(time, cases, weights, horizon, power)]
     results = {name: np.array([np.broadcast_to(trial[name], len(cases)) for trial in trials]) for name in trials[0]}
     best = np.where(results["worst_error"][0] < 0.5, 0, np.nan_to_num(results["aicc"], nan=np.inf).argmin(axis=0))
-    chosen = {name: tried[best, series] for name, tried in results.items()}
-    return chosen | {"n_points": np.full(len(cases), cases.shape[1])}
+    return {name: tried[best, series] for name, tried in results.items()}
 
 
-def forecast_autoregressive(points: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
-    """Per series with two or more plausible points before ``year``, the forecast of its best stable model.
+def forecast_autoregressive(points: DataFrame, year: int = TARGET_YEAR, doubt_slips: bool = True) -> DataFrame:
+    """For every series a ``status`` and, given two counts before ``year``, the forecast of its best stable model.
 
-    ``std_error`` covers future shocks, not the uncertainty of the coefficients. A series with too few
-    consecutive years to rate any candidate gets the plain line, with null ``aicc`` and ``std_error``.
+    All those counts take part; with ``doubt_slips``, slipped digits weigh little. ``std_error`` covers future shocks,
+    not the uncertainty of the coefficients. A series with too few consecutive years to rate any candidate gets the
+    plain line, with null ``aicc`` and ``std_error``.
     """
-    series = packed(plausible_points(points.where(F.col("yr") < year)), at_least=2)
-    return solve_each(series, partial(_solve, year=year), RESULTS)
+    status = F.when(F.col("n_points") < MIN_POINTS, INSUFFICIENT_POINTS).otherwise(OK)
+    series = tempered(points, doubt_slips, before_yr=year).withColumn("status", status)
+    return solve_each(series, partial(_solve, year=year), RESULTS, MIN_POINTS)

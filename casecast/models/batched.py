@@ -8,34 +8,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from casecast.schemas import SERIES
 from casecast.session import ship_code_with_tasks
 
+# Why a series has no fit that can be relied on.
+INSUFFICIENT_POINTS = "insufficient_points"
+NOT_CONVERGED = "not_converged"
+IMPLAUSIBLE_YEARS = "implausible_years"
+
 Solver = Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
 
-def solve_each(series: DataFrame, solver: Solver, results: str) -> DataFrame:
-    """Apply a solver to packed series and return their keys with the columns declared in ``results``.
+def solve_each(series: DataFrame, solver: Solver, results: str, min_points: int = 1) -> DataFrame:
+    """Apply a solver to packed series, and put the columns declared in ``results`` in the place of their points.
 
-    The solver gets the years and the counts of equally long series as two matrices with a row per series,
-    so Python runs once per length in an Arrow batch, not once per series. NaN results become null.
+    The solver gets each field of the points of equally long series as a matrix with a row per series,
+    so Python runs once per length in an Arrow batch, not once per series. NaN results become null, and so do all
+    results of a series with fewer than ``min_points``.
     """
-    schema = StructType.fromDDL(f"entity string, code string, {results}")
-    kinds = {field.name: field.type for field in to_arrow_schema(schema) if field.name not in SERIES}
+    kept, added = series.drop("points").schema, StructType.fromDDL(results)
+    kinds = {field.name: field.type for field in to_arrow_schema(added)}
+
+    def solve_alike(alike: pa.RecordBatch, length: int) -> dict[str, pa.Array]:
+        if length < min_points:
+            return {name: pa.nulls(len(alike), kind) for name, kind in kinds.items()}
+        points = alike["points"].flatten()
+        solved = solver(*(np.array(field, float).reshape(-1, length) for field in points.flatten()))
+        return {name: pa.array(solved[name], kind, from_pandas=True) for name, kind in kinds.items()}
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["points"].value_lengths().to_numpy()
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
-                points = alike["points"].flatten()
-                years, cases = (np.array(points.field(name), float).reshape(-1, length) for name in ("yr", "cases"))
-                solved = solver(years, cases)
-                columns = {name: pa.array(solved[name], kind, from_pandas=True) for name, kind in kinds.items()}
-                yield pa.record_batch({key: alike[key] for key in SERIES} | columns)
+                yield pa.record_batch({name: alike[name] for name in kept.names} | solve_alike(alike, length))
 
     ship_code_with_tasks()
-    return series.select(*SERIES, "points").mapInArrow(solve, schema)
+    return series.mapInArrow(solve, StructType(kept.fields + added.fields))
 
 
 def weighted_least_squares(design: np.ndarray, target: np.ndarray, weights: np.ndarray, ridge=1e-12) -> np.ndarray:

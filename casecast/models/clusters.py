@@ -1,26 +1,25 @@
 """Grouping series by the shape of their course, whatever their size, with k-means.
 
 Spark ML's k-means draws its first centres per partition, so its groups change with the layout of the
-input. Here the first centres come from the series with the smallest hashes, and Spark then moves them
-over all series until they settle.
+input. Here the draws of k-means|| (Bahmani and others, 2012) are hashes of the series' names. Every series takes
+part in every draw, with a chance that grows with its distance from those drawn, so rare shapes are found too.
 """
 
-import logging
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.schemas import LAST_REPORTED_YEAR, SERIES
+from casecast.session import ship_code_with_tasks
 from casecast.sources.files import materialize
 
-log = logging.getLogger(__name__)
-
 DRAWS = 2**53
-SEEDING_SERIES = 1000
-SEEDING_ATTEMPTS = 8
-SEEDING_STEPS = 15
-MAX_PASSES = 100
+OVERSAMPLING = 8
+SEEDING_ATTEMPTS = 16
+
+# Shapes with a smaller squared distance are the same but for rounding.
+SAME_SHAPE = 1e-9
 
 # The groups have settled when at most this share of the series has a nearer centre than its own.
 SETTLED = 0.02
@@ -42,83 +41,101 @@ def shapes(points: DataFrame, first_yr: int, last_yr: int) -> DataFrame:
     return series.select(*SERIES, shape.alias("shape"))
 
 
-def _seeding_sample(series: DataFrame, seed: int) -> np.ndarray:
-    """The shapes of the series with the smallest hashes. The filter spares every task from offering that many."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), *SERIES), F.lit(DRAWS))
-    likely = series.where(draw / DRAWS * series.count() < 2 * SEEDING_SERIES)
-    return np.array([row.shape for row in likely.orderBy(draw, *SERIES).limit(SEEDING_SERIES).collect()]).round(6)
+def _squared_distances(shapes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.column_stack([((shapes - centre) ** 2).sum(axis=1) for centre in centres])
 
 
-def _first_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ runs on a small sample; fewer than ``k`` if it has fewer shapes."""
-    random = np.random.default_rng(seed)
+def _nearest(centres: np.ndarray) -> Column:
+    """The ``number`` of the nearest centre and the squared ``gap`` to it.
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+    Digits that depend on the order of summing have no say in it.
+    """
+    rounded = centres.round(9)
 
-    def attempt() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < k and (gaps := distances(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(SEEDING_STEPS):
-            nearest = distances(centres).argmin(axis=1)
-            centres = np.array([sample[nearest == group].mean(axis=0) for group in np.unique(nearest)])
-        return centres
+    def find(shapes: pa.Array) -> pa.Array:
+        gaps = _squared_distances(shapes.flatten().to_numpy().reshape(len(shapes), -1), rounded)
+        return pa.StructArray.from_arrays([gaps.argmin(axis=1).astype(np.int32), gaps.min(axis=1)], ["number", "gap"])
 
-    return min((attempt() for _ in range(SEEDING_ATTEMPTS)), key=lambda centres: distances(centres).min(axis=1).sum())
+    ship_code_with_tasks()
+    return F.arrow_udf(find, "struct<number: int, gap: double>")("shape")
 
 
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("shape", centre, lambda own, other: (own - other) * (own - other))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _outliers(series: DataFrame, centres: np.ndarray, n: int, luck: Column) -> np.ndarray:
+    """The distinct shapes of the ``n`` series with the greatest product of luck and gap to the centres."""
+    gap = _nearest(centres).gap if len(centres) else F.lit(1.0)
+    apart = series.withColumn("gap", F.explode(F.array(gap))).where(F.col("gap") > SAME_SHAPE)
+    drawn = apart.orderBy((luck * F.col("gap")).desc(), *SERIES).limit(n).collect()
+    return np.unique(np.reshape([row.shape for row in drawn], (-1, centres.shape[1])).round(7), axis=0)
 
 
-def _nearest(centres: dict[int, np.ndarray]) -> Column:
-    """The number of the nearest centre. Digits that depend on the order of summing have no say in it."""
-    rivals = (
-        F.struct(_squared_distance(F.lit(centre.round(9))).alias("distance"), F.lit(number).alias("number"))
-        for number, centre in centres.items()
-    )
-    return F.array_min(F.array(*rivals)).number
+def _groups(series: DataFrame, old: Column, centres: np.ndarray) -> list:
+    """Per centre that is nearest to any series: their mean, their number, and how many had another ``old`` group."""
+    mean = F.array(*(F.avg(F.col("shape")[index]) for index in range(centres.shape[1])))
+    groups = series.select("shape", old.alias("old"), _nearest(centres).number.alias("number")).groupBy("number")
+    joined = F.count_if(F.col("old") != F.col("number"))
+    return sorted(groups.agg(mean.alias("mean"), F.count("*").alias("members"), joined.alias("joined")).collect())
 
 
-def _reassign(series: DataFrame, old: Column, new: Column, n_years: int) -> tuple[dict[int, np.ndarray], float]:
-    """The centres of the new groups, and the share of the series that changed group."""
-    groups = (
-        series.select("shape", old.alias("old"), new.alias("new"))
-        .groupBy("new")
-        .agg(
-            F.array(*(F.avg(F.col("shape")[index]) for index in range(n_years))).alias("centre"),
-            F.count("*").alias("members"),
-            F.count_if(F.col("old") != F.col("new")).alias("joined"),
-        )
-        .collect()
-    )
-    moved = sum(group.joined for group in groups) / sum(group.members for group in groups)
-    return {group.new: np.array(group.centre) for group in groups}, moved
+def _condense(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The best of several weighted k-means++ runs; fewer than ``k`` centres if there are fewer candidates."""
+    random = np.random.default_rng(seed)
+
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * _squared_distances(candidates, centres).min(axis=1)
+
+    def attempt() -> np.ndarray:
+        centres = random.choice(candidates, 1, p=weights / weights.sum())
+        while len(centres) < k and (gaps := costs(centres)).any():
+            centres = np.vstack([centres, random.choice(candidates, p=gaps / gaps.sum())])
+        while True:
+            nearest = _squared_distances(candidates, centres).argmin(axis=1)
+            moved = np.array([np.average(candidates, 0, weights * (nearest == group)) for group in np.unique(nearest)])
+            if costs(moved).sum() >= costs(centres).sum():
+                return centres
+            centres = moved
+
+    return min((attempt() for _ in range(SEEDING_ATTEMPTS)), key=lambda centres: costs(centres).sum())
+
+
+def _first_centres(series: DataFrame, k: int, n_years: int, seed: int) -> np.ndarray:
+    """Draw candidates in ``k`` passes, weigh each by the series nearest to it, and condense them to ``k``."""
+    candidates = np.empty((0, n_years))
+    for draw in range(k):
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), *SERIES), F.lit(DRAWS - 1)) + 1) / DRAWS
+        drawn = _outliers(series, candidates, OVERSAMPLING * k, luck=-1 / F.log(uniform))
+        if not len(drawn):
+            break
+        candidates = np.vstack([candidates, drawn])
+    if not len(candidates):
+        return candidates
+    cells = _groups(series, F.lit(-1), candidates)
+    means, weights = np.array([cell.mean for cell in cells]).round(7), np.array([cell.members for cell in cells])
+    return _condense(means, weights, k, seed)
 
 
 def cluster_trajectories(
     points: DataFrame, k: int = 6, n_years: int = 20, last_yr: int = LAST_REPORTED_YEAR, seed: int = 42
 ) -> DataFrame:
-    """Per series with a shape, its ``cluster_no`` and its ``distance`` from the mean shape of that group."""
+    """Per series with a shape, its ``cluster_no`` and its ``distance`` from the mean shape of that group.
+
+    Every pass lowers the sum of squares, so the groups always settle. One that runs empty starts anew from the
+    series that is farthest from all centres.
+    """
     series = materialize(shapes(points, last_yr - n_years + 1, last_yr), "shapes")
-    sample = _seeding_sample(series, seed)
-    if not sample.size:
+    centres, group = _first_centres(series, k, n_years, seed), F.lit(-1)
+    if not len(centres):
         return series.select(*SERIES, F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
 
-    centres = dict(enumerate(_first_centres(sample, k, seed)))
-    group = F.lit(-1)
-    for _ in range(MAX_PASSES):
-        regrouped = _nearest(centres)
-        moved_centres, moved = _reassign(series, group, regrouped, n_years)
-        if moved <= SETTLED:
+    while True:
+        groups = _groups(series, group, centres)
+        means = np.array([own.mean for own in groups])
+        if len(means) < len(centres):
+            centres, group = np.vstack([means, _outliers(series, means, len(centres) - len(means), F.lit(1))]), F.lit(-1)
+        elif sum(own.joined for own in groups) > SETTLED * sum(own.members for own in groups):
+            centres, group = means, _nearest(centres).number
+        else:
             break
-        group, centres = regrouped, moved_centres
-    else:
-        log.warning("the groups have not settled after %d passes", MAX_PASSES)
 
-    own_centre = F.map_from_arrays(F.lit(list(centres)), F.array(*map(F.lit, centres.values())))[F.col("cluster_no")]
-    return series.withColumn("cluster_no", group).select(
-        *SERIES, "cluster_no", F.sqrt(_squared_distance(own_centre)).alias("distance")
-    )
+    squares = F.zip_with("shape", F.array(*map(F.lit, centres))[F.col("cluster_no")], lambda own, mean: (own - mean) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return series.withColumn("cluster_no", group).select(*SERIES, "cluster_no", distance.alias("distance"))

@@ -36,13 +36,18 @@ FORECASTERS = {
 }
 
 
+def sound(forecasts: DataFrame) -> DataFrame:
+    """The rows of a forecaster that can be relied on, by their ``status`` if it gives one."""
+    return forecasts.where(F.col("status") == line.OK) if "status" in forecasts.columns else forecasts
+
+
 def all_forecasts(points: DataFrame, year: int) -> DataFrame:
     """One row per series and ``model`` that can forecast it. The points are read several times."""
     # Forecasters that take the same points share this shuffle. Without a number, Spark would merge its partitions
     # by their size, which says little about the work in them.
     by_series = points.repartition(shuffle_partitions(points.sparkSession), *SERIES)
     forecasts = (
-        forecaster(by_series, year).select(*SERIES, F.lit(name).alias("model"), "predicted_cases")
+        sound(forecaster(by_series, year)).select(*SERIES, F.lit(name).alias("model"), "predicted_cases")
         for name, forecaster in FORECASTERS.items()
     )
     return reduce(DataFrame.unionByName, forecasts)

@@ -9,14 +9,26 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casecast.models.batched import solve_each, weighted_least_squares
-from casecast.operators.series import packed, plausible_points
+from casecast.models.batched import (
+    IMPLAUSIBLE_YEARS,
+    INSUFFICIENT_POINTS,
+    NOT_CONVERGED,
+    solve_each,
+    weighted_least_squares,
+)
+from casecast.models.line import OK
+from casecast.operators.series import tempered
 from casecast.schemas import SERIES, TARGET_YEAR
 
 MIN_POINTS = 7
-STEPS = 40
+MAX_HORIZON = 200
 MAX_STEP = 2.0
 
+# A fit has converged when a step gains less than this share of its error, or when no step gains, however short.
+TOLERANCE = 1e-5
+MAX_DAMPING = 1e6
+MAX_STEPS = 500
+
 # Added under every square root, whose slope at 0 would be infinite.
 ROOT_FLOOR = 1e-6
 
@@ -31,7 +43,7 @@ MIN_SWING = 0.1
 MIN_SWING_ERRORS = 2.0
 
 RESULTS = """
-    n_points bigint, first_yr int, last_yr int, background_cases double, height double, peak double,
+    converged boolean, first_yr int, last_yr int, background_cases double, height double, peak double,
     rise_years double, decline_years double, rmse double
 """
 
@@ -66,39 +78,46 @@ def _first_guess(years: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return _per_series(background, shares.max(axis=1) - background, top, width, width)
 
 
-def _descend(years: np.ndarray, shares: np.ndarray) -> np.ndarray:
+def _descend(years: np.ndarray, shares: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Levenberg-Marquardt on square roots, on which small and large counts scatter about alike.
 
-    A parameter that presses against its limit is held still, so that it does not stall the others.
+    A parameter that presses against its limit is held still, so that it does not stall the others. Returns the
+    parameters and whether each series has converged.
     """
     lowest, highest = _limits(years)
     parameters = np.clip(_first_guess(years, shares), lowest, highest)
     target = np.sqrt(shares + ROOT_FLOOR)
-    root, slopes = _root_curve(parameters, years)
-    damping = np.full(len(shares), 0.1)
-    for _ in range(STEPS):
-        pull = np.einsum("spr,sp->sr", slopes, target - root)
-        free = np.where(pull < 0, parameters > lowest, parameters < highest)
-        step = weighted_least_squares(slopes * free[:, None], target - root, np.ones_like(root), damping)
-        tried = np.clip(parameters + np.clip(step, -MAX_STEP, MAX_STEP), lowest, highest)
-        tried_root, tried_slopes = _root_curve(tried, years)
-        better = ((target - tried_root) ** 2).sum(axis=1) < ((target - root) ** 2).sum(axis=1)
-        parameters[better], root[better], slopes[better] = tried[better], tried_root[better], tried_slopes[better]
-        damping = np.clip(np.where(better, damping / 3, damping * 4), 1e-9, 1e9)
-    return parameters
-
-
-def _solve(years: np.ndarray, cases: np.ndarray) -> dict[str, np.ndarray]:
+    damping, converged = np.full(len(shares), 0.1), np.zeros(len(shares), bool)
+    for _ in range(MAX_STEPS):
+        moving = np.flatnonzero(~converged)
+        if not moving.size:
+            break
+        own, low, high, trust = parameters[moving], lowest[moving], highest[moving], weights[moving]
+        root, slopes = _root_curve(own, years[moving])
+        misses = target[moving] - root
+        free = np.where(np.einsum("spr,sp->sr", slopes, trust * misses) < 0, own > low, own < high)
+        step = weighted_least_squares(slopes * free[:, None], misses, trust, damping[moving])
+        tried = np.clip(own + np.clip(step, -MAX_STEP, MAX_STEP), low, high)
+        error = (trust * misses**2).sum(axis=1)
+        gain = error - (trust * (target[moving] - _root_curve(tried, years[moving])[0]) ** 2).sum(axis=1)
+        parameters[moving[gain > 0]] = tried[gain > 0]
+        damping[moving] = np.maximum(damping[moving] * np.where(gain > 0, 1 / 3, 4), 1e-9)
+        converged[moving] = np.where(gain > 0, gain < TOLERANCE * (error + ROOT_FLOOR), damping[moving] > MAX_DAMPING)
+    return parameters, converged
+
+
+def _solve(years: np.ndarray, cases: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
     """Fit the counts as shares of the greatest, so that one set of limits and step sizes suits all series."""
     unit = np.maximum(cases.max(axis=1), 1)
     shares = cases / unit[:, None]
     first, last = years[:, 0], years[:, -1]
-    background, height, peak, log_rise, log_decline = _descend(years, shares).T
+    parameters, converged = _descend(years, shares, weights)
+    background, height, peak, log_rise, log_decline = parameters.T
     # Without two years past the peak nothing is known of the decline, so it is taken to mirror the rise.
     log_decline = np.where(last - peak < 2, log_rise, log_decline)
     root, _ = _root_curve(_per_series(background, height, peak, log_rise, log_decline), years)
     return {
-        "n_points": np.full(len(cases), cases.shape[1]),
+        "converged": converged,
         "first_yr": first,
         "last_yr": last,
         "background_cases": background * unit,
@@ -125,19 +144,30 @@ def _phase() -> Column:
     return F.when(rose & fell, "peaked").when(rose, "rising").when(fell, "declining").otherwise("flat")
 
 
-def fit_waves(points: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
-    """Per series with enough plausible points, its wave, the wave's peak and its ``course`` up to ``year``.
+def fit_waves(points: DataFrame, year: int = TARGET_YEAR, doubt_slips: bool = True) -> DataFrame:
+    """For every series a ``status`` and, given enough counts, its wave, the peak and its ``course`` up to ``year``.
 
-    ``phase`` tells how far to trust the peak: it was seen if ``peaked``, is extrapolated from one side if
-    ``rising`` or ``declining``, and is null if ``flat``. ``course`` holds the curve's value for every year
-    after the last report.
+    All counts take part; with ``doubt_slips``, slipped digits weigh little. ``phase`` tells how far to trust the
+    peak: it was seen if ``peaked``, is extrapolated from one side if ``rising`` or ``declining``, and is null if
+    ``flat``. ``course`` holds the curve's value for every year after the last report; it is null if that report
+    lies implausibly far back.
     """
-    waves = solve_each(packed(plausible_points(points), MIN_POINTS), _solve, RESULTS).withColumn("phase", _phase())
+    has_fit, horizon = F.col("n_points") >= MIN_POINTS, year - F.col("last_yr").cast("long")
+    status = (
+        F.when(~has_fit, INSUFFICIENT_POINTS)
+        .when(F.abs(horizon) > MAX_HORIZON, IMPLAUSIBLE_YEARS)
+        .when(F.col("converged"), OK)
+        .otherwise(NOT_CONVERGED)
+    )
+    waves = solve_each(tempered(points, doubt_slips), _solve, RESULTS, MIN_POINTS)
     has_peak = F.col("phase") != "flat"
-    ahead = F.when(F.col("last_yr") < year, F.sequence(F.col("last_yr") + 1, F.lit(year))).otherwise(F.array())
-    return waves.select(
+    ahead = F.when(horizon <= 0, F.array()).when(horizon <= MAX_HORIZON, F.sequence(F.col("last_yr") + 1, F.lit(year)))
+    return waves.withColumn("phase", F.when(has_fit, _phase())).select(
         *SERIES,
+        status.alias("status"),
         "n_points",
+        "n_slips",
+        "n_unused",
         "last_yr",
         "phase",
         F.when(has_peak, F.col("peak")).alias("peak_yr"),

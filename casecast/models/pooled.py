@@ -1,7 +1,8 @@
 """One regression across all series that predicts a year's count from the five years before it.
 
 It works on ``ln(1 + cases)`` relative to the median of the last three years, so that places of any size
-teach it the same thing and one slipped digit does not move the starting point.
+teach it the same thing and one slipped digit does not move the starting point. Where it does not clearly beat
+the series' own lines or last year's figures on years it has not seen, the model follows that baseline instead.
 """
 
 import logging
@@ -24,13 +25,18 @@ log = logging.getLogger(__name__)
 LAGS = [f"lag_{years}" for years in range(1, 6)]
 SIGNALS = [*LAGS, "own_line"]
 
-# A logarithmic step beyond this, a factor of about 4.5, is taken for an error in the report.
+# A logarithmic step beyond this, a factor of about 4.5, is likely an error in the report, and weighs less.
 MAX_STEP = 1.5
+DOUBTED_WEIGHT = 0.01
 RIDGE = 1e-4
 
 # The variance of a logarithmic step that remains however large the counts are.
 BASE_VARIANCE = 0.003
 
+# On the last years before the test, a rival must cut the error by this share, and by two standard errors.
+VALIDATION_YEARS = 4
+MIN_GAIN = 0.05
+
 
 def _features() -> list[Column]:
     """Every signal's gap three times: as it is, scaled by the counting noise and scaled by the straightness.
@@ -43,13 +49,16 @@ def _features() -> list[Column]:
 
 @dataclass(frozen=True)
 class PooledModel:
-    """The learnt weights. Without any, it predicts the median of the last three years."""
+    """The learnt weights, or the ``baseline`` to follow. With neither, it predicts the median of the last three years."""
 
     intercept: float = 0.0
     weights: tuple[float, ...] = ()
+    baseline: str | None = None
 
     def predict(self) -> Column:
-        """The predicted count for a row of ``examples``: a whole number, as the count itself will be."""
+        """The predicted count for a row of ``examples``. By the weights it is a whole number, as the count will be."""
+        if self.baseline:
+            return F.round(F.expm1(self.baseline), 7)
         step = sum((weight * feature for weight, feature in zip(self.weights, _features())), F.lit(self.intercept))
         plausible_step = F.greatest(F.least(step, F.lit(MAX_STEP)), F.lit(-MAX_STEP))
         return F.rint(F.expm1(F.greatest(F.col("anchor") + plausible_step, F.lit(0.0))))
@@ -90,11 +99,12 @@ def examples(points: DataFrame) -> DataFrame:
 
 
 def train(training: DataFrame) -> PooledModel:
-    """Fit the model in one pass. Small counts, which are noisier, weigh less and implausible ones not at all."""
-    labelled = training.withColumn("label", F.log1p("cases") - F.col("anchor")).where(F.abs("label") <= MAX_STEP)
+    """Fit the model in one pass. Small counts, which are noisier, weigh less and implausible ones far less."""
+    labelled = training.withColumn("label", F.log1p("cases") - F.col("anchor"))
     if labelled.isEmpty():
         return PooledModel()
-    weight = 1 / F.sqrt(BASE_VARIANCE + F.exp(-F.col("anchor")))
+    trust = F.when(F.abs("label") <= MAX_STEP, 1.0).otherwise(DOUBTED_WEIGHT * MAX_STEP / F.abs("label"))
+    weight = trust / F.sqrt(BASE_VARIANCE + F.exp(-F.col("anchor")))
     vectors = labelled.select("label", weight.alias("weight"), array_to_vector(F.array(_features())).alias("features"))
     # Unlike LinearRegression, this does not read the data a second time for a training summary.
     fitted = GeneralizedLinearRegression(regParam=RIDGE, weightCol="weight").fit(vectors)
@@ -102,6 +112,24 @@ def train(training: DataFrame) -> PooledModel:
     return PooledModel(round(fitted.intercept, 6), tuple(fitted.coefficients.toArray().round(6).tolist()))
 
 
+def _clearly_beats(rival: PooledModel, holder: PooledModel, validation: DataFrame) -> bool:
+    rival_error, error = (F.abs(F.log1p(model.predict()) - F.log1p("cases")) for model in (rival, holder))
+    gains = validation.select(error.alias("error"), (error - rival_error).alias("gain"))
+    standard_error = F.try_divide(F.stddev("gain"), F.sqrt(F.count("*")))
+    return bool(gains.agg(F.avg("gain") > F.greatest(MIN_GAIN * F.avg("error"), 2 * standard_error) + 1e-9).first()[0])
+
+
+def choose_model(training: DataFrame, test_yr: int) -> PooledModel:
+    """The own line, unless last year's figure clearly beats it; and the learnt weights if they clearly beat that."""
+    is_recent = F.col("yr") >= test_yr - VALIDATION_YEARS
+    own_line, last_year = PooledModel(baseline="own_line"), PooledModel(baseline="lag_1")
+    baseline = last_year if _clearly_beats(last_year, own_line, training.where(is_recent)) else own_line
+    if _clearly_beats(train(training.where(~is_recent)), baseline, training.where(is_recent)):
+        return train(training)
+    log.info("the learnt weights do not clearly beat %s, which the model follows instead", baseline.baseline)
+    return baseline
+
+
 def score(predictions: DataFrame) -> DataFrame:
     """The mean absolute error of ``ln(1 + cases)`` for the model and its two baselines, one row each."""
     guesses = {"pooled": F.log1p("predicted_cases"), "own_line": F.col("own_line"), "last_year": F.col("lag_1")}
@@ -113,7 +141,7 @@ def score(predictions: DataFrame) -> DataFrame:
 def train_and_test(points: DataFrame, test_yr: int = LAST_REPORTED_YEAR) -> DataFrame:
     """Train on the years before ``test_yr``, log the scores on that year and return its predicted examples."""
     rows = materialize(examples(points.where(F.col("yr") <= test_yr)), "examples")
-    model = train(rows.where(F.col("yr") < test_yr))
+    model = choose_model(rows.where(F.col("yr") < test_yr), test_yr)
     predictions = rows.where(F.col("yr") == test_yr).withColumn("predicted_cases", model.predict())
     for result in score(predictions).collect():
         log.info("%s: mean log error %.4f on %d series in %d", result.model, result.log_error, result.n_series, test_yr)

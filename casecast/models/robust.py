@@ -10,8 +10,6 @@ from casecast.models.line import own_line
 from casecast.operators.series import packed
 from casecast.schemas import TARGET_YEAR
 
-MAX_STEPS = 500
-
 # How much of its reweighted curvature a far point keeps. 1 is the reweighting step, which always descends
 # but may crawl; nearly 0 is Newton's, which lands on the minimum once the near points are the right ones.
 FAR_CURVATURES = (1.0, 1e-2, 1e-9)
@@ -31,7 +29,7 @@ def _solve(years: np.ndarray, cases: np.ndarray) -> dict[str, np.ndarray]:
     loss = _loss(residuals, delta)
 
     moving = np.arange(len(cases))
-    for _ in range(MAX_STEPS):
+    while moving.size:
         before = loss[moving]
         for far_curvature in FAR_CURVATURES:
             left, limit = residuals[moving], delta[moving]
@@ -43,8 +41,6 @@ def _solve(years: np.ndarray, cases: np.ndarray) -> dict[str, np.ndarray]:
             line[moving[better]] += step[better]
             residuals[moving[better]], loss[moving[better]] = left[better], reached[better]
         moving = moving[loss[moving] < before * (1 - 1e-14)]
-        if not moving.size:
-            break
     return {"delta": delta[:, 0], "loss": loss, "slope": line[:, 1], "intercept": line[:, 0] - line[:, 1] * mean_year}
 
 

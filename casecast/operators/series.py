@@ -70,25 +70,53 @@ def packed(points: DataFrame, at_least: int) -> DataFrame:
 
 
 def mark_slips(points: DataFrame, factor: float = 5.0, min_gap: int = 25) -> DataFrame:
-    """Drop negative placeholders, and add ``expected`` and ``is_slip`` to the other points.
+    """Add ``expected``, the median of the counts within two years of a point, and ``is_slip``.
 
-    A slip is a count that gained or lost a digit. It differs from ``expected``, the median of the points
-    within two years of it, by more than ``factor`` times and by ``min_gap`` cases, which chance does not
-    do to small counts.
+    A slip is a count that gained or lost a digit. It differs from ``expected`` by more than ``factor`` times and by
+    ``min_gap`` cases, which chance does not do to small counts, and it stands out to the same side from the counts
+    before and after it. So the first and the latest count are never slips: an outbreak looks just the same.
+    Negative placeholders are no counts.
     """
-    nearby = whole_series().orderBy(F.col("yr").cast("long")).rangeBetween(-2, 2)
-    around = F.col("around")
-    middle = [F.get(around, ((F.size(around) - shift) / 2).cast("int")).cast("double") for shift in (0, 1)]
-    low, high = F.least("cases", "expected"), F.greatest("cases", "expected")
+    counted = "if(cases >= 0, double(cases), NULL)"
+    count, around = F.expr(counted), F.col("around")
+    nearby = whole_series().orderBy(F.col("yr").cast("long"))
+    context = {side: F.expr(f"{side}({counted}) IGNORE NULLS").over(nearby) for side in ("lag", "lead")}
+    context["around"] = F.sort_array(F.collect_list(count).over(nearby.rangeBetween(-2, 2)))
+    middle = [F.get(around, ((F.size(around) - shift) / 2).cast("int")) for shift in (0, 1)]
+
+    low, high = F.least(count, "expected"), F.greatest(count, "expected")
+    is_far = (F.size(around) >= 3) & (high > factor * low) & (high - low >= min_gap)
+    before, after, step = F.col("lag"), F.col("lead"), factor**0.5
+    stands_out = (count > step * before) & (count > step * after) | (step * count < before) & (step * count < after)
     return (
-        points.where(F.col("cases") >= 0)
-        .withColumn("around", F.sort_array(F.collect_list("cases").over(nearby)))
+        points.withColumns(context)
         .withColumn("expected", (middle[0] + middle[1]) / 2)
-        .withColumn("is_slip", (F.size(around) >= 3) & (high > factor * low) & (high - low >= min_gap))
-        .drop("around")
+        .withColumn("is_slip", F.coalesce(is_far & stands_out, F.lit(False)))
+        .drop(*context)
     )
 
 
-def plausible_points(points: DataFrame) -> DataFrame:
-    """The points without negative placeholders and slipped digits."""
-    return mark_slips(points).where(~F.col("is_slip")).select(points.columns)
+def tempered(points: DataFrame, doubt_slips: bool = True, before_yr: int | None = None) -> DataFrame:
+    """One row for every series, whose array ``points`` holds all its counts, each with a robust ``weight``.
+
+    The weight is 1, but for a slip it falls with the squared distance from what was expected, measured in counting
+    noise, and the count is drawn in by as much. ``n_slips`` tells how many there are, and ``n_unused`` how many points
+    are negative placeholders or not before ``before_yr``.
+    """
+    cases, expected = F.col("cases"), F.col("expected")
+    if before_yr is not None:
+        points = points.withColumn("cases", F.when(F.col("yr") < before_yr, cases))
+    is_doubted = F.col("is_slip") & F.lit(doubt_slips)
+    weight = F.when(is_doubted, 1 / (1 + (F.sqrt(cases) - F.sqrt(expected)) ** 2)).otherwise(1.0)
+    value = expected + weight * (cases - expected)
+    point = F.when(cases >= 0, F.struct("yr", value.alias("cases"), weight.alias("weight")))
+    return (
+        mark_slips(points)
+        .groupBy(*SERIES)
+        .agg(
+            F.sort_array(F.collect_list(point)).alias("points"),
+            F.count(point).alias("n_points"),
+            F.count_if(is_doubted).alias("n_slips"),
+            F.count_if(point.isNull()).alias("n_unused"),
+        )
+    )

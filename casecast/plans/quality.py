@@ -87,10 +87,18 @@ def suspected_slips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUSPECTED_SLIPS_SQL = f"""
-WITH {POINTS}
+WITH {POINTS},
+counts AS (
+    SELECT *, lag(cases) OVER years AS earlier, lead(cases) OVER years AS later
+    FROM points WHERE cases >= 0 WINDOW years AS (PARTITION BY entity, code ORDER BY yr)
+),
+spikes AS (
+    FROM counts WHERE cases > sqrt(5) * earlier AND cases > sqrt(5) * later
+       OR sqrt(5) * cases < earlier AND sqrt(5) * cases < later
+)
 SELECT entity, code, own.yr, own.cases, median(near.cases::DOUBLE) AS expected
-FROM points own JOIN points near USING (entity, code)
-WHERE own.cases >= 0 AND near.cases >= 0 AND abs(own.yr::BIGINT - near.yr) <= 2
+FROM spikes own JOIN counts near USING (entity, code)
+WHERE abs(own.yr::BIGINT - near.yr) <= 2
 GROUP BY entity, code, own.yr, own.cases
 HAVING count(*) >= 3 AND abs(own.cases - expected) >= 25
    AND greatest(own.cases, expected) > 5 * least(own.cases, expected)

@@ -94,7 +94,7 @@ def test_phases_tell_how_much_of_a_wave_was_seen():
     years = np.arange(2000, 2020)
     series = {"rising": wave(years, 2023, 8, 8), "declining": wave(years, 1997, 8, 8), "flat": [40] * 20}
     fits = by_entity(epidemic.fit_waves(points_of(series | {"zero": [0] * 20, "short": [1, 5, 2]})))
-    phases = {"rising": "rising", "declining": "declining", "flat": "flat", "zero": "flat"}
+    phases = {"rising": "rising", "declining": "declining", "flat": "flat", "zero": "flat", "short": None}
     assert {entity: fit.phase for entity, fit in fits.items()} == phases
     assert fits["rising"].peak_yr == pytest.approx(2023, abs=0.5)
     assert (fits["flat"].peak_yr, fits["flat"].predicted_cases) == (None, pytest.approx(40, abs=0.5))
@@ -133,6 +133,7 @@ def test_autoregression_keeps_simple_series_simple():
         "ancient": {-9_000_000: 6, -8_999_999: 6},
     }
     fits = by_entity(autoregressive.forecast_autoregressive(points_of(series)))
+    assert fits.pop("one point").status == "insufficient_points"
     assert 90 <= fits.pop("seesaw").predicted_cases <= 150
     chosen = [(entity, fit.differences, fit.ar_order, fit.predicted_cases) for entity, fit in fits.items()]
     expected = {"straight": 78.0, "constant": 9.0, "two points": 62.0, "falling": 0.0, "ancient": 6.0}
@@ -141,11 +142,33 @@ def test_autoregression_keeps_simple_series_simple():
 
 
 @pytest.mark.parametrize("query", [queries.epidemic_curve_fit, queries.autoregressive_forecast])
-def test_long_series_get_one_finite_forecast(spark, data_dir, query):
-    rows = query(spark, data_dir).collect()
-    long = {key for key, own in points_by_series(data_dir).items() if (own[1] >= 0).sum() >= 12}
-    assert len(rows) == len({row[:2] for row in rows} | long)
-    assert all(0 <= row.predicted_cases < np.inf for row in rows)
+def test_every_series_has_a_status_and_long_ones_a_finite_forecast(spark, data_dir, query):
+    rows, series = query(spark, data_dir).collect(), points_by_series(data_dir)
+    assert sorted(row[:2] for row in rows) == sorted(series)
+    for row in rows:
+        counts = series[row[:2]][1]
+        assert row.n_points + row.n_unused == len(counts)
+        if row.status == "insufficient_points":
+            assert row.predicted_cases is None and (counts >= 0).sum() < 12
+        else:
+            assert 0 <= row.predicted_cases < np.inf
+    assert np.mean([row.status == "not_converged" for row in rows]) < 0.05
+
+
+@pytest.mark.parametrize("model", [epidemic.fit_waves, autoregressive.forecast_autoregressive])
+def test_an_outbreak_is_no_slip_and_slips_can_be_trusted(model):
+    series = {"outbreak": [10, 11, 9, 10, 12, 10, 11, 10, 70, 500], "slip": [50] * 5 + [500] + [50] * 4}
+    doubting, trusting = (by_entity(model(points_of(series, 2015), doubt_slips=doubt)) for doubt in (True, False))
+    assert doubting["outbreak"] == trusting["outbreak"] and doubting["outbreak"].predicted_cases > 200
+    assert [(fits["slip"].n_points, fits["slip"].n_slips) for fits in (doubting, trusting)] == [(10, 1), (10, 0)]
+
+
+def test_garbage_years_and_unfinished_waves_are_flagged(monkeypatch):
+    monkeypatch.setattr(epidemic, "MAX_STEPS", 1)
+    series = {"ancient": {yr - 2**31: yr for yr in range(9)}, "wave": wave(np.arange(2000, 2020), 2010, 3, 6)}
+    fits = by_entity(epidemic.fit_waves(points_of(series)))
+    assert (fits["ancient"].status, fits["ancient"].course) == ("implausible_years", None)
+    assert fits["wave"].status == "not_converged"
 
 
 def least_squares_of_k_means(shapes: np.ndarray, k: int) -> float:
@@ -160,9 +183,7 @@ def least_squares_of_k_means(shapes: np.ndarray, k: int) -> float:
     return least
 
 
-@pytest.mark.parametrize("seeding_series", [clusters.SEEDING_SERIES, 25])
-def test_clusters_are_settled_and_tight(spark, data_dir, monkeypatch, seeding_series):
-    monkeypatch.setattr(clusters, "SEEDING_SERIES", seeding_series)
+def test_clusters_are_settled_and_tight(spark, data_dir):
     series = points_by_series(data_dir)
     recent = {key: cases[(years >= 2005) & (years <= 2024)] for key, (years, cases) in series.items()}
     known = {key: (own - own.mean()) / own.std() for key, own in recent.items() if len(own) == 20 and np.ptp(own)}
@@ -176,8 +197,14 @@ def test_clusters_are_settled_and_tight(spark, data_dir, monkeypatch, seeding_se
     assert set(numbers) <= set(range(6))
     assert [row.distance for row in rows] == pytest.approx(distances[np.arange(len(rows)), groups], abs=1e-9)
     assert np.mean(distances.argmin(axis=1) == groups) >= 0.95
-    if seeding_series >= len(rows):
-        assert sum(row.distance**2 for row in rows) <= 1.2 * least_squares_of_k_means(shapes, 6) + 1e-9
+    assert sum(row.distance**2 for row in rows) <= 1.2 * least_squares_of_k_means(shapes, 6) + 1e-9
+
+
+def test_rare_shapes_among_very_many_series_get_their_own_groups(spark):
+    series = spark.range(60_000).selectExpr("string(id) AS entity", "'X' AS code", "if(id < 3, 3 + id, id % 3) AS shape")
+    given = series.selectExpr("*", "explode(sequence(2005, 2024)) AS yr").selectExpr("*", "int(yr % 6 = shape) AS cases")
+    groups = clusters.cluster_trajectories(given).groupBy("cluster_no").agg({"distance": "max", "*": "count"})
+    assert_rows(groups.select("count(1)", "max(distance)"), [(1, 0.0), (19_999, 0.0)] * 3)
 
 
 def test_fewer_shapes_than_groups():
@@ -212,6 +239,15 @@ def test_pooled_model_holds_its_own_against_both_baselines(spark, sample_dir):
     assert_rows(queries.pooled_model_scores(spark, sample_dir), expected)
 
 
+@pytest.mark.parametrize("noise", [0, 3])
+def test_pooled_model_is_no_worse_than_the_line_on_straight_series(noise):
+    draw = np.random.default_rng(2)
+    lines = draw.integers(2000, 9000, (400, 1)) + draw.integers(-30, 90, (400, 1)) * np.arange(25)
+    series = dict(zip(map(str, range(400)), np.rint(lines + draw.normal(0, noise, lines.shape))))
+    scores = {row.model: row.log_error for row in pooled.score(pooled.train_and_test(points_of(series))).collect()}
+    assert scores["pooled"] <= min(scores["own_line"], 1.25 * scores["last_year"]) + 1e-10
+
+
 def test_pooled_queries_cover_and_score_every_awkward_series_with_six_recent_years(spark, awkward_dir):
     covered = [key for key, (years, _) in points_by_series(awkward_dir).items() if set(range(2019, 2025)) <= set(years)]
     rows = queries.pooled_next_year_model(spark, awkward_dir).collect()
