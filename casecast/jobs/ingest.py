@@ -1,20 +1,24 @@
 """From uploaded CSV files to the topic and to the history table."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.operators.cleaning import with_clean_code
 from casecast.operators.quality import audit_uploads
 from casecast.operators.series import not_null
-from casecast.operators.skew import join_lookup
 from casecast.schemas import SERIES_YEAR
 from casecast.session import for_many_files
 from casecast.sources.files import materialize
+from casecast.sources.headed_uploads import read_by_header
 from casecast.sources.messages import encode
 from casecast.sources.stores import history_table
 from casecast.sources.topic import open_topic
 from casecast.sources.uploads import parse_lines, read_uploads
 
+log = logging.getLogger(__name__)
+
 
 def publish_uploads(spark: SparkSession, uploads: str, topic: str) -> None:
     """Publish every record of the CSV files in a folder as one JSON message, and return when all are written."""
@@ -22,6 +26,22 @@ def publish_uploads(spark: SparkSession, uploads: str, topic: str) -> None:
         open_topic(spark, topic).publish(encode(read_uploads(spark, uploads)))
 
 
+def publish_by_header(spark: SparkSession, uploads: str, topic: str, quarantine: str) -> DataFrame:
+    """Publish CSV files of any layout, every column under its name, and return each file's counts when all is written.
+
+    Lines that do not fit their header go to the new folder ``quarantine``.
+    """
+    with for_many_files(spark):
+        lines = materialize(read_by_header(spark, uploads), "messages")
+    is_rejected = F.col("message").isNull()
+    lines.where(is_rejected).drop("message").write.parquet(quarantine)
+    payload, origin = F.col("message").cast("binary").alias("payload"), F.col("file_name").alias("origin")
+    open_topic(spark, topic).publish(lines.where(~is_rejected).select(payload, origin))
+    if n_rejected := lines.where(is_rejected).count():
+        log.warning("%d lines do not fit their header; they are listed by file in %s", n_rejected, quarantine)
+    return lines.groupBy("file_name").agg(F.count("message").alias("n_published"), F.count_if(is_rejected).alias("n_rejected"))
+
+
 def screen_uploads(lines: DataFrame, quarantine: str) -> DataFrame:
     """Write the malformed ones among numbered lines to a new quarantine folder, and return the audit per file."""
     parsed = parse_lines(lines)
@@ -29,26 +49,24 @@ def screen_uploads(lines: DataFrame, quarantine: str) -> DataFrame:
     return audit_uploads(parsed)
 
 
-def merge_history(history: DataFrame, records: DataFrame) -> DataFrame:
-    """The history in which uploaded records replace all rows of their entity, cleaned code and year.
+def history_rows(records: DataFrame) -> DataFrame:
+    """The uploaded records as history rows, one per entity, cleaned code and year.
 
     Among the records of one key the latest upload wins, then the greatest count. A missing code is a key
     value like any other, while records without an entity or a year are rejected.
     """
     winner = F.max(F.struct("file_name", "cases"))
-    winners = (
+    return (
         with_clean_code(records.where(not_null("entity", "yr")))
         .groupBy(*SERIES_YEAR)
         .agg(winner.cases.cast("string").alias("cases"), winner.file_name.alias("file_name"))
     )
-    loaded = materialize(winners, "loaded")
-    key = F.struct(*SERIES_YEAR).alias("key")
-    kept = join_lookup(with_clean_code(history).select("*", key), loaded.select(key), ["key"], "anti")
-    return loaded.unionByName(kept.drop("key"), allowMissingColumns=True)
 
 
 def load_history(spark: SparkSession, uploads: str, history: str) -> None:
-    """Merge the CSV files in a folder into the history table. Loading them again changes nothing."""
-    table = history_table(spark, history)
+    """Let the CSV files in a folder replace the history of their keys. Loading them again changes nothing.
+
+    Only the loaded rows are written, and the table is not read.
+    """
     with for_many_files(spark):
-        table.replace(merge_history(table.read(), read_uploads(spark, uploads)))
+        history_table(spark, history).upsert(history_rows(read_uploads(spark, uploads)))

@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casecast.functions.places import clean_code
 from casecast.schemas import CASE_HISTORY, FORECAST_WRITES, SERIES, SERIES_YEAR, STORED_FORECASTS
 from casecast.sources import cassandra
-from casecast.sources.tables import KeyedTable, Table, read_table_or_parquet
+from casecast.sources.tables import KeyedTable, read_table_or_parquet
 
 # Which of two writes of a forecast is the later one.
 WRITE_ORDER = ("written_at", "write_id")
@@ -28,9 +29,16 @@ def rejects_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, FORECAST_WRITES, key=["write_id"])
 
 
-def history_table(spark: SparkSession, location: str) -> Table:
+class HistoryTable(KeyedTable):
+    """An imported history may have raw codes and repeated keys. An upsert replaces all rows of its cleaned keys."""
+
+    def _under_upserts(self, snapshot: DataFrame) -> DataFrame:
+        return snapshot.withColumn("code", clean_code(F.col("code")))
+
+
+def history_table(spark: SparkSession, location: str) -> HistoryTable:
     """Recorded counts as text, with the upload that each came from, if any."""
-    return Table(spark, location, f"{CASE_HISTORY}, file_name string")
+    return HistoryTable(spark, location, f"{CASE_HISTORY}, file_name string", key=SERIES_YEAR)
 
 
 def model_table(spark: SparkSession, location: str) -> KeyedTable:

@@ -2,15 +2,17 @@
 
 Every write goes to a new numbered folder and counts only once a marker file stands in it. Nothing is
 overwritten or deleted, so a failed write leaves the table as it was, and a DataFrame keeps showing
-the state in which it was read. A table has one writer at a time and any number of readers.
+the state in which it was read. A table has any number of readers; of two writes that overlap, the second
+to finish fails.
 """
 
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,11 +24,27 @@ MARKER = "_COMMITTED"
 SNAPSHOT = "snapshot"
 ADDITION = "addition"
 
+# The files of a keyed table are sorted by a hash bucket of the key, so that Parquet can skip the pages of other keys.
+BUCKET = "key_bucket"
+N_BUCKETS = 1 << 14
+ROWS_PER_PAGE = 1000
+
+# Up to this size on disk, the keys of the upserts go to every task and the snapshot is not shuffled.
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+class OverlappingWrite(RuntimeError):
+    """Another write took effect while this one was under way. This one did not, and can be repeated."""
+
 
 def _name(folder: str) -> str:
     return folder.rpartition("/")[2]
 
 
+def _state_after(folder: str) -> str:
+    return _name(folder).replace("-", "_")
+
+
 class Versions:
     """The folders ``v<number>-<kind>-<label>`` under one location."""
 
@@ -69,13 +87,15 @@ class Versions:
     @contextmanager
     def writing(self, kind: str, label: str | None = None) -> Iterator[str]:
         """Yield a new folder to write to, which takes effect if the block ends without an error."""
-        latest = next(self._newest_first(), None)
+        based_on, latest = self.current(), next(self._newest_first(), None)
         if not latest and any(files.matches_descending(self.spark, f"{self.location}/[^._]*")):
             raise ValueError(f"{self.location} holds other files, which a table made there would hide")
         number = int(_name(latest).split("-")[0][1:]) + 1 if latest else 1
         folder = f"{self.location}/v{number:010d}-{kind}-{label or uuid.uuid4().hex}"
         try:
             yield folder
+            if self.current() != based_on:
+                raise OverlappingWrite(f"{self.location} was written by another job meanwhile")
         except BaseException:
             log.error("the write to %s did not finish; the table stays as it was", folder)
             raise
@@ -94,10 +114,12 @@ class Table:
         self.partition_by = list(partition_by)
         self.versions = Versions(spark, location)
 
-    def _scan(self, *folders: str) -> DataFrame:
+    def _files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         # Without the option, Spark refuses to read partitions under more than one folder.
-        reader = self.spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", True)
-        return reader.parquet(*folders).select(self.schema.names)
+        return self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+
+    def _scan(self, *folders: str) -> DataFrame:
+        return self._files(folders, self.schema).select(self.schema.names)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.to(self.schema).write.parquet(folder, partitionBy=self.partition_by or None)
@@ -130,7 +152,7 @@ class KeyedTable(Table):
     Among the rows ever written for a key, the greatest values of the ``precedence`` columns win, then
     the latest write. An upsert writes only its own rows and reading picks the winners, so that frequent
     small upserts do not rewrite a large table. Every ``compact_after`` upserts the winners are written
-    out as a new snapshot, which is read without a shuffle.
+    out as a new snapshot.
     """
 
     def __init__(
@@ -148,21 +170,70 @@ class KeyedTable(Table):
         self.precedence = list(precedence)
         self.compact_after = compact_after
 
+    def bucket(self) -> Column:
+        """The bucket of a row's key."""
+        typed = (F.col(name).cast(self.schema[name].dataType) for name in self.key)
+        return F.pmod(F.xxhash64(*typed), F.lit(N_BUCKETS)).cast("int").alias(BUCKET)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        ordered = rows.to(self.schema).select("*", self.bucket()).sortWithinPartitions(*self.partition_by, BUCKET)
+        writer = ordered.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+        writer.parquet(folder, partitionBy=self.partition_by or None)
+
+    def _in_buckets_of(self, keys: DataFrame) -> Column:
+        """A condition for the scan that holds in the buckets of some keys, and everywhere if they are too many to help."""
+        buckets = [str(row[0]) for row in keys.select(self.bucket()).distinct().collect()] or ["-1"]
+        if len(buckets) > N_BUCKETS // 8:
+            return F.lit(True)
+        return F.expr(f"{BUCKET} IN ({', '.join(buckets)})") | F.isnull(BUCKET)
+
+    def _with_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys.select(F.struct(*self.key).alias("wanted")), F.struct(*self.key) == F.col("wanted"), how)
+
+    def _winners(self, rivals: DataFrame) -> DataFrame:
+        values = [name for name in self.schema.names if name not in self.key]
+        winner = F.max_by(F.struct(*values), F.struct(*self.precedence, "version"))
+        return rivals.groupBy(self.key).agg(winner.alias("winner")).select(*self.key, "winner.*")
+
+    def _under_upserts(self, snapshot: DataFrame) -> DataFrame:
+        """The snapshot's rows as upserts are matched against them."""
+        return snapshot
+
+    def _merged(self, scanned: Column, keys: DataFrame | None = None) -> DataFrame:
+        def scan(folders: Sequence[str], version: Column) -> DataFrame:
+            stored = self._files(folders, StructType(self.schema.fields[:]).add(BUCKET, "integer")).where(scanned)
+            rows = stored.select(*self.schema.names, version.cast("long").alias("version"))
+            return rows if keys is None else self._with_keys(rows, keys, "semi")
+
+        folders = self.versions.current()
+        snapshot = scan(folders[:1], F.lit(0))
+        if len(folders) < 2:
+            return snapshot.drop("version")
+        snapshot = self._under_upserts(snapshot)
+        upserts = scan(folders[1:], F.regexp_extract("_metadata.file_path", r".*/v([0-9]+)-", 1))
+        are_few = sum(files.total_bytes(self.spark, folder) for folder in folders[1:]) <= MAX_BROADCAST_BYTES
+        if keys is not None or self.precedence and not are_few:
+            return self._winners(snapshot.union(upserts)).select(self.schema.names)
+        touched = F.broadcast(upserts) if are_few else upserts
+        rivals = upserts.union(self._with_keys(snapshot, touched, "semi")) if self.precedence else upserts
+        return self._with_keys(snapshot, touched, "anti").drop("version").unionByName(self._winners(rivals))
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The winning row of every key, or of only the given ``keys``. Filters on key columns reach the files."""
+        """The winning row of every key, or of only the given ``keys``, for which few pages of the files are read."""
+        return self._merged(F.lit(True) if keys is None else self._in_buckets_of(keys), keys)
+
+    def state(self) -> str:
+        """A name for the table as it stands now, fit to be a label."""
+        return _state_after(self.versions.current()[-1])
+
+    def changed_buckets(self, is_known: Callable[[str], bool]) -> DataFrame | None:
+        """All rows of the buckets written to since the latest known ``state``, and perhaps of further whole buckets.
+
+        None if no state since the latest snapshot is known.
+        """
         folders = self.versions.current()
-        rows, upserts = self._scan(*folders[:1]).withColumn("version", F.lit(0)), folders[1:]
-        if upserts:
-            version = F.regexp_extract("_metadata.file_path", r".*/v([0-9]+)-", 1).cast("long")
-            rows = rows.unionByName(self._scan(*upserts).withColumn("version", version))
-        if keys is not None:
-            wanted = keys.select(F.struct(*self.key).alias("wanted"))
-            rows = rows.join(wanted, F.struct(*self.key) == F.col("wanted"), "semi")
-        if upserts:
-            values = [name for name in self.schema.names if name not in self.key]
-            winner = F.max_by(F.struct(*values), F.struct(*self.precedence, "version"))
-            rows = rows.groupBy(self.key).agg(winner.alias("winner")).select(*self.key, "winner.*")
-        return rows.select(self.schema.names)
+        unknown = list(takewhile(lambda folder: not is_known(_state_after(folder)), reversed(folders)))
+        return None if len(unknown) == len(folders) else self._merged(self._in_buckets_of(self._scan(*unknown)))
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, before_commit: Callable[[], None] | None = None
@@ -184,7 +255,8 @@ class KeyedTable(Table):
 
     def compact(self) -> None:
         """Fold the upserts so far into one snapshot."""
-        self.replace(self.read())
+        with self.versions.writing(SNAPSHOT) as folder:
+            self._write(self.read(), folder)
 
 
 def read_table_or_parquet(table: Table) -> DataFrame:

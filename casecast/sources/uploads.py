@@ -4,6 +4,7 @@ Fields are taken by position and may stand in double quotes, with inner quotes d
 record only if it has exactly four fields.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,9 @@ CSV_OPTIONS = {
 }
 LINES_PER_PART = 100_000
 
+# File systems limit a name to 255 bytes, so a long upload name is spread over several nested folders.
+CHARS_PER_FOLDER = 200
+
 
 def _typed_fields() -> list[Column]:
     entity, code, yr, cases = (F.col(f"`{field}`") for field in RECORD_FIELDS.values())
@@ -33,16 +37,21 @@ def _typed_fields() -> list[Column]:
     return [value.alias(name) for name, value in zip(RECORD_FIELDS, values, strict=True)]
 
 
-def _part_folder(lines_per_part: int) -> Column:
-    """``<upload>.<part>`` for an archived line, with the name URL-encoded and ``~`` in place of ``%``."""
+def _part_folders(lines: DataFrame) -> dict[str, Column]:
+    """The nested folders ``<piece of the name>.<part>`` of a line. The name is URL-encoded, with ``~`` for ``%``."""
     name = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
-    return F.concat_ws(".", name, F.floor(F.col("line_no") / lines_per_part).cast("string"))
+    longest = lines.select("file_name").distinct().agg(F.max(F.length(name))).first()[0] or 1
+    return {
+        f"upload{level or ''}": F.concat_ws(".", name.substr(level * CHARS_PER_FOLDER + 1, CHARS_PER_FOLDER), "part")
+        for level in range(math.ceil(longest / CHARS_PER_FOLDER))
+    }
 
 
 def _upload_name() -> Column:
-    """The name of the file being read, or of the upload that ``restore_uploads`` made it a part of."""
+    """The name of the file being read, or of the upload that it was restored as a part of."""
     path = F.col("_metadata.file_path")
-    restored = F.translate(F.regexp_extract(path, r"/upload=([^/]*)\.[^/]*/", 1), "~", "%")
+    pieces = F.regexp_extract_all(path, F.lit(r"/upload[0-9]*=([^/]*)\.[0-9]+(?=/)"), 1)
+    restored = F.translate(F.concat_ws("", pieces), "~", "%")
     own = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return F.url_decode(F.when(path.contains("/upload="), restored).otherwise(own))
 
@@ -63,19 +72,24 @@ def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return _records(reader.csv(folder))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the files under a folder, unparsed: ``file_name``, ``line_no`` from 1 and ``line_text``.
-
-    A long file is read in splits. Each task counts its own lines, which are then shifted by the splits before.
-    """
-    split = ["file_path", "file_block_start"]
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line_text`` under a folder, with its file, its split and a ``counter`` that rises within the split."""
     scan = spark.read.text(folder, recursiveFileLookup=True).select(
-        *(f"_metadata.{name}" for name in split),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
         _upload_name().alias("file_name"),
         F.monotonically_increasing_id().alias("counter"),
         F.col("value").alias("line_text"),
     )
-    lines = materialize(scan, "lines")
+    return materialize(scan, "lines")
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the files under a folder, unparsed: ``file_name``, ``line_no`` from 1 and ``line_text``.
+
+    A long file is read in splits. Each task counts its own lines, which are then shifted by the splits before.
+    """
+    lines, split = scan_lines(spark, folder), ["file_path", "file_block_start"]
     last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("file_block_start"))
     shifts = lines.groupBy(split).agg((last_line_no - F.max("counter")).alias("shift"))
     line_no = (F.col("counter") + F.col("shift")).alias("line_no")
@@ -94,6 +108,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, kind.alias("kind"), *_typed_fields())
 
 
+def _in_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
+    return lines.where(F.col("line_no") >= 1).withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+
+
 def restore_uploads(
     lines: DataFrame, folder: str, subfolders: Sequence[str] = (), lines_per_part: int = LINES_PER_PART
 ) -> None:
@@ -102,12 +120,24 @@ def restore_uploads(
     A long upload is cut into parts, so that no task writes all of it. A part that has no header, or a blank one
     that the CSV reader would pass over, gets the usual one.
     """
-    path = [*subfolders, "upload"]
+    folders = _part_folders(lines)
+    path = [*subfolders, *folders]
     text = F.col("line_text")
     headed = (
         F.when(F.col("line_no") == 1, F.when(text.contains(","), text).otherwise(HEADER))
         .when(F.row_number().over(Window.partitionBy(path).orderBy("line_no")) > 1, text)
         .otherwise(F.concat(F.lit(f"{HEADER}\n"), text))
     )
-    placed = lines.where(F.col("line_no") >= 1).withColumn("upload", _part_folder(lines_per_part))
+    placed = _in_parts(lines, lines_per_part).withColumns(folders)
     placed.select(*path, headed.alias("line_text")).write.partitionBy(path).text(folder)
+
+
+def restore_with_own_headers(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+    """Like ``restore_uploads``, but every part begins with its upload's own header, or with an empty line for none."""
+    folders, parts = _part_folders(lines), _in_parts(lines, lines_per_part)
+    header = F.max(F.when(F.col("line_no") == 1, F.col("line_text")).otherwise("")).alias("line_text")
+    headers = parts.groupBy("file_name").agg(header, F.collect_set("part").alias("parts"))
+    firsts = headers.select("file_name", F.lit(1).alias("line_no"), "line_text", F.explode("parts").alias("part"))
+    placed = parts.where(F.col("line_no") > 1).unionByName(firsts).withColumns(folders)
+    ordered = placed.repartition(*folders).sortWithinPartitions(*folders, "line_no")
+    ordered.select(*folders, "line_text").write.partitionBy(*folders).text(folder)

@@ -1,7 +1,7 @@
 """Keeping one figure per series and year from batch to batch, where a new report may replace an old one.
 
 A running aggregate cannot take a replaced figure back, so the figures themselves are kept, in a keyed table with
-one row per series. A batch scans that table but merges and writes only the series that it touches.
+one row per series. A batch reads only the pages that hold its series, and writes only those series.
 """
 
 from pyspark.sql import DataFrame, SparkSession

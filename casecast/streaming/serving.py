@@ -1,19 +1,19 @@
 """Streams on the dashboard's side: storing forecast writes, ranking them and holding reports against them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casecast.functions.numbers import is_finite, percent_of
 from casecast.jobs.writes import apply_writes
 from casecast.operators.cleaning import display_forecasts
-from casecast.operators.panels import top_forecasts
+from casecast.operators.panels import TOP_PLACES, greatest_first, top_forecasts
 from casecast.operators.revisions import last_writes
 from casecast.operators.series import not_null
 from casecast.operators.skew import join_lookup
-from casecast.schemas import SERIES_YEAR, TARGET_YEAR
+from casecast.schemas import SERIES, SERIES_YEAR, TARGET_YEAR
 from casecast.sources.stores import forecast_table, read_forecasts
-from casecast.sources.tables import Table
+from casecast.sources.tables import BUCKET, KeyedTable, Table
 from casecast.streaming.runner import start_stream
 
 
@@ -43,20 +43,45 @@ def start_applying_writes(
     return start_stream(writes, store, progress, done=done, catch_up=catch_up)
 
 
+def _summary_table(spark: SparkSession, location: str) -> KeyedTable:
+    """Per bucket of the forecast table, of which there is a fixed number, its total and its own top 20."""
+    leaders = "array<struct<entity: string, code: string, predicted_cases: double>>"
+    return KeyedTable(spark, location, f"bucket int, total_cases double, leaders {leaders}", ["bucket"])
+
+
+def _update_summaries(summaries: KeyedTable, current: KeyedTable, year: int) -> None:
+    """Sum up again the buckets that were written to, by anyone, since the state that the summaries are labelled with."""
+    state, changed = current.state(), current.changed_buckets(summaries.versions.include)
+    shown = display_forecasts(current.read() if changed is None else changed, year).select("*", current.bucket())
+    place = F.row_number().over(Window.partitionBy(BUCKET).orderBy(*greatest_first()))
+    summed = (
+        shown.withColumn("leader", F.when(place <= TOP_PLACES, F.struct(*SERIES, "predicted_cases")))
+        .groupBy(F.col(BUCKET).alias("bucket"))
+        .agg(F.sum("predicted_cases").alias("total_cases"), F.collect_list("leader").alias("leaders"))
+    )
+    if changed is None:
+        summaries.replace(summed, state)
+    else:
+        summaries.upsert(summed, state)
+
+
 def start_ranking(
     writes: DataFrame, forecasts: str, ranking: str, progress: str, year: int = TARGET_YEAR, catch_up: bool = False
 ) -> StreamingQuery:
     """Upsert every batch of writes for a year, then publish the top 20 and the total of the table's forecasts.
 
-    The ranking is drawn from all forecasts each time, since any may move up when the leaders are revised downward.
+    A batch reads only the buckets of its keys. Each bucket's top 20 is drawn anew from all its forecasts, so the
+    ranking stays exact when a leader is revised downward.
     """
     current, table = forecast_table(writes.sparkSession, forecasts), ranking_table(writes.sparkSession, ranking)
 
     def store(batch: DataFrame, label: str) -> None:
         current.upsert(last_writes(batch), label)
-        shown = display_forecasts(current.read(), year)
-        total = shown.agg(F.sum("predicted_cases")).scalar()
-        table.replace(top_forecasts(shown).withColumn("total_cases", total), label)
+        summaries = _summary_table(batch.sparkSession, f"{progress}/summaries")
+        _update_summaries(summaries, current, year)
+        buckets = summaries.read()
+        total = buckets.agg(F.sum("total_cases")).scalar()
+        table.replace(top_forecasts(buckets.select(F.inline("leaders"))).withColumn("total_cases", total), label)
 
     of_the_year = writes.where(F.col("yr") == year)
     return start_stream(of_the_year, store, progress, done=table.versions.include, catch_up=catch_up)

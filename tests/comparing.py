@@ -38,3 +38,18 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     for got, wanted in zip(actual, expected):
         assert all(_same(*pair, slack) for pair in zip(got, wanted, strict=True)), f"{got} instead of {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def plan_metric(collected: DataFrame, node_name: str, metric: str) -> int:
+    """The sum of a metric over the nodes of a kind, in the plan of a result that has been collected."""
+    total, waiting = 0, [collected._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName().startswith(node_name):
+            total += node.metrics().apply(metric).value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+    return total

@@ -215,3 +215,13 @@ def test_a_small_replay_takes_three_batches_and_few_state_stores(spark, at):
     assert_rows(table.read().select("obs_id"), [(0,), (1,), (2,), (3,)])
     assert len(table.versions.current()) == 3
     assert len(list(Path(replay.progress, "state/0").glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+
+
+def test_the_ranking_notices_what_others_wrote_between_its_batches(spark, at, writes):
+    job = Job(at, serving.start_ranking, writes.stream, at("forecasts"), at("ranking"))
+    for number in (1, 2):
+        forecast_table(spark, at("forecasts")).upsert(frame([(f"O{number}", "XXX", 2026, 10.0 * number)], STORED_FORECASTS))
+        writes.add((number, 1, EARLY, f"P{number}", "XXX", 2026, 1.0))
+        job.run()
+    ranking = serving.ranking_table(spark, at("ranking")).read()
+    assert_rows(ranking.where("rank_no = 1").select("entity", "total_cases"), [("O2", 32.0)])

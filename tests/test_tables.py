@@ -1,16 +1,17 @@
 """Tables whose writes take effect wholly or not at all, and the scratch space."""
 
+import re
 from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 
 from casecast.schemas import STORED_FORECASTS
-from casecast.sources import files
+from casecast.sources import files, tables
 from casecast.sources.stores import forecast_table
-from casecast.sources.tables import KeyedTable, Table, read_table_or_parquet
+from casecast.sources.tables import KeyedTable, OverlappingWrite, Table, read_table_or_parquet
 from tests.building import frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_metric
 
 SCHEMA = "name string, amount int"
 
@@ -88,7 +89,7 @@ def test_the_last_of_many_upserts_wins_in_every_partition_and_they_share_a_scan(
         table.upsert(frame([("A", "AAA", yr, float(value)) for yr in years], STORED_FORECASTS))
     assert_rows(table.read().select("yr", "predicted_cases"), [(2025, 0.0), (2026, 3.0), (2027, 1.0)])
     table.read().explain()
-    assert capsys.readouterr().out.count("FileScan") == 2
+    assert set(re.findall(r"FileIndex\((\d+) paths", capsys.readouterr().out)) == {"1", "3"}
 
 
 def test_appending_and_replacing(spark, at):
@@ -122,3 +123,37 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     rows = files.materialize(frame([("a", 1)], SCHEMA), "test")
     assert_rows(rows, [("a", 1)])
     assert all(files.shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
+
+
+def test_a_write_that_another_has_overtaken_raises(spark, at, table):
+    table.upsert(frame([("a", 1)], SCHEMA))
+    other = KeyedTable(spark, at("table"), SCHEMA, key=["name"])
+    with pytest.raises(OverlappingWrite):
+        table.upsert(frame([("b", 2)], SCHEMA), before_commit=other.compact)
+    table.upsert(frame([("b", 2)], SCHEMA))
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+
+@pytest.fixture
+def large(spark, at):
+    table = forecast_table(spark, at("forecasts"))
+    table.replace(spark.range(0, 100_000, 1, 2).selectExpr("string(id) entity", "'X' code", "2026 yr", "1d predicted_cases"))
+    return table
+
+
+@pytest.mark.parametrize("broadcast_bytes", [tables.MAX_BROADCAST_BYTES, 0])
+def test_only_large_upserts_make_a_read_shuffle_the_snapshot(large, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    large.upsert(frame([("7", "X", 2026, 3.0), ("new", "X", 2026, 1.0)], STORED_FORECASTS))
+    total = large.read().groupBy().sum("predicted_cases")
+    assert total.collect()[0][0] == 100_003
+    assert (plan_metric(total, "Exchange", "shuffleRecordsWritten") < 20) == (broadcast_bytes > 0)
+
+
+def test_few_keys_and_few_changes_read_a_small_part_of_the_table(large):
+    known, change = large.state(), frame([("7", "X", 2026, 3.0)], STORED_FORECASTS)
+    large.upsert(change)
+    for part in (large.read(keys=change), large.changed_buckets(known.__eq__)):
+        assert max(row.predicted_cases for row in part.collect()) == 3
+        assert 0 < plan_metric(part, "Scan parquet", "numOutputRows") < 5_000
+    assert large.changed_buckets(lambda state: False) is None

@@ -81,3 +81,28 @@ def test_loading_history_replaces_whole_keys_and_can_be_repeated(spark, at):
     for _ in range(2):
         ingest.load_history(spark, at("uploads"), at("history"))
         assert_rows(table.read(), expected)
+
+
+def test_a_load_writes_only_its_own_rows(spark, at):
+    table = history_table(spark, at("history"))
+    table.replace(frame([(f"P{n}", "XXX", 1990, "1") for n in range(500)], CASE_HISTORY))
+    upload(at("uploads"), "1.csv", "P7,XXX,1990,2")
+    ingest.load_history(spark, at("uploads"), at("history"))
+    assert [spark.read.parquet(folder).count() for folder in table.versions.current()] == [500, 1]
+    assert_rows(table.read().groupBy("cases").count(), [("1", 499), ("2", 1)])
+
+
+def test_an_upload_may_have_any_name(spark, at):
+    names = ["Мир" * 40 + ".csv", "a/b=%2F *+~.1", "_hidden", ""]
+    restore_uploads(frame([(name, 2, "A,AAA,1990,1") for name in names], CSV_LINES), at("uploads"))
+    assert_rows(read_uploads(spark, at("uploads")).select("file_name", "yr"), [(name, 1990) for name in names])
+
+
+def test_publishing_by_header_counts_the_rejected_lines_of_each_file(spark, at, caplog):
+    upload(at("uploads"), "a.csv", "1990,A,x", "1990,A", header="Year,Entity,Note")
+    upload(at("uploads"), "b.csv", "BBB", header="Code")
+    counts = ingest.publish_by_header(spark, at("uploads"), at("topic"), at("quarantine"))
+    assert_rows(counts, [("a.csv", 1, 1), ("b.csv", 1, 0)])
+    published = decode(open_topic(spark, at("topic")).read()).select("entity", "code", "yr")
+    assert_rows(published, [("A", None, 1990), (None, "BBB", None)])
+    assert "1 lines do not fit their header" in caplog.text
