@@ -28,7 +28,7 @@ LOCATIONS = {
     "source": "plain Parquet files with the table's columns, or cassandra://host:port/keyspace/table",
     "target": "cassandra://host:port/keyspace/table",
     "table": "any table, or the dashboard's folder",
-    "forecasts": "the forecast table",
+    "forecasts": "the forecast table; the forecast job and all readers also take cassandra://host:port/keyspace/table",
     "history": "the history table",
     "models": "table of every series' line and status",
     "rejects": "table of writes with an incomplete key",
@@ -94,6 +94,11 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.publish_uploads(spark, args.uploads, args.topic)
 
 
+def _publish_by_header(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish CSV files of any layout, each column under its name, and count the rejected lines per file."""
+    _deliver(ingest.publish_by_header(spark, args.uploads, args.topic, args.quarantine), args)
+
+
 def _load_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the uploaded CSV files into the history table."""
     ingest.load_history(spark, args.uploads, args.history)
@@ -184,6 +189,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 COMMANDS = {
     "audit": (_audit, "uploads quarantine --output"),
     "publish": (_publish, "uploads topic"),
+    "publish-by-header": (_publish_by_header, "uploads topic quarantine --output"),
     "load-history": (_load_history, "uploads history"),
     "forecast": (
         _forecast,

@@ -37,6 +37,7 @@ def _panel_builders(forecasts: DataFrame, history: DataFrame) -> dict[str, Calla
         log.warning("there is no history of the leading places, so the top 20 is skipped")
     else:
         builders["top20"] = partial(panels.compare_top, forecasts, history)
+        builders["top20_table"] = lambda: panels.comparison_table(panels.compare_top(forecasts, history))
     return builders
 
 

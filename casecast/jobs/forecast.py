@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.models import line
-from casecast.models.ensemble import FORECASTERS, forecast_by_consensus
+from casecast.models.ensemble import FORECASTERS, forecast_by_consensus, sound
 from casecast.models.holdout import Holdout, fit_and_test
 from casecast.operators.series import current_points
-from casecast.schemas import SERIES, TARGET_YEAR
+from casecast.schemas import SERIES, SERIES_YEAR, TARGET_YEAR
+from casecast.sources import cassandra
+from casecast.sources.files import materialize
 from casecast.sources.messages import decode, decode_leniently
 from casecast.sources.stores import forecast_table, model_table, written_now
+from casecast.sources.tables import KeyedTable
 from casecast.sources.topic import open_topic
 from casecast.streaming.runner import cached, start_stream
 
@@ -20,6 +23,9 @@ log = logging.getLogger(__name__)
 
 MODELS = FORECASTERS | {"consensus": forecast_by_consensus}
 
+# Forecasts that differ by less than this share, as the order of summing makes them, count as the same.
+SAME_FORECAST = 1e-9
+
 
 def _reports(messages: DataFrame, lenient: bool = False) -> DataFrame:
     return decode_leniently(messages) if lenient else decode(messages).where("NOT malformed")
@@ -31,6 +37,17 @@ def _log_statuses(models: DataFrame, location: str) -> None:
         log.log(level, "%d series have the status %s; they are listed in %s", n_series, status, location)
 
 
+def _upsert_changes(table: KeyedTable, forecasts: DataFrame, before_commit: Callable[[], None] | None = None) -> None:
+    """Write only the forecasts that an earlier run has not written already."""
+    written = table.read().where(F.col("written_at").isNotNull())
+    earlier = written.select(*SERIES_YEAR, F.col("predicted_cases").alias("earlier"))
+    is_same = F.abs(F.col("predicted_cases") - F.col("earlier")) <= SAME_FORECAST * (1 + F.col("predicted_cases"))
+    same_key = [forecasts[name].eqNullSafe(earlier[name]) for name in SERIES_YEAR]
+    changes = materialize(forecasts.join(earlier, [*same_key, is_same], "anti"), "changes")
+    if not (changes.isEmpty() and table.versions.exist()):
+        table.upsert(written_now(changes), before_commit=before_commit)
+
+
 def run_forecast(
     spark: SparkSession,
     topic: str,
@@ -45,9 +62,11 @@ def run_forecast(
 ) -> None:
     """Fit and test a line per series over the whole topic, and upsert its forecasts for ``years``.
 
-    The table at ``models`` is replaced by a row per series, which tells its scores or why it could not be
-    fitted. An empty topic writes nothing. The forecasts take effect all at once, after ``before_commit`` has
-    had the chance to call the run off by raising; a run that stopped anywhere is simply started again.
+    ``forecasts`` is a forecast table, which gets the forecasts that changed, or a ``cassandra://`` address, which is
+    sent this run's forecasts and nothing else. The table at ``models`` is replaced by a row per series, which tells
+    its scores or why it could not be fitted. An empty topic writes nothing. In a forecast table the forecasts take
+    effect all at once, after ``before_commit`` has had the chance to call the run off by raising. A run that stopped
+    anywhere is simply started again.
     """
     messages = open_topic(spark, topic).read()
     if messages.isEmpty():
@@ -58,7 +77,10 @@ def run_forecast(
     saved.replace(fit_and_test(reports, holdout, keys) if holdout.share else line.fit_lines(reports, keys))
     fitted = saved.read()
     _log_statuses(fitted, models)
-    forecast_table(spark, forecasts).upsert(written_now(line.forecast(fitted, years)), before_commit=before_commit)
+    if forecasts.startswith(cassandra.PREFIX):
+        cassandra.write_forecasts(line.forecast(fitted, years), forecasts)
+    else:
+        _upsert_changes(forecast_table(spark, forecasts), line.forecast(fitted, years), before_commit)
 
 
 def forecast_with(spark: SparkSession, model: str, topic: str, forecasts: str, year: int = TARGET_YEAR) -> None:
@@ -67,8 +89,8 @@ def forecast_with(spark: SparkSession, model: str, topic: str, forecasts: str, y
     A series that is too short for the model keeps the forecast that it has.
     """
     points = current_points(_reports(open_topic(spark, topic).read()), arrival="msg_offset")
-    predicted = MODELS[model](points, year).select(*SERIES, F.lit(year).alias("yr"), "predicted_cases")
-    forecast_table(spark, forecasts).upsert(written_now(predicted))
+    predicted = sound(MODELS[model](points, year)).select(*SERIES, F.lit(year).alias("yr"), "predicted_cases")
+    _upsert_changes(forecast_table(spark, forecasts), predicted)
 
 
 def update_forecast(

@@ -1,9 +1,11 @@
 """Forecasts and history in Cassandra, at ``cassandra://host:port[,host:port]/keyspace/table[?option=value]``.
 
 This needs the Spark Cassandra Connector on the class path. It reads by token range and writes from every task, and
-the options after the question mark go to it unchanged.
+the options after the question mark go to it unchanged. Only ``dry_run=<folder>`` is ours: with it, a write leaves
+in that folder the batches that it would have sent, and needs neither connector nor server.
 """
 
+import logging
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,12 @@ from pyspark.sql import functions as F
 
 from casecast.schemas import RECORD_FIELDS, SERIES
 
+log = logging.getLogger(__name__)
+
 PREFIX = "cassandra://"
 FORMAT = "org.apache.spark.sql.cassandra"
+BATCH_ROWS_OPTION = "spark.cassandra.output.batch.size.rows"
+BATCH_ROWS = 20
 
 
 def connector_options(location: str) -> dict[str, str]:
@@ -32,9 +38,18 @@ def read_forecasts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_forecasts(forecasts: DataFrame, location: str) -> None:
-    """Upsert forecasts into such a table. Rows take effect one by one; a write that failed is simply repeated."""
+    """Upsert forecasts into such a table by column name, in small batches. A write that failed is simply repeated."""
     rows = forecasts.select(*SERIES, F.col("yr").alias("year"), "predicted_cases")
-    rows.write.save(format=FORMAT, mode="append", **connector_options(location))
+    options = {BATCH_ROWS_OPTION: str(BATCH_ROWS)} | connector_options(location)
+    try:
+        if "dry_run" in options:
+            batch_no = F.call_function("div", F.monotonically_increasing_id(), F.lit(int(options[BATCH_ROWS_OPTION])))
+            rows.withColumn("batch_no", batch_no).write.parquet(options["dry_run"], mode="append")
+        else:
+            rows.write.save(format=FORMAT, mode="append", **options)
+    except Exception:
+        log.error("the write to %s.%s failed; some rows may have arrived", options["keyspace"], options["table"])
+        raise
 
 
 def read_history(spark: SparkSession, location: str) -> DataFrame:

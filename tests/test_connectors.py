@@ -61,3 +61,19 @@ def test_an_option_in_the_location_cuts_a_backlog_into_batches(spark, at):
     table = forecast_table(spark, at("forecasts"))
     assert len(table.versions.current()) == 3
     assert_rows(table.read().select("n_years", "predicted_cases"), [(3, 6.0)])
+
+
+def test_the_forecast_job_sends_cassandra_its_own_rows_in_small_batches(spark, at):
+    send(at("topic"), [(f"P{n}", "XXX", yr, n) for n in range(45) for yr in (2023, 2024)])
+    for option in (f"path={at('served')}", f"dry_run={at('recorded')}"):
+        main(["forecast", at("topic"), f"cassandra://one/health/forecasts?{option}", at("models"), "--holdout", "0"])
+    assert_rows(spark.read.parquet(at("served")), [(f"P{n}", "XXX", 2026, float(n)) for n in range(45)])
+    sizes = [size for _, size in spark.read.parquet(at("recorded")).groupBy("batch_no").count().collect()]
+    assert sum(sizes) == 45 and max(sizes) <= 20
+
+
+def test_a_failed_write_to_cassandra_is_reported(at, caplog):
+    failing = frame([("A", "AAA", 2026, 1.0)], STORED_FORECASTS).where("raise_error('timed out') IS NULL")
+    with pytest.raises(Exception, match="timed out"):
+        cassandra.write_forecasts(failing, f"cassandra://one/health/forecasts?path={at('served')}")
+    assert "the write to health.forecasts failed" in caplog.text

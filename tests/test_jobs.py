@@ -36,6 +36,7 @@ def test_forecast_job_upserts_reports_faults_and_can_be_repeated(spark, at, fore
     for _ in range(2):
         run_forecast(spark, at("topic"), at("forecasts"), at("models"), years=[2026, 2030])
         assert_rows(forecasts(), [("A", "AAA", 2026, 52.0), ("A", "AAA", 2030, 60.0), *STORED[1:]])
+        assert len(forecast_table(spark, at("forecasts")).versions.current()) == 2
     statuses = model_table(spark, at("models")).read().select("entity", "status")
     assert_rows(statuses, [("A", "ok"), ("Single", "insufficient_rows")])
     assert "1 series have the status insufficient_rows" in caplog.text
@@ -117,7 +118,8 @@ def test_written_panels_hold_what_the_charts_need(refresh):
     assert_rows(top, [(1, "B", 14.0, 50.0, "50.0%"), (2, "A", 4.0, -75.0, "-75.0%")])
     assert_rows(written["map"].select("code", "scale_max", "shade"), [("AAA", 20.0, 0.05), ("BBB", 20.0, 1.0)])
     assert_rows(written["headline"].select("total_text", "top_text"), [("22", "B (21)")])
-    assert set(written) == {"headline", "options", "series", "histogram", "map", "top20"}
+    assert_rows(written["top20_table"], [(1, "B", "21", 2020, "14", "50.0%"), (2, "A", "1", 2019, "4", "-75.0%")])
+    assert set(written) == {"headline", "options", "series", "histogram", "map", "top20", "top20_table"}
 
 
 def test_panels_without_input_are_skipped_and_no_old_ones_remain(refresh, caplog):
