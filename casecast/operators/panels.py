@@ -105,7 +105,8 @@ def comparison_table(comparison: DataFrame) -> DataFrame:
     ).orderBy("rank_no")
 
 
-def _shade(value: str) -> Column:
+def shade(value: str) -> Column:
+    """From 0 to 1: how far a value reaches towards the column ``scale_max``."""
     return F.try_divide(F.least(value, "scale_max"), "scale_max")
 
 
@@ -113,7 +114,7 @@ def map_rows(forecasts: DataFrame, quantile: float = SCALE_QUANTILE) -> DataFram
     """The forecasts with a country code, shaded up to a quantile so that a few giants do not pale the rest."""
     mapped = on_the_map(forecasts).select("code", "entity", "yr", "predicted_cases")
     limit = exact_quantile(mapped, "predicted_cases", quantile, "scale_max").scalar()
-    return mapped.withColumn("scale_max", limit).withColumn("shade", _shade("predicted_cases"))
+    return mapped.withColumn("scale_max", limit).withColumn("shade", shade("predicted_cases"))
 
 
 def country_rows(forecasts: DataFrame, quantile: float = SCALE_QUANTILE) -> DataFrame:
@@ -129,7 +130,7 @@ def country_rows(forecasts: DataFrame, quantile: float = SCALE_QUANTILE) -> Data
             leader("predicted_cases").alias("top_entity"),
         )
         .withColumn("scale_max", limit)
-        .withColumn("shade", _shade("total_cases"))
+        .withColumn("shade", shade("total_cases"))
     )
 
 

@@ -5,13 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casecast.plans import analysis, dashboard, estimates, ingest, models, quality, runs, streams, trends
+from casecast.plans import analysis, dashboard, estimates, ingest, models, quality, regions, runs, streams, trends
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: member
-    for module in (ingest, quality, trends, models, runs, dashboard, analysis, estimates, streams)
+    for module in (ingest, quality, trends, models, runs, dashboard, analysis, regions, estimates, streams)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

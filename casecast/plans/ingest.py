@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from casecast.jobs import ingest
 from casecast.operators import quality
 from casecast.plans.inputs import topic_messages
-from casecast.plans.shared_sql import CLEAN_CODE, DECODED, RECORDS, RECOVERED
+from casecast.plans.shared_sql import CLEAN_CODE, DECODED, RECORDS, RECOVERED, whole_number
 from casecast.schemas import CASES_FIELD, SERIES_YEAR
 from casecast.sources import messages
 from casecast.sources.dataset import load
 from casecast.sources.files import scratch_folder
 from casecast.sources.stores import history_table
 from casecast.sources.topic import open_topic
-from casecast.sources.uploads import restore_uploads
+from casecast.sources.uploads import restore_uploads, restore_with_own_headers
 
 
 def publish_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,41 @@ FROM records
 """
 
 
+def publish_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish CSV files of any layout by their header names; every message on the topic and every rejected line."""
+    work = scratch_folder(spark, "publish")
+    restore_with_own_headers(load(spark, data_dir, "csv_lines"), f"{work}/uploads")
+    ingest.publish_by_header(spark, f"{work}/uploads", f"{work}/topic", f"{work}/quarantine")
+    published = messages.decode(open_topic(spark, f"{work}/topic").read()).select(
+        F.col("origin").alias("file_name"), *SERIES_YEAR, "cases", F.col("payload").cast("string").alias("message")
+    )
+    return published.unionByName(spark.read.parquet(f"{work}/quarantine"), allowMissingColumns=True)
+
+
+PUBLISH_CSV_BY_HEADER_SQL = f"""
+WITH {RECORDS.replace("|| line_text", "|| if(line_no = 1, ltrim(line_text, chr(65279)), line_text)")},
+headers AS (
+    SELECT file_name, [coalesce(field, '') FOR field IN fields] AS names
+    FROM split_lines WHERE line_no = 1 AND ltrim(line_text, chr(65279)) <> ''
+),
+lines AS (
+    SELECT file_name, line_text, names, if(len(fields) = len(names), fields, NULL) AS cells
+    FROM split_lines LEFT JOIN headers USING (file_name) WHERE line_no > 1 AND line_text <> ''
+)
+SELECT file_name, cells[list_position(names, 'Entity')] AS entity, cells[list_position(names, 'Code')] AS code,
+       {whole_number("cells[list_position(names, 'Year')]")} AS yr,
+       {whole_number(f"cells[list_position(names, '{CASES_FIELD}')]")} AS cases,
+       CASE WHEN cells IS NOT NULL THEN '{{' || array_to_string([
+           to_json(names[place]) || ':' || coalesce(
+               if(names[place] IN ('Year', '{CASES_FIELD}'), to_json({whole_number("cells[place]")}),
+                  to_json(cells[place])), 'null')
+           FOR place IN range(1, len(names) + 1) IF list_position(names, names[place]) = place
+       ], ',') || '}}' END AS message,
+       if(cells IS NULL, line_text, NULL) AS rejected_text
+FROM lines
+"""
+
+
 def load_history_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded CSV files into a copy of the history table; that table afterwards."""
     work = scratch_folder(spark, "history")

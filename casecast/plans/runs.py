@@ -1,6 +1,7 @@
 """Queries that run the forecast jobs or follow their writes. Jobs work on a copy of the stored forecasts."""
 
 import logging
+from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from casecast.plans import shared_sql as sql
 from casecast.plans.inputs import topic_messages
 from casecast.schemas import SERIES, SERIES_YEAR, TARGET_YEAR
 from casecast.sources.dataset import load, locate
-from casecast.sources.files import scratch_folder
+from casecast.sources.files import make_folder, scratch_folder
 from casecast.sources.stores import forecast_table, model_table
 from casecast.sources.uploads import restore_uploads
 from casecast.streaming.replay import Replay
@@ -45,6 +46,24 @@ def forecast_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested.select(*SERIES, F.lit(TARGET_YEAR).alias("yr"), "n_rows", "held_years", predicted, "rmse", "r2")
 
 
+def forecast_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the forecast job against a database, as a dry run; the rows it is sent, and which replace a stored one."""
+    work = scratch_folder(spark, "database")
+    make_folder(spark, f"{work}/sent")
+    address = f"cassandra://localhost:9042/cases/forecasts?{urlencode({'dry_run': f'{work}/sent'})}"
+    run_forecast(spark, locate(data_dir, "topic_messages"), address, f"{work}/models", holdout=Holdout(share=0))
+    sent = spark.read.schema("entity string, code string, year int, predicted_cases double").parquet(f"{work}/sent")
+    stored = load(spark, data_dir, "stored_forecasts").select(*SERIES_YEAR, F.lit(True).alias("replaced"))
+    return sent.withColumnRenamed("year", "yr").join(stored, list(SERIES_YEAR), "left").fillna({"replaced": False})
+
+
+FORECAST_TO_DATABASE_SQL = f"""
+WITH {KEYED_MESSAGES},
+fresh AS (SELECT entity, code, 2026 AS yr, {sql.CLIPPED_2026} AS predicted_cases FROM {sql.fitted_lines("keyed")})
+SELECT fresh.*, old.yr IS NOT NULL AS replaced FROM fresh LEFT JOIN stored_forecasts AS old USING (entity, code, yr)
+"""
+
+
 def forecast_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the forecast job while it stores and start it again; the forecast table afterwards."""
     work = scratch_folder(spark, "resume")

@@ -19,7 +19,8 @@ def percent_change(new: str, old: str) -> str:
     return f"CASE WHEN {old} = 0 THEN 0 * {new} ELSE 100 * ({new} - {old}) / {old} END"
 
 
-def _whole_number(text: str) -> str:
+def whole_number(text: str) -> str:
+    """The 32-bit integer that a CSV field spells, or null."""
     return rf"try_cast(regexp_extract(replace({text}, ',', ''), '^([+-]?[0-9]+)(\.0)?$', 1) AS INTEGER)"
 
 
@@ -41,7 +42,7 @@ split_lines AS (
 ),
 records AS (
     SELECT file_name, line_no, fields[1] AS entity, fields[2] AS code,
-           {_whole_number("fields[3]")} AS yr, {_whole_number("fields[4]")} AS cases
+           {whole_number("fields[3]")} AS yr, {whole_number("fields[4]")} AS cases
     FROM split_lines WHERE line_no > 1 AND len(fields) = 4
 )"""
 

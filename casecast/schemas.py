@@ -21,3 +21,6 @@ CASE_HISTORY = "entity string, code string, yr int, cases string"
 STORED_FORECASTS = "entity string, code string, yr int, predicted_cases double"
 FORECAST_WRITES = f"write_id bigint, run_id bigint, written_at timestamp_ntz, {STORED_FORECASTS}"
 VIEW_REQUESTS = "request_id bigint, entities array<string>, from_yr int, to_yr int"
+REGION_MEMBERS = "region string, entity string, code string"
+REGION_CASES = "office_id bigint, region string, yr int, cases bigint"
+POPULATIONS = "entity string, yr int, population bigint"

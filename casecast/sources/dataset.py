@@ -12,6 +12,9 @@ TABLES = {
     "stored_forecasts": schemas.STORED_FORECASTS,
     "forecast_writes": schemas.FORECAST_WRITES,
     "view_requests": schemas.VIEW_REQUESTS,
+    "region_members": schemas.REGION_MEMBERS,
+    "region_cases": schemas.REGION_CASES,
+    "populations": schemas.POPULATIONS,
 }
 
 

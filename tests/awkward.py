@@ -18,6 +18,7 @@ from casecast.sources.dataset import TABLES, locate
 from tests.building import arrow_table
 
 INT_MAX = 2**31 - 1
+REGIONS = ["North", "Silent", None]
 HOT = ("Hotland", "HOT")
 SERIES = [
     ("Alba", "ALB"),
@@ -149,6 +150,17 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "stored_forecasts": [*stored, ("Undated", "UND", 2026, 6000.0)],
         "forecast_writes": _forecast_writes(draw),
         "view_requests": [(number, chosen, *draw.choices(bounds, k=2)) for number, chosen in enumerate(lists)],
+        "region_members": [(region, *key) for key in [*SERIES, HOT, HOT] for region in ("All", draw.choice(REGIONS))],
+        "region_cases": [
+            (office, region, yr, draw.choice([None, 0, 900, 5000, 2**32]))
+            for office, region in enumerate(["All", "All", "North", "Memberless"])
+            for yr in range(2015, 2025)
+        ],
+        "populations": [
+            (entity, yr, draw.choice([None, 0, -1, 1000, 52_300, 2**33]))
+            for entity in sorted({entity for entity, _ in keys})[1:]
+            for yr in draw.sample(range(2000, 2031), 20)
+        ],
     }
 
 
