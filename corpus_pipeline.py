@@ -5,11 +5,14 @@ folder supplies the labels and the benchmark. All stages but the last return the
 their operators say what becomes of nulls, empty texts and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.llm import decontamination, jaccard_join, mixing, queries, sharding, toxicity
 from casecast.llm.tables import load
+from casecast.session import build_session
 from casecast.sources.files import materialize
 
 
@@ -49,8 +52,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data folder's documents. Each result is written to the shared folder and read from there."""
+    """Apply all stages to a data folder's documents. Each result is written to the shared folder and read back."""
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write its shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("shards", help="new folder for the shards")
+    args = parser.parse_args()
+    sharding.write_shards(run(build_session(), args.data_dir), args.shards)
+
+
+if __name__ == "__main__":
+    main()
