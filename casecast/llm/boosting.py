@@ -16,7 +16,7 @@ RIDGE = 1.0
 
 
 class Tree(NamedTuple):
-    """Each level asks whether a feature exceeds a value. The answers are the bits of the leaf's number, lowest first."""
+    """Each level asks whether a feature exceeds a value. The answers are the leaf's bits, lowest first."""
 
     questions: list[tuple[str, int]]
     leaves: list[float]

@@ -78,7 +78,10 @@ def _index_partition(sets: Shingles, items: np.ndarray, settings: SearchSettings
 
 
 def _index(items: pa.Table, settings: SearchSettings) -> SimpleNamespace:
-    """The items' sets of shingles, and a partition for every doubling of their sizes."""
+    """The items' sets of shingles, and a partition for every doubling of their sizes.
+
+    It is made of standard types only, because executors must unpickle a broadcast without a copy of this package.
+    """
     sets = distinct(settings.shingles(items["text"].combine_chunks()))
     _, size_class = np.frexp(sets.counts)
     classes = np.unique(size_class[sets.counts > 0])

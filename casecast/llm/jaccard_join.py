@@ -110,7 +110,8 @@ def _bucket_members(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 def _blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each text's ``block``. Texts with the same leader share one, or as many as their load calls for."""
     homes = members.groupBy("document").agg(F.min("leader").alias("leader"), F.max("load").alias("load"))
-    needed, for_all_tasks = F.sum("load") / settings.block_shingles, math.sqrt(2 * shuffle_partitions(members.sparkSession))
+    needed = F.sum("load") / settings.block_shingles
+    for_all_tasks = math.sqrt(2 * shuffle_partitions(members.sparkSession))
     n_parts = F.greatest(needed, F.least(needed * FINEST_SPLIT, F.lit(for_all_tasks)))
     parts = homes.groupBy("leader").agg(F.ceil(n_parts).alias("n_parts"))
     block = F.xxhash64("leader", F.pmod(F.hash("document"), "n_parts"))
@@ -168,8 +169,8 @@ def _classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     rows = materialize(_sketch(documents, settings), "sketches")
     worded = rows.where(F.col("fingerprint").isNotNull())
     shared = (F.first(name).alias(name) for name in ("n_shingles", "sketch", "buckets"))
-    texts = worded.groupBy("fingerprint").agg(F.min("document").alias("document"), F.count("*").alias("n_copies"), *shared)
-    texts = materialize(texts, "texts")
+    copies = [F.min("document").alias("document"), F.count("*").alias("n_copies")]
+    texts = materialize(worded.groupBy("fingerprint").agg(*copies, *shared), "texts")
 
     members = materialize(_bucket_members(texts, settings), "members")
     tiles = _tiles(members, materialize(_blocks(members, settings), "blocks"))

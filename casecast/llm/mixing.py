@@ -62,7 +62,7 @@ def cycled_weights(documents: DataFrame, cycle: list[float]) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFrame:
-    """Share out the tokens by weight. What a source cannot give within its passes goes to the others, again by weight."""
+    """Share out the tokens by weight. What a source cannot give within its passes is shared out again."""
     limit = F.col("source_size") * max_epochs
     per_weight = 0.0
     while True:
@@ -171,7 +171,8 @@ def mix_sources(
     packed = materialize(running_totals(sized, order, {"stop": F.col("size")}, ["origin"]).drop("stop_total"), "packed")
 
     weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
-    amounts = sized.select("origin", "size", F.lit(0.0).alias("weight")).union(weights.select(_origin(), F.lit(0), weight))
+    weighed = weights.select(_origin(), F.lit(0).alias("size"), weight.alias("weight"))
+    amounts = weighed.union(sized.select("origin", "size", F.lit(0.0)))
     totals = amounts.groupBy("origin").agg(F.sum("size").alias("source_size"), F.sum("weight").alias("weight"))
     sources = _with_targets(materialize(totals, "sources"), volume, max_epochs)
 
@@ -236,7 +237,5 @@ def mixed_documents(mix: Mix, documents: DataFrame) -> DataFrame:
     text = F.col("row.text")
     spaced_words = matches(text, rf"{WORD}[\x20\x09-\x0D]*")
     taken_text = F.when(F.col("taken") == F.col("size"), text).otherwise(bind(spaced_words, excerpt))
-    return (
-        _with_rows(passes.join(mix.documents, PACKED_ROW), documents)
-        .select(F.inline(F.array(F.col("row").withField("text", taken_text))))
-    )
+    rows = _with_rows(passes.join(mix.documents, PACKED_ROW), documents)
+    return rows.select(F.inline(F.array(F.col("row").withField("text", taken_text))))

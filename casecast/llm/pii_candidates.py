@@ -99,7 +99,11 @@ GENERATORS = (
         needs=r"[(\[{@]| [Dd][Oo][Tt] ",
     ),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])", needs=":"),
-    Generator("card", "(?<![0-9])[0-9]{4}([ ./-]?)(?:[0-9]{4}\\1[0-9]{4}\\1[0-9]{4}|[0-9]{6}\\1[0-9]{5})(?![0-9])", is_card_number),
+    Generator(
+        "card",
+        r"(?<![0-9])[0-9]{4}([ ./-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])",
+        is_card_number,
+    ),
     Generator(
         "phone",
         r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ ./-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
@@ -156,6 +160,7 @@ def candidates(documents: DataFrame) -> DataFrame:
     spans that pass a strict generator's check.
     """
     span = F.col("span")
+    checks = _by_generator(lambda generator: generator.check(span) if generator.check else F.lit(True))
     so_far = Window.partitionBy("document", "generator").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     return (
         _proposals(documents)
@@ -164,7 +169,7 @@ def candidates(documents: DataFrame) -> DataFrame:
         .withColumns({"end": F.sum("chars").over(so_far), "end_byte": F.sum("bytes").over(so_far)})
         .withColumns({"start": F.col("end") - F.length(span), "start_byte": F.col("end_byte") - F.octet_length(span)})
         .withColumn("kind", _by_generator(lambda generator: F.lit(generator.kind)))
-        .withColumn("checks", _by_generator(lambda generator: generator.check(span) if generator.check else F.lit(True)))
+        .withColumn("checks", checks)
         .withColumn("by_rule", F.col("checks") & _by_generator(lambda generator: F.lit(generator.strict)))
         .drop("number", "chars", "bytes")
     )

@@ -27,9 +27,9 @@ EVIDENT = {
     "email": ["?????.##@??????.com", "???? [at] ????? [dot] org", "??????(at)????.net", "????? at ?????? dot com"],
     "ip": ["1##.%#.1##.%#", "2~~~:~~~:~~~~::~~~~:~~~", "2~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~", "fe80::~~~:~~~~"],
     "card": ["4##############!", "###############!", "5### #### #### ###!", "4###.####.####.###!", "37##-######-####!"],
-    "phone": ["+1 (###) ###-####", "+%# ### #######", "(%##) %##-####", "%##-%##-####", "%##.%##.####", "0%# #### ####"],
+    "phone": ["+1 (###) ###-####", "+%# ### #######", "(%##) %##-####", "%##-%##-####", "%##.%##.####", "0%# ### ####"],
     "ssn": ["%##-##-####"],
-    "iban": ["DE=##################", "GB= ^^^^ #### #### #### ##", "FR= #### #### #### #### #### ###", "NL=^^^^##########"],
+    "iban": ["DE=" + "#" * 18, "GB= ^^^^ #### #### #### ##", "FR= #### #### #### #### #### ###", "NL=^^^^##########"],
     "secret": ["??_????_#***********************", "???_#***********************************"],
 }
 
@@ -87,7 +87,8 @@ def _fill(template: Column) -> Column:
 
     def with_check(value: Column) -> Column:
         def first_valid(mark: str, width: int, is_valid) -> Column:
-            tries = F.transform(F.sequence(F.lit(0), F.lit(10**width - 1)), lambda n: F.lpad(n.cast("string"), width, "0"))
+            numbers = F.sequence(F.lit(0), F.lit(10**width - 1))
+            tries = F.transform(numbers, lambda number: F.lpad(number.cast("string"), width, "0"))
             return F.filter(F.transform(tries, lambda check: F.replace(value, F.lit(mark), check)), is_valid)[0]
 
         luhn, iban = first_valid("!", 1, is_card_number), first_valid("=", 2, is_iban)

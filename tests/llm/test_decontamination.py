@@ -47,7 +47,9 @@ def test_odd_rows():
     documents = with_clashes(documents_of([*rows, (5, f"{prose(1, 400_000)} {item}")]), "containment", "item_id")
     assert_rows(
         flag_leaks(documents, benchmark).select("doc_id", "contaminated", "item_ids", "containment"),
-        [(n, False, [], 0.0) for n in (1, 2, 4)] + [(3, True, [None], 1.0)] + [(n, True, [1], 1.0) for n in (None, None, 5)],
+        [(n, False, [], 0.0) for n in (1, 2, 4)]
+        + [(3, True, [None], 1.0)]
+        + [(n, True, [1], 1.0) for n in (None, None, 5)],
     )
     kept = drop_leaks(documents, benchmark)
     assert (kept.columns, sorted(row.doc_id for row in kept.collect())) == (documents.columns, [1, 2, 4])

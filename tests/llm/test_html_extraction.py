@@ -72,7 +72,9 @@ def test_the_scan_finds_the_best_run(scores):
 
 
 def test_odd_rows(weights):
-    texts = {None: "", "": "", f"<nav>{MENU}</nav>": "", "bare": "bare", "<p>cut <a href='": "cut", "<" * 5 + "!" * 9: "<<<<"}
+    texts = {
+        None: "", "": "", f"<nav>{MENU}</nav>": "", "bare": "bare", "<p>cut <a href='": "cut", "<" * 5 + "!" * 9: "<<<<"
+    }
     texts["<article>" + "<div><p>two words" * 50_000 + "</span>" * 50_000] = "\n".join(["two words"] * 50_000)
     pages = with_clashes(frame([(None, None, page) for page in texts] * 2, TABLES["pages"]), "text", "draw")
     assert_rows(extract_main_text(pages, weights).select("html", "text"), [*texts.items()] * 2)

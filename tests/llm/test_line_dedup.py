@@ -23,7 +23,8 @@ def test_limits_case_and_odd_rows():
     stripped = deduplicate_lines(with_clashes(documents_of(rows), "n_lines", "high", "line"))
     expected = [(n, 3, 1, f"{short}\n{rare}") for n in range(4)]
     expected += [(3, 1, 0, rare), (4, 1, 0, short), (9, 3, 0, f"{LINE}\n\n{LINE}"), (10, 1, 0, LINE.upper())]
-    expected += [(5, 100_000, 50_000, "\n".join(["own"] * 50_000)), (6, 1, 0, ""), (7, 1, 0, "")] + [(None, 1, 1, "")] * 2
+    expected += [(5, 100_000, 50_000, "\n".join(["own"] * 50_000)), (6, 1, 0, ""), (7, 1, 0, "")]
+    expected += [(None, 1, 1, "")] * 2
     assert_rows(stripped.select("doc_id", "n_lines", "n_dropped", "kept_text"), expected)
 
 

@@ -65,7 +65,9 @@ def test_blocks_are_full_mixed_and_the_same_on_any_layout():
     assert [block[:2] for block in blocks] == [divmod(place, 40) for place in range(len(blocks))]
     assert sum(len(block.tokens) != 8 for block in blocks) <= 4
 
-    uses = {source: Counter(word for block in blocks if block.source == source for word in block.tokens) for source in "ab"}
+    uses = {
+        source: Counter(word for block in blocks if block.source == source for word in block.tokens) for source in "ab"
+    }
     assert [uses[source].total() for source in "ab"] == [11_950, 11_950]
     assert (set(uses["a"].values()), len(uses["a"]), set(uses["b"].values())) == ({2, 3}, 5_900, {1})
     per_shard = np.bincount([block.shard for block in blocks if block.source == "a"])[:-1]
@@ -73,11 +75,15 @@ def test_blocks_are_full_mixed_and_the_same_on_any_layout():
 
 
 def test_odd_rows_are_mixed_as_whole_or_partial_documents():
-    rows = [(1, None, "a"), (2, "", "a"), (None, "p  q\n", None), (None, "p  q\n", None), (3, _numbered(3, 50_000), "a")]
+    rows = [
+        (1, None, "a"), (2, "", "a"), (None, "p  q\n", None), (None, "p  q\n", None), (3, _numbered(3, 50_000), "a")
+    ]
     documents = with_clashes(documents_of([*rows, (4, "no weight", "c"), (5, "", "d")]), "stop", "row", "origin")
     mix = mixing.mix_sources(documents, _weights(("a", 1), (None, 1), (None, 8), ("d", 1), ("unused", 1)), volume=0.5)
     used = sorted((row.size, row.target, row.taken) for row in mixing.usage(mix).collect())
-    assert used == [(0, 0, 0), (0, 24_991, 0), (0, 24_991, 0), (2, 0, 0), (2, 12, 6), (2, 12, 6), (50_000, 24_991, 24_991)]
+    assert used == [
+        (0, 0, 0), (0, 24_991, 0), (0, 24_991, 0), (2, 0, 0), (2, 12, 6), (2, 12, 6), (50_000, 24_991, 24_991)
+    ]
 
     mixed = mixing.mixed_documents(mix, documents)
     *whole, excerpt = sorted((row.text for row in mixed.collect()), key=len)

@@ -13,7 +13,9 @@ def test_the_decisions_of_every_stage_take_effect(spark, sample_dir):
     item = load(spark, data_dir, "benchmark").first().text
     # Made up for the test: an insulting text, two copies, a leak, and odd rows.
     rows = [(n, prose(n, 300), "ab"[n % 2]) for n in range(40)]
-    rows += [(50, "You stupid, worthless idiot."), (51, prose(1, 300)), (52, prose(2, 302)), (53, f"{prose(53, 900)} {item}")]
+    rows += [
+        (50, "You stupid, worthless idiot."), (51, prose(1, 300)), (52, prose(2, 302)), (53, f"{prose(53, 900)} {item}")
+    ]
     rows += [(60, None, None), (61, "", "a"), (None, prose(62, 50_000), None), rows[3]]
     docs = with_clashes(documents_of(rows), "score", "class_id", "containment", "taken")
     columns, results = docs.columns, []

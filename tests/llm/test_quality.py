@@ -10,13 +10,17 @@ MEASURES = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_re
 def test_the_query_equals_its_sql_and_keeps_good_documents(spark, sample_dir):
     verdicts = quality_verdicts(spark, sample_dir)
     rows = verdicts.collect()
-    assert_rows([row[: len(MEASURES)] for row in rows], sql_over(TEXT_MEASURES_SQL, load(spark, sample_dir, "documents")))
+    assert_rows(
+        [row[: len(MEASURES)] for row in rows], sql_over(TEXT_MEASURES_SQL, load(spark, sample_dir, "documents"))
+    )
     assert sum(row.kept for row in rows) >= 0.98 * sum(not row.base_failed for row in rows)
     assert not runs_python(verdicts)
 
 
 def test_measures_of_odd_and_long_texts():
-    texts = [None, "", " \n\t\n", "a a a a", "x y z q x y z", "<😀>\n \n<😀>\n \n<😀> ", "a\xa0b\x0bc", prose(1, 60_000) * 2]
+    texts = [
+        None, "", " \n\t\n", "a a a a", "x y z q x y z", "<😀>\n \n<😀>\n \n<😀> ", "a\xa0b\x0bc", prose(1, 60_000) * 2
+    ]
     documents = documents_of(enumerate(texts))
     rows = sorted(map(tuple, apply_quality_rules(documents).select(MEASURES).collect()))
     assert rows[0] == (0, 0, 0, 0, 0, 0, True)

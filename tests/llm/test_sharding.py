@@ -21,7 +21,9 @@ def _shards(rows) -> dict[int, list]:
 def test_the_query_balances_bytes_and_keeps_copies_together(spark, sample_dir):
     placed = by_id(shard_assignments(spark, sample_dir))
     texts = {row.doc_id: row.text.encode() for row in load(spark, sample_dir, "documents").collect()}
-    assert {n: row[1:3] for n, row in placed.items()} == {n: (len(own) + 1, zlib.crc32(own)) for n, own in texts.items()}
+    assert {n: row[1:3] for n, row in placed.items()} == {
+        n: (len(own) + 1, zlib.crc32(own)) for n, own in texts.items()
+    }
     sizes = [sum(row.size for row in own) for own in _shards(placed.values()).values()]
     assert len(sizes) == 16
     assert max(abs(size - sum(sizes) / 16) for size in sizes) <= max(row.size for row in placed.values())

@@ -49,7 +49,9 @@ def test_offending_sentences_are_located_and_joined_by_noisy_or(model):
 
 def test_odd_rows(model):
     long_text = prose(1, 300_000)
-    rows = [(1, None), (2, ""), (3, "?! …"), (None, "grumbo"), (None, "grumbo"), (4, long_text), (5, f"{long_text} grumbo")]
+    rows = [
+        (1, None), (2, ""), (3, "?! …"), (None, "grumbo"), (None, "grumbo"), (4, long_text), (5, f"{long_text} grumbo")
+    ]
     documents = with_clashes(documents_of(rows), "score", "_assessment")
     scored = toxicity.score_toxicity(documents, model).drop("text").collect()
     assert [(row.score, row.sentences) for row in scored if row.doc_id in (1, 2, 3)] == [(0, [])] * 3
