@@ -39,7 +39,8 @@ def publish_by_header(spark: SparkSession, uploads: str, topic: str, quarantine:
     open_topic(spark, topic).publish(lines.where(~is_rejected).select(payload, origin))
     if n_rejected := lines.where(is_rejected).count():
         log.warning("%d lines do not fit their header; they are listed by file in %s", n_rejected, quarantine)
-    return lines.groupBy("file_name").agg(F.count("message").alias("n_published"), F.count_if(is_rejected).alias("n_rejected"))
+    counts = [F.count("message").alias("n_published"), F.count_if(is_rejected).alias("n_rejected")]
+    return lines.groupBy("file_name").agg(*counts)
 
 
 def screen_uploads(lines: DataFrame, quarantine: str) -> DataFrame:

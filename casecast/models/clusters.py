@@ -130,12 +130,14 @@ def cluster_trajectories(
         groups = _groups(series, group, centres)
         means = np.array([own.mean for own in groups])
         if len(means) < len(centres):
-            centres, group = np.vstack([means, _outliers(series, means, len(centres) - len(means), F.lit(1))]), F.lit(-1)
+            farthest = _outliers(series, means, len(centres) - len(means), luck=F.lit(1))
+            centres, group = np.vstack([means, farthest]), F.lit(-1)
         elif sum(own.joined for own in groups) > SETTLED * sum(own.members for own in groups):
             centres, group = means, _nearest(centres).number
         else:
             break
 
-    squares = F.zip_with("shape", F.array(*map(F.lit, centres))[F.col("cluster_no")], lambda own, mean: (own - mean) ** 2)
+    own_centre = F.array(*map(F.lit, centres))[F.col("cluster_no")]
+    squares = F.zip_with("shape", own_centre, lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return series.withColumn("cluster_no", group).select(*SERIES, "cluster_no", distance.alias("distance"))

@@ -49,7 +49,7 @@ def _features() -> list[Column]:
 
 @dataclass(frozen=True)
 class PooledModel:
-    """The learnt weights, or the ``baseline`` to follow. With neither, it predicts the median of the last three years."""
+    """The learnt weights, or the ``baseline`` to follow. With neither, it predicts the median of three years."""
 
     intercept: float = 0.0
     weights: tuple[float, ...] = ()

@@ -34,7 +34,7 @@ def _own_forecasts(points: DataFrame, keys: list[str], year: int, name: str) ->
 def forecast_memberships(
     members: DataFrame, points: DataFrame, region_points: DataFrame, year: int = TARGET_YEAR
 ) -> DataFrame:
-    """Every distinct membership with the member's ``own_cases`` and the ``region_cases``; null where there is no line."""
+    """Every distinct membership with its ``own_cases`` and the ``region_cases``; null where there is no line."""
     regions = _own_forecasts(region_points, ["region"], year, "region_cases")
     listed = materialize(join_lookup(members.distinct(), regions, ["region"], "left"), "memberships")
     series = _own_forecasts(points, list(SERIES), year, "own_cases")
@@ -89,7 +89,9 @@ def reconcile(memberships: DataFrame, tolerance: float = 0.008) -> DataFrame:
     """
     links = memberships.dropna(subset=["own_cases", "region_cases"])
     hot = materialize(hot_keys(links, ["region"]), "hot")
-    members = links.groupBy(*SERIES, "own_cases").agg(F.collect_list(F.struct("region", "region_cases")).alias("regions"))
+    members = links.groupBy(*SERIES, "own_cases").agg(
+        F.collect_list(F.struct("region", "region_cases")).alias("regions")
+    )
     members = members.withColumns({"next_cases": F.col("own_cases"), "next_size": _leeway("own_cases")})
     for steps in count():
         advanced = members.withColumns({"cases": F.col("next_cases"), "size": F.col("next_size")})

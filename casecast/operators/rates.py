@@ -42,7 +42,8 @@ def rate_map(
     joined = join_lookup(mapped, latest, ["entity"], "left")
     rated = materialize(joined.select(*shown, "population_yr", "population", rate), "rates")
     limit = exact_quantile(rated, "rate_per_100k", quantile, "scale_max").scalar()
-    return rated.withColumn("scale_max", limit).withColumn("shade", F.when(not_null("population"), shade("rate_per_100k")))
+    scaled = rated.withColumn("scale_max", limit)
+    return scaled.withColumn("shade", F.when(not_null("population"), shade("rate_per_100k")))
 
 
 def decompose_growth(figures: DataFrame, populations: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def decompose_growth(figures: DataFrame, populations: DataFrame) -> DataFrame:
 
     Each of the changes in population and in rate is weighed by the mean of the other, so they add up to the whole.
     """
-    years = figures.join(_counted(populations), ["entity", "yr"]).withColumn("rate", F.col("cases") / F.col("population"))
+    rate = F.col("cases") / F.col("population")
+    years = figures.join(_counted(populations), ["entity", "yr"]).withColumn("rate", rate)
 
     def change(name: str) -> Column:
         return F.max_by(name, "yr") - F.min_by(name, "yr")
@@ -73,7 +75,8 @@ def decompose_growth(figures: DataFrame, populations: DataFrame) -> DataFrame:
 
 def region_figures(region_cases: DataFrame) -> DataFrame:
     """Per region and year, the sum of the ``cases`` that its offices report."""
-    return region_cases.where(not_null("region", "yr", "cases")).groupBy("region", "yr").agg(F.sum("cases").alias("cases"))
+    reported = region_cases.where(not_null("region", "yr", "cases"))
+    return reported.groupBy("region", "yr").agg(F.sum("cases").alias("cases"))
 
 
 def roll_up(figures: DataFrame, members: DataFrame, populations: DataFrame, region_cases: DataFrame) -> DataFrame:
@@ -81,7 +84,8 @@ def roll_up(figures: DataFrame, members: DataFrame, populations: DataFrame, regi
 
     The rate covers only the members whose population is known for that year, in its cases as in its people.
     """
-    memberships = materialize(members.where(not_null("region", "entity")).select("region", "entity").distinct(), "members")
+    named = members.where(not_null("region", "entity"))
+    memberships = materialize(named.select("region", "entity").distinct(), "members")
     sizes = memberships.groupBy("region").agg(F.count("*").alias("n_members"))
     peopled = figures.join(_counted(populations), ["entity", "yr"], "left")
     totals = (

@@ -52,10 +52,11 @@ def read_by_header(spark: SparkSession, folder: str) -> DataFrame:
     headers = firsts.select("file_path", "header_at", F.when(header != "", split_fields(header)).alias("names"))
     text, names, fields = F.col("line_text"), F.col("names"), F.col("fields")
     fits = F.array_size(names).eqNullSafe(F.size(fields))
+    message = F.when(fits, _message(names, fields)).alias("message")
     return (
         join_lookup(lines.where(text != ""), headers, ["file_path"])
         .where(F.col("counter") != F.col("header_at"))
         # Behind a generator the line is split once, not once per column.
         .withColumn("fields", F.explode(F.array(split_fields(text))))
-        .select("file_name", F.when(fits, _message(names, fields)).alias("message"), F.when(~fits, text).alias("rejected_text"))
+        .select("file_name", message, F.when(~fits, text).alias("rejected_text"))
     )

@@ -181,7 +181,7 @@ class KeyedTable(Table):
         writer.parquet(folder, partitionBy=self.partition_by or None)
 
     def _in_buckets_of(self, keys: DataFrame) -> Column:
-        """A condition for the scan that holds in the buckets of some keys, and everywhere if they are too many to help."""
+        """A condition for the scan that holds in the buckets of some keys, or everywhere if those are many."""
         buckets = [str(row[0]) for row in keys.select(self.bucket()).distinct().collect()] or ["-1"]
         if len(buckets) > N_BUCKETS // 8:
             return F.lit(True)

@@ -50,7 +50,7 @@ def _summary_table(spark: SparkSession, location: str) -> KeyedTable:
 
 
 def _update_summaries(summaries: KeyedTable, current: KeyedTable, year: int) -> None:
-    """Sum up again the buckets that were written to, by anyone, since the state that the summaries are labelled with."""
+    """Sum up again the buckets that were written to, by anyone, since the state that the summaries show."""
     state, changed = current.state(), current.changed_buckets(summaries.versions.include)
     shown = display_forecasts(current.read() if changed is None else changed, year).select("*", current.bucket())
     place = F.row_number().over(Window.partitionBy(BUCKET).orderBy(*greatest_first()))

@@ -116,10 +116,16 @@ def test_kafka_records_carry_payload_and_origin():
 
 def _random_payload(draw: random.Random) -> str:
     """Made up for the test: messages with odd fields, cut off or with junk around them."""
-    values = ["1990", '"1990"', "12.0", "null", "NaN", "3000000000", "[1,{}]", '{"a":1,"a":2}', '[{"b":{"a":1,"a":2},"c":3}]']
-    fields = [("Entity", '"A"'), ("Code", '"B"'), *((name, draw.choice(values)) for name in ("Year", CASES_FIELD, "seal"))]
+    values = [
+        "1990", '"1990"', "12.0", "null", "NaN", "3000000000", "[1,{}]", '{"a":1,"a":2}', '[{"b":{"a":1,"a":2},"c":3}]'
+    ]
+    fields = [
+        ("Entity", '"A"'), ("Code", '"B"'), *((name, draw.choice(values)) for name in ("Year", CASES_FIELD, "seal"))
+    ]
     text = "{" + ",".join(f'"{name}":{value}' for name, value in draw.sample(fields, draw.randint(3, 5))) + "}"
-    junk = [""] * 12 + [" ", ',"x":1', ',"closed":true} junk', ",{}", "{},", "]}", "[", "]", '{}],"parts":[{},', '"', "}"]
+    junk = [""] * 12 + [
+        " ", ',"x":1', ',"closed":true} junk', ",{}", "{},", "]}", "[", "]", '{}],"parts":[{},', '"', "}"
+    ]
     return draw.choice(junk) + text[: draw.choice([None, None, None, draw.randrange(len(text))])] + draw.choice(junk)
 
 

@@ -201,8 +201,8 @@ def test_clusters_are_settled_and_tight(spark, data_dir):
 
 
 def test_rare_shapes_among_very_many_series_get_their_own_groups(spark):
-    series = spark.range(60_000).selectExpr("string(id) AS entity", "'X' AS code", "if(id < 3, 3 + id, id % 3) AS shape")
-    given = series.selectExpr("*", "explode(sequence(2005, 2024)) AS yr").selectExpr("*", "int(yr % 6 = shape) AS cases")
+    series = spark.range(60_000).selectExpr("string(id) entity", "'X' code", "if(id < 3, 3 + id, id % 3) shape")
+    given = series.selectExpr("*", "explode(sequence(2005, 2024)) yr").selectExpr("*", "int(yr % 6 = shape) cases")
     groups = clusters.cluster_trajectories(given).groupBy("cluster_no").agg({"distance": "max", "*": "count"})
     assert_rows(groups.select("count(1)", "max(distance)"), [(1, 0.0), (19_999, 0.0)] * 3)
 

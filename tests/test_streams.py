@@ -220,7 +220,9 @@ def test_a_small_replay_takes_three_batches_and_few_state_stores(spark, at):
 def test_the_ranking_notices_what_others_wrote_between_its_batches(spark, at, writes):
     job = Job(at, serving.start_ranking, writes.stream, at("forecasts"), at("ranking"))
     for number in (1, 2):
-        forecast_table(spark, at("forecasts")).upsert(frame([(f"O{number}", "XXX", 2026, 10.0 * number)], STORED_FORECASTS))
+        forecast_table(spark, at("forecasts")).upsert(
+            frame([(f"O{number}", "XXX", 2026, 10.0 * number)], STORED_FORECASTS)
+        )
         writes.add((number, 1, EARLY, f"P{number}", "XXX", 2026, 1.0))
         job.run()
     ranking = serving.ranking_table(spark, at("ranking")).read()

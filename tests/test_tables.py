@@ -137,7 +137,9 @@ def test_a_write_that_another_has_overtaken_raises(spark, at, table):
 @pytest.fixture
 def large(spark, at):
     table = forecast_table(spark, at("forecasts"))
-    table.replace(spark.range(0, 100_000, 1, 2).selectExpr("string(id) entity", "'X' code", "2026 yr", "1d predicted_cases"))
+    table.replace(
+        spark.range(0, 100_000, 1, 2).selectExpr("string(id) entity", "'X' code", "2026 yr", "1d predicted_cases")
+    )
     return table
 
 

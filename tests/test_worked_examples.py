@@ -15,7 +15,9 @@ MONDAY, TUESDAY, WEDNESDAY = (datetime(2025, 1, day) for day in (6, 7, 8))
 def reported(first_yr: int = 2000, later=(), **series) -> dict:
     """Observations from runs of counts per entity, followed by single reports of entity, year and count."""
     rows = [(entity, *point) for entity, counts in series.items() for point in enumerate(counts, first_yr)]
-    return {"observations": [(n, entity, "X", yr, cases, None) for n, (entity, yr, cases) in enumerate([*rows, *later])]}
+    return {
+        "observations": [(n, entity, "X", yr, cases, None) for n, (entity, yr, cases) in enumerate([*rows, *later])]
+    }
 
 
 def recorded(*rows) -> dict:
@@ -52,14 +54,18 @@ EXAMPLES = {
     ),
     "smoothed_forecast": (
         reported(2020, A=[7] * 5, B=[0, 0, 0, 0, 100], C=[10, 10, 10, 10, -90], D=[0, 0, 0, 0, None, 100], E=[1] * 4),
-        [(entity, "X", 0.2, 0.2, *fit) for entity, fit in zip("ABCD", [(0.0, 7.0), (50.0, 28.0), (50.0, 0.0), (50.0, 22.0)])],
+        [
+            (entity, "X", 0.2, 0.2, *fit) for entity, fit in zip("ABCD", [(0.0, 7.0), (50.0, 28.0), (50.0, 0.0), (50.0, 22.0)])
+        ],
     ),
     "model_selection": (
         reported(2015, A=range(10), B=[0] * 4 + [10] * 6, C=range(9)),
         [("A", "X", "line", 0.0, 0.0, 11.0), ("B", "X", "last", 0.0, 2.8, 10.0)],
     ),
     "forecast_histogram": (
-        stored(*zip("ABCDEF", [2026] * 6, [None, nan, 4.999, 5.0, 95.0, 100.0]), ("Newbury", 2026, 1e3), ("A", 2025, 1e3)),
+        stored(
+            *zip("ABCDEF", [2026] * 6, [None, nan, 4.999, 5.0, 95.0, 100.0]), ("Newbury", 2026, 1e3), ("A", 2025, 1e3)
+        ),
         [(n, 5.0 * n, 5.0 * n + 5, {0: 3, 1: 1, 19: 2}.get(n, 0)) for n in range(20)],
     ),
     "trend_summary": (
@@ -96,10 +102,13 @@ EXAMPLES = {
     ),
     "headlines_after_each_run": (
         stored(("B", 2026, 10.0), ("South (WB)", 2026, 99.0)) | {"forecast_writes": LOG},
-        [(1, 2, 10.0, 5.0, 10.0, "B"), (3, 2, 20.0, 10.0, 10.0, "A")] + [(n, 2, 25.0, 12.5, 15.0, "A") for n in (4, 5, 6)],
+        [(1, 2, 10.0, 5.0, 10.0, "B"), (3, 2, 20.0, 10.0, 10.0, "A")]
+        + [(n, 2, 25.0, 12.5, 15.0, "A") for n in (4, 5, 6)],
     ),
     "yearly_top20": (
-        recorded(*((f"P{n:02}", 2000, "5") for n in range(22)), ("P21", 2001, "9"), ("N", 2001, "9"), ("P00", 2003, None)),
+        recorded(
+            *((f"P{n:02}", 2000, "5") for n in range(22)), ("P21", 2001, "9"), ("N", 2001, "9"), ("P00", 2003, None)
+        ),
         [(2000, n + 1, f"P{n:02}", 5.0, None) for n in range(20)]
         + [(2001, 1, "N", 9.0, None), (2001, 2, "P21", 9.0, 22), (2003, 1, "P00", 0.0, None)],
     ),
