@@ -84,7 +84,7 @@ def _shuffle_key() -> Column:
 
 @dataclass
 class KdTree:
-    """A node stands for the shards ``first`` up to ``stop``; its cut is filed under the first shard of its right half."""
+    """A node covers the shards ``first`` up to ``stop``. Its cut is filed under the first shard to the right."""
 
     axes: Sequence[Axis]
     n_shards: int = 1
@@ -150,24 +150,33 @@ def _median_buckets(nodes: DataFrame, searches: Mapping[int, Search]) -> list:
     entries = {middle: search._asdict() | {"shift": search.shift()} for middle, search in searches.items()}
     search = _lookup(entries, "axis int, low bigint, high bigint, goal double, shift int", F.col("middle"))
     key = F.col("keys")[search.axis]
-    reached = F.sum("size").over(Window.partitionBy("middle").orderBy("low"))
+    bucket = [F.min(key).alias("low"), F.max(key).alias("high"), F.sum("size").alias("size")]
+
+    def advance(current: Column, following: Column) -> Column:
+        reached = F.zeroifnull(current.before) + current["size"]
+        return F.when(reached < search.goal, following.withField("before", reached)).otherwise(current)
+
+    histogram = F.col("histogram")
     return (
         nodes.where(key.between(search.low, search.high))
-        .groupBy("middle", search.goal.alias("goal"), F.call_function("shiftright", key, search.shift).alias("bucket"))
-        .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.sum("size").alias("size"))
-        .withColumn("before", reached - F.col("size"))
-        .where((F.col("before") < F.col("goal")) & (F.col("goal") <= F.col("before") + F.col("size")))
+        .groupBy("middle", F.call_function("shiftright", key, search.shift).alias("number"))
+        .agg(F.struct(*bucket, F.lit(None).cast("long").alias("before")).alias("bucket"))
+        .groupBy("middle")
+        .agg(F.sort_array(F.collect_list("bucket")).alias("histogram"))
+        .select("middle", F.aggregate(F.slice(histogram, 2, F.size(histogram)), histogram[0], advance).alias("median"))
+        .select("middle", "median.*")
+        .fillna({"before": 0})
         .collect()
     )
 
 
 def _weighted_medians(nodes: DataFrame, searches: dict[int, Search], slack: float) -> dict[int, Cut]:
-    """Narrow all searches down to one text each, or to one row where keeping its copies together costs over ``slack``."""
+    """Narrow all searches down to one text, or to one row where keeping copies together costs over ``slack``."""
     cuts = {}
     while searches:
         narrowed = {}
         for bucket in _median_buckets(nodes, searches):
-            axis, short = searches[bucket.middle].axis, bucket.goal - bucket.before
+            axis, short = searches[bucket.middle].axis, searches[bucket.middle].goal - bucket.before
             over = bucket.size - short
             one_text = bucket.low >> FIELD_BITS == bucket.high >> FIELD_BITS
             if bucket.low == bucket.high or one_text and min(short, over) <= slack:
