@@ -15,18 +15,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.llm.columns import unused_name
-from casecast.llm.words import FIRST_BYTES, NOT_BLANK, Words, bounds_of, owners, readable_text, runs, split_words
+from casecast.llm.words import (
+    FIRST_BYTES,
+    NOT_BLANK,
+    Words,
+    bounds_of,
+    owners,
+    ranges,
+    readable_text,
+    runs,
+    split_words,
+)
 from casecast.session import ship_code_with_tasks
 from casecast.sources.files import materialize
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 SENTENCE_MARKS = bytes(chr(byte) in ".!?" for byte in range(256))
 
+# Text without any end of sentence is scored in stretches, so that faint features cannot add up without limit.
+MAX_SENTENCE_WORDS = 128
+
 # A feature is considered if toxic texts have it at least this many times as often as clean ones do, beyond a
-# G statistic that chance exceeds once in a hundred times. At the last statistic, its odds ratio is half believed.
+# G statistic that chance exceeds once in a hundred times. So much more evidence makes its odds ratio half believed.
 MIN_LIFT = 3.0
 MIN_EVIDENCE = 6.63
-HALF_EVIDENCE = 30.0
+HALF_EVIDENCE = 20.0
 
 START_BIAS = -7.0
 STEPS = 400
@@ -58,11 +71,12 @@ def _sentences(words: Words) -> Sentences:
     is_break = np.frombuffer(words.data, np.uint8) == ord("\n")
     is_break[1:] |= is_mark[:-1] & ~is_filled[1:]
     breaks = np.flatnonzero(is_break)
-    words_before = np.searchsorted(words.starts, breaks)
-    n_words = np.diff(words_before, prepend=0)
-    word_bounds = bounds_of(n_words[n_words > 0])
-    text_bounds = np.searchsorted(word_bounds, words.bounds)
-    return Sentences(owners(word_bounds), text_bounds, words.starts[word_bounds[:-1]], breaks[n_words > 0])
+    n_words = np.diff(np.searchsorted(words.starts, breaks), prepend=0)
+    n_stretches = -(-n_words // MAX_SENTENCE_WORDS)
+    word_bounds = np.append(ranges(bounds_of(n_words)[:-1], n_stretches, MAX_SENTENCE_WORDS), len(words.starts))
+    starts = np.append(words.starts, len(words.data))[word_bounds]
+    ends = np.minimum(np.repeat(breaks, n_stretches), starts[1:])
+    return Sentences(owners(word_bounds), np.searchsorted(word_bounds, words.bounds), starts[:-1], ends)
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +122,7 @@ def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
     told_apart = log_likelihood(n_toxic, n_clean) + log_likelihood(all_toxic - n_toxic, all_clean - n_clean)
     evidence = 2 * (told_apart - log_likelihood(F.lit(all_toxic), F.lit(all_clean)))
     odds_ratio = (n_toxic + 0.5) / (all_toxic - n_toxic + 0.5) * (all_clean - n_clean + 0.5) / (n_clean + 0.5)
+    belief = 1 - HALF_EVIDENCE / (evidence - MIN_EVIDENCE + HALF_EVIDENCE)
     chosen = (
         sample.mapInArrow(list_features, "toxic boolean, features array<bigint>")
         .select("toxic", F.explode(F.array_distinct("features")).alias("feature"))
@@ -116,7 +131,7 @@ def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
         .where((n_toxic * all_clean >= MIN_LIFT * n_clean * all_toxic) & (evidence >= MIN_EVIDENCE))
         .orderBy(evidence.desc(), "feature")
         .limit(max_features)
-        .select("feature", (F.log(odds_ratio) * evidence / (evidence + HALF_EVIDENCE)).alias("guess"))
+        .select("feature", (F.log(odds_ratio) * belief).alias("guess"))
         .collect()
     )
     return np.array([row.feature for row in chosen], np.int64), np.array([row.guess for row in chosen])
