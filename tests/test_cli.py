@@ -7,7 +7,7 @@ import pytest
 from casecast.cli import COMMANDS, STREAMS, build_parser, main
 from casecast.jobs.dashboard import read_panels
 from casecast.sources.dataset import locate
-from casecast.sources.stores import forecast_table, model_table
+from casecast.sources.stores import forecast_table, history_table, model_table
 from tests.building import reports_of, send, upload
 from tests.comparing import assert_rows
 
@@ -55,8 +55,9 @@ def test_all_stages_in_one_go_and_a_chosen_series(spark, at, run, capsys):
     assert "100.0%" in capsys.readouterr().out
     run("series", "forecasts history", "A", "--from-year", "2024", "--output", at("series"))
     assert_rows(spark.read.parquet(at("series")).select("yr", "cases"), [(2024, 20.0), (2026, 40.0)])
+    history_table(spark, at("history")).compact()
     run("list-superseded", "history")
-    assert len(capsys.readouterr().out.splitlines()) == 1
+    assert len(capsys.readouterr().out.splitlines()) == 2
 
 
 def test_streams_from_a_topic_and_from_a_folder(spark, at, run):

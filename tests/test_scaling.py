@@ -154,7 +154,8 @@ def test_models_shuffle_once_for_points_and_once_for_series(spark, sample_dir, c
 
 @pytest.mark.parametrize("name", ["recover_topic_values", "message_health_daily", "lenient_forecast"])
 def test_filters_do_not_parse_a_payload_again(spark, sample_dir, capsys, name):
-    assert plan_of(QUERIES[name](spark, sample_dir), capsys).count("from_json") == 1
+    parsing = [line for line in plan_of(QUERIES[name](spark, sample_dir), capsys).splitlines() if "from_json" in line]
+    assert len(parsing) == 1 and parsing[0].startswith("Arguments: explode(")
 
 
 @pytest.mark.parametrize("name", ["map_rows", "forecast_histogram", "requested_series", "headlines_after_each_run"])
@@ -167,4 +168,5 @@ def test_reading_one_year_prunes_every_part_of_the_forecast_table(spark, at, cap
     for _ in range(2):
         table.upsert(frame([("A", "AAA", 2025, 1.0), ("A", "AAA", 2026, 2.0)], STORED_FORECASTS))
     plan = plan_of(table.read().where("yr = 2026"), capsys)
-    assert len(re.findall(r"PartitionFilters: .* = 2026", plan)) == 2
+    scans = [node for node in plan.split("\n\n") if re.search("ReadSchema: .*predicted_cases", node)]
+    assert len(scans) == 3 and all(re.search("PartitionFilters: .* = 2026", scan) for scan in scans)

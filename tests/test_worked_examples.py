@@ -55,7 +55,10 @@ EXAMPLES = {
     "smoothed_forecast": (
         reported(2020, A=[7] * 5, B=[0, 0, 0, 0, 100], C=[10, 10, 10, 10, -90], D=[0, 0, 0, 0, None, 100], E=[1] * 4),
         [
-            (entity, "X", 0.2, 0.2, *fit) for entity, fit in zip("ABCD", [(0.0, 7.0), (50.0, 28.0), (50.0, 0.0), (50.0, 22.0)])
+            ("A", "X", 0.2, 0.2, 0.0, 7.0),
+            ("B", "X", 0.2, 0.2, 50.0, 28.0),
+            ("C", "X", 0.2, 0.2, 50.0, 0.0),
+            ("D", "X", 0.2, 0.2, 50.0, 22.0),
         ],
     ),
     "model_selection": (
