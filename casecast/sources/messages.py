@@ -60,7 +60,8 @@ def _body_with_odd_numbers(text: Column) -> Column:
             typed = typed.withField(f"`{name}`", F.coalesce(integers[name].cast("variant"), body[name].cast("variant")))
         return typed
 
-    return F.transform(F.array(_sole_object(text, "string")), with_variants)[0]
+    has_nested_value = text.rlike(r":\s*[\[{]")
+    return F.when(has_nested_value, F.transform(F.array(_sole_object(text, "string")), with_variants)[0])
 
 
 def _with_body(messages: DataFrame) -> DataFrame:
