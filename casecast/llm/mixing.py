@@ -178,8 +178,10 @@ def mix_sources(
 
     draws = _draw_blocks(_deal_slots(sources, block_tokens, shard_blocks, seed), block_tokens, seed)
     n_tokens = F.least("available", F.col("room") - F.col("offset")).cast("int").alias("n_tokens")
+    # Spark sizes the draws by the few rows that they were exploded from, and would broadcast them.
     pieces = (
-        draws.join(_cut_blocks(packed, block_tokens), ["origin", "block"])
+        draws.hint("merge")
+        .join(_cut_blocks(packed, block_tokens), ["origin", "block"])
         .where(F.col("offset") < F.col("room"))
         .select("shard", "slot", "offset", "epoch", *PACKED_ROW, "first_token", n_tokens)
     )
