@@ -7,6 +7,7 @@ from casecast.functions.numbers import decimal_number
 from casecast.schemas import CASES_FIELD, CODE_FIELD, ENTITY_FIELD, RECORD_FIELDS, YEAR_FIELD
 
 NUMBER_FIELDS = (YEAR_FIELD, CASES_FIELD)
+STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 
 ACCEPTED = "accepted"
 MALFORMED = "malformed"
@@ -20,9 +21,20 @@ def encode(records: DataFrame) -> DataFrame:
     return records.select(text.cast("binary").alias("payload"), F.col("file_name").alias("origin"))
 
 
-def _message_type(number_type: str) -> str:
-    numbers = ", ".join(f"`{name}`: {number_type}" for name in NUMBER_FIELDS)
-    return f"struct<{ENTITY_FIELD}: string, {CODE_FIELD}: string, {numbers}, timestamp: string, seal: string>"
+def _message_fields(number_type: str) -> str:
+    numbers = ", ".join(f"`{name}` {number_type}" for name in NUMBER_FIELDS)
+    return f"{ENTITY_FIELD} string, {CODE_FIELD} string, {numbers}, timestamp string, seal string"
+
+
+def _flat_object(text: Column) -> Column:
+    """The usual message parsed, or null for any other.
+
+    An object can only end at a closing brace. Where the last character is the only one, no junk can follow it.
+    """
+    is_flat = text.startswith("{") & text.endswith("}") & (F.instr(text, "}") == F.length(text))
+    parsed = F.from_json(text, f"{_message_fields('variant')}, broken string", STRICT_JSON)
+    intact = F.transform(F.array(parsed), lambda body: F.when(body.broken.isNull(), body.dropFields("broken")))
+    return F.when(is_flat, intact[0])
 
 
 def _sole_object(text: Column, number_type: str) -> Column:
@@ -37,8 +49,8 @@ def _sole_object(text: Column, number_type: str) -> Column:
         stamp = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
         envelope = F.from_json(
             F.concat(F.lit('{"parts":['), stamp, F.lit(","), text, F.lit(","), stamp, F.lit("]}")),
-            f"parts array<{_message_type(number_type)}>, broken string",
-            {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"},
+            f"parts array<struct<{_message_fields(number_type)}>>, broken string",
+            STRICT_JSON,
         )
 
         def content(opened: Column) -> Column:
@@ -55,7 +67,7 @@ def _body_with_odd_numbers(text: Column) -> Column:
     """The slower way, for a year or count that no variant can hold, such as an object with a key twice."""
 
     def with_variants(body: Column) -> Column:
-        integers, typed = F.from_json(text, _message_type("int")), body
+        integers, typed = F.from_json(text, _message_fields("int")), body
         for name in NUMBER_FIELDS:
             typed = typed.withField(f"`{name}`", F.coalesce(integers[name].cast("variant"), body[name].cast("variant")))
         return typed
@@ -67,10 +79,12 @@ def _body_with_odd_numbers(text: Column) -> Column:
 def _with_body(messages: DataFrame) -> DataFrame:
     """Add ``body``, the parsed payload, which is null unless that is one complete UTF-8 JSON object.
 
-    The numbers are read as variants, which take nearly any JSON value and remember of what kind it was.
+    The numbers are read as variants, which take nearly any JSON value and remember of what kind it was. The
+    cheapest reading comes first, and the next is tried only for the payloads that it leaves.
     """
     text = F.col("payload").cast("string")
-    body = F.when(F.is_valid_utf8(text), F.coalesce(_sole_object(text, "variant"), _body_with_odd_numbers(text)))
+    readings = (_flat_object(text), _sole_object(text, "variant"), _body_with_odd_numbers(text))
+    body = F.when(F.is_valid_utf8(text), F.coalesce(*readings))
     # Behind a generator the payload is parsed once; later filters would each get a copy of a projection.
     return messages.select("*", F.explode(F.array(body)).alias("body"))
 

@@ -140,6 +140,14 @@ def _decoded_by_python(text: str) -> tuple:
     return False, body.get("Entity"), body.get("Code"), *(n if type(n) is int and n < 2**31 else None for n in numbers)
 
 
+def test_braces_in_texts_and_blanks_around_a_message_change_nothing():
+    texts = ['{"Entity":"A}","Year":1}', '{"Entity":"{A","Year":1}', '{"Entity":"A}', '{"Entity":"A"}}', "{}", "{", "}"]
+    texts += ['{"Entity":"A","Code":{"Year":1}', '{"Entity":"A",}', '[{"Entity":"A"}', '{"Entity":"Мир","Year":[1]}']
+    texts += [f" {text}\n" for text in texts]
+    decoded = messages.decode(payloads(*(text.encode() for text in texts))).drop("sent_text")
+    assert_rows(decoded, [(text.encode(), *_decoded_by_python(text)) for text in texts])
+
+
 def test_payloads_are_judged_as_python_judges_them():
     draw = random.Random(0)
     texts = ['{"Entity":"A","Code":"B","Year":1990},"x":1', '{"Entity":"A","Code":"B"},"closed":true} junk']
