@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casecast.functions.numbers import finite_or_null, finite_or_zero, percent_change
@@ -12,6 +12,9 @@ from casecast.operators.series import not_null
 from casecast.schemas import SERIES_YEAR, TARGET_YEAR
 from casecast.sources.stores import WRITE_ORDER
 
+RUN_ID_BITS = 64
+LEAST_RUN_ID, GREATEST_RUN_ID = -(1 << RUN_ID_BITS - 1), (1 << RUN_ID_BITS - 1) - 1
+
 
 def last_writes(writes: DataFrame, per: Sequence[str] = SERIES_YEAR) -> DataFrame:
     """The last write of each group, among those with a complete key. It works on streams too."""
@@ -46,12 +49,46 @@ def _terms(stored: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
+def _levels() -> Column:
+    return F.sequence(F.lit(0), F.lit(RUN_ID_BITS - 1))
+
+
+def _span(level: Column, number: Column) -> Column:
+    """The run ids that leave ``number`` when their last ``level`` bits are dropped."""
+    return F.struct(level.alias("level"), number.alias("number"))
+
+
+def _spans_around(run_id: Column) -> Column:
+    """The span of every level that holds a run id."""
+    return F.transform(_levels(), lambda level: _span(level, F.call_function("shiftright", run_id, level)))
+
+
+def _spans_between(first: Column, last: Column) -> Column:
+    """The fewest spans, at most two per level, that hold each run id from ``first`` to ``last`` once."""
+
+    def unpaired(level: Column) -> Column:
+        high_bits = F.call_function("shiftleft", F.lit(-1).cast("long"), level)
+        low = F.call_function("shiftright", first, level) + (first.bitwiseAND(high_bits) != first).cast("int")
+        high = F.call_function("shiftright", last, level) - (last.bitwiseOR(high_bits) != -1).cast("int")
+        return F.array(
+            F.when((low <= high) & (low % 2 != 0), _span(level, low)),
+            F.when((low <= high) & (high % 2 == 0), _span(level, high)),
+        )
+
+    return F.array_compact(F.flatten(F.transform(_levels(), unpaired)))
+
+
+def _merged_headlines() -> list[Column]:
+    """Aggregates: the partial headline of several partial headlines."""
+    sums = [F.sum(name).alias(name) for name in ("n_forecasts", "total_cases")]
+    return [*sums, F.max("max_cases").alias("max_cases"), leader("max_cases").alias("entity")]
+
+
 def headlines_by_run(stored: DataFrame, writes: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
     """The dashboard's headline figures as they stood after each run.
 
-    The table is not rebuilt per run. Forecasts that held for the same stretch of runs are summed once,
-    and only those sums are handed to the runs of the stretch. Windows and lists hold one entry per run, a
-    number that the schedule sets and that does not grow with the places or their writes.
+    The table is not rebuilt per run. Forecasts that held for the same stretch of runs are summed once, and the sums
+    are filed in a segment tree over the run ids. A run then adds up one node per level, however many runs there are.
     """
     shown = without_aggregates(_terms(stored, writes)).where(F.col("yr") == year)
     stretches = (
@@ -59,18 +96,16 @@ def headlines_by_run(stored: DataFrame, writes: DataFrame, year: int = TARGET_YE
         .groupBy("since", "until")
         .agg(F.count("*").alias("n_forecasts"), *headline_measures("predicted_cases"))
         .withColumnRenamed("top_entity", "entity")
-        .withColumn("runs", writes.agg(F.collect_set("run_id")).scalar())
     )
-    since, until = F.col("since"), F.col("until")
-    covered = F.filter("runs", lambda run: (since.isNull() | (run >= since)) & (until.isNull() | (run < until)))
+    first = F.coalesce("since", F.lit(LEAST_RUN_ID))
+    last = F.when(F.isnull("until"), GREATEST_RUN_ID).otherwise(F.try_subtract("until", F.lit(1)))
+    tree = stretches.withColumn("span", F.explode(_spans_between(first, last))).groupBy("span")
+    runs = writes.select(F.col("run_id").cast("long")).dropna().distinct()
+    mean = (F.col("total_cases") / F.col("n_forecasts")).alias("mean_cases")
     return (
-        stretches.withColumn("run_id", F.explode(covered))
+        runs.withColumn("span", F.explode(_spans_around(F.col("run_id"))))
+        .join(tree.agg(*_merged_headlines()), "span")
         .groupBy("run_id")
-        .agg(
-            F.sum("n_forecasts").alias("n_forecasts"),
-            F.sum("total_cases").alias("total_cases"),
-            (F.sum("total_cases") / F.sum("n_forecasts")).alias("mean_cases"),
-            F.max("max_cases").alias("max_cases"),
-            leader("max_cases").alias("top_entity"),
-        )
+        .agg(*_merged_headlines())
+        .select("run_id", "n_forecasts", "total_cases", mean, "max_cases", F.col("entity").alias("top_entity"))
     )

@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from casecast.models.line import compare_with_line
 from casecast.operators.ordering import exact_quantile, rank_descending, running_max, running_totals
 from casecast.operators.panels import chosen_series
+from casecast.operators.revisions import headlines_by_run
 from casecast.operators.skew import hot_keys, join_lookup, join_many_to_many
 from casecast.plans.catalog import QUERIES
 from casecast.schemas import STORED_FORECASTS
@@ -140,6 +142,24 @@ def test_a_quantile_between_two_blocks_is_interpolated():
     assert_rows(exact_quantile(rows, "value", 0.75, "quantile"), [(7.0,)])
 
 
+def test_headlines_of_many_runs_equal_a_replay_and_need_no_list_of_runs(capsys):
+    draw = random.Random(5)
+    run_ids = sorted({-(2**63), 2**63 - 1, *range(-40, 40), *(draw.randrange(-(2**63), 2**63) for _ in range(120))})
+    table = {f"P{place}": float(place) for place in range(10)}
+    stored = frame([(entity, "AAA", 2026, cases) for entity, cases in table.items()], STORED_FORECASTS)
+    writes, expected = [], []
+    for run_id in run_ids:
+        for place in draw.sample(range(30), 2):
+            table[f"P{place}"] = cases = float(draw.randrange(20))
+            writes.append((len(writes), run_id, datetime(2025, 1, 1), f"P{place}", "AAA", 2026, cases))
+        total, top = sum(table.values()), min(table, key=lambda entity: (-table[entity], entity))
+        expected.append((run_id, len(table), total, total / len(table), table[top], top))
+    log = frame(writes, f"write_id bigint, run_id bigint, written_at timestamp_ntz, {STORED_FORECASTS}")
+    headlines = headlines_by_run(stored, log)
+    assert "collect_" not in plan_of(headlines, capsys)
+    assert sorted(map(tuple, headlines.collect())) == expected
+
+
 def test_fitting_takes_one_scan_and_one_shuffle_of_partial_sums(spark, sample_dir, capsys):
     plan = plan_of(QUERIES["fit_status"](spark, sample_dir), capsys)
     assert len(re.findall(r"\(\d+\) Scan", plan)) == len(re.findall(r"\(\d+\) Exchange", plan)) == 1
