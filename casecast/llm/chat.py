@@ -2,27 +2,28 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from casecast.llm.chat_template import ChatCodec, ChatTemplate, Turn
+from casecast.llm.chat_template import ChatCodec, ChatTemplate
 from casecast.llm.columns import quotient
 from casecast.llm.words import readable_text
 from casecast.session import ship_code_with_tasks
 
 # What names a sequence, and orders those of one conversation.
 SEQUENCE = ["conv_id", "section", "part"]
-SEQUENCE_SCHEMA = "conv_id bigint, section bigint, part int"
+SEQUENCE_SCHEMA = "conv_id bigint, section bigint, part int, complete boolean"
 UNNUMBERED_SECTION = (1 << 63) - 1
 
 BATCH_SIZE = 1 << 20
+DIGEST_ROW_SIZE = 160
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -50,6 +51,27 @@ def _bounded(sized_items: Iterable[tuple[int, object]], limit: int) -> Iterator[
         yield items
 
 
+def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
+    """The turns of each section together and in order, and whether their conversation has no other section."""
+    section = F.coalesce(quotient(F.col("turn"), section_turns), F.lit(UNNUMBERED_SECTION)).alias("section")
+    # The cast makes both fields nullable, as on the other side of the join, which would else shuffle the texts again.
+    place = F.struct("conv_id", section).cast("struct<conv_id: bigint, section: bigint>").alias("place")
+    role = F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role")
+    placed = turns.select(place, "turn", role, readable_text())
+    first_sections = (
+        placed.select("place.*")
+        .groupBy("conv_id")
+        .agg(F.min("section").alias("first"), (F.min("section") == F.max("section")).alias("alone"))
+        .select(F.struct("conv_id", F.col("first").alias("section")).alias("place"), "alone")
+    )
+    return (
+        placed.repartition("place")
+        .join(first_sections.hint("merge"), "place", "left")
+        .sortWithinPartitions("place", "turn", "role", "text")
+        .select("place.*", F.coalesce("alone", F.lit(False)).alias("alone"), "role", "text")
+    )
+
+
 def format_conversations(
     turns: DataFrame,
     tokenizer: tiktoken.Encoding,
@@ -59,9 +81,9 @@ def format_conversations(
 ) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as sequences of ``token_ids`` with their ``loss_mask``.
 
-    A conversation is usually one sequence. An outsize one is cut between turns and loses nothing: each range of
-    ``section_turns`` turn numbers is a ``section`` for a task of its own, and a new ``part`` begins where a section
-    would exceed ``max_chars``.
+    A conversation is usually one sequence, which is then marked ``complete``. An outsize one is cut between turns and
+    loses nothing: each range of ``section_turns`` turn numbers is a ``section`` for a task of its own, and a new
+    ``part`` begins where a section would exceed ``max_chars``.
 
     Null texts and roles are empty. Turns without a number come last, as a section of their own. Ties are ordered by
     role and text, and repeated rows are repeated turns. Null ids form one conversation. A long text stays whole.
@@ -72,22 +94,14 @@ def format_conversations(
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
         codec = ChatCodec(template, shared.value)
-        for section, rows in groupby(_rows(batches), itemgetter(0, 1)):
-            sized_turns = ((len(role) + len(text) + 1, (role, text)) for _, _, role, text in rows)
-            for part, own_turns in enumerate(_bounded(sized_turns, max_chars)):
+        for (conv_id, section, alone), rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
+            parts = _bounded(((len(role) + len(text) + 1, (role, text)) for *_, role, text in rows), max_chars)
+            for part, (own_turns, following) in enumerate(pairwise(chain(parts, [None]))):
                 tokens, mask = codec.assemble(own_turns)
-                yield len(tokens), (*section, part, tokens, mask)
+                yield len(tokens), (conv_id, section, part, alone and part == 0 and not following, tokens, mask)
 
-    section = F.coalesce(quotient(F.col("turn"), section_turns), F.lit(UNNUMBERED_SECTION)).alias("section")
-    role = F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role")
     ship_code_with_tasks()
-    return (
-        turns.select(F.col("conv_id").cast("long"), section, "turn", role, readable_text())
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-        .drop("turn")
-        .mapInArrow(lambda batches: _batches(sequences(batches), schema), schema)
-    )
+    return _in_sections(turns, section_turns).mapInArrow(lambda batches: _batches(sequences(batches), schema), schema)
 
 
 def read_back(sequences: DataFrame, tokenizer: tiktoken.Encoding, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -96,42 +110,61 @@ def read_back(sequences: DataFrame, tokenizer: tiktoken.Encoding, template: Chat
     schema = StructType.fromDDL(f"{SEQUENCE_SCHEMA}, {results}")
     shared = sequences.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple[int, int, int, str, list[Turn], str]]]:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
         codec = ChatCodec(template, shared.value)
         for batch in batches:
             arrays = (batch[name].to_numpy(zero_copy_only=False) for name in ("token_ids", "loss_mask"))
-            for name, tokens, mask in zip(_rows([batch.select(SEQUENCE)]), *arrays):
+            for name, tokens, mask in zip(_rows([batch.select([*SEQUENCE, "complete"])]), *arrays):
                 yield len(tokens), (*name, *codec.read(tokens, mask))
 
     ship_code_with_tasks()
-    stored = sequences.select(*SEQUENCE, "token_ids", "loss_mask")
+    stored = sequences.select(*SEQUENCE, "complete", "token_ids", "loss_mask")
     return stored.mapInArrow(lambda batches: _batches(decoded(batches), schema), schema)
 
 
+def _digest(sequences: Iterable[tuple[bool, int, str, int, str, int]]) -> tuple[int, str, int, str, int]:
+    """Add up a conversation's counts and hash its two texts. A complete sequence brings digests in their place."""
+    of_turns, of_loss, all_turns, all_loss, all_formatted = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+    for complete, n_turns, said, loss_chars, trained, formatted_chars in sequences:
+        if complete:
+            return n_turns, said, loss_chars, trained, formatted_chars
+        of_turns.update(said.encode())
+        of_loss.update(trained.encode())
+        all_turns += n_turns
+        all_loss += loss_chars
+        all_formatted += formatted_chars
+    return all_turns, of_turns.hexdigest(), all_loss, of_loss.hexdigest(), all_formatted
+
+
 def digest_conversations(decoded: DataFrame) -> DataFrame:
     """Per conversation of ``read_back``, counts and SHA-256 digests by which to audit it against its source.
 
-    ``turns_sha256`` covers role and text of each turn, each followed by a line feed. A digest takes its input in
-    order, so the sequences of a conversation stream through one task, which holds one of them at a time.
+    ``turns_sha256`` covers role and text of each turn, each followed by a line feed. A ``complete`` sequence is
+    digested where it lies, and its text is not shuffled. A digest takes its input in order, so the sequences of an
+    outsize conversation stream through one task, which holds one of them at a time.
     """
     results = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     schema = StructType.fromDDL(f"conv_id bigint, {results}")
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
         for conv_id, rows in groupby(_rows(batches), itemgetter(0)):
-            of_turns, of_loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-            for _, turns, loss_text, length in rows:
-                of_turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in turns).encode())
-                of_loss.update(loss_text.encode())
-                n_turns += len(turns)
-                loss_chars += len(loss_text)
-                formatted_chars += length
-            row = (conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars)
-            yield 4 * of_turns.digest_size, row
-
+            yield DIGEST_ROW_SIZE, (conv_id, *_digest(row[1:] for row in rows))
+
+    def digest_or_text(text: Column) -> Column:
+        return F.when(F.col("complete"), F.sha2(text, 256)).otherwise(text)
+
+    line_feed = F.lit("\n")
+    said = F.array_join(F.transform("turns", lambda turn: F.concat(turn.role, line_feed, turn.text, line_feed)), "")
+    measures = [
+        F.size("turns").alias("n_turns"),
+        digest_or_text(said).alias("said"),
+        F.length("loss_text").alias("loss_chars"),
+        digest_or_text(F.col("loss_text")).alias("trained"),
+        F.length("formatted").alias("formatted_chars"),
+    ]
     ship_code_with_tasks()
     return (
-        decoded.select(*SEQUENCE, "turns", "loss_text", F.length("formatted").alias("length"))
+        decoded.select(*SEQUENCE, "complete", *measures)
         .repartition("conv_id")
         .sortWithinPartitions(*SEQUENCE)
         .drop("section", "part")

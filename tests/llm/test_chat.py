@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import hashlib
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -70,5 +71,21 @@ def test_an_outsize_conversation_is_cut_and_loses_nothing(codec):
     assert (digest.n_turns, digest.loss_sha256) == (1_000, hashlib.sha256(expected.encode()).hexdigest())
 
 
+def test_only_a_sequence_with_all_turns_of_its_conversation_is_complete(codec):
+    numbers = {1: [0, 1], 2: [10, 11], 3: [0, 10], 4: [0, None], 5: [0, 1, 2], None: [None]}
+    rows = [(conv_id, turn, "user", "hello") for conv_id, own in numbers.items() for turn in own]
+    turns = frame(rows, TABLES["conversations"])
+    sequences = chat.format_conversations(turns, codec.tokenizer, section_turns=10, max_chars=20)
+    expected = [(1, True), (2, True), (None, True), *[(3, False), (4, False), (5, False)] * 2]
+    assert_rows(sequences.select("conv_id", "complete"), expected)
+    digests = chat.digest_conversations(chat.read_back(sequences.repartition(3), codec.tokenizer))
+    assert_rows(digests.drop("formatted_chars"), sql_over(CONVERSATION_DIGESTS_SQL, turns, "conversations"))
+
+
+def test_formatting_shuffles_the_texts_once(spark, sample_dir, codec, capsys):
+    chat.format_conversations(load(spark, sample_dir, "conversations"), codec.tokenizer).explain("formatted")
+    assert len(re.findall(r"\(\d+\) Exchange\nInput .*text#", capsys.readouterr().out)) == 1
+
+
 def test_no_conversations():
     assert audit_chat_format(frame([], TABLES["conversations"])).collect() == []
