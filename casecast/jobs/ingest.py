@@ -15,7 +15,7 @@ from casecast.sources.headed_uploads import read_by_header
 from casecast.sources.messages import encode
 from casecast.sources.stores import history_table
 from casecast.sources.topic import open_topic
-from casecast.sources.uploads import parse_lines, read_uploads
+from casecast.sources.uploads import malformed_lines, parse_lines, read_uploads
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +45,8 @@ def publish_by_header(spark: SparkSession, uploads: str, topic: str, quarantine:
 
 def screen_uploads(lines: DataFrame, quarantine: str) -> DataFrame:
     """Write the malformed ones among numbered lines to a new quarantine folder, and return the audit per file."""
-    parsed = parse_lines(lines)
-    parsed.where(F.col("kind") == "malformed").select(lines.columns).write.parquet(quarantine)
-    return audit_uploads(parsed)
+    malformed_lines(lines).write.parquet(quarantine)
+    return audit_uploads(parse_lines(lines))
 
 
 def history_rows(records: DataFrame) -> DataFrame:

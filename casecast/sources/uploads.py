@@ -27,6 +27,9 @@ CSV_OPTIONS = {
 }
 LINES_PER_PART = 100_000
 
+# Four fields without a quote: a record for certain.
+PLAIN_RECORD = r'^[^",]*+(?:,[^",]*+){3}\z'
+
 # File systems limit a name to 255 bytes, so a long upload name is spread over several nested folders.
 CHARS_PER_FOLDER = 200
 
@@ -97,17 +100,27 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields to numbered lines, and their ``kind``: header, empty, malformed or record."""
+    """Add the typed fields to numbered lines, and their ``kind``: header, empty, malformed or record.
+
+    The noncharacter U+FFFF is read as U+FFFD. ``from_csv`` would end the line there and add the rest to the next row.
+    """
+    text = F.replace("line_text", F.lit("\uffff"), F.lit("\ufffd"))
     kind = (
         F.when(F.col("line_no") == 1, "header")
         .when(F.col("line_text") == "", "empty")
         .when(F.col("malformed_line").isNotNull(), "malformed")
         .otherwise("record")
     )
-    parsed = lines.select("*", F.inline(F.array(F.from_csv("line_text", LINE_SCHEMA, CSV_OPTIONS))))
+    parsed = lines.select("*", F.inline(F.array(F.from_csv(text, LINE_SCHEMA, CSV_OPTIONS))))
     return parsed.select(*lines.columns, kind.alias("kind"), *_typed_fields())
 
 
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The numbered lines that ``parse_lines`` finds malformed. Plain records are passed over without parsing."""
+    doubtful = lines.where(~F.col("line_text").rlike(PLAIN_RECORD))
+    return parse_lines(doubtful).where(F.col("kind") == "malformed").select(lines.columns)
+
+
 def _in_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
     return lines.where(F.col("line_no") >= 1).withColumn("part", F.floor(F.col("line_no") / lines_per_part))
 

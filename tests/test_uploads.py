@@ -11,7 +11,7 @@ from casecast.session import overridden
 from casecast.sources.messages import decode
 from casecast.sources.stores import history_table
 from casecast.sources.topic import open_topic
-from casecast.sources.uploads import parse_lines, read_lines, read_uploads, restore_uploads
+from casecast.sources.uploads import malformed_lines, parse_lines, read_lines, read_uploads, restore_uploads
 from tests.building import frame, upload
 from tests.comparing import assert_rows
 
@@ -24,6 +24,20 @@ def test_files_are_read_by_position_whatever_their_header(spark, at):
     assert_rows(read_uploads(spark, at("uploads")).select("yr"), [(1990,), (None,)])
 
 
+def test_a_noncharacter_spoils_neither_its_line_nor_the_next():
+    lines = frame([("a.csv", 2, "A\uffffB,AAA,1990,1"), ("a.csv", 3, "C,CCC,1991,2")], CSV_LINES).coalesce(1)
+    assert_rows(parse_lines(lines).select("kind", "code", "yr"), [("record", "AAA", 1990), ("record", "CCC", 1991)])
+
+
+def test_passing_over_plain_records_misses_no_malformed_line():
+    # Made up for the test: random lines of separators, quotes and characters that a parser might mind.
+    draw = random.Random(2)
+    texts = ["".join(draw.choices(',,,,,,ab "#\\\x00\r\n\t\uffff\ufeffé', k=draw.randrange(9))) for _ in range(5000)]
+    lines = frame([("a.csv", line_no, text) for line_no, text in enumerate(texts, 1)], CSV_LINES)
+    expected = parse_lines(lines).where("kind = 'malformed'").select(lines.columns).collect()
+    assert_rows(malformed_lines(lines), expected)
+
+
 def test_archived_lines_and_restored_files_are_split_like_python_does(spark, at):
     # Made up for the test: random fields full of separators and quotes, some lines cut off.
     draw, texts = random.Random(1), []
