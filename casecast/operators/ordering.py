@@ -4,6 +4,7 @@ The rows are cut into consecutive blocks of the sort order. Each block is worked
 shifted by the sums of the blocks before it, of which a group has at most one per partition.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,9 @@ from casecast.operators.skew import join_lookup
 from casecast.session import shuffle_partitions
 from casecast.sources.files import materialize
 
+# A sketch misses a rank by at most one in this many rows.
+SKETCH_ACCURACY = 10_000
+
 
 def _cut(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``_block``. The cuts come from a random sample, so they are written down before anything relies on them."""
@@ -100,6 +104,45 @@ def exact_quantile(rows: DataFrame, value: str, fraction: float, name: str, with
     return near.groupBy(*within).agg((low + F.max(position - below) * (high - low)).alias(name))
 
 
+def _surroundings(value: Column, pivot: float) -> Column:
+    """Aggregate: the ranks from ``first`` up to ``stop`` that a pivot holds, and the values on either side of it."""
+    return F.struct(
+        F.count_if(value < pivot).alias("first"),
+        F.count_if(value <= pivot).alias("stop"),
+        F.max(F.when(value < pivot, value)).alias("before"),
+        F.min(F.when(value > pivot, value)).alias("after"),
+    )
+
+
+def overall_quantile(rows: DataFrame, value: str, fraction: float, accuracy: int = SKETCH_ACCURACY) -> float | None:
+    """The ``exact_quantile`` of a whole column of finite numbers, or None if it has none. No value is shuffled.
+
+    A sketch proposes pivots that bracket the position, and counting gives their true ranks. Until one lies at the
+    position, the search goes on between the nearest two. So the sketch decides the number of passes, never the result.
+    """
+    column, low, high, share = F.col(value), -math.inf, math.inf, fraction
+    n_through_low, n_before_high = 0, math.inf
+    while True:
+        shares = [min(max(share + side * 2 / accuracy, 0.0), 1.0) for side in (-1, 0, 1)]
+        bracket = rows.where((column > low) & (column < high))
+        pivots = bracket.agg(F.percentile_approx(column, shares, accuracy)).first()[0]
+        if pivots is None:
+            return None
+        n_values, *counted = rows.agg(F.count(column), *(_surroundings(column, pivot) for pivot in pivots)).first()
+        position = (n_values - 1) * fraction
+        ranks = below, above = math.floor(position), math.ceil(position)
+        for pivot, (first, stop, before, after) in zip(pivots, counted):
+            if stop <= below:
+                low, n_through_low = pivot, stop
+            elif first > above:
+                high, n_before_high = pivot, first
+                break
+            else:
+                lesser, greater = (before if rank < first else pivot if rank < stop else after for rank in ranks)
+                return lesser + (position - below) * (greater - lesser)
+        share = (position + 0.5 - n_through_low) / (min(n_before_high, n_values) - n_through_low)
+
+
 def leading_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows, numbered by ``rank_no``. Every task passes on its own first ``n`` only."""
     return rows.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casecast.functions.numbers import percent_change, percent_text, thousands_text
 from casecast.operators.cleaning import on_the_map, with_clean_code
-from casecast.operators.ordering import exact_quantile, leading_rows
+from casecast.operators.ordering import leading_rows, overall_quantile
 
 TOP_PLACES = 20
 DEFAULT_PLACES = 3
@@ -113,7 +113,7 @@ def shade(value: str) -> Column:
 def map_rows(forecasts: DataFrame, quantile: float = SCALE_QUANTILE) -> DataFrame:
     """The forecasts with a country code, shaded up to a quantile so that a few giants do not pale the rest."""
     mapped = on_the_map(forecasts).select("code", "entity", "yr", "predicted_cases")
-    limit = exact_quantile(mapped, "predicted_cases", quantile, "scale_max").scalar()
+    limit = F.lit(overall_quantile(mapped, "predicted_cases", quantile)).cast("double")
     return mapped.withColumn("scale_max", limit).withColumn("shade", shade("predicted_cases"))
 
 

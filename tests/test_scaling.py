@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casecast.models.line import compare_with_line
-from casecast.operators.ordering import exact_quantile, rank_descending, running_max, running_totals
+from casecast.operators.ordering import exact_quantile, overall_quantile, rank_descending, running_max, running_totals
 from casecast.operators.panels import chosen_series
 from casecast.operators.revisions import headlines_by_run
 from casecast.operators.skew import hot_keys, join_lookup, join_many_to_many
@@ -137,6 +137,18 @@ def test_exact_quantiles(values, fraction):
     assert_rows(exact_quantile(rows, "value", fraction, "quantile", ["part"]), expected)
 
 
+@pytest.mark.parametrize("accuracy", [8, 10_000])
+@pytest.mark.parametrize("fraction", [0.0, 0.5, 0.713, 1.0])
+def test_an_overall_quantile_is_exact_however_coarse_the_sketch(values, fraction, accuracy):
+    found = overall_quantile(frame(values, "part string, name int, value double"), "value", fraction, accuracy)
+    assert found == pytest.approx(np.quantile([row[2] for row in values], fraction), rel=1e-12)
+
+
+@pytest.mark.parametrize(("column", "expected"), [([], None), ([None], None), ([4.0], 4), ([1.0, None, 3.0, 11.0], 7)])
+def test_an_overall_quantile_of_few_values(column, expected):
+    assert overall_quantile(frame(zip(column), "value double"), "value", 0.75) == expected
+
+
 def test_a_quantile_between_two_blocks_is_interpolated():
     rows = frame([(1.0,), (None,), (3.0,), (11.0,)], "value double")
     assert_rows(exact_quantile(rows, "value", 0.75, "quantile"), [(7.0,)])
