@@ -1,6 +1,7 @@
 """Applying a log of forecast writes to the forecast table."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +14,22 @@ from casecast.sources.stores import forecast_table, rejects_table
 log = logging.getLogger(__name__)
 
 
+def _report_rejects(rejected: DataFrame, location: str) -> None:
+    """Store rejected writes, and count them in what was stored, so that the log is not read again for it."""
+    table, label = rejects_table(rejected.sparkSession, location), uuid.uuid4().hex
+    table.upsert(rejected.distinct(), label)
+    log.warning("%d writes lack a part of their key; they are listed in %s", table.written(label).count(), location)
+
+
 def apply_writes(writes: DataFrame, forecasts: str, rejects: str, label: str | None = None) -> None:
     """Upsert the last write of every key, and put writes with an incomplete key into the table ``rejects``.
 
     Neither the order of the writes nor applying them again changes the result. If storing fails, the error is
     raised and the forecast table stays as it was.
     """
-    rejected = writes.where(~not_null(*SERIES_YEAR)).distinct()
-    if n_rejected := rejected.count():
-        rejects_table(writes.sparkSession, rejects).upsert(rejected)
-        log.warning("%d writes lack a part of their key; they are listed in %s", n_rejected, rejects)
+    rejected = writes.where(~not_null(*SERIES_YEAR))
+    if not rejected.isEmpty():
+        _report_rejects(rejected, rejects)
     forecast_table(writes.sparkSession, forecasts).upsert(last_writes(writes), label)
 
 
