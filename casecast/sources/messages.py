@@ -31,7 +31,7 @@ def _flat_object(text: Column) -> Column:
 
     An object can only end at a closing brace. Where the last character is the only one, no junk can follow it.
     """
-    is_flat = text.startswith("{") & text.endswith("}") & (F.instr(text, "}") == F.length(text))
+    is_flat = text.startswith("{") & (F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1)
     parsed = F.from_json(text, f"{_message_fields('variant')}, broken string", STRICT_JSON)
     intact = F.transform(F.array(parsed), lambda body: F.when(body.broken.isNull(), body.dropFields("broken")))
     return F.when(is_flat, intact[0])

@@ -13,6 +13,9 @@ from casecast.sources.uploads import restore_uploads
 WAVES = 3
 BYTES_PER_PARTITION = 16 * 2**20
 
+# A task reads whole row groups. Messages compress so well that one of the usual size would take minutes to decode.
+ROWS_PER_GROUP = 16_384
+
 
 class Replay:
     """A scratch ``folder`` with the waves, the ``inbox`` that they arrive in, and the job's ``progress``."""
@@ -29,7 +32,8 @@ class Replay:
     def of_rows(cls, rows: DataFrame, wave: Column) -> "Replay":
         """Rows as Parquet files, each in the wave that the column gives."""
         replay = cls(rows.sparkSession)
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(replay._waves)
+        writer = rows.withColumn("wave", wave).write.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+        writer.parquet(replay._waves, partitionBy="wave")
         return replay
 
     @classmethod
