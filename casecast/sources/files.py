@@ -85,14 +85,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return location
 
 
+def write_down(rows: DataFrame, location: str) -> None:
+    """Write rows to a new folder. Nothing needs the shuffles behind them any more, so their disk is freed at once."""
+    with with_defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(location)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table and read them back.
 
-    Unlike a cache, the table outlives any executor, and the planner knows its true size. Nothing needs the shuffles
-    behind it any more, so Spark frees their disk at once.
+    Unlike a cache, the table outlives any executor, and the planner knows its true size.
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, purpose)}/rows"
-    with with_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(location)
+    write_down(rows, location)
     return spark.read.schema(rows.schema).parquet(location)
