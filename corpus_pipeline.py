@@ -6,6 +6,8 @@ their operators say what becomes of nulls, empty texts and repeated rows.
 """
 
 import argparse
+import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,10 @@ from pyspark.sql import functions as F
 from casecast.llm import decontamination, jaccard_join, mixing, queries, sharding, toxicity
 from casecast.llm.tables import load
 from casecast.session import build_session
-from casecast.sources.files import materialize
+from casecast.sources import files
+from casecast.sources.tables import SNAPSHOT, Versions
+
+log = logging.getLogger(__name__)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +58,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a data folder's documents. Each result is written to the shared folder and read back."""
+    return resume(spark, sf_dir, files.scratch_folder(spark, "pipeline"))
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Apply the stages whose results for this data folder do not lie under ``work_dir`` yet, and keep them there.
+
+    A result counts only once it is written whole, so a run that stopped anywhere is simply started again. Changes to
+    the tables in the data folder are not noticed and call for a new ``work_dir``.
+    """
     docs = load(spark, sf_dir, "documents")
+    label = hashlib.sha256(files.qualified(spark, sf_dir).encode()).hexdigest()
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        results = Versions(spark, f"{work_dir}/{name}")
+        if not results.include(label):
+            with results.writing(SNAPSHOT, label) as folder:
+                files.write_down(stage(spark, docs, sf_dir), folder)
+        docs = spark.read.parquet(results.find(label))
+        log.info("the result of the stage %s lies in %s", name, results.location)
     return docs
 
 
@@ -64,8 +84,13 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("shards", help="new folder for the shards")
+    parser.add_argument("--work-dir", help="lasting folder for the stages' results, from which a stopped run resumes")
     args = parser.parse_args()
-    sharding.write_shards(run(build_session(), args.data_dir), args.shards)
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
+    spark = build_session()
+    sharded = resume(spark, args.data_dir, args.work_dir) if args.work_dir else run(spark, args.data_dir)
+    sharding.write_shards(sharded, args.shards)
 
 
 if __name__ == "__main__":
