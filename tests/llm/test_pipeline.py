@@ -38,6 +38,29 @@ def test_the_whole_run_fills_all_shards(spark, sample_dir):
     assert {row.shard for row in corpus_pipeline.run(spark, sample_dir).collect()} == set(range(16))
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, sample_dir, at, monkeypatch):
+    calls = []
+
+    def keep_odd(spark, docs, sf_dir):
+        calls.append("odd")
+        return docs.where("doc_id % 2 = 1")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fragile")
+        return docs.where("raise_error('disk full') IS NULL") if calls.count("fragile") == 1 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("odd", keep_odd), ("fragile", fail_once)])
+    with pytest.raises(Exception, match="disk full"):
+        corpus_pipeline.resume(spark, sample_dir, at("work"))
+    expected = load(spark, sample_dir, "documents").where("doc_id % 2 = 1").collect()
+    for _ in range(2):
+        assert Counter(corpus_pipeline.resume(spark, sample_dir, at("work")).collect()) == Counter(expected)
+    assert calls == ["odd", "fragile", "fragile"]
+
+    corpus_pipeline.resume(spark, sample_dir.replace("sf0.001", "sf0.01"), at("work"))
+    assert calls[3:] == ["odd", "fragile"]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_no_documents(spark, sample_dir, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, documents_of([]), sample_dir).collect() == []
