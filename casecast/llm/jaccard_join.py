@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from casecast.llm.columns import document_key, one_row_each
@@ -114,12 +114,15 @@ def _blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
     for_all_tasks = math.sqrt(2 * shuffle_partitions(members.sparkSession))
     n_parts = F.greatest(needed, F.least(needed * FINEST_SPLIT, F.lit(for_all_tasks)))
     parts = homes.groupBy("leader").agg(F.ceil(n_parts).alias("n_parts"))
-    block = F.xxhash64("leader", F.pmod(F.hash("document"), "n_parts"))
+    block = F.struct("leader", F.pmod(F.hash("document"), "n_parts").alias("part"))
     return join_lookup(homes, parts, ["leader"]).select("document", block.alias("block"))
 
 
 def _tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Seat every text in the ``tile`` of its block with itself, and with each block that shares one of its buckets."""
+    """Seat every text in the ``tile`` of its block with itself, and with each block that shares one of its buckets.
+
+    The texts of a tile's two blocks differ in their ``side``.
+    """
     met = members.join(blocks, "document").groupBy("bucket").agg(F.collect_set("block").alias("others"))
     neighbours = (
         join_lookup(members.select("document", "bucket"), met.where(F.size("others") > 1), ["bucket"])
@@ -131,20 +134,29 @@ def _tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
     return (
         blocks.join(neighbours, "document", "left")
         .select("document", "block", F.explode(others).alias("other"))
-        .select(tile.alias("tile"), "document", "block")
+        .select(tile.alias("tile"), "document", (F.col("block") > F.col("other")).cast("byte").alias("side"))
     )
 
 
+def group_by_tile(seats: DataFrame) -> GroupedData:
+    """Deal the tiles of a large group to the tasks in turn. Hashing would give some tasks several and others none."""
+    n_tasks = shuffle_partitions(seats.sparkSession)
+    low, high = F.col("tile.low"), F.col("tile.high")
+    number_in_group = F.shiftright(high.part * (high.part + 1), 1) + low.part
+    task = F.pmod(F.hash(low.leader, high.leader) + number_in_group, n_tasks).cast("int")
+    return seats.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "tile")
+
+
 def _compare(seats: DataFrame, documents: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per tile and linked text, the documents it is linked to there and the first text of its component there."""
     needed = least_agreements(SIGNATURE_LENGTH, settings.threshold, settings.tolerance)
 
     def candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8).reshape(len(tile), -1)
-        return plausible_pairs(tile["block"].to_numpy(), sketches, needed)
+        return plausible_pairs(tile["side"].to_numpy(), sketches, needed)
 
     def prune(tile: pa.Table) -> pa.Table:
-        return tile.take(np.union1d(*candidates(tile)))
+        return tile.drop_columns("task").take(np.union1d(*candidates(tile)))
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("document")
@@ -159,8 +171,8 @@ def _compare(seats: DataFrame, documents: DataFrame, settings: JoinSettings) ->
 
     key_type = dict(seats.dtypes)["document"]
     contents = documents.select(document_key(), readable_text()).dropDuplicates(["document"])
-    survivors = seats.groupBy("tile").applyInArrow(prune, seats.schema).join(contents, "document")
-    return survivors.groupBy("tile").applyInArrow(verify, f"document {key_type}, root {key_type}, n_links bigint")
+    survivors = group_by_tile(seats).applyInArrow(prune, seats.schema).join(contents, "document")
+    return group_by_tile(survivors).applyInArrow(verify, f"document {key_type}, root {key_type}, n_links bigint")
 
 
 def _classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:

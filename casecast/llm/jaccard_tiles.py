@@ -36,12 +36,12 @@ def least_agreements(n_values: int, threshold: float, tolerance: float) -> list[
     ]
 
 
-def plausible_pairs(blocks: np.ndarray, sketches: np.ndarray, needed: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+def plausible_pairs(sides: np.ndarray, sketches: np.ndarray, needed: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows that survive every step: across the tile's two blocks, or within its only one."""
-    if blocks.min() == blocks.max():
-        left, right = np.triu_indices(len(blocks), 1)
+    if sides.min() == sides.max():
+        left, right = np.triu_indices(len(sides), 1)
     else:
-        left, right = np.nonzero(blocks[:, None] < blocks)
+        left, right = np.nonzero(sides[:, None] < sides)
     agreeing = np.zeros(len(left), np.int16)
     for step, least in enumerate(needed):
         values = np.ascontiguousarray(sketches[:, step * STEP : (step + 1) * STEP])

@@ -1,14 +1,15 @@
 import random
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pytest
 
 from casecast.llm.components import connected_components
-from casecast.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join
+from casecast.llm.jaccard_join import JoinSettings, drop_near_duplicates, group_by_tile, jaccard_join
 from casecast.llm.jaccard_tiles import least_agreements, plausible_pairs, posterior
 from casecast.llm.queries import near_duplicates
 from casecast.llm.tables import load
+from casecast.session import overridden
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents_of, prose, with_clashes, words_of
@@ -43,6 +44,15 @@ def test_a_large_group_and_a_chain_across_many_tiles_lose_no_link():
     assert_rows(joined.drop("n_copies"), _brute_force(rows))
 
 
+def test_the_tiles_of_a_large_group_are_dealt_evenly(spark):
+    tiles = combinations_with_replacement([(7, part) for part in range(8)], 2)
+    block = "struct<leader: bigint, part: bigint>"
+    seats = spark.createDataFrame(list(zip(tiles)), f"tile struct<low: {block}, high: {block}>")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "18"}):
+        tasks = group_by_tile(seats).count().selectExpr("spark_partition_id() AS number")
+        assert_rows(tasks.groupBy("number").count(), [(number, 2) for number in range(18)])
+
+
 def test_odd_rows():
     long_text = prose(1, 200_000)
     rows = [(1, None), (2, ""), (3, " "), (4, "a b"), (5, "A\nb"), (5, "A\nb"), (6, "a b c"), (None, "x"), (7, "x")]
