@@ -6,10 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from casecast.functions.places import country_code
 from casecast.operators import panels
-from casecast.operators.cleaning import display_forecasts, display_history, on_the_map
+from casecast.operators.cleaning import display_forecasts, display_history
 from casecast.schemas import TARGET_YEAR
 from casecast.sources import files
 from casecast.sources.stores import read_forecasts, read_history
@@ -18,26 +20,39 @@ from casecast.sources.tables import SNAPSHOT, Versions
 log = logging.getLogger(__name__)
 
 
+def _set_aside(rows: DataFrame, purpose: str, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+    """The rows as a scratch table, with ``n_rows`` and further counts, all taken while they are written."""
+    seen = Observation()
+    named = (count.alias(name) for name, count in counts.items())
+    return files.materialize(rows.observe(seen, F.count("*").alias("n_rows"), *named), purpose), seen.get
+
+
 def _panel_builders(forecasts: DataFrame, history: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """How to build each panel from displayed forecasts and history. Those without input are left out with a warning."""
-    if forecasts.isEmpty():
+    shown, in_shown = _set_aside(forecasts, "forecasts", n_mapped=F.count(country_code(F.col("code"))))
+    if not in_shown["n_rows"]:
         log.warning("there are no forecasts to show, so all panels are skipped")
         return {}
     builders = {
-        "headline": partial(panels.headline, forecasts),
-        "options": partial(panels.entity_options, forecasts),
-        "series": partial(panels.default_series, forecasts, history),
-        "histogram": partial(panels.histogram, forecasts),
+        "headline": partial(panels.headline, shown),
+        "options": partial(panels.entity_options, shown),
+        "histogram": partial(panels.histogram, shown),
     }
-    if on_the_map(forecasts).isEmpty():
+    if in_shown["n_mapped"]:
+        builders["map"] = partial(panels.map_rows, shown)
+    else:
         log.warning("no forecast has a country code, so the map is skipped")
+
+    recorded, in_recorded = _set_aside(panels.history_of_leaders(shown, history), "history")
+    if not in_recorded["n_rows"] and history.isEmpty():
+        log.warning("there is no history at all, so the series and the top 20 are skipped")
+        return builders
+    builders["series"] = partial(panels.default_series, shown, recorded)
+    if in_recorded["n_rows"]:
+        builders["top20"] = partial(panels.compare_top, shown, recorded)
+        builders["top20_table"] = lambda: panels.comparison_table(panels.compare_top(shown, recorded))
     else:
-        builders["map"] = partial(panels.map_rows, forecasts)
-    if history.isEmpty():
         log.warning("there is no history of the leading places, so the top 20 is skipped")
-    else:
-        builders["top20"] = partial(panels.compare_top, forecasts, history)
-        builders["top20_table"] = lambda: panels.comparison_table(panels.compare_top(forecasts, history))
     return builders
 
 
@@ -47,11 +62,10 @@ def refresh_dashboard(
     """Write all panels for a target year under ``dashboard``.
 
     Each input is read once, so that all panels show the same state of it, and the new panels replace the old
-    ones together.
+    ones together. Without any history there is neither a series nor a top 20.
     """
-    shown = files.materialize(display_forecasts(read_forecasts(spark, forecasts), year), "forecasts")
-    recorded = panels.history_of_leaders(shown, display_history(read_history(spark, history)))
-    builders = _panel_builders(shown, files.materialize(recorded, "history"))
+    shown = display_forecasts(read_forecasts(spark, forecasts), year)
+    builders = _panel_builders(shown, display_history(read_history(spark, history)))
     with Versions(spark, dashboard).writing(SNAPSHOT) as folder, ThreadPoolExecutor() as pool:
 
         def write(name: str) -> None:

@@ -53,7 +53,7 @@ UNION ALL SELECT 'max', entity, NULL, predicted_cases FROM forecasts WHERE rank_
 UNION ALL SELECT 'top20', entity, NULL, predicted_cases
 FROM forecasts SEMI JOIN history USING (entity) WHERE rank_no <= 20
 UNION ALL SELECT 'series', entity, yr, cases
-FROM timeline WHERE entity IN (SELECT entity FROM forecasts WHERE rank_no <= 3)
+FROM timeline WHERE entity IN (SELECT entity FROM forecasts WHERE rank_no <= 3) AND EXISTS (FROM history)
 UNION ALL SELECT 'map', entity, NULL, predicted_cases FROM forecasts WHERE {sql.COUNTRY_CODE} IS NOT NULL
 UNION ALL SELECT 'histogram', NULL, bin_no, n_forecasts FROM bins
 """

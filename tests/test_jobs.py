@@ -123,12 +123,20 @@ def test_written_panels_hold_what_the_charts_need(refresh):
 
 
 def test_panels_without_input_are_skipped_and_no_old_ones_remain(refresh, caplog):
-    assert set(refresh([], year=2025)) == {"headline", "options", "series", "histogram", "map"}
-    assert "there is no history" in caplog.text
+    assert set(refresh([(None, "AAA", 2019, "4")], year=2025)) == {"headline", "options", "histogram", "map"}
+    assert "there is no history at all" in caplog.text
     assert refresh(HISTORY, year=2040) == {}
     assert "no forecasts to show" in caplog.text
 
 
+def test_leaders_without_history_or_country_code_keep_their_series(spark, at, refresh, caplog):
+    forecast_table(spark, at("forecasts")).replace(frame([("C", "nan", 2026, 3.0)], STORED_FORECASTS))
+    written = refresh(HISTORY)
+    assert set(written) == {"headline", "options", "series", "histogram"}
+    assert_rows(written["series"].select("entity", "yr", "cases"), [("C", 2026, 3.0)])
+    assert "no history of the leading places" in caplog.text and "the map is skipped" in caplog.text
+
+
 def test_a_refresh_that_fails_leaves_the_last_one_in_place(spark, at, refresh, monkeypatch):
     refresh(HISTORY)
     monkeypatch.setattr(panels, "histogram", lambda rows: rows.where("raise_error('disk full') IS NULL"))
