@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casecast.operators.revisions import last_writes
 from casecast.operators.series import not_null
 from casecast.schemas import SERIES_YEAR
+from casecast.sources.files import materialize
 from casecast.sources.stores import forecast_table, rejects_table
 
 log = logging.getLogger(__name__)
@@ -33,10 +34,13 @@ def apply_writes(writes: DataFrame, forecasts: str, rejects: str, label: str | N
     forecast_table(writes.sparkSession, forecasts).upsert(last_writes(writes), label)
 
 
-def describe_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The forecast table after some writes, with each key's ``outcome``: inserted, updated or kept."""
-    earlier = before.select(*SERIES_YEAR, F.struct("write_id").alias("earlier"))
-    untouched = F.col("write_id").eqNullSafe(F.col("earlier.write_id"))
-    outcome = F.when(F.isnull("earlier"), "inserted").when(untouched, "kept").otherwise("updated")
-    both = after.join(earlier, list(SERIES_YEAR), "left")
-    return both.select(*SERIES_YEAR, "predicted_cases", outcome.alias("outcome"))
+def describe_outcomes(before: DataFrame, written: DataFrame, after: DataFrame) -> DataFrame:
+    """The forecast table after an upsert of ``written``, with each key's ``outcome``: inserted, updated or kept.
+
+    Only the written keys are looked up. Their outcomes are written down, so that Spark knows their size and leaves
+    the table unshuffled if they are few.
+    """
+    key = list(SERIES_YEAR)
+    known = before.join(written, key, "semi").select(*key, F.lit("updated").alias("outcome"))
+    outcomes = materialize(written.select(key).join(known, key, "left").fillna({"outcome": "inserted"}), "outcomes")
+    return after.select(*key, "predicted_cases").join(outcomes, key, "left").fillna({"outcome": "kept"})

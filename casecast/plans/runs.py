@@ -144,8 +144,8 @@ def upsert_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = forecast_table(spark, f"{work}/forecasts")
     table.replace(load(spark, data_dir, "stored_forecasts"))
     before = table.read()
-    apply_writes(load(spark, data_dir, "forecast_writes"), f"{work}/forecasts", f"{work}/rejects")
-    return describe_outcomes(before, table.read())
+    apply_writes(load(spark, data_dir, "forecast_writes"), f"{work}/forecasts", f"{work}/rejects", label="log")
+    return describe_outcomes(before, table.written("log"), table.read())
 
 
 UPSERT_FORECASTS_SQL = f"""

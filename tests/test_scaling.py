@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from casecast.jobs.writes import describe_outcomes
 from casecast.models.line import compare_with_line
 from casecast.operators.ordering import exact_quantile, overall_quantile, rank_descending, running_max, running_totals
 from casecast.operators.panels import chosen_series
@@ -18,7 +19,7 @@ from casecast.schemas import STORED_FORECASTS
 from casecast.session import overridden
 from casecast.sources.stores import forecast_table
 from tests.building import frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_metric
 
 PARTITIONS = 12
 
@@ -202,3 +203,18 @@ def test_reading_one_year_prunes_every_part_of_the_forecast_table(spark, at, cap
     plan = plan_of(table.read().where("yr = 2026"), capsys)
     scans = [node for node in plan.split("\n\n") if re.search("ReadSchema: .*predicted_cases", node)]
     assert len(scans) == 3 and all(re.search("PartitionFilters: .* = 2026", scan) for scan in scans)
+
+
+def test_the_outcomes_of_a_small_upsert_do_not_shuffle_the_table(spark, at):
+    table = forecast_table(spark, at("forecasts"))
+    stored = ["string(id) AS entity", "'AAA' AS code", "2026 AS yr", "1d AS predicted_cases"]
+    table.replace(spark.range(5000).selectExpr(*stored))
+    before = table.read()
+    table.upsert(frame([("7", "AAA", 2026, None), ("new", "AAA", 2026, 2.0)], STORED_FORECASTS), "few")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        outcomes = describe_outcomes(before, table.written("few"), table.read())
+        rows = outcomes.collect()
+    changed = [("7", "AAA", 2026, None, "updated"), ("new", "AAA", 2026, 2.0, "inserted")]
+    assert_rows([row for row in rows if row.outcome != "kept"], changed)
+    assert len(rows) == 5001
+    assert plan_metric(outcomes, "Exchange", "shuffleRecordsWritten") < 10
