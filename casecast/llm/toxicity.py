@@ -35,6 +35,10 @@ SENTENCE_MARKS = bytes(chr(byte) in ".!?" for byte in range(256))
 # Text without any end of sentence is scored in stretches, so that faint features cannot add up without limit.
 MAX_SENTENCE_WORDS = 128
 
+# A sentence offends from this score on. The others are the leak of the noisy-or, and together count for no more than
+# one at this score: else their slight chances would add up until every long text is toxic.
+OFFENDING_SCORE = 0.25
+
 # A feature is considered if toxic texts have it at least this many times as often as clean ones do, beyond a
 # G statistic that chance exceeds once in a hundred times. So much more evidence makes its odds ratio half believed.
 MIN_LIFT = 3.0
@@ -229,13 +233,20 @@ def train(
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
+def _noisy_or(hazards: np.ndarray, text_of: np.ndarray, n_texts: int) -> np.ndarray:
+    """Each text's score from the hazards of its sentences."""
+    offends = _chance(hazards) >= OFFENDING_SCORE
+    offence, leak = (np.bincount(text_of[own], hazards[own], n_texts) for own in (offends, ~offends))
+    return _chance(offence + np.minimum(leak, -np.log1p(-OFFENDING_SCORE)))
+
+
 def _assess(texts: pa.Array, model: ToxicityModel, known: pd.Index, min_sentence_score: float) -> pa.Array:
     words = split_words(texts, keep_punctuation=False)
     sentences = _sentences(words)
     in_sentence, numbers = _hits(words, sentences, known)
     hazards = _hazard(model.bias + np.bincount(in_sentence, model.weights[numbers], len(sentences.starts)))
     text_of = owners(sentences.bounds)
-    scores = _chance(np.bincount(text_of, hazards, len(texts)).astype(float))
+    scores = _noisy_or(hazards, text_of, len(texts))
 
     offending = np.flatnonzero(_chance(hazards) >= min_sentence_score)
     continuations = np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 2)
@@ -247,7 +258,7 @@ def _assess(texts: pa.Array, model: ToxicityModel, known: pd.Index, min_sentence
     return pa.StructArray.from_arrays([scores, by_text], ["score", "sentences"])
 
 
-def assessment(model: ToxicityModel, min_sentence_score: float = 0.25) -> Column:
+def assessment(model: ToxicityModel, min_sentence_score: float = OFFENDING_SCORE) -> Column:
     """The ``score`` of the column ``text``, and its offending ``sentences``, as a struct."""
 
     def assess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -260,13 +271,15 @@ def assessment(model: ToxicityModel, min_sentence_score: float = 0.25) -> Column
     return F.arrow_udf(assess, ASSESSMENT).asNondeterministic()(readable_text())
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.25) -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, model: ToxicityModel, min_sentence_score: float = OFFENDING_SCORE
+) -> DataFrame:
     """The documents with their ``score`` from 0 to 1 and their offending ``sentences``.
 
     Those are the sentences that score at least ``min_sentence_score``, each with ``start`` and ``end`` in code points
-    from 0, the end exclusive. Null and wordless texts score 0. Every sentence of a long text counts. Equal texts
-    score alike, whatever their ids. Other columns pass through, but for those named like a result, which are
-    replaced. No rows give no rows.
+    from 0, the end exclusive. Null and wordless texts score 0. Every sentence of a long text is scored, but length
+    alone never takes it above ``OFFENDING_SCORE``. Equal texts score alike, whatever their ids. Other columns pass
+    through, but for those named like a result, which are replaced. No rows give no rows.
     """
     found = unused_name(documents, "_assessment")
     assessed = documents.withColumn(found, assessment(model, min_sentence_score))

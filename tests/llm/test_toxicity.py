@@ -60,6 +60,14 @@ def test_odd_rows(model):
     assert (kept.columns, sorted(by_id(kept.drop("text")))) == (documents.columns, [1, 2, 3, 4])
 
 
+def test_length_alone_makes_no_text_toxic_and_hides_no_insult(model):
+    harmless = "Fo gu ha. " * 300_000
+    documents = documents_of([(1, harmless), (2, f"{harmless}Tu grumbo!")])
+    scored = by_id(toxicity.score_toxicity(documents, model._replace(bias=toxicity.START_BIAS)).drop("text"))
+    assert (scored[1].score, scored[1].sentences) == (pytest.approx(toxicity.OFFENDING_SCORE), [])
+    assert scored[2].score > 0.9 and [sentence.start for sentence in scored[2].sentences] == [len(harmless)]
+
+
 def test_without_labels_or_documents():
     untaught = toxicity.train(documents_of([]), frame([], LABELS))
     assert toxicity.score_toxicity(documents_of([(1, "grumbo")]), untaught).first().score < 0.01
