@@ -18,10 +18,11 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casecast.llm.columns import annotate, document_key, quotient, unused_name
+from casecast.llm.columns import annotate, document_key, quotient
 from casecast.llm.shingles import Shingles, distinct, minhash, shingle
 from casecast.llm.words import bounds_of, ranges, readable_text, runs, split_words
 from casecast.operators.ordering import running_totals
@@ -116,16 +117,36 @@ def _containments(texts: Shingles, index: SimpleNamespace, rows: np.ndarray, ite
     return shares
 
 
+def _held_items(texts: pa.Array, index: SimpleNamespace, settings: SearchSettings) -> tuple[np.ndarray, ...]:
+    """The text's row, the item's number and the containment of every pair that reaches the threshold."""
+    shingles = settings.shingles(texts)
+    rows, items = _candidates(shingles, index, settings)
+    shares = _containments(shingles, index, rows, items)
+    return tuple(values[shares >= settings.threshold] for values in (rows, items, shares))
+
+
+def _blocks(benchmark: DataFrame, settings: SearchSettings) -> list[DataFrame]:
+    """The distinct items in blocks of about ``block_bytes``; one empty block if there are none."""
+    items = benchmark.select("item_id", readable_text()).distinct()
+    loaded = running_totals(items, ["item_id", "text"], {"load": F.octet_length("text") + ITEM_BYTES})
+    blocked = materialize(loaded.withColumn("block", quotient(F.col("load"), settings.block_bytes)), "items")
+    numbers = sorted(row.block for row in blocked.select("block").distinct().collect()) or [0]
+    return [blocked.where(F.col("block") == number) for number in numbers]
+
+
+def _shared_index(items: DataFrame, settings: SearchSettings) -> Broadcast:
+    return items.sparkSession.sparkContext.broadcast(_index(items.toArrow(), settings))
+
+
 def _search(documents: DataFrame, items: DataFrame, settings: SearchSettings) -> DataFrame:
     """Search all documents for one block of items."""
-    shared = documents.sparkSession.sparkContext.broadcast(_index(items.toArrow(), settings))
+    shared = _shared_index(items, settings)
 
     def search_run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        index, texts = shared.value, settings.shingles(batch["text"])
-        rows, found = _candidates(texts, index, settings)
-        shares = _containments(texts, index, rows, found)
+        index = shared.value
+        rows, found, shares = _held_items(batch["text"], index, settings)
         pairs = {"document": batch["document"].take(rows), "item_id": index.ids.take(found), "containment": shares}
-        return pa.record_batch(pairs).filter(shares >= settings.threshold)
+        return pa.record_batch(pairs)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (search_run(batch[run]) for batch in batches for run in runs(batch["text"]))
@@ -142,11 +163,7 @@ def _search(documents: DataFrame, items: DataFrame, settings: SearchSettings) ->
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """Every ``document`` and ``item_id`` whose exact ``containment`` reaches the threshold, once each."""
-    items = benchmark.select("item_id", readable_text()).distinct()
-    loaded = running_totals(items, ["item_id", "text"], {"load": F.octet_length("text") + ITEM_BYTES})
-    blocked = materialize(loaded.withColumn("block", quotient(F.col("load"), settings.block_bytes)), "items")
-    blocks = sorted(row.block for row in blocked.select("block").distinct().collect()) or [0]
-    found = (_search(documents, blocked.where(F.col("block") == block), settings) for block in blocks)
+    found = (_search(documents, items, settings) for items in _blocks(benchmark, settings))
     return reduce(DataFrame.union, found).groupBy("document", "item_id").agg(F.max("containment").alias("containment"))
 
 
@@ -170,8 +187,26 @@ def flag_leaks(documents: DataFrame, benchmark: DataFrame, settings: SearchSetti
     return annotate(documents, find_leaks(documents, benchmark, settings).groupBy("document").agg(*held), flags)
 
 
+def _is_clean(items: DataFrame, settings: SearchSettings) -> Column:
+    """Whether the column ``text`` holds no item of one block."""
+    shared = _shared_index(items, settings)
+
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in (batch[run] for batch in batches for run in runs(batch)):
+            rows, _, _ = _held_items(texts, shared.value, settings)
+            yield pa.array(np.bincount(rows, minlength=len(texts)) == 0)
+
+    ship_code_with_tasks()
+    return F.arrow_udf(judge, "boolean")(readable_text())
+
+
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
-    """The rows that ``flag_leaks`` finds clean, with just their own columns."""
-    key = unused_name(documents, "_document")
-    leaks = find_leaks(documents, benchmark, settings).select(F.col("document").alias(key))
-    return documents.withColumn(key, document_key()).join(leaks, key, "anti").drop(key)
+    """The rows that ``flag_leaks`` finds clean, with just their own columns.
+
+    Each row is judged where it lies, so no text is shuffled however many rows go. Between two blocks of the benchmark
+    the remaining rows are written down, which keeps a task from holding more than one index.
+    """
+    *earlier, last = _blocks(benchmark, settings)
+    for items in earlier:
+        documents = materialize(documents.where(_is_clean(items, settings)), "clean")
+    return documents.where(_is_clean(last, settings))

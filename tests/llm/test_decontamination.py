@@ -3,8 +3,9 @@ import re
 from casecast.llm.decontamination import SearchSettings, drop_leaks, find_leaks, flag_leaks
 from casecast.llm.queries import benchmark_leaks
 from casecast.llm.tables import TABLES, load
+from casecast.session import overridden
 from tests.building import frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_metric
 from tests.llm.corpus import documents_of, prose, with_clashes
 
 
@@ -40,6 +41,15 @@ def test_items_of_all_sizes_are_found_cut_scattered_and_in_several_blocks():
     assert_rows(leaks.select("document.doc_id", "item_id", "containment"), _brute_force(documents, items))
 
 
+def test_dropping_covers_all_blocks_and_shuffles_no_document(spark):
+    items = [(n, prose(n, 20)) for n in range(2)]
+    documents = documents_of((n, f"{prose(100 + n, 50)} {prose(n, 20)}") for n in range(4))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = drop_leaks(documents, frame(items, TABLES["benchmark"]), SearchSettings(block_bytes=500))
+        assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
+    assert plan_metric(kept, "Exchange", "shuffleRecordsWritten") == 0
+
+
 def test_odd_rows():
     item = prose(0, 12)
     benchmark = frame([(1, item), (1, item), (None, "Two words"), (2, None), (3, "…")], TABLES["benchmark"])
@@ -60,3 +70,5 @@ def test_no_items_no_words_or_no_documents():
     assert not flag_leaks(documents_of([(1, "a b")]), nothing).first().contaminated
     assert not flag_leaks(documents_of([(1, None)]), one).first().contaminated
     assert flag_leaks(documents_of([]), one).collect() == []
+    assert drop_leaks(documents_of([(1, "a b"), (2, None)]), nothing).count() == 2
+    assert drop_leaks(documents_of([]), one).collect() == []
