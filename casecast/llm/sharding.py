@@ -131,7 +131,7 @@ def _axes(documents: DataFrame, dimensions: Sequence[str]) -> list[Axis]:
     return [Axis(name, found.get(name)) for name in dimensions]
 
 
-def _survey(nodes: DataFrame, axes: Sequence[Axis]) -> list:
+def _measure_nodes(nodes: DataFrame, axes: Sequence[Axis]) -> list:
     """Per node, the bytes that should go left and, per axis, the range of its keys and its width."""
 
     def reach(number: int, axis: Axis) -> Column:
@@ -197,7 +197,7 @@ def _grow(tree: KdTree, points: DataFrame, slack: float) -> None:
             .withColumn("middle", F.shiftright(F.col("node.first") + F.col("node.stop"), 1))
         )
         searches = {}
-        for node in _survey(nodes, tree.axes):
+        for node in _measure_nodes(nodes, tree.axes):
             root_widths = root_widths or [max(reach.width, 1) for reach in node.reaches]
             shares = [reach.width / root_width for reach, root_width in zip(node.reaches, root_widths)]
             axis = shares.index(max(shares))
