@@ -4,7 +4,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, takewhile
 from typing import NamedTuple
 
 # Elements by what HTML says of them: never shown, without an end tag, or shown within a line.
@@ -24,6 +24,9 @@ FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# Some sites wrap the whole page in a form, or name a wrapper after its sidebar.
+WRAPPER_MARKS = frozenset({"form", "sidebar"})
+
 # Elements by which a page declares its content, the more specific one higher.
 LANDMARKS = {"main": 1, "article": 2}
 
@@ -37,6 +40,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 STATE_PREFIXES = ("has-", "is-", "no-", "with-", "tag-", "category-")
+STATE_SUFFIXES = ("-open", "-closed", "-enabled", "-disabled")
+LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Token(NamedTuple):
@@ -50,7 +55,7 @@ class Token(NamedTuple):
 
 
 class Element(NamedTuple):
-    """An open element, and what holds for everything in it. ``furniture`` names the tag that began it, if any."""
+    """An open element, and what holds for everything in it. ``furniture`` is the mark that began it, if any."""
 
     name: str
     furniture: str
@@ -58,24 +63,34 @@ class Element(NamedTuple):
     in_link: bool
 
 
-def _marks_furniture(attributes: str) -> bool:
-    for name, value in ATTRIBUTE.findall(attributes.lower()):
-        if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            return True
+def _label_words(labels: str) -> Iterator[str]:
+    """The words of labels like ``main-menu`` or ``mainMenu``, but for labels that tell a state, like ``has-menu``."""
+    for label in labels.split():
+        dashed = "-".join(LABEL_WORD.findall(label)).lower()
+        if not (dashed.startswith(STATE_PREFIXES) or dashed.endswith(STATE_SUFFIXES)):
+            yield from dashed.split("-") + re.findall("[a-z]+", label.lower())
+
+
+def _furniture_mark(tag: str, attributes: str) -> str:
+    """What marks an element as furniture, or nothing. A mark that no wrapper would bear comes first."""
+    marks = {tag} & FURNITURE_TAGS
+    for name, value in ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", ""):
+            return "hidden"
         if name in ("class", "id", "role"):
-            labels = (label for label in value.strip("\"'").split() if not label.startswith(STATE_PREFIXES))
-            if not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", " ".join(labels))):
-                return True
-    return False
+            marks |= FURNITURE_WORDS.intersection(_label_words(value))
+    return min(marks - WRAPPER_MARKS or marks, default="")
 
 
 def _opened(name: str, attributes: str, parent: Element) -> Element:
-    """Some sites wrap the whole page in a form, or name a wrapper after its sidebar; a landmark undoes that."""
+    """A landmark undoes the furniture of a wrapper, and an article's headline that of the header it stands in."""
     furniture = parent.furniture
-    if name in ("html", "body", "main") or name == "article" and furniture == "form":
+    is_headline = name == "h1" and furniture == "header" and parent.landmark == LANDMARKS["article"]
+    if is_headline or name in ("html", "body", "main") or name == "article" and furniture == "form":
         furniture = ""
-    elif furniture in ("", "form") and (name in FURNITURE_TAGS or attributes and _marks_furniture(attributes)):
-        furniture = name
+    elif not furniture or furniture in WRAPPER_MARKS:
+        furniture = _furniture_mark(name, attributes) or furniture
     landmark = parent.landmark if furniture else max(parent.landmark, LANDMARKS.get(name, 0))
     return Element(name, furniture, landmark, parent.in_link or name == "a")
 
@@ -106,6 +121,10 @@ def tokenize(page: str) -> list[Token]:
                     close("p")
                 if name in ENDED_BY_SIBLING and stack[-1].name == name:
                     close(name)
+                if name == "h1" and stack[-1].furniture in WRAPPER_MARKS:
+                    # What holds the page's headline is a wrapper, so the rest of it is no furniture.
+                    wrapped = list(takewhile(lambda outer: outer.furniture, reversed(stack)))
+                    stack[-len(wrapped) :] = [outer._replace(furniture="") for outer in reversed(wrapped)]
                 element = _opened(name, attributes, stack[-1])
                 stack.append(element)
                 n_open[name] += 1

@@ -24,6 +24,12 @@ LAYOUTS = {
     "classes only": f"<div class=cookie>{NOISE}</div><div class='page has-sidebar'>{STORY}</div><div id=footer>{NOISE}",
     "no hints": f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div>",
     "form wrapper": f"<FORM><nav>{MENU}</nav><ARTICLE>{STORY}<form><p>{NOISE}</p></form></ARTICLE></FORM>",
+    "form without landmark": f"<form id=page><nav>{MENU}</nav><div>{STORY}</div><footer>{NOISE}</footer></form>",
+    "sidebar wrapper": f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sideBar>{NOISE}</div></div>",
+    "headline in sidebar": f"<div class=sidebar><h1>Site</h1><p>{NOISE}</p></div><article>{STORY}</article>",
+    "camel case": f"<div class=mainMenu>{NOISE}</div><div class=hasMenu>{STORY}</div><div ID=UserComments>{NOISE}",
+    "state class": f"<article class='post comments-open'>{STORY}</article>",
+    "article header": f"<article>{STORY.replace('<h1>Title</h1>', '<header><h1>Title</h1>By us</header>')}</article>",
     "unshown": f"<title>{NOISE}</title><script>a='<p>{NOISE}'</script><!-- <p>{NOISE} -->{STORY}<style>{NOISE}",
 }
 
