@@ -82,10 +82,11 @@ def _hashed_lines(documents: DataFrame, host: str) -> DataFrame:
 def frequent_lines(documents: DataFrame, host: str, max_documents: int, max_share: float) -> DataFrame:
     """Per ``document`` with lines that are above both limits in its host, their ``line_numbers`` and ``n_words``."""
     lines = materialize(_hashed_lines(documents, host), "lines")
-    hosts = lines.groupBy("host").agg(F.count_distinct("document").alias("host_documents"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("n_documents"))
-    recurring = materialize(counts.where(F.col("n_documents") > max_documents), "recurring")
-    frequent = join_lookup(recurring, hosts, ["host"]).where(F.col("n_documents") > max_share * F.col("host_documents"))
+    frequent = materialize(counts.where(F.col("n_documents") > max_documents), "recurring")
+    if max_share > 0:
+        hosts = lines.groupBy("host").agg((max_share * F.count_distinct("document")).alias("allowed"))
+        frequent = join_lookup(frequent, hosts, ["host"]).where(F.col("n_documents") > F.col("allowed"))
     return (
         join_lookup(lines, frequent.select("host", "line"), ["host", "line"], "semi")
         .groupBy("document")
@@ -104,13 +105,14 @@ def apply_quality_rules(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     max_documents: int = 4,
-    max_share: float = 0.002,
+    max_share: float = 0.0,
     min_kept_share: float = 0.5,
 ) -> DataFrame:
     """The documents with their ``text_measures``, their text without boilerplate, and a verdict.
 
-    A line is boilerplate in a host if it stands in more than ``max_documents`` of the host's documents and in more
-    than ``max_share`` of them. ``clean_text`` is what remains without such lines; ``n_removed_lines`` and
+    A line is boilerplate in a host if it stands in more than ``max_documents`` of the host's documents, however
+    large the host is. A positive ``max_share`` spares the lines in at most that share of them, and so allows a larger
+    host more copies. ``clean_text`` is what remains without the boilerplate; ``n_removed_lines`` and
     ``n_kept_words`` tell how much that is. ``base_failed`` marks texts of fewer than ``min_words`` words or with
     more than ``max_repeat_percent`` repeated words. ``kept`` is false for those, and for documents that are
     depleted: left with less than ``min_kept_share`` of their words.

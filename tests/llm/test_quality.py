@@ -43,6 +43,17 @@ def test_lines_go_only_in_the_host_that_repeats_them():
     assert not any(row.n_removed_lines for row in apply_quality_rules(documents_of(rows), max_share=1.0).collect())
 
 
+def test_a_repeated_passage_gets_the_same_verdict_in_small_and_large_hosts():
+    texts = [f"{prose(n, 20)}\n{prose(100 if n < 6 else 101, 60)}" for n in range(10)]
+    rows, expected = [], []
+    for size in (100, 10_000):
+        rows += [(size + n, texts[n] if n < 10 else prose(size + n, 5), f"host of {size}") for n in range(size)]
+        expected += [(size + n, prose(n, 20), 1, False) for n in range(6)]
+        expected += [(size + n, texts[n], 0, True) for n in range(6, 10)]
+    judged = apply_quality_rules(documents_of(rows)).where("NOT base_failed")
+    assert_rows(judged.select("doc_id", "clean_text", "n_removed_lines", "kept"), expected)
+
+
 def test_repeated_rows_count_once_and_other_columns_stay():
     rows = [(1, prose(1, 60))] * 9 + [(None, prose(2, 60)), (None, "short")]
     judged = apply_quality_rules(with_clashes(documents_of(rows), "kept", "host", "_measures")).collect()
