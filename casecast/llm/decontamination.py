@@ -6,6 +6,9 @@ each partition a document is cut into windows of a matching size. Enough contain
 the item and some window share a MinHash value, wherever in the document the item's shingles lie, and the signatures
 are as long as that chance requires. Candidates are verified against the whole document.
 
+An item shorter than a shingle is held wholly or not at all. Such items are partitioned by their number of words and
+looked up directly among a document's shingles of that length.
+
 The benchmark is indexed in blocks of bounded size, which go to the documents. The corpus is never shuffled.
 """
 
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from casecast.llm.columns import annotate, document_key, quotient
 from casecast.llm.shingles import Shingles, distinct, minhash, shingle
-from casecast.llm.words import bounds_of, ranges, readable_text, runs, split_words
+from casecast.llm.words import Words, bounds_of, owners, ranges, readable_text, runs, split_words
 from casecast.operators.ordering import running_totals
 from casecast.session import ship_code_with_tasks
 from casecast.sources.files import materialize
@@ -53,9 +56,9 @@ class SearchSettings:
         if not (0 < self.threshold <= 1 and 0 < self.tolerance < 1 and self.width > 0):
             raise ValueError("the threshold and the tolerance must lie between 0 and 1, and the width be positive")
 
-    def shingles(self, texts: pa.Array) -> Shingles:
-        """The shingles of texts, without regard to case and punctuation."""
-        return shingle(split_words(texts, keep_punctuation=False), self.width)
+    def words(self, texts: pa.Array) -> Words:
+        """The words of texts, without regard to case and punctuation."""
+        return split_words(texts, keep_punctuation=False)
 
     def keys(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The MinHash values of stretches of shingles, each marked with its row of the signature, row by row."""
@@ -64,31 +67,48 @@ class SearchSettings:
         return (minhash(hashes, starts, length) + (np.arange(length, dtype=np.int64)[:, None] << 32)).ravel()
 
 
-def _index_partition(sets: Shingles, items: np.ndarray, settings: SearchSettings) -> SimpleNamespace:
-    """A table from MinHash ``keys`` to the ``holders`` of each among the items, and the ``window`` that suits them."""
-    sizes = sets.counts[items]
-    keys = settings.keys(sets.hashes[ranges(sets.bounds[items], sizes)], bounds_of(sizes)[:-1])
+def _key_table(keys: np.ndarray, items: np.ndarray, **traits: int) -> SimpleNamespace:
+    """A table from ``keys``, given in rows of one per item, to the ``holders`` of each among the items."""
     unique, n_holders = np.unique(keys, return_counts=True)
     return SimpleNamespace(
-        window=WINDOW_RATIO * int(sizes.min()),
         keys=pd.Index(unique),
         first_holder=bounds_of(n_holders),
         n_holders=n_holders,
         holders=items[np.argsort(keys) % len(items)],
+        **traits,
     )
 
 
+def _index_partition(sets: Shingles, items: np.ndarray, settings: SearchSettings) -> SimpleNamespace:
+    """The table of the items' MinHash values, and the ``window`` that suits them."""
+    sizes = sets.counts[items]
+    keys = settings.keys(sets.hashes[ranges(sets.bounds[items], sizes)], bounds_of(sizes)[:-1])
+    return _key_table(keys, items, window=WINDOW_RATIO * int(sizes.min()))
+
+
+def _index_short(words: Words, width: int) -> SimpleNamespace:
+    """The table of the items of just ``width`` words, each as one shingle."""
+    items, shingles = np.flatnonzero(np.diff(words.bounds) == width), shingle(words, width)
+    return _key_table(shingles.hashes[shingles.bounds[items]], items, width=width)
+
+
 def _index(items: pa.Table, settings: SearchSettings) -> SimpleNamespace:
-    """The items' sets of shingles, and a partition for every doubling of their sizes.
+    """The items' sets of shingles, a partition for every doubling of their sizes, and one for every ``short`` length.
 
     It is made of standard types only, because executors must unpickle a broadcast without a copy of this package.
     """
-    sets = distinct(settings.shingles(items["text"].combine_chunks()))
-    _, size_class = np.frexp(sets.counts)
-    classes = np.unique(size_class[sets.counts > 0])
-    partitions = [_index_partition(sets, np.flatnonzero(size_class == own), settings) for own in classes]
-    ids = items["item_id"].combine_chunks()
-    return SimpleNamespace(ids=ids, hashes=sets.hashes, bounds=sets.bounds, sizes=sets.counts, partitions=partitions)
+    words = settings.words(items["text"].combine_chunks())
+    sets, n_words = distinct(shingle(words, settings.width)), np.diff(words.bounds)
+    _, size_class = np.frexp(np.where(n_words < settings.width, 0, sets.counts))
+    classes = np.unique(size_class[size_class > 0])
+    return SimpleNamespace(
+        ids=items["item_id"].combine_chunks(),
+        hashes=sets.hashes,
+        bounds=sets.bounds,
+        sizes=sets.counts,
+        partitions=[_index_partition(sets, np.flatnonzero(size_class == own), settings) for own in classes],
+        short=[_index_short(words, width) for width in range(1, settings.width) if width in n_words],
+    )
 
 
 def _candidates(texts: Shingles, index: SimpleNamespace, settings: SearchSettings) -> tuple[np.ndarray, np.ndarray]:
@@ -117,12 +137,24 @@ def _containments(texts: Shingles, index: SimpleNamespace, rows: np.ndarray, ite
     return shares
 
 
+def _held_short_items(words: Words, partition: SimpleNamespace) -> tuple[np.ndarray, ...]:
+    """The text's row, the item's number and a containment of 1 for every item of one length that a text has whole."""
+    texts = shingle(words, partition.width)
+    found = partition.keys.get_indexer(texts.hashes)
+    hits = (owners(texts.bounds) * len(partition.keys) + found)[found >= 0]
+    rows, keys = np.divmod(np.unique(hits), len(partition.keys))
+    items = partition.holders[ranges(partition.first_holder[keys], partition.n_holders[keys])]
+    return np.repeat(rows, partition.n_holders[keys]), items, np.ones(len(items))
+
+
 def _held_items(texts: pa.Array, index: SimpleNamespace, settings: SearchSettings) -> tuple[np.ndarray, ...]:
     """The text's row, the item's number and the containment of every pair that reaches the threshold."""
-    shingles = settings.shingles(texts)
+    words = settings.words(texts)
+    shingles = shingle(words, settings.width)
     rows, items = _candidates(shingles, index, settings)
     shares = _containments(shingles, index, rows, items)
-    return tuple(values[shares >= settings.threshold] for values in (rows, items, shares))
+    held = tuple(values[shares >= settings.threshold] for values in (rows, items, shares))
+    return tuple(map(np.concatenate, zip(held, *(_held_short_items(words, own) for own in index.short))))
 
 
 def _blocks(benchmark: DataFrame, settings: SearchSettings) -> list[DataFrame]:
@@ -170,8 +202,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: SearchSetti
 def flag_leaks(documents: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """The documents with ``contaminated``, the ``item_ids`` they hold and the greatest ``containment`` of those, or 0.
 
-    ``benchmark`` has ``item_id`` and ``text``. An item shorter than a shingle is found only in texts of just its
-    words. Null and wordless texts match nothing, on either side. Long texts are searched whole. Repeated rows get the
+    ``benchmark`` has ``item_id`` and ``text``. An item shorter than a shingle is found wherever all its words stand in
+    a row. Null and wordless texts match nothing, on either side. Long texts are searched whole. Repeated rows get the
     same result, a repeated item is listed once, and null is an id like any other. Other columns pass through, but for
     those named like a result, which are replaced. Without items no document is contaminated.
     """

@@ -41,6 +41,24 @@ def test_items_of_all_sizes_are_found_cut_scattered_and_in_several_blocks():
     assert_rows(leaks.select("document.doc_id", "item_id", "containment"), _brute_force(documents, items))
 
 
+def test_items_shorter_than_a_shingle_are_found_whole_anywhere_in_a_text():
+    items = [(n, prose(n, n)) for n in range(1, 7)] + [(7, prose(3, 3).upper()), (8, prose(4, 2))]
+    texts, filler = [], prose(100, 30)
+    for _, item in items:
+        *most, last = words = item.split()
+        texts += [item, f"{item} {filler}", f"{filler} {'!, '.join(words).upper()} {filler} {item}", f"{filler} {item}"]
+        texts += [f"{filler} {item}x", " ".join([*most, filler, last]), " ".join(most), last, " ".join(words[::-1])]
+
+    def spaced(text: str) -> str:
+        return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])
+
+    held = [(n, item_id, 1.0) for n, text in enumerate(texts) for item_id, own in items if spaced(own) in spaced(text)]
+    documents, benchmark = documents_of(enumerate(texts)), frame(items, TABLES["benchmark"])
+    assert_rows(find_leaks(documents, benchmark).select("document.doc_id", "item_id", "containment"), held)
+    clean = set(range(len(texts))) - {pair[0] for pair in held}
+    assert_rows(drop_leaks(documents, benchmark).select("doc_id"), [(n,) for n in clean])
+
+
 def test_dropping_covers_all_blocks_and_shuffles_no_document(spark):
     items = [(n, prose(n, 20)) for n in range(2)]
     documents = documents_of((n, f"{prose(100 + n, 50)} {prose(n, 20)}") for n in range(4))
@@ -54,15 +72,16 @@ def test_odd_rows():
     item = prose(0, 12)
     benchmark = frame([(1, item), (1, item), (None, "Two words"), (2, None), (3, "…")], TABLES["benchmark"])
     rows = [(1, None), (2, "…"), (3, "two words!"), (4, "not two words"), (None, item), (None, item)]
+    rows += [(6, "two other words")]
     documents = with_clashes(documents_of([*rows, (5, f"{prose(1, 400_000)} {item}")]), "containment", "item_id")
     assert_rows(
         flag_leaks(documents, benchmark).select("doc_id", "contaminated", "item_ids", "containment"),
-        [(n, False, [], 0.0) for n in (1, 2, 4)]
-        + [(3, True, [None], 1.0)]
+        [(n, False, [], 0.0) for n in (1, 2, 6)]
+        + [(n, True, [None], 1.0) for n in (3, 4)]
         + [(n, True, [1], 1.0) for n in (None, None, 5)],
     )
     kept = drop_leaks(documents, benchmark)
-    assert (kept.columns, sorted(row.doc_id for row in kept.collect())) == (documents.columns, [1, 2, 4])
+    assert (kept.columns, sorted(row.doc_id for row in kept.collect())) == (documents.columns, [1, 2, 6])
 
 
 def test_no_items_no_words_or_no_documents():
