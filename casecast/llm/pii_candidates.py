@@ -115,6 +115,29 @@ GENERATORS = (
 )
 
 
+def _context(number: Column, before: bool) -> Column:
+    """The ``CONTEXT`` characters on one side of the match of this number among ``spans``, which lie between ``gaps``.
+
+    A short gap is filled up from the matches and gaps beyond it. No match is empty, so ``CONTEXT`` of them suffice.
+    """
+    spans, gaps = F.col("spans"), F.col("gaps")
+
+    def near(text: Column) -> Column:
+        return (F.right if before else F.left)(text, F.lit(CONTEXT))
+
+    if before:
+        first, last = F.greatest(number - CONTEXT, F.lit(0)), number
+    else:
+        first, last = number + 1, F.least(number + 1 + CONTEXT, F.size(spans))
+
+    def gap_and_match(place: Column) -> Column:
+        return F.concat_ws("", near(gaps[place]), F.when(place < last, near(spans[place])))
+
+    own = near(gaps[last if before else first])
+    filled = bind(F.concat_ws("", F.transform(F.sequence(first, last), gap_and_match)), near)
+    return F.when(F.length(own) == CONTEXT, own).otherwise(filled)
+
+
 def _proposals(documents: DataFrame) -> DataFrame:
     """Every match with the text on both sides, and how far its end lies beyond that of the generator's last match."""
     needs = sorted({generator.needs for generator in GENERATORS})
@@ -131,8 +154,8 @@ def _proposals(documents: DataFrame) -> DataFrame:
         return F.struct(
             number.alias("number"),
             span.alias("span"),
-            F.right(gap, F.lit(CONTEXT)).alias("before"),
-            F.left(F.col("gaps")[number + 1], F.lit(CONTEXT)).alias("after"),
+            _context(number, before=True).alias("before"),
+            _context(number, before=False).alias("after"),
             (F.length(gap) + F.length(span)).alias("chars"),
             (F.octet_length(gap) + F.octet_length(span)).alias("bytes"),
         )

@@ -9,6 +9,7 @@ import pytest
 
 from casecast.llm import boosting
 from casecast.llm.pii import redact, train_detector
+from casecast.llm.pii_candidates import CONTEXT, candidates
 from casecast.llm.pii_examples import templated_examples
 from casecast.llm.queries import personal_data
 from casecast.llm.tables import load
@@ -86,6 +87,29 @@ def test_the_trees_decide_by_format_and_context(detector):
     assert {row.text: row.redacted_text for row in redacted} == expected
 
 
+def test_a_cue_reaches_the_second_number_of_a_list(detector):
+    # The numbers are made up for the test.
+    expected = {
+        "Tel. 2025550123, 2025550124": "Tel. [PHONE], [PHONE]",
+        "SSN: 219099998, 219099999": "SSN: [SSN], [SSN]",
+        "Invoice 2025550123, 2025550124": "Invoice 2025550123, 2025550124",
+    }
+    redacted = redact(documents_of(enumerate(expected)), detector).collect()
+    assert {row.text: row.redacted_text for row in redacted} == expected
+
+
+def test_the_context_reaches_across_neighbouring_matches():
+    # The scrambled texts are made up for the test.
+    draw = random.Random(0)
+    pieces = ["a@b.cd", "+e@f.gh", "12", ",", " ", "😀", "\n", "2025550123", "1.2.3.4", "é" * 40]
+    texts = ["".join(draw.choices(pieces, k=20)) for _ in range(100)] + ["12," * 50, "+a@b.c" * 50]
+    found = candidates(documents_of(enumerate(texts))).collect()
+    assert {row.document.doc_id for row in found} == set(range(len(texts)))
+    for row in found:
+        text = texts[row.document.doc_id]
+        assert (row.before, row.after) == (text[: row.start][-CONTEXT:], text[row.end :][:CONTEXT])
+
+
 def test_accuracy_on_unseen_examples(spark, detector):
     examples = templated_examples(spark, 1500, seed=7).withColumnRenamed("spans", "annotated")
     rows = redact(examples, detector).collect()
